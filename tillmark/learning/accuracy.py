@@ -1,16 +1,25 @@
 """One-row accuracy reports, each beside the error of predicting the mean for everyone."""
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.numbers import ratio
+from tillmark.operators.joins import salted_join
+from tillmark.operators.ranking import with_position
+
+_SIDES = ("outcome", "predicted")
+
+
+def _pairs(predictions: DataFrame, label: str, prediction: str) -> DataFrame:
+    pairs = predictions.select("customer_id", F.col(label).cast("double"), prediction)
+    return pairs.toDF("customer_id", *_SIDES)
+
 
 def classification_accuracy(predictions: DataFrame, label: str, probability: str) -> DataFrame:
     """The area under the ROC curve, null without both outcomes, and the mean squared error."""
-    outcome, predicted = F.col("outcome"), F.col("predicted")
-    pairs = predictions.select(F.col(label).cast("double"), probability).toDF("outcome", "predicted")
+    pairs = _pairs(predictions, label, probability)
+    outcome, predicted = map(F.col, _SIDES)
     area = None
     if pairs.select(F.min(outcome) < F.max(outcome)).first()[0]:
         area = BinaryClassificationEvaluator(
@@ -25,17 +34,30 @@ def classification_accuracy(predictions: DataFrame, label: str, probability: str
     )
 
 
+def _spearman(pairs: DataFrame) -> DataFrame:
+    """The correlation of the two sides' ranks, with ties sharing their mean rank.
+
+    Half of all customers may spend nothing. Spark ML would rank that tie in a single task.
+    """
+    values = pairs.unpivot("customer_id", list(_SIDES), "side", "value")
+    ranked = with_position(values, ["value", "customer_id"], ["side"]).withColumn(
+        "tie", F.concat("side", F.col("value").cast("string"))
+    )
+    mean_ranks = ranked.groupBy("tie").agg(F.avg("position").alias("rank"))
+    return (
+        salted_join(ranked, mean_ranks, "tie", "customer_id")
+        .groupBy("customer_id")
+        .agg(*(F.max(F.when(F.col("side") == side, F.col("rank"))).alias(side) for side in _SIDES))
+        .select(ratio(F.covar_pop(*_SIDES), F.stddev_pop("outcome") * F.stddev_pop("predicted")))
+    )
+
+
 def regression_accuracy(predictions: DataFrame, label: str, prediction: str) -> DataFrame:
     """Spearman's correlation, null if either side is constant, and the mean absolute error."""
-    outcome, predicted = F.col("outcome"), F.col("predicted")
-    pairs = predictions.select(F.col(label).cast("double"), prediction).toDF("outcome", "predicted")
-    mean, both_vary = pairs.select(
-        F.avg(outcome), (F.min(outcome) < F.max(outcome)) & (F.min(predicted) < F.max(predicted))
-    ).first()
-    correlation = None
-    if both_vary:
-        vectors = pairs.select(array_to_vector(F.array(outcome, predicted)).alias("pair"))
-        correlation = float(Correlation.corr(vectors, "pair", "spearman").first()[0][0, 1])
+    pairs = _pairs(predictions, label, prediction)
+    outcome, predicted = map(F.col, _SIDES)
+    (mean,) = pairs.select(F.avg(outcome)).first()
+    (correlation,) = _spearman(pairs).first()
     return pairs.agg(
         F.count("*").alias("customers"),
         F.lit(correlation).cast("double").alias("spearman_correlation"),

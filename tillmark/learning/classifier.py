@@ -1,7 +1,6 @@
 """The classifier that the churn and loyalty models share."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +8,21 @@ from pyspark.sql import functions as F
 def with_probability(rows: DataFrame, is_training: Column, label: str, penalty: float) -> DataFrame:
     """Fit a logistic regression on the training rows, and give all rows a ``probability``.
 
-    Rows need a ``features`` vector and a boolean ``label``. The ridge ``penalty`` is not scaled
-    by the number of rows, so it fades as they grow. Without examples of both outcomes, everyone
+    Rows need a ``features`` vector and a boolean ``label``. The ridge ``penalty`` is a fixed
+    amount of evidence, so it fades as the rows grow. Without examples of both outcomes, everyone
     gets the smoothed base rate.
     """
-    training = rows.where(is_training).select("features", F.col(label).cast("double").alias("label"))
-    examples, positives = training.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    training = rows.where(is_training)
+    examples, positives = training.select(F.count("*"), F.count_if(label)).first()
+    base_rate = (positives + 1) / (examples + 2)
     if positives in (0, examples):
-        return rows.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
-    regression = LogisticRegression(regParam=penalty / examples, standardization=False, tol=1e-4)
-    scored = regression.fit(training).transform(rows)
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+        return rows.withColumn("probability", F.lit(base_rate))
+    # Reweighted least squares needs about six passes over the rows; gradient methods take dozens.
+    regression = GeneralizedLinearRegression(
+        family="binomial",
+        regParam=penalty / (examples * base_rate * (1 - base_rate)),
+        tol=0.01,
+        predictionCol="probability",
+    )
+    model = regression.fit(training.withColumn("label", F.col(label).cast("double")))
+    return model.transform(rows)

@@ -1,6 +1,6 @@
 """Which new customers become loyal, judged by their first order alone?"""
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,29 +15,34 @@ from tillmark.vocabulary import LOYAL
 HOLDOUT_EVERY = 5
 
 _WAIT_THRESHOLDS = (1, 3, 7, 14, 30, 60, 120)
-_HASHED_FEATURES = 8192
+# The model has a weight for this many of the most common traits.
+_VOCABULARY_SIZE = 1000
 
 
 def _trait(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value.cast("string"))
 
 
-def _first_order_traits(
-    customers: DataFrame, orders: DataFrame, lines: DataFrame, menu: DataFrame
-) -> DataFrame:
-    """Each customer's first order as a set of ``traits``, like ``hour=7`` or ``item=12``."""
+def _first_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each segmented customer's earliest dated order, ties going to the lowest id."""
     dated = orders.dropna(subset=["order_date"]).select(
         "customer_id", "order_date", "order_id", "order_time", "payment_type_lower", "promo_id"
     )
+    segmented = customers.select("customer_id", "segment_id", "join_date")
+    return dedupe_keep_earliest(dated, key="customer_id", order_by="order_date").join(
+        segmented.dropna(subset=["segment_id"]), "customer_id"
+    )
+
+
+def _with_traits(first_orders: DataFrame, lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Describe each first order by a set of ``traits``, like ``hour=7`` or ``item=12``."""
+    items = F.collect_set(_trait("item", F.col("menu_item_id")))
+    categories = F.collect_set(_trait("category", F.col("category")))
     contents = (
         lines.join(menu, "menu_item_id")
+        .join(first_orders, "order_id", "left_semi")
         .groupBy("order_id")
-        .agg(
-            F.concat(
-                F.collect_set(_trait("item", F.col("menu_item_id"))),
-                F.collect_set(_trait("category", F.col("category"))),
-            ).alias("contents")
-        )
+        .agg(F.concat(items, categories).alias("contents"))
     )
     hour, wait = hour_of_day("order_time"), F.datediff("order_date", "join_date")
     circumstances = F.array(
@@ -48,12 +53,8 @@ def _first_order_traits(
         _trait("promotion", F.isnotnull("promo_id")),
         *(_trait(f"waited_{days}", wait >= days) for days in _WAIT_THRESHOLDS),
     )
-    return (
-        dedupe_keep_earliest(dated, key="customer_id", order_by="order_date")
-        .join(customers.dropna(subset=["segment_id"]), "customer_id")
-        .join(contents, "order_id", "left")
-        .withColumn("traits", F.concat(circumstances, F.coalesce("contents", F.array())))
-    )
+    traits = F.concat(circumstances, F.coalesce("contents", F.array()))
+    return first_orders.join(contents, "order_id", "left").withColumn("traits", traits)
 
 
 def predict_loyalty(
@@ -64,18 +65,21 @@ def predict_loyalty(
     The model sees the first order's items, hour, payment and promotion, and how long after
     joining it came.
     """
+    first_orders = checkpoint(_first_orders(customers, orders))
     examples = checkpoint(
-        _first_order_traits(customers, orders, lines, menu).select(
+        _with_traits(first_orders, lines, menu).select(
             "customer_id",
             (F.col("segment_id") == segment).alias("is_loyal"),
             (F.col("customer_id") % HOLDOUT_EVERY == 0).alias("is_holdout"),
             "traits",
         )
     )
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES)
-    return with_probability(
-        hashing.transform(examples), ~F.col("is_holdout"), "is_loyal", penalty=50.0
-    ).select("customer_id", "is_loyal", "is_holdout", F.col("probability").alias("loyal_probability"))
+    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    vectors = vectorizer.fit(examples).transform(examples)
+    scored = with_probability(vectors, ~F.col("is_holdout"), "is_loyal", penalty=50.0)
+    return scored.select(
+        "customer_id", "is_loyal", "is_holdout", F.col("probability").alias("loyal_probability")
+    )
 
 
 def loyalty_accuracy(predictions: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import money_per, or_zero, ratio, weighted_mean
+from tillmark.functions.numbers import money_per, money_sum, or_zero, ratio, weighted_mean
 from tillmark.functions.text import segment_name
 from tillmark.operators.behaviour import segment_orders
 from tillmark.operators.totals import customer_totals
@@ -24,7 +24,7 @@ from tillmark.vocabulary import SEGMENT_NAMES
 def with_basket_value(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each order's ``basket_lines`` and their summed ``basket_value``, null without lines."""
     baskets = lines.groupBy("order_id").agg(
-        F.count("*").alias("basket_lines"), F.sum("line_total").alias("basket_value")
+        F.count("*").alias("basket_lines"), money_sum("line_total").alias("basket_value")
     )
     return orders.join(baskets, "order_id", "left")
 
@@ -39,7 +39,7 @@ def promo_basket_value(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.struct(
             F.count(F.when(in_group, F.col("basket_lines"))).alias("baskets"),
             F.count(F.when(in_group, F.col("basket_value"))).alias("valued"),
-            F.sum(F.when(in_group, F.col("basket_value"))).alias("value"),
+            money_sum(F.when(in_group, F.col("basket_value"))).alias("value"),
         ).alias(group)
         for group, in_group in groups.items()
     ]

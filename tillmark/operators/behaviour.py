@@ -39,7 +39,7 @@ def _category_revenue(lines: DataFrame, menu: DataFrame) -> DataFrame:
     return (
         lines.join(menu, "menu_item_id")
         .groupBy("order_id", "category")
-        .agg(F.sum("line_total").alias("revenue"))
+        .agg(money_sum("line_total").alias("revenue"))
     )
 
 

@@ -39,7 +39,7 @@ def pre_post_exposure_lift(
         .groupBy("customer_id", F.unix_date("day").alias("day"))
         .agg(
             F.bool_or(F.col("at_midnight").isNull()).alias("has_order"),
-            F.sum("total_amount").alias("spend"),
+            money_sum("total_amount").alias("spend"),
             F.count("at_midnight").alias("ads"),
             F.count_if("at_midnight").alias("midnight_ads"),
         )
@@ -129,7 +129,7 @@ def campaign_window_revenue(
         .join(calendar, "month")
         .where(F.col("order_date").between(F.col("start_date"), F.col("end_date")))
         .groupBy("campaign_id", "customer_id")
-        .agg(F.sum("total_amount").alias("spend"), F.count("total_amount").alias("priced_orders"))
+        .agg(money_sum("total_amount").alias("spend"), F.count("total_amount").alias("priced"))
     )
     audience = exposures.groupBy("campaign_id", "customer_id").agg(F.count("*").alias("ads"))
     group = F.when(F.col("ads") > 0, "Exposed").otherwise("Not Exposed")
@@ -139,7 +139,7 @@ def campaign_window_revenue(
         .agg(
             F.count("customer_id").alias("num_customers"),
             money_sum("spend").alias("total_revenue"),
-            money_per(F.sum("spend"), F.sum("priced_orders")).alias("avg_revenue_per_order"),
+            money_per(F.sum("spend"), F.sum("priced")).alias("avg_revenue_per_order"),
         )
     )
 
@@ -196,7 +196,7 @@ def _revenue_after_impressions(
     daily = (
         lines.join(promoted, "menu_item_id", "left")
         .groupBy("order_id", "item")
-        .agg(F.sum("line_total").alias("revenue"))
+        .agg(money_sum("line_total").alias("revenue"))
         .join(orders, "order_id")
         .withColumn("item", timelines)
         .groupBy("customer_id", "item", F.col("order_date").alias("day"))

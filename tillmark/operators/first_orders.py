@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import money_per, ratio, weighted_mean
+from tillmark.functions.numbers import money_per, money_sum, ratio, weighted_mean
 from tillmark.operators.baskets import with_basket_value
 from tillmark.operators.totals import customer_totals, daily_totals
 from tillmark.vocabulary import LOYAL
@@ -100,7 +100,7 @@ def first_category_value(
         F.min("order_id").alias("order_id"),
         F.count("basket_lines").alias("baskets"),
         F.count("basket_value").alias("valued_baskets"),
-        F.sum("basket_value").alias("basket_value"),
+        money_sum("basket_value").alias("basket_value"),
     )
     return (
         histories.join(customers.select("customer_id"), "customer_id")

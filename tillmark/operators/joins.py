@@ -10,6 +10,7 @@ from tillmark.functions.draws import between, chance, draw
 # A key outside the busiest hundred holds less than a hundredth of the rows.
 _BUSIEST_KEYS = 100
 _SAMPLED_SHARE = 0.01
+_MOST_SALTS = 4096
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
@@ -19,7 +20,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str) -> D
     from a sample; their facts are salted by ``row_id`` and their lookup rows are repeated for
     each salt. The estimate decides only where a row is joined, never whether.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+    salts = min(8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
     busiest = (
         facts.where(chance(draw(0, "sample", [row_id]), _SAMPLED_SHARE))
         .groupBy(key)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import or_zero
+from tillmark.sources.literals import literal_table
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -35,7 +36,8 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.sum(F.length("value") * rows).alias("text_chars"),
         )
     )
-    catalogue = figures.sparkSession.createDataFrame(
+    catalogue = literal_table(
+        figures.sparkSession,
         [(number, *column) for number, column in enumerate(columns)],
         "number int, table_name string, column_name string, is_text boolean",
     )

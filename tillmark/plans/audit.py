@@ -1,8 +1,10 @@
 """Do cleaning and the data tests catch what they should? Plant faults and follow each one."""
 
 import datetime
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import parse_date
 from tillmark.operators.faults import SEED
 from tillmark.plans.concurrency import for_each
-from tillmark.plans.corruption import CORRUPTED_TABLES, FAULTS, plant_faults, without_marks
+from tillmark.plans.corruption import FAULTS, plant_faults, without_marks
 from tillmark.plans.quality import DataTest, standard_tests, strict_tests
 from tillmark.plans.warehouse import Warehouse
 from tillmark.sources.scratch import checkpoint
@@ -54,41 +56,60 @@ def _symptoms() -> dict[str, _Symptom]:
     }
 
 
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def _with_findings(rows: DataFrame, key: Sequence[str], test: DataTest, column: str) -> DataFrame:
+    """Add a ``column`` that tells whether the test reports the row, or its value."""
+    shared = [name for name in key if name in test.violations.columns]
+    reported = test.violations.groupBy(*shared).agg(F.count("*").alias(column))
+    return rows.join(reported, shared, "left").withColumn(column, F.isnotnull(column))
+
+
 def _trace(
-    fault: str,
-    symptom: _Symptom,
-    corrupted: DataFrame,
-    rebuilt: Warehouse,
-    suites: dict[str, list[DataTest]],
+    table: str, corrupted: DataFrame, rebuilt: Warehouse, suites: dict[str, list[DataTest]]
 ) -> DataFrame:
-    """One row that counts what became of the rows in which a fault was planted."""
-    table, flag = FAULTS[fault]
+    """For each fault planted in one table, count what became of its rows."""
     mart, renamed = _DESTINATIONS[table]
     key = list(renamed.values())
-    planted = corrupted.where(flag).select(*renamed, F.struct("*")).toDF(*key, "raw")
+    symptoms = {name: sign for name, sign in _symptoms().items() if FAULTS[name].table == table}
+    is_planted = _any(F.col(FAULTS[name].flag) for name in symptoms)
+    planted = checkpoint(corrupted.where(is_planted).select(*renamed, F.struct("*")).toDF(*key, "raw"))
+
+    survivors = (
+        planted.join(rebuilt[mart], key)
+        .groupBy(*planted.columns)
+        .agg(*(F.bool_or(symptom.is_present).alias(name) for name, symptom in symptoms.items()))
+    )
+    traced = planted.join(survivors, planted.columns, "left").fillna(False)
 
-    evidence = [("survived", planted.join(rebuilt[mart], key).where(symptom.is_present))]
+    damaged = {column for symptom in symptoms.values() for column in symptom.columns}
+    findings = defaultdict(list)
     for suite, tests in suites.items():
-        relevant = [test for test in tests if test.model == mart and test.column in symptom.columns]
-        evidence += [(suite, test.violations) for test in relevant]
-
-    traced = planted.select(*key, *(F.lit(False).alias(fact) for fact in ("survived", *suites)))
-    for fact, rows in evidence:
-        shared = [column for column in key if column in rows.columns]
-        found = rows.groupBy(*shared).agg(F.count("*").alias("_found"))
-        traced = traced.join(found, shared, "left")
-        traced = traced.withColumn(fact, F.col(fact) | F.isnotnull("_found")).drop("_found")
-
-    survived, flagged = F.col("survived"), F.col("standard")
-    return traced.agg(
-        F.lit(fault).alias("fault"),
-        F.lit(table).alias("table_name"),
-        F.count("*").alias("planted"),
-        F.count_if(~survived).alias("repaired"),
-        F.count_if(survived & flagged).alias("flagged"),
-        F.count_if(survived & ~flagged).alias("missed"),
-        F.count_if(survived & ~flagged & F.col("strict")).alias("caught_by_strict_tests"),
-    )
+        for number, test in enumerate(tests):
+            if test.model == mart and test.column in damaged:
+                traced = _with_findings(traced, key, test, f"{suite}_{number}")
+                findings[suite, test.column].append(F.col(f"{suite}_{number}"))
+
+    def outcomes(name: str) -> Column:
+        picked, survived = F.col("raw")[FAULTS[name].flag], F.col(name)
+        flagged, caught = (
+            _any(found for column in symptoms[name].columns for found in findings[suite, column])
+            for suite in ("standard", "strict")
+        )
+        missed = picked & survived & ~flagged
+        return F.struct(
+            F.lit(name).alias("fault"),
+            F.lit(table).alias("table_name"),
+            F.count_if(picked).alias("planted"),
+            F.count_if(picked & ~survived).alias("repaired"),
+            F.count_if(picked & survived & flagged).alias("flagged"),
+            F.count_if(missed).alias("missed"),
+            F.count_if(missed & caught).alias("caught_by_strict_tests"),
+        )
+
+    return traced.agg(F.array(*map(outcomes, symptoms)).alias("faults")).select(F.inline("faults"))
 
 
 def fault_detection_audit(
@@ -102,16 +123,13 @@ def fault_detection_audit(
     strict tests would report.
     """
     planted = plant_faults(Warehouse(spark, source), seed)
-    corrupted = for_each(spark, lambda table: checkpoint(planted[table]), CORRUPTED_TABLES)
+    corrupted = for_each(spark, lambda table: checkpoint(planted[table]), list(_DESTINATIONS))
 
     rebuilt = Warehouse(spark, source)
-    for table, rows in corrupted.items():
+    for table, rows in (planted | corrupted).items():
         rebuilt[table] = without_marks(rows, table)
-    rebuilt["clean_orders"] = checkpoint(rebuilt.clean_orders)
+    rebuilt.compute_once("clean_orders")
     suites = {"standard": standard_tests(rebuilt, run_date), "strict": strict_tests(rebuilt)}
 
-    outcomes = [
-        _trace(fault, symptom, corrupted[FAULTS[fault].table], rebuilt, suites)
-        for fault, symptom in _symptoms().items()
-    ]
+    outcomes = [_trace(table, rows, rebuilt, suites) for table, rows in corrupted.items()]
     return reduce(DataFrame.unionByName, outcomes)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators import cleaning, marts, staging
 from tillmark.sources import files
 from tillmark.sources.raw import RAW_SCHEMAS, read_raw
+from tillmark.sources.scratch import checkpoint
 from tillmark.sources.store import is_published, read_mart, table_path
 from tillmark.vocabulary import SEASONAL_ITEMS
 
@@ -77,6 +78,10 @@ class Warehouse:
             raise AttributeError(f"the warehouse has no model {name!r}")
         return self[name]
 
+    def compute_once(self, name: str, *columns: str) -> None:
+        """Store a model that is about to be read many times, keeping only any given columns."""
+        self[name] = checkpoint(self[name].select(*columns or "*"))
+
     def _define(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
             return read_raw(self.spark, self.location, name)
@@ -87,6 +92,9 @@ class Warehouse:
 class StoredWarehouse(Warehouse):
     """The marts that a build has stored. Nothing is parsed or deduplicated again."""
 
+    def compute_once(self, name: str, *columns: str) -> None:
+        """Stored marts are as cheap to read again as a copy would be."""
+
     def _define(self, name: str) -> DataFrame:
         if name in MARTS:
             return read_mart(self.spark, self.location, name)

@@ -46,6 +46,7 @@ def _together(findings: Iterable[DataFrame]) -> DataFrame:
 def quality_report(spark: SparkSession, source: str, run_date: date = EXPORT_DAY) -> DataFrame:
     """The warehouse's sixteen data tests, each with its violations and verdict."""
     warehouse = open_warehouse(spark, source)
+    warehouse.compute_once("clean_orders", "order_id", "customer_id", "order_date", "total_amount")
     # No test looks at basket sizes, so the order lines needn't be read.
     warehouse["fct_orders"] = warehouse.clean_orders
     return quality.quality_report(quality.standard_tests(warehouse, run_date))

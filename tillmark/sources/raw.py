@@ -3,9 +3,9 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmark.sources import files
+from tillmark.sources.literals import literal_table
 from tillmark.sources.store import table_path
 from tillmark.vocabulary import SEGMENT_NAMES
 
@@ -55,11 +55,7 @@ RAW_SCHEMAS = {
 
 
 def _standard_segments(spark: SparkSession, location: str) -> DataFrame:
-    segments = [
-        F.struct(F.lit(code).cast("bigint").alias("segmentid"), F.lit(name).alias("segmentname"))
-        for code, name in SEGMENT_NAMES.items()
-    ]
-    return spark.tvf.inline(F.array(*segments))
+    return literal_table(spark, SEGMENT_NAMES.items(), RAW_SCHEMAS["raw_customer_segments"])
 
 
 def _promotions_named_on_orders(spark: SparkSession, location: str) -> DataFrame:

@@ -10,7 +10,8 @@ from tillmark.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session without one gets a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -23,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named folder that lasts until the application exits."""
-    folder = files.child(_shared_folder(spark), f"tillmark-{label}-{uuid.uuid4().hex}")
+    folder = files.child(shared_folder(spark), f"tillmark-{label}-{uuid.uuid4().hex}")
     file_system, made = files.resolve(spark, folder)
     file_system.mkdirs(made)
     file_system.deleteOnExit(made)

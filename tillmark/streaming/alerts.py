@@ -10,7 +10,7 @@ from tillmark.operators.joins import null_safe_join
 from tillmark.operators.staging import stg_orders
 from tillmark.sources import files
 from tillmark.streaming.running import start
-from tillmark.streaming.tables import BatchTable, day_zone, zones_of
+from tillmark.streaming.tables import BatchTable, day_zone, id_zone, zones_of
 
 # Submissions are compared within slots of time. Those near one moment lie in two slots at most.
 _SLOT_SECONDS = 4 * DOUBLE_SUBMIT_SECONDS
@@ -27,9 +27,8 @@ def submissions_table(spark: SparkSession, output: str) -> BatchTable:
 
 def alerts_table(spark: SparkSession, output: str) -> BatchTable:
     """The stored table behind ``read_double_submit_alerts``."""
-    # A pair of ids can match again on any other day, so all alerts share one zone.
     schema = "order_id bigint, earlier_order_id bigint"
-    return BatchTable(spark, files.child(output, "alerts"), schema, F.lit(0))
+    return BatchTable(spark, files.child(output, "alerts"), schema, id_zone("order_id"))
 
 
 def _matches(new: DataFrame, seen: DataFrame) -> DataFrame:
@@ -69,8 +68,9 @@ def apply_batch(raw_orders: DataFrame, batch: int, output: str) -> None:
     )
     days = zones_of(arrived, submissions.zone)
     submissions.commit_unseen(arrived, batch, days)
-    matches = _matches(submissions.read_batch(batch), submissions.read(days))
-    alerts.commit_unseen(matches, batch, zones=[0])
+    same_days = submissions.read(days)
+    matches = _matches(submissions.read_batch(batch), same_days)
+    alerts.commit_unseen(matches, batch, zones_of(same_days, alerts.zone))
 
 
 def stream_double_submit_alerts(

@@ -8,6 +8,7 @@ order. A merge writes only the ids in its delivery.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.numbers import or_zero
 from tillmark.operators import staging
 from tillmark.operators.cleaning import drop_orphan_items
 from tillmark.operators.marts import basket_sizes
@@ -24,6 +25,29 @@ def order_fact_table(spark: SparkSession, output: str) -> BatchTable:
     return BatchTable(spark, path, schema, id_zone("order_id"), key=["order_id"])
 
 
+def _merged(orders: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new state of each order id in a delivery."""
+    # An order's details only matter while it has a single copy, whichever side that is on.
+    details = [column for column in orders.columns if column != "order_id"]
+    delivered = (
+        orders.withColumn("copies", F.lit(1))
+        .unionByName(basket_sizes(lines), allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(
+            *(F.max(column).alias(column) for column in details),
+            *(F.sum(count).alias(count) for count in _COUNTS),
+        )
+    )
+    before = F.col("before")
+    return delivered.join(
+        stored.select("order_id", F.struct(*details, *_COUNTS).alias("before")), "order_id", "left"
+    ).select(
+        "order_id",
+        *(F.coalesce(before[column], column).alias(column) for column in details),
+        *(F.nullifzero(or_zero(before[count]) + or_zero(count)).alias(count) for count in _COUNTS),
+    )
+
+
 def merge_order_delivery(
     output: str, delivery_id: str, raw_orders: DataFrame, raw_lines: DataFrame, raw_menu: DataFrame
 ) -> bool:
@@ -31,25 +55,10 @@ def merge_order_delivery(
     table = order_fact_table(raw_orders.sparkSession, output)
     if table.has(delivery_id):
         return False
-
     orders = staging.stg_orders(raw_orders).dropna(subset=["order_id"])
     lines = drop_orphan_items(staging.stg_order_items(raw_lines), staging.stg_menu_items(raw_menu))
     zones = zones_of(orders.select("order_id").union(lines.select("order_id")), table.zone)
-    # An order's details only matter while it has a single copy, which is then their maximum.
-    details = [F.max(column).alias(column) for column in orders.columns if column != "order_id"]
-    merged = (
-        orders.withColumn("copies", F.lit(1))
-        .unionByName(basket_sizes(lines), allowMissingColumns=True)
-        .withColumn("delivered", F.lit(True))
-        .unionByName(table.read(zones), allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(
-            *details,
-            *(F.sum(count).alias(count) for count in _COUNTS),
-            F.bool_or("delivered").alias("delivered"),
-        )
-    )
-    table.commit(merged.where("delivered"), delivery_id)
+    table.commit(_merged(orders, lines, table.read(zones)), delivery_id)
     return True
 
 

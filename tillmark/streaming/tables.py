@@ -47,7 +47,7 @@ class BatchTable:
 
     With a ``key``, a batch's rows replace earlier rows of the same key; without one they are
     appended. Files are sorted by ``zone``, so that a batch which concerns a few days or recent
-    ids can skip the rest of the history.
+    ids can skip the rest of the history. The table is compacted every ``compact_after`` batches.
     """
 
     spark: SparkSession
@@ -55,6 +55,7 @@ class BatchTable:
     schema: str
     zone: Column
     key: Sequence[str] = ()
+    compact_after: int = 200
 
     def has(self, batch: str | int) -> bool:
         """Whether the batch has been committed."""
@@ -62,8 +63,11 @@ class BatchTable:
 
     def commit(self, rows: DataFrame, batch: str | int) -> None:
         """Add a batch's rows, unless that batch is already in the table."""
-        if not self.has(batch):
-            self._write(rows, self._label(batch))
+        if self.has(batch):
+            return
+        self._write(rows, self._label(batch))
+        if len(self._live_folders()) > self.compact_after:
+            self.compact()
 
     def commit_unseen(self, rows: DataFrame, batch: str | int, zones: Collection[int]) -> None:
         """Append the distinct rows, all in the given zones, that the table doesn't hold yet."""
@@ -88,17 +92,20 @@ class BatchTable:
         """The rows that one committed batch wrote."""
         return self._scan(self._folders_of(batch)).drop("_zone", "_version")
 
-    def compact(self) -> list[str]:
-        """Rewrite the current rows as one folder, which readers then scan without a shuffle.
+    def compact(self) -> None:
+        """Rewrite the current rows as one folder, which readers then scan without a shuffle."""
+        if len(self._live_folders()) > 1:
+            self._write(self.read(), _SNAPSHOT)
 
-        Nothing is deleted. The folders that are no longer read are returned, for a retention
-        policy to remove once their last reader has finished.
+    def superseded(self) -> list[str]:
+        """The folders that compaction has replaced.
+
+        The table never deletes. A retention policy may remove these once no batch or reader
+        that began before the compaction is unfinished.
         """
-        replaced = self._live_folders()
-        if len(replaced) < 2:
-            return []
-        self._write(self.read(), _SNAPSHOT)
-        return [files.child(self.path, folder) for folder in replaced]
+        replaced = set(self._folders()) - set(self._live_folders())
+        present = files.entries(self.spark, self.path)
+        return [files.child(self.path, folder) for folder in present if folder in replaced]
 
     @staticmethod
     def _label(batch: str | int) -> str:
@@ -128,7 +135,8 @@ class BatchTable:
     def _write(self, rows: DataFrame, label: str) -> None:
         version = len(self._folders())
         folder = f"{version:09d}-{label}"
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+        fields = StructType.fromDDL(self.schema)
+        columns = [F.col(field.name).cast(field.dataType) for field in fields]
         (
             rows.select(*columns, self.zone.alias("_zone"), F.lit(version).alias("_version"))
             .sortWithinPartitions("_zone")
