@@ -22,8 +22,8 @@ def run_sql(sql: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(sql)
         types = [str(kind).lower() for kind in result.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)]
-        return columns, result.fetchall()
+        types = [_SPARK_TYPES.get(kind, kind) for kind in types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def _sort_key(row: Sequence) -> tuple:

@@ -51,7 +51,8 @@ def write_table(path: Path, name: str, rows: Sequence[Sequence]) -> None:
     fields = [field.split() for field in RAW_SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
@@ -88,10 +89,12 @@ class _Dice(random.Random):
         day = self.day()
         if day is None:
             return self.of("", "n/a", "02/30/2024", "20240105", "2024-01", "2024-01-05T", "1/5/24")
-        return self.choice([f"{day}", f" {day} ", f"{day:%m/%d/%Y}", f"{day:%Y}-{day.month}-{day.day}"])
+        unpadded = f"{day.year}-{day.month}-{day.day}"
+        return self.choice([f"{day}", f" {day} ", f"{day:%m/%d/%Y}", unpadded])
 
     def time_text(self):
-        return self.of("9:00:00", "09:00:05", " 09:00:09", "09:00:15", "00:00:01", "23:59:58", "24:00:00")
+        seconds_apart = ("9:00:00", "09:00:05", " 09:00:09", "09:00:15")
+        return self.of(*seconds_apart, "00:00:01", "23:59:58", "24:00:00")
 
     def with_copies(self, rows: list) -> list:
         rows = rows + self.choices(rows, k=len(rows) // 12)
@@ -130,13 +133,18 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     def channel():
         return dice.of("App", "APP", "email ", "In-Store Screen", "Pigeon")
 
+    def weather():
+        return dice.of("Fog", "Snow")
+
     def status():
         return dice.of("Settled", "Settled", "Refunded", "Pending", "settled")
 
     names = ("Lantern Cocoa", "lantern cocoa", "Plain Tea", "Plain Tea", None, "Bun", "Mug", "Pie")
     categories = ("Chocolate", "Seasonal", "Tea", "Tea", None, "Bakery", "tea ", "Food")
     keyed = {
-        "raw_customers": [(n, dice.id(5), text(), email(), dice.day(), 7) for n in range(1, 96) if n % 9],
+        "raw_customers": [
+            (n, dice.id(5), text(), email(), dice.day(), 7) for n in range(1, 96) if n % 9
+        ],
         "raw_locations": [(n, text(), text(), text()) for n in range(1, 4)],
         "raw_menu_items": [
             (n, category, name, dice.money(), dice.money(), dice.of(0, 1))
@@ -165,7 +173,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             for _ in range(300)
         ],
         "raw_external_factors": [
-            (dice.day() or date(2020, 1, 1), dice.randint(1, 3), dice.of("Fog", "Snow"), 50, 40, text())
+            (dice.day() or date(2020, 1, 1), dice.randint(1, 3), weather(), 50, 40, text())
             for _ in range(60)
         ],
         "raw_inventory": [(1, n, date(2024, 1, 1), dice.of(-1, 0, 5)) for n in range(24)],

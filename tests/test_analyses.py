@@ -58,7 +58,11 @@ def test_a_silent_month_is_a_drop_to_zero(orders):
     january, february = date(2024, 1, 1), date(2024, 2, 1)
     assert_rows(
         cohorts.cohort_steepest_drop(cohorts.cohort_activity(orders)),
-        [(january, 1, 0.5, 0.5, True), (january, 2, 0.5, 0.0, False), (february, 1, 0.0, 1.0, True)],
+        [
+            (january, 1, 0.5, 0.5, True),
+            (january, 2, 0.5, 0.0, False),
+            (february, 1, 0.0, 1.0, True),
+        ],
     )
 
 
@@ -134,7 +138,8 @@ def test_exposure_windows_time_an_order_at_midnight(spark, moments, after, befor
         "customer_id long, order_date date, total_amount decimal(10,2)",
         *((1, f"2024-{day}", 2**n) for n, day in enumerate(days)),
     )
-    ads = table(spark, "customer_id long, exposure_date timestamp_ntz", *((1, at) for at in moments))
+    impressions = [(1, moment) for moment in moments]
+    ads = table(spark, "customer_id long, exposure_date timestamp_ntz", *impressions)
     expected = [(1, *map(Decimal, (after, before, after - before)))]
     assert_rows(campaigns.pre_post_exposure_lift(purchases, ads), expected)
 

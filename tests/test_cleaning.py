@@ -22,9 +22,9 @@ def test_dates_are_read_in_two_spellings_and_no_others(spark):
         *("02/30/2024", "2023-02-29", "13/01/2024", "0000-01-01", "20240105", "2024-01", "1/5/24"),
         *("2024-01-05 09:00", "2024-01-05\n", "\t2024-01-05", "2024/01/05", "junk", "", None),
     ]
-    parsed = table(spark, "text string", *zip(readable + unreadable)).select("*", parse_date("text"))
-    expected = [(text, date(2024, 1, 5)) for text in readable] + [(text, None) for text in unreadable]
-    assert_rows(parsed, expected)
+    texts = table(spark, "text string", *zip(readable + unreadable))
+    expected = dict.fromkeys(readable, date(2024, 1, 5)) | dict.fromkeys(unreadable)
+    assert_rows(texts.select("text", parse_date("text")), expected.items())
 
 
 def test_times_are_padded_or_rejected(spark):

@@ -87,7 +87,8 @@ def test_order_faults(spark, source):
         assert row.totalamount == (-raw.totalamount if row.negated else raw.totalamount)
         assert not row.negated or row.totalamount < 0
         if row.backdated:
-            written = datetime.strptime(row.orderdate, "%m/%d/%Y" if row.reformatted else "%Y-%m-%d")
+            spelling = "%m/%d/%Y" if row.reformatted else "%Y-%m-%d"
+            written = datetime.strptime(row.orderdate, spelling)
             assert 1 <= (accounts[row.customerid].joindate - written.date()).days <= 9
         elif row.reformatted:
             assert row.orderdate == f"{dates[row.orderid]:%m/%d/%Y}"
@@ -119,6 +120,23 @@ def test_channel_case(spark, source):
         assert row.channel == recased(channels[row.exposureid], row.case_style)
 
 
+@pytest.mark.parametrize(
+    "alone, together, flag",
+    [
+        (queries.inject_nulls, queries.inject_customer_faults, "email_nulled"),
+        (queries.inject_whitespace, queries.inject_customer_faults, "padded"),
+        (queries.inject_backdated_orders, queries.inject_order_faults, "backdated"),
+        (queries.inject_mixed_dates, queries.inject_order_faults, "reformatted"),
+        (queries.inject_random_case, queries.inject_order_faults, "paymenttype"),
+        (queries.inject_negatives, queries.inject_order_faults, "totalamount"),
+        (queries.inject_orphans, queries.inject_line_faults, "menuitemid"),
+    ],
+)
+def test_a_fault_picks_the_same_rows_alone_as_among_others(spark, spotless, alone, together, flag):
+    results = alone(spark, spotless), together(spark, spotless)
+    assert_rows(*(rows.select(rows.columns[0], flag) for rows in results))
+
+
 def test_copies_of_one_impression_take_all_three_casings(spark):
     copies = made_up.table(spark, RAW_SCHEMAS["raw_exposures"], *[(1, 1, 1, "App", None)] * 900)
     styles = dict(faults.inject_channel_case(copies).groupBy("channel").count().collect())
@@ -142,7 +160,8 @@ def test_double_submits_log(spark, source):
 
 def test_a_double_submit_keeps_its_date_across_midnight_and_its_line_ids(spark):
     order = (7, 1, 1, None, "1/5/2024", "23:59:59", "App", "2.00")
-    orders = made_up.table(spark, RAW_SCHEMAS["raw_orders"], order, (9, *order[1:]), (9, *order[1:]))
+    repeated = (9, *order[1:])
+    orders = made_up.table(spark, RAW_SCHEMAS["raw_orders"], order, repeated, repeated)
     lines = made_up.table(spark, RAW_SCHEMAS["raw_order_items"], *[(7, 70, 1, 1, 2, 2)] * 2)
     result = faults.inject_double_submits(orders, lines, share=1.0)
     [(_, _, shift, _, _)] = result.copies.collect()
@@ -171,7 +190,9 @@ def spotless(tmp_path_factory) -> str:
     joined = date(2023, 1, 1)
     tables = {
         "raw_customers": [(n, 1, "Name", f"{n}@example.test", joined, 0) for n in range(300)],
-        "raw_orders": [(n, n % 300, 1, None, "2024-01-05", "09:00:00", "App", n + 1) for n in range(900)],
+        "raw_orders": [
+            (n, n % 300, 1, None, "2024-01-05", "09:00:00", "App", n + 1) for n in range(900)
+        ],
         "raw_order_items": [(n // 2, n, 1, 1, 2, 2) for n in range(1800)],
         "raw_menu_items": [(1, "Tea", "Plain Tea", 2, 1, 1)],
     }
@@ -206,7 +227,7 @@ def test_nothing_is_written_when_an_input_is_missing(spark, tmp_path):
 
 
 def test_the_audit_tells_repaired_faults_from_missed_ones(spark, spotless):
-    planted = by_id(corruption.fault_manifest(corruption.plant_faults(Warehouse(spark, spotless))))
+    planted = by_id(queries.fault_manifest(spark, spotless))
     repairable = ("negative_totals", "mixed_dates", "orphan_lines")
     expected = [
         (fault, name, n, *((n, 0, 0, 0) if fault in repairable else (0, 0, n, n)))

@@ -89,8 +89,9 @@ def test_orders_after_the_cutoff_do_not_inform_predictions(spark, small):
     age = F.datediff(F.lit(orders.select(F.max("order_date")).first()[0]), "order_date")
     other_future = orders.withColumn("customer_id", F.col("customer_id") + (age < 90).cast("int"))
     for predict in (outlook.predict_churn, outlook.predict_customer_value):
-        real, altered = ([(r[0], r[-1]) for r in predict(o).collect()] for o in (orders, other_future))
-        assert_rows(real, altered, tolerance=1e-6)
+        real, altered = predict(orders), predict(other_future)
+        outcomes = ("churned", "actual_spend")
+        assert_rows(real.drop(*outcomes), altered.drop(*outcomes), tolerance=1e-6)
 
 
 def test_holdout_labels_do_not_inform_predictions(spark, small):

@@ -66,12 +66,15 @@ def test_repeated_ids_are_thinned_before_the_shuffle(spark, small):
     assert re.search("WindowGroupLimit .* Partial", below_shuffle)
 
 
-def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, configure):
+@pytest.mark.parametrize("row_id", ["id", None])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, configure, how, row_id):
     configure(NO_SHORTCUTS)
-    facts = spark.range(30_000).withColumn("key", F.expr("if(id % 2 = 0, 1, nullif(id % 999, 5))"))
+    key = F.expr("if(id % 2 = 0, 1, nullif(id % 999, 5))")
+    facts = spark.range(30_000, numPartitions=64).withColumn("key", key)
     lookup = spark.range(900).toDF("key").withColumn("label", F.col("key") * 2)
-    joined = salted_join(facts, lookup, "key", "id")
-    assert_rows(joined, facts.join(lookup, "key"))
+    joined = salted_join(facts, lookup, "key", how, row_id)
+    assert_rows(joined, facts.join(lookup, "key", how))
     assert largest_partition_share(joined, F.spark_partition_id()) < 0.2
 
 
@@ -91,7 +94,7 @@ def test_one_customer_with_most_orders_and_impressions_is_not_paired_up(spark):
     n = 600_000
     day = "date_add(date'2024-01-01', int(id % 2))"
     orders = spark.range(n).selectExpr("1L customer_id", f"{day} order_date", "1.00 total_amount")
-    ads = spark.range(n).selectExpr("1L customer_id", "timestamp_ntz'2024-01-01 08:00' exposure_date")
+    ads = orders.selectExpr("customer_id", "timestamp_ntz'2024-01-01 08:00' exposure_date")
     assert_rows(campaigns.pre_post_exposure_lift(orders, ads), [(1, n * n // 2, n * n // 2, 0)])
 
 

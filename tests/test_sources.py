@@ -22,9 +22,10 @@ def read_text(spark, tmp_path: Path, text: str, schema: str) -> list:
 
 
 def test_csv_keeps_all_text_but_the_empty_string(spark, tmp_path):
-    rows = made_up.table(spark, "a string, b string", *((text, text) for text in made_up.AWKWARD_TEXT))
-    expected = [(text or None,) * 2 for text in made_up.AWKWARD_TEXT]
-    assert_rows(write_csv(rows, str(tmp_path / "text")), expected)
+    texts = made_up.AWKWARD_TEXT
+    rows = made_up.table(spark, "a string, b string", *zip(texts, texts))
+    expected = [(text or None,) * 2 for text in texts]
+    assert_rows(write_csv(rows, str(tmp_path), "text"), expected)
 
 
 @pytest.mark.parametrize("kind, value", [("string", "5"), ("int", 5)])

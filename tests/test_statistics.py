@@ -135,7 +135,7 @@ ORDERS = "promo_id long, customer_id long, total_amount decimal(10,2), total_ite
 
 
 def test_equal_means_of_different_order_counts_make_a_constant_sample(spark):
-    rows = [(promotion, n, "0.10", 1) for promotion in (None, 1) for n in (1, 3, 7) for _ in range(n)]
+    rows = [(promo, n, "0.10", 1) for promo in (None, 1) for n in (1, 3, 7) for _ in range(n)]
     report = significance_report(customer_grain_metrics(table(spark, ORDERS, *rows)))
     undefined = [(0.0, None, None, None, False)] * 2
     assert_rows(report.select(report.columns[4:]), undefined)
@@ -150,7 +150,8 @@ def test_significance_report(spark, source):
     expected = []
     for label, metric, test, control in comparisons(source):
         difference, t, p, _ = textbook.welch(test, control)
-        expected.append((label, metric, len(test), len(control), difference, t, p, is_significant(p)))
+        sizes = len(test), len(control)
+        expected.append((label, metric, *sizes, difference, t, p, is_significant(p)))
     report = jobs.significance_report(spark, source)
     assert_rows(report.drop("glass_delta"), expected, tolerance=CLOSE)
     assert_rows(
@@ -187,7 +188,8 @@ def test_assumption_report_stores_levenes_test_beside_the_summary(spark, awkward
     assert_rows(report.select(report.columns[:6]), promotions.distribution_summary(spark, awkward))
     assert_rows(report.drop("mean", "std", "skewness"), promotions.shapiro_wilk(spark, awkward))
     levene = promotions.levene_test(spark, awkward)
-    assert_rows(spark.read.csv(str(tmp_path / "levene_test.csv"), levene.schema, header=True), levene)
+    stored = spark.read.csv(str(tmp_path / "levene_test.csv"), levene.schema, header=True)
+    assert_rows(stored, levene)
 
 
 def test_order_vs_customer_grain_test(spark, source):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
-from tillmark.queries.definitions import definition, standalone
+from tillmark.queries.definitions import definition
 from tillmark.sources import files
 from tillmark.sources.raw import RAW_SCHEMAS, read_raw, read_raw_stream
 from tillmark.streaming import (
@@ -21,20 +21,6 @@ from tillmark.streaming import (
 )
 from tillmark.streaming.tables import BatchTable, id_zone
 
-DAILY_SALES = """-- uses: stg_orders
-    SELECT order_date, coalesce(promo_id::VARCHAR, 'No_Promo') AS promo_id, count(*) AS order_count,
-        sum(total_amount)::DECIMAL(20, 2) AS revenue, avg(total_amount) AS aov
-    FROM (SELECT DISTINCT * FROM stg_orders WHERE order_id IS NOT NULL AND order_date IS NOT NULL)
-    GROUP BY 1, 2"""
-
-EXPOSURE_SPEND = """-- uses: stg_orders, stg_offer_exposures
-    SELECT exposure_id, customer_id, campaign_id, count(*) AS orders_after_ad,
-        sum(total_amount)::DECIMAL(20, 2) AS spend_after_ad
-    FROM (SELECT DISTINCT * FROM stg_offer_exposures)
-    JOIN (SELECT DISTINCT * FROM stg_orders WHERE order_id IS NOT NULL) USING (customer_id)
-    WHERE order_date::TIMESTAMP BETWEEN exposure_date AND exposure_date + INTERVAL 30 DAY
-    GROUP BY ALL"""
-
 # Each job, its reader, the SQL of its final result and the tables that it follows.
 JOBS = {
     "totals": (
@@ -46,7 +32,7 @@ JOBS = {
     "sales": (
         promo_sales.stream_daily_promo_sales,
         promo_sales.read_daily_promo_sales,
-        standalone(DAILY_SALES),
+        definition("daily_promo_sales"),
         ["raw_orders"],
     ),
     "alerts": (
@@ -58,7 +44,7 @@ JOBS = {
     "spend": (
         attribution.stream_exposure_spend,
         attribution.read_exposure_spend,
-        standalone(EXPOSURE_SPEND),
+        definition("exposure_spend"),
         ["raw_orders", "raw_exposures"],
     ),
 }

@@ -32,7 +32,9 @@ def mean(values: Sequence[Fraction]) -> float | None:
 
 def welch(test: Sequence[Fraction], control: Sequence[Fraction]) -> tuple:
     """The mean difference, t, p and the degrees of freedom."""
-    difference = float(statistics.mean(test) - statistics.mean(control)) if test and control else None
+    if not test or not control:
+        return None, None, None, None
+    difference = float(statistics.mean(test) - statistics.mean(control))
     if min(len(test), len(control)) < 2 or len(set(test)) == len(set(control)) == 1:
         return difference, None, None, None
     a, b = (statistics.variance(sample) / len(sample) for sample in (test, control))

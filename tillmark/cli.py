@@ -64,7 +64,9 @@ def build(
 def run_tests(spark: SparkSession, warehouse: str, run_date: date | None, strict: bool) -> int:
     """Run the data tests on stored marts; the exit status is 1 if any fails."""
     marts = StoredWarehouse(spark, warehouse)
-    tests = quality.standard_tests(marts, run_date) + (quality.strict_tests(marts) if strict else [])
+    tests = quality.standard_tests(marts, run_date)
+    if strict:
+        tests += quality.strict_tests(marts)
     results = quality.quality_report(tests).collect()
     for model, column, check, violations, passed in results:
         print(f"{'pass' if passed else 'FAIL'}  {model}.{column} {check}: {violations} violations")
@@ -115,7 +117,9 @@ def backtest(spark: SparkSession, model: str, warehouse: str, output: str) -> No
     _show(BACKTESTS[model](open_warehouse(spark, warehouse), output).accuracy)
 
 
-def merge(spark: SparkSession, source: str, output: str, delivery_id: str, menu: str | None) -> None:
+def merge(
+    spark: SparkSession, source: str, output: str, delivery_id: str, menu: str | None
+) -> None:
     """Merge one delivery of raw orders and lines into a stored order fact."""
     orders, lines = (read_raw(spark, source, name) for name in ("raw_orders", "raw_order_items"))
     items = read_raw(spark, menu or source, "raw_menu_items")

@@ -125,7 +125,8 @@ def normal_upper_tail(z: Column) -> Column:
 def student_two_tails(t: Column, freedom: Column) -> Column:
     """The probability that Student's t with these degrees of freedom lies beyond ±``t``."""
     t, freedom = F.abs(t).cast("double"), freedom.cast("double")
-    exact = _special("Beta", "regularizedBeta", freedom / (freedom + t * t), freedom / 2, F.lit(0.5))
+    x = freedom / (freedom + t * t)
+    exact = _special("Beta", "regularizedBeta", x, freedom / 2, F.lit(0.5))
     # Abramowitz and Stegun, formula 26.7.8.
     z = t * (1 - 1 / (4 * freedom)) / F.sqrt(1 + t * t / (2 * freedom))
     return (

@@ -45,7 +45,7 @@ def _spearman(pairs: DataFrame) -> DataFrame:
     )
     mean_ranks = ranked.groupBy("tie").agg(F.avg("position").alias("rank"))
     return (
-        salted_join(ranked, mean_ranks, "tie", "customer_id")
+        salted_join(ranked, mean_ranks, "tie", row_id="customer_id")
         .groupBy("customer_id")
         .agg(*(F.max(F.when(F.col("side") == side, F.col("rank"))).alias(side) for side in _SIDES))
         .select(ratio(F.covar_pop(*_SIDES), F.stddev_pop("outcome") * F.stddev_pop("predicted")))

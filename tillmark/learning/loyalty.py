@@ -8,6 +8,7 @@ from tillmark.functions.dates import hour_of_day
 from tillmark.learning.accuracy import classification_accuracy
 from tillmark.learning.classifier import with_probability
 from tillmark.operators.cleaning import dedupe_keep_earliest
+from tillmark.operators.joins import salted_join
 from tillmark.sources.scratch import checkpoint
 from tillmark.vocabulary import LOYAL
 
@@ -16,7 +17,7 @@ HOLDOUT_EVERY = 5
 
 _WAIT_THRESHOLDS = (1, 3, 7, 14, 30, 60, 120)
 # The model has a weight for this many of the most common traits.
-_VOCABULARY_SIZE = 1000
+_WEIGHTS = 1000
 
 
 def _trait(name: str, value: Column) -> Column:
@@ -39,8 +40,8 @@ def _with_traits(first_orders: DataFrame, lines: DataFrame, menu: DataFrame) ->
     items = F.collect_set(_trait("item", F.col("menu_item_id")))
     categories = F.collect_set(_trait("category", F.col("category")))
     contents = (
-        lines.join(menu, "menu_item_id")
-        .join(first_orders, "order_id", "left_semi")
+        salted_join(lines, first_orders, "order_id", "left_semi")
+        .join(menu, "menu_item_id")
         .groupBy("order_id")
         .agg(F.concat(items, categories).alias("contents"))
     )
@@ -74,7 +75,7 @@ def predict_loyalty(
             "traits",
         )
     )
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_WEIGHTS)
     vectors = vectorizer.fit(examples).transform(examples)
     scored = with_probability(vectors, ~F.col("is_holdout"), "is_loyal", penalty=50.0)
     return scored.select(

@@ -62,7 +62,8 @@ def _distinct_baskets(orders: DataFrame, lines: DataFrame, by: Sequence[str] = (
     contents = lines.groupBy("order_id").agg(
         F.sort_array(F.collect_set("menu_item_id")).alias("items")
     )
-    return orders.join(contents, "order_id").groupBy(*by, "items").agg(F.count("*").alias("baskets"))
+    baskets = orders.join(contents, "order_id")
+    return baskets.groupBy(*by, "items").agg(F.count("*").alias("baskets"))
 
 
 def _take_item(baskets: DataFrame, column: str) -> DataFrame:
@@ -109,7 +110,7 @@ def frequent_item_sets(
     """Every set of two or more items in at least ``min_baskets`` and ``min_support`` of baskets.
 
     Sets grow by one item per pass over the stored baskets, and only frequent sets are grown
-    (Agrawal and Srikant 1994), until a pass finds none. Unlike FP-growth, this never gathers
+    (Agrawal and Srikant 1994), until none is left to grow. Unlike FP-growth, this never gathers
     the baskets of a popular item in one task.
     """
     growing = checkpoint(_distinct_baskets(orders, lines))
@@ -130,7 +131,8 @@ def frequent_item_sets(
         levels.append(
             frequent.select(ids.alias("item_ids"), F.lit(len(members)).alias("set_size"), "baskets")
         )
-        if frequent.isEmpty():
+        # A frequent set of the next size would need as many frequent subsets as it has items.
+        if frequent.count() <= len(members):
             break
         growing = growing.join(frequent, members, "left_semi")
 

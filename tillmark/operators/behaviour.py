@@ -27,7 +27,8 @@ def segment_members(customers: DataFrame, segments: Sequence[int]) -> DataFrame:
 
 def segment_orders(customers: DataFrame, orders: DataFrame, segments: Sequence[int]) -> DataFrame:
     """The orders of customers in the given segments, each with its ``segment_id``."""
-    return salted_join(orders, segment_members(customers, segments), "customer_id", "order_id")
+    members = segment_members(customers, segments)
+    return salted_join(orders, members, "customer_id", row_id="order_id")
 
 
 def _segment() -> list[Column]:

@@ -86,7 +86,7 @@ def inject_backdated_orders(
     join_dates = customers.select("customerid", "joindate").dropna()
     too_early = F.date_sub("joindate", between(draw(seed, "days_early", ORDER_KEY), 1, 9))
     picks = checkpoint(
-        salted_join(orders, join_dates, "customerid", "orderid")
+        salted_join(orders, join_dates, "customerid", row_id="orderid")
         .orderBy(draw(seed, "backdated", ORDER_KEY), "orderid")
         .limit(n)
         .select("orderid", too_early.cast("string").alias("_too_early"))
@@ -149,7 +149,7 @@ def inject_double_submits(
             }
         )
     )
-    copied_lines = lines.join(copies.select("orderid", "new_order_id"), "orderid")
+    copied_lines = salted_join(lines, copies.select("orderid", "new_order_id"), "orderid")
     line_counts = copied_lines.groupBy("new_order_id").count()
 
     def append(originals: DataFrame, copied: DataFrame) -> DataFrame:
@@ -184,20 +184,21 @@ def inject_order_faults(orders: DataFrame, customers: DataFrame, seed: int = SEE
     """
     repeated = checkpoint(check_unique(orders, "orderid"))
     has_id = F.col("orderid").isNotNull()
+    counted = salted_join(orders.where(has_id), repeated, "orderid", "left")
+    is_single = F.col("n_records").isNull()
     corrupted = (
-        orders.where(has_id)
-        .join(repeated, "orderid", "left_anti")
+        counted.where(is_single)
         .transform(inject_negatives, "totalamount", ORDER_KEY, seed=seed)
         .transform(inject_backdated_orders, customers, seed=seed)
         .transform(inject_mixed_dates, "orderdate", ORDER_KEY, seed=seed)
         .transform(inject_random_case, "paymenttype", ORDER_KEY, seed=seed)
     )
     untouched = (
-        orders.join(repeated, "orderid", "left_semi")
-        .unionByName(orders.where(~has_id))
+        counted.where(~is_single)
+        .unionByName(orders.where(~has_id), allowMissingColumns=True)
         .withColumns({flag: F.lit(False) for flag in ("negated", "backdated", "reformatted")})
     )
-    return corrupted.unionByName(untouched, allowMissingColumns=True)
+    return corrupted.unionByName(untouched, allowMissingColumns=True).drop("n_records")
 
 
 def inject_line_faults(lines: DataFrame, seed: int = SEED) -> DataFrame:

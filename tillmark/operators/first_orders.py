@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import money_per, money_sum, ratio, weighted_mean
 from tillmark.operators.baskets import with_basket_value
+from tillmark.operators.joins import salted_join
 from tillmark.operators.totals import customer_totals, daily_totals
 from tillmark.vocabulary import LOYAL
 
@@ -39,8 +40,7 @@ def first_item_retention(
     The mean is over the item's first-order lines, and skips customers who never came back.
     """
     by_item = (
-        first_orders(orders)
-        .join(lines, "order_id")
+        salted_join(lines, first_orders(orders), "order_id")
         .groupBy("menu_item_id")
         .agg(
             F.count_distinct("customer_id").alias("customers_who_started_with_item"),
@@ -68,10 +68,9 @@ def first_item_loyalty(
     is loyal customers' lines over distinct starters, so it can exceed 1.
     """
     is_loyal = (F.col("segment_id") == segment) & (F.datediff("first_order", "join_date") <= days)
+    accounts = customers.select("customer_id", "segment_id", "join_date")
     by_item = (
-        first_orders(orders)
-        .join(customers.select("customer_id", "segment_id", "join_date"), "customer_id", "left")
-        .join(lines, "order_id")
+        salted_join(lines, first_orders(orders).join(accounts, "customer_id", "left"), "order_id")
         .groupBy("menu_item_id")
         .agg(
             F.count_distinct("customer_id").alias("total_starters"),
@@ -102,9 +101,9 @@ def first_category_value(
         F.count("basket_value").alias("valued_baskets"),
         money_sum("basket_value").alias("basket_value"),
     )
+    known = histories.join(customers.select("customer_id"), "customer_id")
     return (
-        histories.join(customers.select("customer_id"), "customer_id")
-        .join(lines, "order_id")
+        salted_join(lines, known, "order_id")
         .join(menu, "menu_item_id")
         .groupBy(F.col("category").alias("dominant_category"))
         .agg(

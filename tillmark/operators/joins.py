@@ -10,31 +10,46 @@ from tillmark.functions.draws import between, chance, draw
 # A key outside the busiest hundred holds less than a hundredth of the rows.
 _BUSIEST_KEYS = 100
 _SAMPLED_SHARE = 0.01
+_FEWEST_BUSY_ROWS = 1000
 _MOST_SALTS = 4096
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Inner-join facts to a lookup table, spreading the busiest keys over all partitions.
+def _busiest_keys(sample: DataFrame, key: str) -> list:
+    counts = sample.dropna(subset=[key]).groupBy(key).count()
+    busy = counts.where(F.col("count") >= _FEWEST_BUSY_ROWS * _SAMPLED_SHARE)
+    return [row[key] for row in busy.orderBy(F.desc("count"), key).take(_BUSIEST_KEYS)]
 
-    This is for facts that can't be aggregated by the key first. The busiest keys are estimated
-    from a sample; their facts are salted by ``row_id`` and their lookup rows are repeated for
-    each salt. The estimate decides only where a row is joined, never whether.
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", row_id: str | None = None
+) -> DataFrame:
+    """Join facts to a lookup table, spreading the facts' busiest keys over many tasks.
+
+    This is for facts that can't be aggregated by the key first; ``how`` is ``inner`` or any left
+    join. The busiest keys are estimated from a sample, their facts get a salt, and their lookup
+    rows are repeated for each salt. The estimate decides where a row is joined, never whether.
+
+    Name a unique ``row_id`` if there is one: Spark can then take the sample before any cleaning
+    by that id. Without it the salt is the input partition, which also parts identical rows.
+    Either way a retried task salts its rows as before.
     """
+    if row_id is None:
+        sample, origin = facts.select(key).sample(_SAMPLED_SHARE, seed=0), F.spark_partition_id()
+    else:
+        origin = draw(0, "salt", [row_id])
+        sample = facts.where(chance(origin, _SAMPLED_SHARE))
+    busiest = _busiest_keys(sample, key)
+    if not busiest:
+        return facts.join(lookup, key, how)
+
     # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
     salts = min(8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
-    busiest = (
-        facts.where(chance(draw(0, "sample", [row_id]), _SAMPLED_SHARE))
-        .groupBy(key)
-        .count()
-        .orderBy(F.desc("count"), key)
-        .take(_BUSIEST_KEYS)
-    )
-    is_busy = F.col(key).isin([row[key] for row in busiest])
-    salt = F.when(is_busy, between(draw(0, "salt", [row_id]), 0, salts - 1)).otherwise(0)
+    is_busy = F.col(key).isin(busiest)
+    salt = F.when(is_busy, between(origin, 0, salts - 1)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", every_salt), [key, "_salt"])
+        .join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
         .drop("_salt")
     )
 

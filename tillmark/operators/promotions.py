@@ -76,18 +76,20 @@ def distribution_summary(units: DataFrame, metrics: Sequence[str] = METRICS) ->
     return summary.withColumnRenamed("group", "promo_id")
 
 
-def assumption_checks(
-    units: DataFrame, metrics: Sequence[str] = METRICS, alpha: float = ALPHA
-) -> tuple[DataFrame, DataFrame]:
-    """Check what a plain t-test assumes, with one sort for both results.
+def rank_units(units: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Sort each group's observations, once, for ``shapiro_wilk`` and ``levene_test``."""
+    return inference.rank_samples(_samples(units, metrics))
 
-    Returns each group's shape with the Shapiro-Wilk test of normality, and Levene's test of
-    each group's variance against the control's.
-    """
-    ranked = inference.rank_samples(_samples(units, metrics))
-    normality = inference.shapiro_wilk(ranked, alpha).withColumnRenamed("group", "promo_id")
-    variances = inference.levene_test(ranked, NO_PROMO, alpha)
-    return normality, _comparisons(variances, "levene_stat", "levene_p", "is_equal_variance")
+
+def shapiro_wilk(ranked_units: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Each group's ``distribution_summary``, with a test of whether it is normal."""
+    return inference.shapiro_wilk(ranked_units, alpha).withColumnRenamed("group", "promo_id")
+
+
+def levene_test(ranked_units: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Whether each group's variance equals the control's, as a plain t-test would assume."""
+    variances = inference.levene_test(ranked_units, NO_PROMO, alpha)
+    return _comparisons(variances, "levene_stat", "levene_p", "is_equal_variance")
 
 
 def welch_t_test(units: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:

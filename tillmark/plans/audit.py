@@ -75,7 +75,9 @@ def _trace(
     key = list(renamed.values())
     symptoms = {name: sign for name, sign in _symptoms().items() if FAULTS[name].table == table}
     is_planted = _any(F.col(FAULTS[name].flag) for name in symptoms)
-    planted = checkpoint(corrupted.where(is_planted).select(*renamed, F.struct("*")).toDF(*key, "raw"))
+    planted = checkpoint(
+        corrupted.where(is_planted).select(*renamed, F.struct("*")).toDF(*key, "raw")
+    )
 
     survivors = (
         planted.join(rebuilt[mart], key)

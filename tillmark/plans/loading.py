@@ -6,8 +6,9 @@ from tillmark.operators.profiling import profile_tables
 from tillmark.plans.concurrency import for_each
 from tillmark.sources import files
 from tillmark.sources.csv import read_seed_csv
+from tillmark.sources.files import table_path
 from tillmark.sources.raw import OPTIONAL_TABLES, RAW_SCHEMAS, REQUIRED_TABLES, require_tables
-from tillmark.sources.store import publish_mart, table_path
+from tillmark.sources.store import publish_mart
 
 
 def load_source_csvs(

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import audiences, cohorts, lifetime, promotions, rfm, sketches
+from tillmark.plans.concurrency import for_each
 from tillmark.plans.warehouse import StoredWarehouse, Warehouse
 from tillmark.sources.store import publish_mart, read_mart
 
@@ -58,11 +59,14 @@ def publish_assumption_checks(
 ) -> tuple[DataFrame, DataFrame]:
     """Store the promotion groups' shape and normality, and Levene's test beside it, as CSV."""
     units = promotions.customer_grain_metrics(read_mart(spark, warehouse, "fct_orders"))
-    normality, variances = promotions.assumption_checks(units)
-    return (
-        publish_mart(normality, output, "assumption_report", "csv"),
-        publish_mart(variances, output, "levene_test", "csv"),
-    )
+    ranked = promotions.rank_units(units)
+    tests = {"assumption_report": promotions.shapiro_wilk, "levene_test": promotions.levene_test}
+
+    def store(name: str) -> DataFrame:
+        return publish_mart(tests[name](ranked), output, name, "csv")
+
+    summary, variances = for_each(spark, store, list(tests)).values()
+    return summary, variances
 
 
 def export_customers_csv(dim_customers: DataFrame, output: str) -> DataFrame:

@@ -147,7 +147,7 @@ def _count_faults(
 
 
 def quality_before_after(warehouse: Warehouse) -> DataFrame:
-    """Nine kinds of fault in the raw tables and in the marts: what cleaning does and doesn't fix."""
+    """Nine kinds of fault in the raw tables and in the marts, to show what cleaning fixes."""
     raw_orders = warehouse.raw_orders.select(
         F.col("orderid").alias("order_id"),
         F.col("customerid").alias("customer_id"),
@@ -169,4 +169,5 @@ def quality_before_after(warehouse: Warehouse) -> DataFrame:
         warehouse.fct_campaign_exposures,
         warehouse.dim_menu_items,
     )
-    return before.toDF("fault", "raw_rows").join(after.toDF("fault", "mart_rows"), "fault").fillna(0)
+    side_by_side = before.toDF("fault", "raw_rows").join(after.toDF("fault", "mart_rows"), "fault")
+    return side_by_side.fillna(0)

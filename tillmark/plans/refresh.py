@@ -20,8 +20,9 @@ from tillmark.plans.publishing import PUBLICATIONS, publish
 from tillmark.plans.star_schema import build_star_schema
 from tillmark.plans.warehouse import MARTS, StoredWarehouse
 from tillmark.sources import files
+from tillmark.sources.files import table_path
 from tillmark.sources.raw import REQUIRED_TABLES, require_tables
-from tillmark.sources.store import is_published, publish_mart, table_path
+from tillmark.sources.store import is_published, publish_mart
 from tillmark.vocabulary import SEASONAL_ITEMS
 
 log = logging.getLogger(__name__)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import cleaning, marts, staging
 from tillmark.sources import files
+from tillmark.sources.files import table_path
 from tillmark.sources.raw import RAW_SCHEMAS, read_raw
 from tillmark.sources.scratch import checkpoint
-from tillmark.sources.store import is_published, read_mart, table_path
+from tillmark.sources.store import is_published, read_mart
 from tillmark.vocabulary import SEASONAL_ITEMS
 
 # Each model's operator, followed by the models that it reads. Inputs come before their readers.

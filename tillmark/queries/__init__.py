@@ -22,7 +22,17 @@ from tillmark.queries import (
     quality,
 )
 
-_SUBJECTS = (models, jobs, customers, promotions, campaigns, behaviour, predictions, quality, faults)
+_SUBJECTS = (
+    models,
+    jobs,
+    customers,
+    promotions,
+    campaigns,
+    behaviour,
+    predictions,
+    quality,
+    faults,
+)
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:

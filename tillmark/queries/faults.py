@@ -3,13 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import faults
-from tillmark.operators.faults import SEED
+from tillmark.operators.cleaning import drop_duplicated_keys
+from tillmark.operators.faults import CUSTOMER_KEY, LINE_KEY, ORDER_KEY, SEED
 from tillmark.plans import audit, corruption
 from tillmark.plans.warehouse import Warehouse
 from tillmark.sources.scratch import scratch_folder
 from tillmark.vocabulary import EXPORT_DAY
 
 
+def _single_orders(spark: SparkSession, source: str) -> DataFrame:
+    """The raw orders with an id of their own: those whose faults can reach the marts."""
+    return drop_duplicated_keys(Warehouse(spark, source).raw_orders, "orderid")
+
+
+def inject_nulls(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
+    """Customers with 4% of emails removed."""
+    customers = Warehouse(spark, source).raw_customers
+    return faults.inject_nulls(customers, "email", CUSTOMER_KEY, seed=seed)
+
+
+def inject_whitespace(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
+    """Customers with 8% of names and emails padded."""
+    return faults.inject_whitespace(Warehouse(spark, source).raw_customers, seed=seed)
+
+
+def inject_negatives(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
+    """Orders with five totals negated."""
+    orders = Warehouse(spark, source).raw_orders
+    return faults.inject_negatives(orders, "totalamount", ORDER_KEY, seed=seed)
+
+
+def inject_orphans(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
+    """Order lines with four items taken off the menu."""
+    lines = Warehouse(spark, source).raw_order_items
+    return faults.inject_orphans(lines, "menuitemid", LINE_KEY, seed=seed)
+
+
+def inject_backdated_orders(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
+    """Orders with an id of their own, three of them dated before the customer joined."""
+    customers = Warehouse(spark, source).raw_customers
+    return faults.inject_backdated_orders(_single_orders(spark, source), customers, seed=seed)
+
+
+def inject_mixed_dates(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
+    """Orders with an id of their own, a tenth of them dated month first."""
+    orders = _single_orders(spark, source)
+    return faults.inject_mixed_dates(orders, "orderdate", ORDER_KEY, seed=seed)
+
+
+def inject_random_case(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
+    """Orders with an id of their own, each with its payment type in a random casing."""
+    return faults.inject_random_case(_single_orders(spark, source), "paymenttype", ORDER_KEY, seed)
+
+
 def inject_customer_faults(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
     """Customers with 4% of emails removed and 8% of names and emails padded."""
     return faults.inject_customer_faults(Warehouse(spark, source).raw_customers, seed)
@@ -38,6 +84,11 @@ def inject_channel_case(spark: SparkSession, source: str, seed: int = SEED) -> D
     return faults.inject_channel_case(Warehouse(spark, source).raw_exposures, seed)
 
 
+def fault_manifest(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
+    """The rows that a seed would corrupt, by kind of fault, without writing the tables."""
+    return corruption.fault_manifest(corruption.plant_faults(Warehouse(spark, source), seed))
+
+
 def inject_faults_with_manifest(
     spark: SparkSession, source: str, output: str | None = None, seed: int = SEED
 ) -> DataFrame:

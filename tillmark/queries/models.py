@@ -81,6 +81,11 @@ def clean_customer_emails(spark: SparkSession, source: str) -> DataFrame:
     return open_warehouse(spark, source).clean_customers
 
 
+def clean_offer_exposures(spark: SparkSession, source: str) -> DataFrame:
+    """The impressions that cleaning keeps: all of them, with one casing per channel."""
+    return open_warehouse(spark, source).clean_exposures
+
+
 def dedupe_rule_impact(spark: SparkSession, source: str) -> DataFrame:
     """How each rule of deduplication changes order count, buyers and revenue."""
     return cleaning.dedupe_rule_impact(open_warehouse(spark, source).stg_orders)

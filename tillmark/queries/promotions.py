@@ -28,14 +28,13 @@ def distribution_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def shapiro_wilk(spark: SparkSession, source: str) -> DataFrame:
     """Whether each promotion group's observations look normal."""
-    normality, _ = promotions.assumption_checks(customer_grain_metrics(spark, source))
-    return normality.drop("mean", "std", "skewness")
+    ranked = promotions.rank_units(customer_grain_metrics(spark, source))
+    return promotions.shapiro_wilk(ranked).drop("mean", "std", "skewness")
 
 
 def levene_test(spark: SparkSession, source: str) -> DataFrame:
     """Whether each promotion group's variance equals the control's."""
-    _, variances = promotions.assumption_checks(customer_grain_metrics(spark, source))
-    return variances
+    return promotions.levene_test(promotions.rank_units(customer_grain_metrics(spark, source)))
 
 
 def welch_t_test(spark: SparkSession, source: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators import checks
+from tillmark.operators.cleaning import PURCHASE
 from tillmark.plans import quality
 from tillmark.plans.warehouse import open_warehouse
 from tillmark.vocabulary import CHANNELS, EXPORT_DAY, MENU_CATEGORIES
@@ -52,6 +53,13 @@ def quality_report(spark: SparkSession, source: str, run_date: date = EXPORT_DAY
     return quality.quality_report(quality.standard_tests(warehouse, run_date))
 
 
+def strict_quality_report(spark: SparkSession, source: str) -> DataFrame:
+    """Eight more tests, for the faults that survive cleaning and pass the sixteen."""
+    warehouse = open_warehouse(spark, source)
+    warehouse.compute_once("clean_orders", "order_id", "order_time", *PURCHASE)
+    return quality.quality_report(quality.strict_tests(warehouse))
+
+
 def quality_before_after(spark: SparkSession, source: str) -> DataFrame:
     """Each kind of fault in the raw tables and in the marts."""
     return quality.quality_before_after(open_warehouse(spark, source))

@@ -21,9 +21,11 @@ WITH results(model, column_name, check_name, violations) AS (
     FROM fct_experiment_assignments WHERE campaign_id IS NULL
     UNION ALL SELECT 'fct_orders', 'customer_id', 'relationships', count(customer_id)
     FROM clean_orders ANTI JOIN dim_customers USING (customer_id)
-    UNION ALL SELECT 'fct_experiment_assignments', 'customer_id', 'relationships', count(customer_id)
+    UNION ALL SELECT 'fct_experiment_assignments', 'customer_id', 'relationships',
+        count(customer_id)
     FROM fct_experiment_assignments ANTI JOIN dim_customers USING (customer_id)
-    UNION ALL SELECT 'fct_experiment_assignments', 'campaign_id', 'relationships', count(campaign_id)
+    UNION ALL SELECT 'fct_experiment_assignments', 'campaign_id', 'relationships',
+        count(campaign_id)
     FROM fct_experiment_assignments ANTI JOIN dim_campaigns USING (campaign_id)
     UNION ALL SELECT 'dim_menu_items', 'category', 'accepted_values', count(*)
     FROM check_accepted_values WHERE model = 'dim_menu_items'

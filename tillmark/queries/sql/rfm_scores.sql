@@ -16,7 +16,8 @@ scored AS (
     SELECT *,
         (5 - (SELECT count(*) FROM edges WHERE r_edge < 5 * r))::INTEGER AS r_score,
         greatest(1, ceil(
-            5 * (row_number() OVER (ORDER BY f, customer_id) - 1) / greatest(count(*) OVER () - 1, 1)
+            5 * (row_number() OVER (ORDER BY f, customer_id) - 1)
+            / greatest(count(*) OVER () - 1, 1)
         ))::INTEGER AS f_score,
         (1 + (SELECT count(*) FROM edges WHERE m_edge < 5 * m))::INTEGER AS m_score
     FROM rfm_metrics

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from tillmark.sources.files import table_path
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -30,9 +32,10 @@ def read_seed_csv(
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a CSV folder, each file with a header, and return its rows as read back."""
+def write_csv(rows: DataFrame, location: str, name: str) -> DataFrame:
+    """Replace the folder ``<name>.csv``, each file with a header, and return it as read back."""
+    path = table_path(location, name, "csv")
     rows.write.mode("overwrite").options(**_DIALECT).options(
         emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
-    ).csv(str(path))
+    ).csv(path)
     return read_seed_csv(rows.sparkSession, path, rows.schema)

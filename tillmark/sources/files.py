@@ -8,6 +8,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def table_path(location: str, name: str, format: str = "parquet") -> str:
+    """Where a location keeps the named table: ``<location>/<name>.<format>``."""
+    return child(location, f"{name}.{format}")
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in the form it takes."""
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))

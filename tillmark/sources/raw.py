@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.sources import files
+from tillmark.sources.files import table_path
 from tillmark.sources.literals import literal_table
-from tillmark.sources.store import table_path
 from tillmark.vocabulary import SEGMENT_NAMES
 
 RAW_SCHEMAS = {

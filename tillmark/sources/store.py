@@ -1,4 +1,4 @@
-"""Stored tables. A location holds each table as ``<name>.<format>``."""
+"""Stored tables. A write replaces the table of its name and nothing else in the location."""
 
 from collections.abc import Sequence
 
@@ -6,11 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.sources import files
 from tillmark.sources.csv import write_csv
-
-
-def table_path(location: str, name: str, format: str = "parquet") -> str:
-    """Where a location keeps the named table."""
-    return files.child(location, f"{name}.{format}")
+from tillmark.sources.files import table_path
 
 
 def is_published(spark: SparkSession, location: str, name: str, format: str = "parquet") -> bool:
@@ -30,9 +26,9 @@ def read_mart(
 
 def publish_mart(rows: DataFrame, location: str, name: str, format: str = "parquet") -> DataFrame:
     """Replace a stored table, in any file format of Spark's, and return it as read back."""
-    path = table_path(location, name, format)
     if format == "csv":
-        return write_csv(rows, path)
+        return write_csv(rows, location, name)
+    path = table_path(location, name, format)
     rows.write.format(format).mode("overwrite").save(path)
     return rows.sparkSession.read.format(format).schema(rows.schema).load(path)
 

@@ -62,7 +62,8 @@ def apply_batch(arrived: DataFrame, batch: int, output: str) -> None:
     days = zones_of(arrived, events.zone)
     events.commit_unseen(arrived, batch, days)
     new = events.read_batch(batch).withColumn("is_new", F.lit(True))
-    old = events.read(widen(days, ATTRIBUTION_DAYS), before=batch).withColumn("is_new", F.lit(False))
+    nearby = widen(days, ATTRIBUTION_DAYS)
+    old = events.read(nearby, before=batch).withColumn("is_new", F.lit(False))
     spend.commit(_changed_exposures(new.unionByName(old)), batch)
 
 

@@ -20,7 +20,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def sales_table(spark: SparkSession, output: str) -> BatchTable:
     """The stored table behind ``read_daily_promo_sales``."""
-    schema = "order_date date, promo_id string, order_count bigint, revenue decimal(20,2), aov double"
+    schema = (
+        "order_date date, promo_id string, order_count bigint, revenue decimal(20,2), aov double"
+    )
     path = files.child(output, "daily_promo_sales")
     return BatchTable(spark, path, schema, day_zone("order_date"), key=["order_date", "promo_id"])
 

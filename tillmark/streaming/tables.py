@@ -82,7 +82,8 @@ class BatchTable:
         folders = self._live_folders(before)
         rows = self._scan(folders)
         if zones is not None:
-            rows = rows.where(F.col("_zone").isin(sorted(zones)))
+            # As text, because ``isin`` sends its thousands of values to Spark one at a time.
+            rows = rows.where(f"_zone IN ({', '.join(map(str, zones))})" if zones else "false")
         if self.key and len(folders) > 1:
             newest = F.max("_version").over(Window.partitionBy(*self.key))
             rows = rows.withColumn("_newest", newest).where("_version = _newest")
