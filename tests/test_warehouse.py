@@ -1,5 +1,6 @@
 """Building, testing and refreshing the warehouse, also from the command line."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -10,9 +11,12 @@ from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
 from tillmark import cli
 from tillmark.plans import publishing, quality, refresh
+from tillmark.plans.corruption import CORRUPTED_TABLES
 from tillmark.plans.star_schema import build_star_schema
 from tillmark.plans.warehouse import MARTS, MODELS, Warehouse
 from tillmark.queries.definitions import definition
+from tillmark.sources.csv import write_csv
+from tillmark.sources.raw import REQUIRED_TABLES, read_raw
 from tillmark.sources.store import read_mart
 from tillmark.streaming.customer_totals import read_customer_totals
 from tillmark.streaming.deliveries import read_order_fact
@@ -107,6 +111,20 @@ def test_the_publishing_commands_write_their_tables(command, built, tmp_path):
     assert {path.stem for path in tmp_path.iterdir()} == {*publishing.PUBLICATIONS, *extras}
 
 
+def test_a_corrupted_copy_can_be_loaded_built_and_queried(spark, command, small, tmp_path, capsys):
+    exports, dirty, raw, marts = (tmp_path / name for name in ("exports", "dirty", "raw", "marts"))
+    for name in set(REQUIRED_TABLES) - set(CORRUPTED_TABLES):
+        write_csv(read_raw(spark, small, name), str(exports), name)
+    paths = [part for name in CORRUPTED_TABLES for part in ("--file", name, dirty / f"{name}.csv")]
+    assert command("corrupt", small, dirty, "--seed", 7) == 0
+    assert command("load", exports, raw, *paths) == 0
+    assert command("build", raw, marts) == 0
+    capsys.readouterr()
+    assert command("sql", marts, "SELECT count_if(quantity < 0) AS n FROM fct_order_items") == 0
+    before = Warehouse(spark, small).fct_order_items.where("quantity < 0").count()
+    assert re.findall(r"\d+", capsys.readouterr().out) == [str(before + 5)]
+
+
 def test_the_incremental_commands_fill_their_tables(spark, command, awkward, tmp_path):
     orders = made_up.awkward_tables(seed=1)["raw_orders"]
     made_up.write_table(tmp_path / "landing" / "raw_orders" / "a.parquet", "raw_orders", orders)

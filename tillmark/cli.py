@@ -11,11 +11,11 @@ from tillmark import queries
 from tillmark.operators.faults import SEED
 from tillmark.plans import corruption, loading, predictions, publishing, quality, star_schema
 from tillmark.plans.refresh import STAGES, refresh_warehouse
-from tillmark.plans.warehouse import MODELS, StoredWarehouse, open_warehouse
+from tillmark.plans.warehouse import MARTS, MODELS, StoredWarehouse, open_warehouse
 from tillmark.session import build_session
 from tillmark.sources import files
 from tillmark.sources.raw import read_raw, read_raw_stream
-from tillmark.sources.store import publish_mart
+from tillmark.sources.store import materialize, publish_mart, read_mart
 from tillmark.streaming import (
     alerts,
     attribution,
@@ -49,9 +49,11 @@ def _show(*results: DataFrame) -> None:
         rows.show(_PREVIEW_ROWS, truncate=False)
 
 
-def load(spark: SparkSession, source: str, output: str, line_breaks: bool) -> None:
+def load(
+    spark: SparkSession, source: str, output: str, file: list[list[str]], line_breaks: bool
+) -> None:
     """Load CSV exports into raw tables, and profile them."""
-    _show(loading.load_source_csvs(spark, source, output, line_breaks))
+    _show(loading.load_source_csvs(spark, source, output, dict(file), line_breaks))
 
 
 def build(
@@ -153,9 +155,16 @@ def query(spark: SparkSession, name: str, source: str, save: str | None, format:
         _show(rows)
 
 
+def sql(spark: SparkSession, warehouse: str, statement: str) -> None:
+    """Preview the result of SQL over the stored marts."""
+    for mart in MARTS:
+        materialize(read_mart(spark, warehouse, mart), mart)
+    _show(spark.sql(statement))
+
+
 # Each command's function, followed by its arguments.
 COMMANDS: dict[str, tuple[Callable[..., int | None], str]] = {
-    "load": (load, "source output --no-line-breaks"),
+    "load": (load, "source output --file --no-line-breaks"),
     "build": (build, "source output --as-tables --seasonal-items"),
     "test": (run_tests, "warehouse --run-date --strict"),
     "publish": (publish, "warehouse output --tables"),
@@ -168,6 +177,7 @@ COMMANDS: dict[str, tuple[Callable[..., int | None], str]] = {
     "merge": (merge, "source output delivery_id --menu"),
     "stream": (stream, "job landing output --every --files-per-batch"),
     "query": (query, "name source --save --format"),
+    "sql": (sql, "warehouse statement"),
 }
 
 ARGUMENTS = {
@@ -179,6 +189,10 @@ ARGUMENTS = {
     "model": dict(choices=BACKTESTS),
     "job": dict(choices=STREAMS),
     "name": dict(choices=queries.catalogue(), metavar="name", help="one of: %(choices)s"),
+    "statement": dict(help="Spark SQL that names the marts as tables"),
+    "--file": dict(
+        nargs=2, action="append", default=[], metavar=("TABLE", "PATH"), help="an export's own path"
+    ),
     "--no-line-breaks": dict(
         dest="line_breaks", action="store_false", help="no text spans lines, so files can be split"
     ),

@@ -1,31 +1,46 @@
 """Load CSV exports into the stored raw tables that the warehouse is built from."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.profiling import profile_tables
 from tillmark.plans.concurrency import for_each
 from tillmark.sources import files
 from tillmark.sources.csv import read_seed_csv
-from tillmark.sources.files import table_path
-from tillmark.sources.raw import OPTIONAL_TABLES, RAW_SCHEMAS, REQUIRED_TABLES, require_tables
+from tillmark.sources.raw import OPTIONAL_TABLES, RAW_SCHEMAS
 from tillmark.sources.store import publish_mart
 
 
+def _find_exports(spark: SparkSession, source: str, elsewhere: Mapping[str, str]) -> dict[str, str]:
+    if unknown := set(elsewhere) - set(RAW_SCHEMAS):
+        raise ValueError(f"no such raw tables: {', '.join(sorted(unknown))}")
+    exports = {name: files.table_path(source, name, "csv") for name in RAW_SCHEMAS}
+    for name in OPTIONAL_TABLES:
+        if not files.exists(spark, exports[name]):
+            del exports[name]
+    exports.update(elsewhere)
+    files.require(spark, exports.values())
+    return exports
+
+
 def load_source_csvs(
-    spark: SparkSession, source: str, output: str, line_breaks: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    elsewhere: Mapping[str, str] | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Store each ``<table>.csv`` of ``source`` as a table in ``output``, and profile the load.
 
-    The previous load is replaced. A missing export fails the job before anything is written; a
-    wrong header or a value of the wrong type fails it on the way.
+    ``elsewhere`` gives the path of any export with another name or place. The previous load is
+    replaced. A missing export fails the job before anything is written; a wrong header or a
+    value of the wrong type fails it on the way.
     """
-    require_tables(spark, source, REQUIRED_TABLES, "csv")
-    extras = [
-        name for name in OPTIONAL_TABLES if files.exists(spark, table_path(source, name, "csv"))
-    ]
+    exports = _find_exports(spark, source, elsewhere or {})
 
     def load(name: str) -> DataFrame:
-        rows = read_seed_csv(spark, table_path(source, name, "csv"), RAW_SCHEMAS[name], line_breaks)
+        rows = read_seed_csv(spark, exports[name], RAW_SCHEMAS[name], line_breaks)
         return publish_mart(rows, output, name)
 
-    return profile_tables(for_each(spark, load, [*REQUIRED_TABLES, *extras]))
+    return profile_tables(for_each(spark, load, list(exports)))

@@ -1,5 +1,7 @@
 """Folder look-ups on any file system that Spark can reach (HDFS, object stores, local disk)."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def require(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Raise, naming all that are missing, unless every path is there."""
+    missing = [str(path) for path in paths if not exists(spark, path)]
+    if missing:
+        raise FileNotFoundError(f"missing input: {', '.join(missing)}")
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     file_system, target = resolve(spark, folder)

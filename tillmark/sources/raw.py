@@ -89,11 +89,6 @@ def read_raw_stream(
     return reader.parquet(str(folder))
 
 
-def require_tables(
-    spark: SparkSession, location: str, names: Iterable[str], format: str = "parquet"
-) -> None:
-    """Raise unless all the named tables are there, so that a job fails before it writes."""
-    paths = [table_path(location, name, format) for name in names]
-    missing = [path for path in paths if not files.exists(spark, path)]
-    if missing:
-        raise FileNotFoundError(f"missing input: {', '.join(missing)}")
+def require_tables(spark: SparkSession, location: str, names: Iterable[str]) -> None:
+    """Raise unless all the named raw tables are there, so that a job fails before it writes."""
+    files.require(spark, [table_path(location, name) for name in names])
