@@ -1,4 +1,8 @@
-"""Money and ratios. Money is added exactly and divided once, at the end."""
+"""Money and ratios.
+
+Money is added exactly and divided once, at the end. Sums are kept in whole cents until they reach
+a result: Spark adds, sorts and shuffles those far faster than decimals of twenty digits.
+"""
 
 from decimal import Decimal
 
@@ -22,28 +26,38 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
 
 
-def money_per(total: Column | str, count: Column | str) -> Column:
-    """A sum of money over a count, as a double; null when the count is zero.
+def cents(amount: Column | str) -> Column:
+    """An amount of money as a whole number of cents."""
+    return (_column(amount) * 100).cast("bigint")
 
-    Dividing whole cents makes equal means equal doubles (0.30 / 3 and 0.10 / 1), which the
-    statistics need in order to recognise a constant sample.
-    """
-    return ratio(_column(total) * 100, _column(count) * 100)
 
+def from_cents(whole_cents: Column | str) -> Column:
+    """A whole number of cents as ``decimal(20,2)``."""
+    return (_column(whole_cents) * F.lit(Decimal("0.01"))).cast(MONEY)
 
-def _cents_sum(amount: Column | str) -> Column:
-    # Whole cents are as exact as decimals, and Spark adds them about twice as fast.
-    return F.sum((_column(amount) * 100).cast("bigint"))
 
-
-def money_mean(amount: Column | str) -> Column:
-    """Aggregate: the mean of the non-null amounts."""
-    return ratio(_cents_sum(amount), F.count(amount) * 100)
+def cents_sum(amount: Column | str) -> Column:
+    """Aggregate: the sum of the non-null amounts, in cents."""
+    return F.sum(cents(amount))
 
 
 def money_sum(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, as ``decimal(20,2)``."""
-    return (_cents_sum(amount) * F.lit(Decimal("0.01"))).cast(MONEY)
+    return from_cents(cents_sum(amount))
+
+
+def money_per(total_cents: Column | str, count: Column | str) -> Column:
+    """A sum of cents over a count, as a double in units of money; null for a count of zero.
+
+    A single division of whole numbers makes equal means equal doubles (0.30 / 3 and 0.10 / 1),
+    which the statistics need in order to recognise a constant sample.
+    """
+    return ratio(total_cents, _column(count) * 100)
+
+
+def money_mean(amount: Column | str) -> Column:
+    """Aggregate: the mean of the non-null amounts."""
+    return money_per(cents_sum(amount), F.count(amount))
 
 
 def weighted_mean(value: Column | str, weight: Column | str) -> Column:

@@ -40,12 +40,10 @@ def _spearman(pairs: DataFrame) -> DataFrame:
     Half of all customers may spend nothing. Spark ML would rank that tie in a single task.
     """
     values = pairs.unpivot("customer_id", list(_SIDES), "side", "value")
-    ranked = with_position(values, ["value", "customer_id"], ["side"]).withColumn(
-        "tie", F.concat("side", F.col("value").cast("string"))
-    )
-    mean_ranks = ranked.groupBy("tie").agg(F.avg("position").alias("rank"))
+    ranked = with_position(values, ["value", "customer_id"], ["side"])
+    mean_ranks = ranked.groupBy("side", "value").agg(F.avg("position").alias("rank"))
     return (
-        salted_join(ranked, mean_ranks, "tie", row_id="customer_id")
+        salted_join(values, mean_ranks, ["side", "value"], row_id="customer_id")
         .groupBy("customer_id")
         .agg(*(F.max(F.when(F.col("side") == side, F.col("rank"))).alias(side) for side in _SIDES))
         .select(ratio(F.covar_pop(*_SIDES), F.stddev_pop("outcome") * F.stddev_pop("predicted")))

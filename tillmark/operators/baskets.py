@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import money_per, money_sum, or_zero, ratio, weighted_mean
+from tillmark.functions.numbers import cents_sum, money_per, or_zero, ratio, weighted_mean
 from tillmark.functions.text import segment_name
 from tillmark.operators.behaviour import segment_orders
 from tillmark.operators.totals import customer_totals
@@ -22,9 +22,9 @@ from tillmark.vocabulary import SEGMENT_NAMES
 
 
 def with_basket_value(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each order's ``basket_lines`` and their summed ``basket_value``, null without lines."""
+    """Add each order's ``basket_lines`` and their summed ``basket_cents``, null without lines."""
     baskets = lines.groupBy("order_id").agg(
-        F.count("*").alias("basket_lines"), money_sum("line_total").alias("basket_value")
+        F.count("*").alias("basket_lines"), cents_sum("line_total").alias("basket_cents")
     )
     return orders.join(baskets, "order_id", "left")
 
@@ -38,8 +38,8 @@ def promo_basket_value(orders: DataFrame, lines: DataFrame) -> DataFrame:
     baskets_by_group = [
         F.struct(
             F.count(F.when(in_group, F.col("basket_lines"))).alias("baskets"),
-            F.count(F.when(in_group, F.col("basket_value"))).alias("valued"),
-            money_sum(F.when(in_group, F.col("basket_value"))).alias("value"),
+            F.count(F.when(in_group, F.col("basket_cents"))).alias("valued"),
+            F.sum(F.when(in_group, F.col("basket_cents"))).alias("cents"),
         ).alias(group)
         for group, in_group in groups.items()
     ]
@@ -50,7 +50,7 @@ def promo_basket_value(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("own.baskets") > 0)
         .groupBy("promo_group")
         .agg(
-            money_per(F.sum("own.value"), F.sum("own.valued")).alias("avg_basket_value"),
+            money_per(F.sum("own.cents"), F.sum("own.valued")).alias("avg_basket_value"),
             weighted_mean("total_spend", "own.baskets").alias("avg_total_spend_per_customer"),
             weighted_mean("total_orders", "own.baskets").alias("avg_orders_per_customer"),
         )

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import hour_of_day
-from tillmark.functions.numbers import money_per, money_sum, or_zero, ratio
+from tillmark.functions.numbers import (
+    cents,
+    cents_sum,
+    from_cents,
+    money_per,
+    money_sum,
+    or_zero,
+    ratio,
+)
 from tillmark.functions.text import segment_name
 from tillmark.operators.joins import salted_join
 from tillmark.operators.totals import customer_totals, daily_totals
@@ -18,6 +26,8 @@ COMPARED_SEGMENTS = (LOYAL, AT_RISK)
 # First and last day, counted from joining, of each early-visit bucket.
 EARLY_VISIT_BUCKETS = ((0, 7), (8, 14), (15, 30))
 
+_STORE_DAY = ("store_location_id", "order_date")
+
 
 def segment_members(customers: DataFrame, segments: Sequence[int]) -> DataFrame:
     """The ``customer_id`` and ``segment_id`` of the customers in the given segments."""
@@ -35,13 +45,9 @@ def _segment() -> list[Column]:
     return [F.col("segment_id"), segment_name().alias("segment_name")]
 
 
-def _category_revenue(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each order's revenue by category: a few rows per order, however many lines it has."""
-    return (
-        lines.join(menu, "menu_item_id")
-        .groupBy("order_id", "category")
-        .agg(money_sum("line_total").alias("revenue"))
-    )
+def _sold_lines(orders: DataFrame, lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """The orders' lines, each with its order's and its item's columns."""
+    return salted_join(lines, orders, "order_id").join(menu, "menu_item_id")
 
 
 def _share_within(amount: str, group: str) -> Column:
@@ -61,7 +67,7 @@ def segment_order_profile(
             F.count("*").alias("num_customers"),
             total_orders.alias("total_orders"),
             ratio(total_orders, F.count("*")).alias("avg_orders_per_customer"),
-            money_per(F.sum("total_spend"), F.sum("priced_orders")).alias("avg_order_value"),
+            money_per(cents_sum("total_spend"), F.sum("priced_orders")).alias("avg_order_value"),
         )
     )
 
@@ -75,10 +81,9 @@ def segment_category_mix(
 ) -> DataFrame:
     """Each segment's line revenue by menu category, and each category's share of it."""
     return (
-        segment_orders(customers, orders, segments)
-        .join(_category_revenue(lines, menu), "order_id")
+        _sold_lines(segment_orders(customers, orders, segments), lines, menu)
         .groupBy(*_segment(), "category")
-        .agg(money_sum("revenue").alias("category_revenue"))
+        .agg(money_sum("line_total").alias("category_revenue"))
         .withColumn(
             "category_share_within_segment", _share_within("category_revenue", "segment_id")
         )
@@ -165,14 +170,10 @@ def hour_loyalty_rate(customers: DataFrame, orders: DataFrame, segment: int = LO
     )
 
 
-def _with_weather(store_days: DataFrame, weather: DataFrame) -> DataFrame:
-    """Join store-day aggregates to each ``weather`` reported for them, with its ``reports``."""
-    reports = weather.groupBy(
-        F.col("location_id").alias("store_location_id"),
-        F.col("fact_date").alias("order_date"),
-        "weather",
-    ).agg(F.count("*").alias("reports"))
-    return store_days.join(reports, ["store_location_id", "order_date"])
+def _weather_reports(weather: DataFrame) -> DataFrame:
+    """Each ``weather`` reported for a store and day, with the number of its ``reports``."""
+    counts = weather.groupBy("location_id", "fact_date", "weather").count()
+    return counts.toDF(*_STORE_DAY, "weather", "reports")
 
 
 def weather_daypart_counts(
@@ -181,11 +182,11 @@ def weather_daypart_counts(
     """One segment's orders by weather and hour. An order counts once per report of its day."""
     store_hours = (
         segment_orders(customers, orders, [segment])
-        .groupBy("store_location_id", "order_date", hour_of_day("order_time").alias("hour_of_day"))
-        .agg(F.count("*").alias("orders"), F.max("segment_id").alias("segment_id"))
+        .groupBy("segment_id", *_STORE_DAY, hour_of_day("order_time").alias("hour_of_day"))
+        .agg(F.count("*").alias("orders"))
     )
     return (
-        _with_weather(store_hours, weather)
+        store_hours.join(_weather_reports(weather), list(_STORE_DAY))
         .groupBy(*_segment(), "weather", "hour_of_day")
         .agg(F.sum(F.col("orders") * F.col("reports")).alias("order_count"))
         .orderBy("weather", "hour_of_day")
@@ -196,15 +197,11 @@ def weather_category_share(
     orders: DataFrame, lines: DataFrame, menu: DataFrame, weather: DataFrame
 ) -> DataFrame:
     """Line revenue by weather and category. An order counts once per report of its day."""
-    store_days = (
-        orders.join(_category_revenue(lines, menu), "order_id")
-        .groupBy("store_location_id", "order_date", "category")
-        .agg(money_sum("revenue").alias("revenue"))
-    )
+    in_weather = salted_join(orders, _weather_reports(weather), _STORE_DAY, row_id="order_id")
     return (
-        _with_weather(store_days, weather)
+        _sold_lines(in_weather, lines, menu)
         .groupBy("weather", "category")
-        .agg(money_sum(F.col("revenue") * F.col("reports")).alias("revenue"))
+        .agg(from_cents(F.sum(cents("line_total") * F.col("reports"))).alias("revenue"))
         .withColumn("category_share_by_weather", _share_within("revenue", "weather"))
         .orderBy("weather", F.desc("category_share_by_weather"), "category")
     )

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import is_midnight, month_start
-from tillmark.functions.numbers import money_mean, money_per, money_sum, or_zero, ratio
+from tillmark.functions.numbers import cents, cents_sum, from_cents, money_per, or_zero, ratio
 from tillmark.functions.text import segment_name
+from tillmark.operators.joins import salted_join
 from tillmark.operators.totals import customer_totals, daily_totals, totals_from_day
 
 ATTRIBUTION_DAYS = 30
@@ -19,6 +20,11 @@ def _exposure_day() -> Column:
     return F.col("exposure_date").cast("date")
 
 
+def _repeated_cents(times: Column) -> Column:
+    """Aggregate: the sum of ``cents``, each counted so many times. It can exceed 64 bits."""
+    return F.sum(times.cast("decimal(18,0)") * F.col("cents"))
+
+
 def pre_post_exposure_lift(
     orders: DataFrame, exposures: DataFrame, days: int = ATTRIBUTION_DAYS
 ) -> DataFrame:
@@ -39,7 +45,7 @@ def pre_post_exposure_lift(
         .groupBy("customer_id", F.unix_date("day").alias("day"))
         .agg(
             F.bool_or(F.col("at_midnight").isNull()).alias("has_order"),
-            money_sum("total_amount").alias("spend"),
+            cents_sum("total_amount").alias("cents"),
             F.count("at_midnight").alias("ads"),
             F.count_if("at_midnight").alias("midnight_ads"),
         )
@@ -61,8 +67,8 @@ def pre_post_exposure_lift(
         .where("has_order")
         .groupBy("customer_id")
         .agg(
-            money_sum(F.when(earlier_ads > 0, earlier_ads * F.col("spend"))).alias("after"),
-            money_sum(F.when(later_ads > 0, later_ads * F.col("spend"))).alias("before"),
+            from_cents(_repeated_cents(F.nullifzero(earlier_ads))).alias("after"),
+            from_cents(_repeated_cents(F.nullifzero(later_ads))).alias("before"),
             ((F.max(earlier_ads) > 0) & (F.max(later_ads) > 0)).alias("has_both_sides"),
         )
         .where("has_both_sides")
@@ -129,7 +135,7 @@ def campaign_window_revenue(
         .join(calendar, "month")
         .where(F.col("order_date").between(F.col("start_date"), F.col("end_date")))
         .groupBy("campaign_id", "customer_id")
-        .agg(money_sum("total_amount").alias("spend"), F.count("total_amount").alias("priced"))
+        .agg(cents_sum("total_amount").alias("cents"), F.count("total_amount").alias("priced"))
     )
     audience = exposures.groupBy("campaign_id", "customer_id").agg(F.count("*").alias("ads"))
     group = F.when(F.col("ads") > 0, "Exposed").otherwise("Not Exposed")
@@ -138,8 +144,8 @@ def campaign_window_revenue(
         .groupBy("campaign_id", group.alias("exposure_group"))
         .agg(
             F.count("customer_id").alias("num_customers"),
-            money_sum("spend").alias("total_revenue"),
-            money_per(F.sum("spend"), F.sum("priced")).alias("avg_revenue_per_order"),
+            from_cents(F.sum("cents")).alias("total_revenue"),
+            money_per(F.sum("cents"), F.sum("priced")).alias("avg_revenue_per_order"),
         )
     )
 
@@ -154,12 +160,12 @@ def channel_conversion(orders: DataFrame, exposures: DataFrame) -> DataFrame:
         F.min(_exposure_day()).alias("day")
     )
     return (
-        totals_from_day(first_seen, daily_totals(orders), ["orders", "spend"])
+        totals_from_day(first_seen, daily_totals(orders), ["orders", "cents"])
         .groupBy("channel")
         .agg(
             F.count_distinct("customer_id").alias("customers_in_channel"),
             F.avg(or_zero("orders")).alias("avg_orders_after"),
-            money_mean("spend").alias("avg_revenue_after"),
+            (F.avg("cents") / 100).alias("avg_revenue_after"),
         )
     )
 
@@ -194,13 +200,12 @@ def _revenue_after_impressions(
     promoted = campaigns.select("menu_item_id", F.col("menu_item_id").alias("item")).distinct()
     timelines = F.explode(F.array_distinct(F.array(F.lit(None), "item")))
     daily = (
-        lines.join(promoted, "menu_item_id", "left")
-        .groupBy("order_id", "item")
-        .agg(money_sum("line_total").alias("revenue"))
-        .join(orders, "order_id")
+        salted_join(lines, orders, "order_id")
+        .join(promoted, "menu_item_id", "left")
+        .withColumn("cents", cents("line_total"))
         .withColumn("item", timelines)
         .groupBy("customer_id", "item", F.col("order_date").alias("day"))
-        .agg(money_sum("revenue").alias("revenue"))
+        .agg(F.sum("cents").alias("cents"))
     )
     impressions = (
         exposures.groupBy("customer_id", "campaign_id", _exposure_day().alias("day"))
@@ -210,9 +215,9 @@ def _revenue_after_impressions(
     )
     weight = F.when(F.col("item").isNull(), F.col("ads")).otherwise(-F.col("ads"))
     return (
-        totals_from_day(impressions, daily, ["revenue"], split_by=["item"])
+        totals_from_day(impressions, daily, ["cents"], split_by=["item"])
         .groupBy("campaign_id")
-        .agg(F.sum(weight * F.col("revenue")).alias("revenue"))
+        .agg(_repeated_cents(weight).alias("cents"))
     )
 
 
@@ -234,17 +239,17 @@ def spillover_revenue(
     )
     exposed = or_zero("exposed")
     revenue = _revenue_after_impressions(orders, lines, exposures, campaigns)
-    mean = F.when(F.col("exposure_group") == "Exposed", money_per("revenue", "buyers"))
+    mean = F.when(F.col("exposure_group") == "Exposed", money_per("cents", "buyers"))
     return (
         campaigns.join(reach, "campaign_id", "left")
         .join(revenue, "campaign_id", "left")
         .select(
             "campaign_id",
-            "revenue",
+            "cents",
             exposed.alias("Exposed"),
             (buyers.select(F.count("*")).scalar() - exposed).alias("NotExposed"),
         )
-        .unpivot(["campaign_id", "revenue"], None, "exposure_group", "buyers")
+        .unpivot(["campaign_id", "cents"], None, "exposure_group", "buyers")
         .where(F.col("buyers") > 0)
         .select("campaign_id", "exposure_group", or_zero(mean).alias("avg_non_promoted_revenue"))
     )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import money_sum, or_zero
+from tillmark.functions.numbers import cents, cents_sum, from_cents
 from tillmark.operators.joins import salted_join
 
 # Payment statuses under which money has moved.
@@ -85,7 +85,7 @@ def reconcile_order_payments(orders: DataFrame, payments: DataFrame) -> DataFram
         payments.where(F.col("payment_status").isin(*MONEY_MOVED) & F.col("amount").isNotNull())
         .distinct()
         .groupBy("order_id")
-        .agg(F.count("*").alias("payment_count"), money_sum("amount").alias("paid_amount"))
+        .agg(F.count("*").alias("payment_count"), cents_sum("amount").alias("paid_cents"))
     )
     finding = (
         F.when(F.col("payment_count") == 0, "unpaid")
@@ -93,10 +93,11 @@ def reconcile_order_payments(orders: DataFrame, payments: DataFrame) -> DataFram
         .otherwise("overpaid")
     )
     return (
-        orders.select("order_id", "total_amount")
-        .join(received, "order_id", "left")
-        .withColumns({column: or_zero(column) for column in ("payment_count", "paid_amount")})
+        orders.join(received, "order_id", "left")
+        .fillna(0, ["payment_count", "paid_cents"])
+        .where(F.col("paid_cents") != cents("total_amount"))
+        .withColumn("paid_amount", from_cents("paid_cents"))
+        .select("order_id", "total_amount", "payment_count", "paid_amount")
         .withColumn("difference", F.col("paid_amount") - F.col("total_amount"))
-        .where(F.col("difference") != 0)
         .withColumn("finding", finding)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import second_of_day
-from tillmark.functions.numbers import money_per, money_sum, or_zero
+from tillmark.functions.numbers import cents_sum, money_per, money_sum, or_zero
 from tillmark.functions.text import trim_to_null
 from tillmark.operators.totals import customer_totals
 
@@ -104,7 +104,7 @@ def dedupe_rule_impact(staged_orders: DataFrame) -> DataFrame:
             or_zero(F.sum("total_orders")).alias("order_rows"),
             F.count("customer_id").alias("buyers"),
             money_sum("total_spend").alias("revenue"),
-            money_per(F.sum("total_spend"), F.sum("priced_orders")).alias("aov"),
+            money_per(cents_sum("total_spend"), F.sum("priced_orders")).alias("aov"),
         )
         for rule, orders in rules.items()
     ]

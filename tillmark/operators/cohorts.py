@@ -4,7 +4,9 @@ Only ``cohort_activity`` reads orders. The rest work on its result, whose size d
 number of months alone.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import calendar_months, month_start
@@ -25,27 +27,34 @@ def cohort_activity(orders: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(cells: DataFrame, value: str) -> DataFrame:
-    # A pivot reads its input twice: once for the columns and once for the cells.
-    matrix = (
-        checkpoint(cells)
-        .groupBy(F.date_format("cohort_month", "yyyy-MM").alias("cohort_month"))
-        .pivot("cohort_index")
-        .max(value)
-    )
-    months = [f"Month_{index}" for index in matrix.columns[1:]]
-    return matrix.toDF("cohort_month", *months).orderBy("cohort_month")
+def _by_cohort(activity: DataFrame) -> DataFrame:
+    """One stored row per cohort, whose ``counts`` map each age to its active customers."""
+    counts = F.map_from_entries(F.collect_list(F.struct("cohort_index", "total_count")))
+    return checkpoint(activity.groupBy("cohort_month").agg(counts.alias("counts")))
+
+
+def _active_at(age: Column | int) -> Column:
+    return F.try_element_at("counts", F.lit(age))
+
+
+def _matrix(activity: DataFrame, cell: Callable[[int], Column]) -> DataFrame:
+    cohorts = _by_cohort(activity)
+    observed = cohorts.select(F.explode(F.map_keys("counts")).alias("age"))
+    (ages,) = observed.select(F.collect_set("age")).first()
+    return cohorts.select(
+        F.date_format("cohort_month", "yyyy-MM").alias("cohort_month"),
+        *(cell(age).alias(f"Month_{age}") for age in sorted(ages)),
+    ).orderBy("cohort_month")
 
 
 def cohort_count_matrix(activity: DataFrame) -> DataFrame:
     """Active customers with a row per cohort and a column per observed age; gaps are null."""
-    return _matrix(activity, "total_count")
+    return _matrix(activity, _active_at)
 
 
 def cohort_retention_matrix(activity: DataFrame) -> DataFrame:
     """Each cohort's active share in columns ``Month_0``, ``Month_1``, ...; gaps are null."""
-    cohort_size = F.max("total_count").over(Window.partitionBy("cohort_month"))
-    return _matrix(activity.withColumn("retention", ratio("total_count", cohort_size)), "retention")
+    return _matrix(activity, lambda age: _active_at(age) / _active_at(0))
 
 
 def retention_cells(matrix: DataFrame) -> DataFrame:
@@ -61,18 +70,13 @@ def cohort_steepest_drop(activity: DataFrame) -> DataFrame:
     Months run up to the latest in which any cohort is active, and a silent month counts as
     zero. Of equal falls, the earliest is the steepest.
     """
-    activity = checkpoint(activity)
-    latest = activity.select(F.max(F.add_months("cohort_month", "cohort_index"))).scalar()
-    counts = F.map_from_entries(F.collect_list(F.struct("cohort_index", "total_count")))
+    cohorts = _by_cohort(activity)
+    last_active = F.add_months("cohort_month", F.array_max(F.map_keys("counts")))
     index = F.col("cohort_index")
-    size, before, now = (
-        or_zero(F.try_element_at("counts", age)) for age in (F.lit(0), index - 1, index)
-    )
+    size, before, now = (or_zero(_active_at(age)) for age in (0, index - 1, index))
     steepest_first = Window.partitionBy("cohort_month").orderBy(F.desc(before - now), index)
     return (
-        activity.groupBy("cohort_month")
-        .agg(counts.alias("counts"))
-        .withColumn("latest", latest)
+        cohorts.withColumn("latest", cohorts.select(F.max(last_active)).scalar())
         .withColumn(
             "cohort_index",
             F.explode(F.sequence(F.lit(0), calendar_months("cohort_month", "latest"))),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import money_per, money_sum, ratio, weighted_mean
+from tillmark.functions.numbers import money_per, ratio, weighted_mean
 from tillmark.operators.baskets import with_basket_value
 from tillmark.operators.joins import salted_join
 from tillmark.operators.totals import customer_totals, daily_totals
@@ -98,8 +98,8 @@ def first_category_value(
         with_basket_value(orders, lines),
         F.min("order_id").alias("order_id"),
         F.count("basket_lines").alias("baskets"),
-        F.count("basket_value").alias("valued_baskets"),
-        money_sum("basket_value").alias("basket_value"),
+        F.count("basket_cents").alias("valued_baskets"),
+        F.sum("basket_cents").alias("basket_cents"),
     )
     known = histories.join(customers.select("customer_id"), "customer_id")
     return (
@@ -107,7 +107,7 @@ def first_category_value(
         .join(menu, "menu_item_id")
         .groupBy(F.col("category").alias("dominant_category"))
         .agg(
-            money_per(F.sum("basket_value"), F.sum("valued_baskets")).alias("avg_basket_value"),
+            money_per(F.sum("basket_cents"), F.sum("valued_baskets")).alias("avg_basket_value"),
             weighted_mean("total_orders", "baskets").alias("avg_future_orders"),
             weighted_mean("total_spend", "baskets").alias("avg_future_spend"),
         )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.draws import between, chance, draw
@@ -14,14 +14,18 @@ _FEWEST_BUSY_ROWS = 1000
 _MOST_SALTS = 4096
 
 
-def _busiest_keys(sample: DataFrame, key: str) -> list:
-    counts = sample.dropna(subset=[key]).groupBy(key).count()
+def _busiest_keys(sample: DataFrame, key_hash: Column) -> list[int]:
+    counts = sample.groupBy(key_hash.alias("key")).count()
     busy = counts.where(F.col("count") >= _FEWEST_BUSY_ROWS * _SAMPLED_SHARE)
-    return [row[key] for row in busy.orderBy(F.desc("count"), key).take(_BUSIEST_KEYS)]
+    return [row.key for row in busy.orderBy(F.desc("count"), "key").take(_BUSIEST_KEYS)]
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", row_id: str | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    row_id: str | None = None,
 ) -> DataFrame:
     """Join facts to a lookup table, spreading the facts' busiest keys over many tasks.
 
@@ -33,23 +37,26 @@ def salted_join(
     by that id. Without it the salt is the input partition, which also parts identical rows.
     Either way a retried task salts its rows as before.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if row_id is None:
-        sample, origin = facts.select(key).sample(_SAMPLED_SHARE, seed=0), F.spark_partition_id()
+        sample, origin = facts.select(keys).sample(_SAMPLED_SHARE, seed=0), F.spark_partition_id()
     else:
         origin = draw(0, "salt", [row_id])
         sample = facts.where(chance(origin, _SAMPLED_SHARE))
-    busiest = _busiest_keys(sample, key)
+    # Both sides hash the key in the facts' types, so that they agree on which keys are busy.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    busiest = _busiest_keys(sample, key_hash)
     if not busiest:
-        return facts.join(lookup, key, how)
+        return facts.join(lookup, keys, how)
 
     # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
     salts = min(8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
-    is_busy = F.col(key).isin(busiest)
+    is_busy = key_hash.isin(busiest)
     salt = F.when(is_busy, between(origin, 0, salts - 1)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
+        .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
         .drop("_salt")
     )
 

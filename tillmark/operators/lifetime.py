@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import money_per, or_zero, ratio
+from tillmark.functions.numbers import cents, cents_sum, money_per, or_zero, ratio
 from tillmark.operators.totals import customer_totals
 
 DAYS_PER_MONTH = 30
@@ -18,7 +18,7 @@ def with_lifetime_figures(totals: DataFrame) -> DataFrame:
     months = ratio(days + 1, F.lit(DAYS_PER_MONTH))
     return totals.withColumns(
         {
-            "aov": money_per("total_spend", "priced_orders"),
+            "aov": money_per(cents("total_spend"), "priced_orders"),
             "lifespan_days": days,
             "lifespan_months": months,
             "monthly_frequency": ratio("total_orders", months),
@@ -67,7 +67,7 @@ def kpi_summary(orders: DataFrame) -> DataFrame:
     value, frequency, lifespan = _means_over_customers()
     return with_lifetime_figures(customer_totals(orders)).agg(
         (value * frequency * lifespan).alias("ltv"),
-        money_per(F.sum("total_spend"), F.sum("priced_orders")).alias("aov"),
+        money_per(cents_sum("total_spend"), F.sum("priced_orders")).alias("aov"),
         F.count("customer_id").alias("total_customers"),
         or_zero(F.sum("total_orders")).alias("total_orders"),
     )

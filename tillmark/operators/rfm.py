@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import or_zero
+from tillmark.functions.numbers import cents, or_zero
 from tillmark.operators.ranking import with_position
 from tillmark.operators.totals import customer_totals
 from tillmark.sources.scratch import checkpoint
@@ -36,8 +36,7 @@ def rfm_metrics(orders: DataFrame) -> DataFrame:
 
 def _sort_values() -> dict[str, Column]:
     """The three measures as whole numbers, so that they can share one sort."""
-    values = {"r": F.col("r"), "f": F.col("f"), "m": F.col("m") * 100}
-    return {measure: value.cast("bigint") for measure, value in values.items()}
+    return {"r": F.col("r").cast("bigint"), "f": F.col("f"), "m": cents("m")}
 
 
 def _quintile_ends(metrics: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.numbers import money_sum
+from tillmark.functions.numbers import cents_sum, money_sum
 
 
 def customer_totals(orders: DataFrame, *more: Column) -> DataFrame:
@@ -29,11 +29,11 @@ def customer_totals(orders: DataFrame, *more: Column) -> DataFrame:
 
 
 def daily_totals(orders: DataFrame, *more: Column) -> DataFrame:
-    """The ``orders`` and ``spend`` of each customer and ``day``, with any ``more`` aggregates."""
+    """The ``orders`` and ``cents`` of each customer and ``day``, with any ``more`` aggregates."""
     return (
         orders.dropna(subset=["customer_id", "order_date"])
         .groupBy("customer_id", F.col("order_date").alias("day"))
-        .agg(F.count("*").alias("orders"), money_sum("total_amount").alias("spend"), *more)
+        .agg(F.count("*").alias("orders"), cents_sum("total_amount").alias("cents"), *more)
     )
 
 

@@ -79,9 +79,9 @@ def variant_spend_test(
             first_in_a.eqNullSafe(F.min(assigned_at)).alias("in_a"),
         )
     )
-    spend = or_zero("spend").cast("double")
+    spend = or_zero("cents") / 100
     arms = (
-        totals_from_day(units, daily_totals(orders), ["spend"], days)
+        totals_from_day(units, daily_totals(orders), ["cents"], days)
         .groupBy("campaign_id")
         .agg(
             moments(F.when(F.col("in_a"), spend)).alias("control"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.functions.dates import is_midnight
+from tillmark.functions.numbers import from_cents
 from tillmark.operators.campaigns import ATTRIBUTION_DAYS
 from tillmark.operators.staging import ORDER_SCHEMA, stg_offer_exposures, stg_orders
 from tillmark.operators.totals import daily_totals, totals_from_day
@@ -17,7 +18,7 @@ from tillmark.sources import files
 from tillmark.streaming.running import start
 from tillmark.streaming.tables import BatchTable, day_zone, id_zone, widen, zones_of
 
-_FIGURES = ("orders", "spend", "new_orders")
+_FIGURES = ("orders", "cents", "new_orders")
 
 
 def events_table(spark: SparkSession, output: str) -> BatchTable:
@@ -50,7 +51,7 @@ def _changed_exposures(events: DataFrame) -> DataFrame:
     return (
         exposures.join(sums, starts.columns)
         .where((F.col("new_orders") > 0) | (F.col("is_new") & (F.col("orders") > 0)))
-        .withColumnsRenamed({"orders": "orders_after_ad", "spend": "spend_after_ad"})
+        .withColumns({"orders_after_ad": F.col("orders"), "spend_after_ad": from_cents("cents")})
     )
 
 

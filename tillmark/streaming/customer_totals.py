@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.functions.numbers import money_sum
+from tillmark.functions.numbers import cents, from_cents
 from tillmark.operators.staging import stg_orders
 from tillmark.sources import files
 from tillmark.streaming.running import start
@@ -34,7 +34,7 @@ def totals_table(spark: SparkSession, output: str) -> BatchTable:
     schema = (
         "customer_id bigint, first_order date, last_order date, total_orders bigint,"
         " total_spend decimal(20,2),"
-        " days array<struct<order_date date, orders bigint, priced bigint, spend decimal(20,2)>>"
+        " days array<struct<order_date date, orders bigint, priced bigint, cents bigint>>"
     )
     path = files.child(output, "customer_totals")
     return BatchTable(spark, path, schema, id_zone("customer_id"), key=["customer_id"])
@@ -65,24 +65,24 @@ def _changed_totals(changes: DataFrame, totals: DataFrame) -> DataFrame:
         "order_date",
         change.alias("orders"),
         F.when(amount.isNotNull(), change).alias("priced"),
-        (change * amount).alias("spend"),
+        (change * cents(amount)).alias("cents"),
     )
     stored_days = totals.join(changes.select("customer_id").distinct(), "customer_id").select(
         "customer_id", F.inline("days")
     )
     has_orders = F.col("orders") > 0
     order_date = F.when(has_orders, F.col("order_date"))
-    day = F.when(has_orders, F.struct("order_date", "orders", "priced", "spend"))
+    day = F.when(has_orders, F.struct("order_date", "orders", "priced", "cents"))
     return (
         changed_days.unionByName(stored_days)
         .groupBy("customer_id", "order_date")
-        .agg(*(F.sum(figure).alias(figure) for figure in ("orders", "priced", "spend")))
+        .agg(*(F.sum(figure).alias(figure) for figure in ("orders", "priced", "cents")))
         .groupBy("customer_id")
         .agg(
             F.min(order_date).alias("first_order"),
             F.max(order_date).alias("last_order"),
             F.sum("orders").alias("total_orders"),
-            F.when(F.sum("priced") > 0, money_sum("spend")).alias("total_spend"),
+            F.when(F.sum("priced") > 0, from_cents(F.sum("cents"))).alias("total_spend"),
             F.collect_list(day).alias("days"),
         )
     )
