@@ -19,7 +19,8 @@ from tillmark.streaming import (
     promo_sales,
     staged_orders,
 )
-from tillmark.streaming.tables import BatchTable, id_zone
+from tillmark.streaming.spans import MOST_SPANS, spans_of, within
+from tillmark.streaming.tables import BatchTable
 
 # Each job, its reader, the SQL of its final result and the tables that it follows.
 JOBS = {
@@ -170,17 +171,34 @@ def test_a_merge_writes_only_the_delivered_ids(spark, tmp_path):
 
 def test_compaction_keeps_the_rows_and_still_knows_old_batches(spark, tmp_path):
     schema, far = "id bigint, value string", 1 << 20
-    stored = BatchTable(spark, str(tmp_path), schema, id_zone("id"), ["id"], compact_after=2)
+    stored = BatchTable(spark, str(tmp_path), schema, "id", ["id"], compact_after=2)
     batches = [[(1, "a"), (far, "a")], [(1, "b")], [(2, "c")], [(far, None)]]
     for number, rows in [*enumerate(batches), (0, batches[0])]:
         stored.commit(made_up.table(spark, schema, *rows), number)
     assert len(stored.superseded()) == 3
     assert_rows(stored.read(), [(1, "b"), (2, "c"), (far, None)])
-    assert_rows(stored.read(zones=[16]), [(far, None)])
+    assert_rows(stored.read([(2, 2), (far, far)]), [(2, "c"), (far, None)])
     assert_rows(stored.read(before=2), [(1, "b"), (far, "a")])
 
 
+def test_a_straggler_does_not_pull_in_the_history_between(spark, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), "id bigint", "id")
+    stored.commit(spark.range(100_000), 0)
+    batch = spark.range(99_000, 101_000).union(spark.range(7, 8))
+    nearby = stored.read_near(batch)
+    assert_rows(nearby, zip([7, *range(99_000, 100_000)]))
+    assert "PushedFilters: [Or(" in nearby._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_few_spans_cover_any_values(spark):
+    values = [None, 0, 2**63 - 1, -(2**63), *((-3) ** power for power in range(39))]
+    rows = made_up.table(spark, "id bigint", *zip(values))
+    spans = spans_of(rows, "id")
+    assert len(spans) == MOST_SPANS
+    assert_rows(rows.where(within("id", spans)), rows.dropna())
+
+
 def test_a_batch_id_cannot_point_outside_the_table(spark, tmp_path):
-    stored = BatchTable(spark, str(tmp_path), "id bigint", id_zone("id"))
+    stored = BatchTable(spark, str(tmp_path), "id bigint", "id")
     with pytest.raises(ValueError, match="batch id"):
         stored.commit(spark.range(1), "../elsewhere")

@@ -15,9 +15,13 @@ def table_path(location: str, name: str, format: str = "parquet") -> str:
     return child(location, f"{name}.{format}")
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in the form it takes."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    target = _java_class(spark, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
@@ -39,7 +43,11 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     file_system, target = resolve(spark, folder)
     if not file_system.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+    # Joined inside the JVM: fetching the names one by one is slow for thousands of them.
+    statuses = file_system.listStatus(target)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _java_class(spark, "scala.runtime.ScalaRunTime").genericWrapArray(paths)
+    return sorted(path.rpartition("/")[2] for path in listing.mkString("\n").splitlines())
 
 
 def touch(spark: SparkSession, path: str) -> None:

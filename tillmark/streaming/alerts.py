@@ -10,7 +10,8 @@ from tillmark.operators.joins import null_safe_join
 from tillmark.operators.staging import stg_orders
 from tillmark.sources import files
 from tillmark.streaming.running import start
-from tillmark.streaming.tables import BatchTable, day_zone, id_zone, zones_of
+from tillmark.streaming.spans import spans_of
+from tillmark.streaming.tables import BatchTable
 
 # Submissions are compared within slots of time. Those near one moment lie in two slots at most.
 _SLOT_SECONDS = 4 * DOUBLE_SUBMIT_SECONDS
@@ -20,15 +21,15 @@ def submissions_table(spark: SparkSession, output: str) -> BatchTable:
     """Each distinct submission seen: a purchase, its order id and its second of the day."""
     schema = (
         "order_id bigint, customer_id bigint, store_location_id bigint, promo_id bigint,"
-        " order_date date, total_amount decimal(10,2), second int"
+        " order_date date, total_amount decimal(10,2), day_number int, second int"
     )
-    return BatchTable(spark, files.child(output, "submissions"), schema, day_zone("order_date"))
+    return BatchTable(spark, files.child(output, "submissions"), schema, sort_by="day_number")
 
 
 def alerts_table(spark: SparkSession, output: str) -> BatchTable:
     """The stored table behind ``read_double_submit_alerts``."""
     schema = "order_id bigint, earlier_order_id bigint"
-    return BatchTable(spark, files.child(output, "alerts"), schema, id_zone("order_id"))
+    return BatchTable(spark, files.child(output, "alerts"), schema, sort_by="order_id")
 
 
 def _matches(new: DataFrame, seen: DataFrame) -> DataFrame:
@@ -64,13 +65,14 @@ def apply_batch(raw_orders: DataFrame, batch: int, output: str) -> None:
     arrived = (
         stg_orders(raw_orders)
         .dropna(subset=["order_id", "order_date", "order_time"])
+        .withColumn("day_number", F.unix_date("order_date"))
         .withColumn("second", second_of_day("order_time"))
     )
-    days = zones_of(arrived, submissions.zone)
+    days = spans_of(arrived, "day_number")
     submissions.commit_unseen(arrived, batch, days)
     same_days = submissions.read(days)
     matches = _matches(submissions.read_batch(batch), same_days)
-    alerts.commit_unseen(matches, batch, zones_of(same_days, alerts.zone))
+    alerts.commit_unseen(matches, batch, spans_of(same_days, "order_id"))
 
 
 def stream_double_submit_alerts(

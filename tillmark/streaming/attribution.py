@@ -12,20 +12,24 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmark.functions.dates import is_midnight
 from tillmark.functions.numbers import from_cents
 from tillmark.operators.campaigns import ATTRIBUTION_DAYS
+from tillmark.operators.joins import salted_join
 from tillmark.operators.staging import ORDER_SCHEMA, stg_offer_exposures, stg_orders
 from tillmark.operators.totals import daily_totals, totals_from_day
 from tillmark.sources import files
 from tillmark.streaming.running import start
-from tillmark.streaming.tables import BatchTable, day_zone, id_zone, widen, zones_of
+from tillmark.streaming.spans import spans_of, widen
+from tillmark.streaming.tables import BatchTable
 
 _FIGURES = ("orders", "cents", "new_orders")
 
 
 def events_table(spark: SparkSession, output: str) -> BatchTable:
     """Each distinct order and impression seen; the other kind's columns are null."""
-    schema = f"{ORDER_SCHEMA}, exposure_id bigint, campaign_id bigint, exposure_date timestamp_ntz"
-    day = F.coalesce("order_date", F.col("exposure_date").cast("date"))
-    return BatchTable(spark, files.child(output, "events"), schema, day_zone(day))
+    schema = (
+        f"{ORDER_SCHEMA}, exposure_id bigint, campaign_id bigint, exposure_date timestamp_ntz,"
+        " day_number int"
+    )
+    return BatchTable(spark, files.child(output, "events"), schema, sort_by="day_number")
 
 
 def spend_table(spark: SparkSession, output: str) -> BatchTable:
@@ -35,7 +39,7 @@ def spend_table(spark: SparkSession, output: str) -> BatchTable:
         " spend_after_ad decimal(20,2)"
     )
     path = files.child(output, "exposure_spend")
-    return BatchTable(spark, path, schema, id_zone("exposure_id"), key=["exposure_id"])
+    return BatchTable(spark, path, schema, sort_by="exposure_id", key=["exposure_id"])
 
 
 def _changed_exposures(events: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def _changed_exposures(events: DataFrame) -> DataFrame:
     # An order is timed at the start of its day, so only a midnight impression gets that day's.
     sums = totals_from_day(starts, daily, _FIGURES, ATTRIBUTION_DAYS, own_day=F.col("at_midnight"))
     return (
-        exposures.join(sums, starts.columns)
+        salted_join(exposures, sums, starts.columns, row_id="exposure_id")
         .where((F.col("new_orders") > 0) | (F.col("is_new") & (F.col("orders") > 0)))
         .withColumns({"orders_after_ad": F.col("orders"), "spend_after_ad": from_cents("cents")})
     )
@@ -59,8 +63,11 @@ def apply_batch(arrived: DataFrame, batch: int, output: str) -> None:
     """Fold one batch of staged events into the stored figures. Repeating it is safe."""
     spark = arrived.sparkSession
     events, spend = events_table(spark, output), spend_table(spark, output)
-    arrived = arrived.where(F.col("customer_id").isNotNull() & events.zone.isNotNull())
-    days = zones_of(arrived, events.zone)
+    day = F.coalesce("order_date", F.col("exposure_date").cast("date"))
+    arrived = arrived.withColumn("day_number", F.unix_date(day)).dropna(
+        subset=["customer_id", "day_number"]
+    )
+    days = spans_of(arrived, "day_number")
     events.commit_unseen(arrived, batch, days)
     new = events.read_batch(batch).withColumn("is_new", F.lit(True))
     nearby = widen(days, ATTRIBUTION_DAYS)

@@ -14,7 +14,7 @@ from tillmark.functions.numbers import cents, from_cents
 from tillmark.operators.staging import stg_orders
 from tillmark.sources import files
 from tillmark.streaming.running import start
-from tillmark.streaming.tables import BatchTable, id_zone, zones_of
+from tillmark.streaming.tables import BatchTable
 
 _DETAILS = ("customer_id", "order_date", "total_amount")
 
@@ -26,7 +26,7 @@ def ledger_table(spark: SparkSession, output: str) -> BatchTable:
         " change int"
     )
     path = files.child(output, "order_ledger")
-    return BatchTable(spark, path, schema, id_zone("order_id"), key=["order_id"])
+    return BatchTable(spark, path, schema, sort_by="order_id", key=["order_id"])
 
 
 def totals_table(spark: SparkSession, output: str) -> BatchTable:
@@ -37,7 +37,7 @@ def totals_table(spark: SparkSession, output: str) -> BatchTable:
         " days array<struct<order_date date, orders bigint, priced bigint, cents bigint>>"
     )
     path = files.child(output, "customer_totals")
-    return BatchTable(spark, path, schema, id_zone("customer_id"), key=["customer_id"])
+    return BatchTable(spark, path, schema, sort_by="customer_id", key=["customer_id"])
 
 
 def _ledger_entries(orders: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -93,9 +93,9 @@ def apply_batch(raw_orders: DataFrame, batch: int, output: str) -> None:
     spark = raw_orders.sparkSession
     ledger, totals = ledger_table(spark, output), totals_table(spark, output)
     orders = stg_orders(raw_orders).dropna(subset=["order_id"])
-    ledger.commit(_ledger_entries(orders, ledger.read(zones_of(orders, ledger.zone))), batch)
+    ledger.commit(_ledger_entries(orders, ledger.read_near(orders)), batch)
     changes = ledger.read_batch(batch).where("change != 0").dropna(subset=["customer_id"])
-    totals.commit(_changed_totals(changes, totals.read(zones_of(changes, totals.zone))), batch)
+    totals.commit(_changed_totals(changes, totals.read_near(changes)), batch)
 
 
 def stream_customer_totals(

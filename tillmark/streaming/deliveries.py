@@ -13,7 +13,7 @@ from tillmark.operators import staging
 from tillmark.operators.cleaning import drop_orphan_items
 from tillmark.operators.marts import basket_sizes
 from tillmark.sources import files
-from tillmark.streaming.tables import BatchTable, id_zone, zones_of
+from tillmark.streaming.tables import BatchTable
 
 _COUNTS = ("total_items_in_basket", "copies")
 
@@ -22,7 +22,7 @@ def order_fact_table(spark: SparkSession, output: str) -> BatchTable:
     """The stored table behind ``read_order_fact``."""
     schema = f"{staging.ORDER_SCHEMA}, total_items_in_basket bigint, copies bigint"
     path = files.child(output, "order_fact")
-    return BatchTable(spark, path, schema, id_zone("order_id"), key=["order_id"])
+    return BatchTable(spark, path, schema, sort_by="order_id", key=["order_id"])
 
 
 def _merged(orders: DataFrame, lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def merge_order_delivery(
         return False
     orders = staging.stg_orders(raw_orders).dropna(subset=["order_id"])
     lines = drop_orphan_items(staging.stg_order_items(raw_lines), staging.stg_menu_items(raw_menu))
-    zones = zones_of(orders.select("order_id").union(lines.select("order_id")), table.zone)
-    table.commit(_merged(orders, lines, table.read(zones)), delivery_id)
+    stored = table.read_near(orders.select("order_id").union(lines.select("order_id")))
+    table.commit(_merged(orders, lines, stored), delivery_id)
     return True
 
 

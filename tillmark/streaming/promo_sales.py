@@ -12,7 +12,7 @@ from tillmark.functions.text import promo_group
 from tillmark.operators.staging import stg_orders
 from tillmark.sources import files
 from tillmark.streaming.running import start
-from tillmark.streaming.tables import BatchTable, day_zone
+from tillmark.streaming.tables import BatchTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,7 +24,7 @@ def sales_table(spark: SparkSession, output: str) -> BatchTable:
         "order_date date, promo_id string, order_count bigint, revenue decimal(20,2), aov double"
     )
     path = files.child(output, "daily_promo_sales")
-    return BatchTable(spark, path, schema, day_zone("order_date"), key=["order_date", "promo_id"])
+    return BatchTable(spark, path, schema, sort_by="order_date", key=["order_date", "promo_id"])
 
 
 def daily_promo_sales(staged_orders: DataFrame) -> DataFrame:

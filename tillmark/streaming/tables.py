@@ -6,54 +6,33 @@ writes to a table at a time.
 """
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmark.operators.joins import null_safe_join
 from tillmark.sources import files
+from tillmark.streaming.spans import Span, spans_of, within
 
-ZONES = 4096
 _MARKERS = "_committed"
 _SNAPSHOT = "snapshot"
 
 
-def id_zone(column: str) -> Column:
-    """A zone for each run of neighbouring ids."""
-    return F.pmod(F.shiftright(column, 16), F.lit(ZONES)).cast("int")
-
-
-def day_zone(date: Column | str) -> Column:
-    """A zone for each day."""
-    return F.pmod(F.unix_date(date), F.lit(ZONES))
-
-
-def zones_of(rows: DataFrame, zone: Column) -> set[int]:
-    """The zones that rows lie in: ``ZONES`` of them at most."""
-    return set(rows.select(F.collect_set(zone)).first()[0])
-
-
-def widen(zones: Collection[int], reach: int) -> set[int]:
-    """The zones that lie within ``reach`` of any of the given ones."""
-    return {(zone + step) % ZONES for zone in zones for step in range(-reach, reach + 1)}
-
-
 @dataclass(frozen=True)
 class BatchTable:
     """A table with the DDL ``schema`` under ``path``.
 
     With a ``key``, a batch's rows replace earlier rows of the same key; without one they are
-    appended. Files are sorted by ``zone``, so that a batch which concerns a few days or recent
-    ids can skip the rest of the history. The table is compacted every ``compact_after`` batches.
+    appended. Files are ordered by ``sort_by``, which is part of any key, so that a read of a few
+    spans of it skips the rest. The table is compacted every ``compact_after`` batches.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    zone: Column
+    sort_by: str
     key: Sequence[str] = ()
     compact_after: int = 200
 
@@ -69,29 +48,38 @@ class BatchTable:
         if len(self._live_folders()) > self.compact_after:
             self.compact()
 
-    def commit_unseen(self, rows: DataFrame, batch: str | int, zones: Collection[int]) -> None:
-        """Append the distinct rows, all in the given zones, that the table doesn't hold yet."""
-        seen = self.read(zones)
-        rows = rows.select(seen.columns).distinct()
-        self.commit(null_safe_join(rows, seen, seen.columns, "left_anti"), batch)
+    def commit_unseen(self, rows: DataFrame, batch: str | int, spans: Sequence[Span]) -> None:
+        """Append the distinct rows, all within the spans, that the table doesn't hold yet."""
+        stored = self.read(spans)
+        unseen = (
+            rows.select(*stored.columns, F.lit(True).alias("_is_new"))
+            .union(stored.withColumn("_is_new", F.lit(False)))
+            .groupBy(stored.columns)
+            .agg(F.bool_and("_is_new").alias("_is_new"))
+            .where("_is_new")
+        )
+        self.commit(unseen, batch)
 
     def read(
-        self, zones: Collection[int] | None = None, before: str | int | None = None
+        self, spans: Sequence[Span] | None = None, before: str | int | None = None
     ) -> DataFrame:
-        """The rows in all or the given zones, as they are now or were ``before`` a batch."""
+        """All rows or those within the spans, as they are now or were ``before`` a batch."""
         folders = self._live_folders(before)
         rows = self._scan(folders)
-        if zones is not None:
-            # As text, because ``isin`` sends its thousands of values to Spark one at a time.
-            rows = rows.where(f"_zone IN ({', '.join(map(str, zones))})" if zones else "false")
+        if spans is not None:
+            rows = rows.where(within(self.sort_by, spans))
         if self.key and len(folders) > 1:
             newest = F.max("_version").over(Window.partitionBy(*self.key))
             rows = rows.withColumn("_newest", newest).where("_version = _newest")
-        return rows.drop("_zone", "_version", "_newest")
+        return rows.drop("_version", "_newest")
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """A part of the table that includes every row with the ``sort_by`` of a given one."""
+        return self.read(spans_of(rows, self.sort_by) if self._folders() else [])
 
     def read_batch(self, batch: str | int) -> DataFrame:
         """The rows that one committed batch wrote."""
-        return self._scan(self._folders_of(batch)).drop("_zone", "_version")
+        return self._scan(self._folders_of(batch)).drop("_version")
 
     def compact(self) -> None:
         """Rewrite the current rows as one folder, which readers then scan without a shuffle."""
@@ -130,7 +118,7 @@ class BatchTable:
         return folders[folders.index(snapshots[-1]) :] if snapshots else folders
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _zone int, _version int")
+        reader = self.spark.read.schema(f"{self.schema}, _version int")
         return reader.parquet(*(files.child(self.path, folder) for folder in folders))
 
     def _write(self, rows: DataFrame, label: str) -> None:
@@ -139,8 +127,8 @@ class BatchTable:
         fields = StructType.fromDDL(self.schema)
         columns = [F.col(field.name).cast(field.dataType) for field in fields]
         (
-            rows.select(*columns, self.zone.alias("_zone"), F.lit(version).alias("_version"))
-            .sortWithinPartitions("_zone")
+            rows.select(*columns, F.lit(version).alias("_version"))
+            .sortWithinPartitions(self.sort_by)
             .write.mode("overwrite")
             .parquet(files.child(self.path, folder))
         )
