@@ -179,3 +179,15 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "raw_inventory": [(1, n, date(2024, 1, 1), dice.of(-1, 0, 5)) for n in range(24)],
     }
     return keyed | {name: dice.with_copies(rows) for name, rows in repeating.items()}
+
+
+def lopsided_tables() -> dict[str, list[tuple]]:
+    """Awkward tables in which one customer, store and day has most orders, and one most lines."""
+    tables = awkward_tables(seed=1)
+    day = date(2023, 12, 1)
+    tables["raw_customers"].append((0, 3, "Walk-in", None, day + timedelta(1), 0))
+    tables["raw_exposures"].append((-1, 0, 1, "App", datetime(2023, 11, 1)))
+    tables["raw_external_factors"] += [(day, 1, sky, 50, 40, None) for sky in ("Fog", "Fog", None)]
+    tables["raw_orders"] += [(-n, 0, 1, None, f"{day}", "08:00:00", "App", 2) for n in range(3000)]
+    tables["raw_order_items"] += [(-2999, 1, 1 + n % 2, 1, 2, 2) for n in range(3000)]
+    return tables

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests import made_up
+from tests.comparing import assert_matches_sql, assert_rows
 from tillmark import queries
 from tillmark.operators import campaigns, cleaning
-from tillmark.operators.joins import salted_join
+from tillmark.operators.joins import salted_join, split_join
 from tillmark.operators.ranking import with_position
+from tillmark.queries.definitions import definition
 
 QUERIES = queries.catalogue()
 
@@ -66,18 +68,60 @@ def test_repeated_ids_are_thinned_before_the_shuffle(spark, small):
     assert re.search("WindowGroupLimit .* Partial", below_shuffle)
 
 
-@pytest.mark.parametrize("row_id", ["id", None])
+@pytest.fixture
+def facts(spark) -> DataFrame:
+    """Half of the rows have key 1; some keys are null and some have no lookup row."""
+    return spark.range(30_000, numPartitions=8).selectExpr(
+        "id", "if(id % 2 = 0, 1, nullif(id % 999, 5)) key"
+    )
+
+
+@pytest.fixture
+def lookup(spark) -> DataFrame:
+    return spark.range(900).selectExpr("int(id) key", "id * 2 label")
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(configure, facts, lookup):
+    configure(NO_SHORTCUTS)
+    joined = salted_join(facts, lookup, ["key"], row_id="id")
+    assert_rows(joined, facts.join(lookup, "key"))
+    assert largest_partition_share(joined, F.spark_partition_id()) < 0.2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, configure, how, row_id):
+def test_a_split_join_never_gathers_identical_rows_and_loses_nothing(configure, facts, lookup, how):
     configure(NO_SHORTCUTS)
-    key = F.expr("if(id % 2 = 0, 1, nullif(id % 999, 5))")
-    facts = spark.range(30_000, numPartitions=64).withColumn("key", key)
-    lookup = spark.range(900).toDF("key").withColumn("label", F.col("key") * 2)
-    joined = salted_join(facts, lookup, "key", how, row_id)
-    assert_rows(joined, facts.join(lookup, "key", how))
+    copies = facts.drop("id")
+    joined = split_join(copies, lookup, "key", how)
+    assert_rows(joined, copies.join(lookup, "key", how))
     assert largest_partition_share(joined, F.spark_partition_id()) < 0.2
 
 
+@pytest.fixture(scope="module")
+def lopsided(tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("lopsided"), made_up.lopsided_tables())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "segment_category_mix",
+        "segment_daypart_counts",
+        "weather_category_share",
+        "basket_cooccurrence",
+        "first_item_retention",
+        "first_item_loyalty",
+        "first_category_value",
+        "spillover_revenue",
+        "check_order_after_join",
+    ],
+)
+def test_hot_keys_are_set_apart_and_results_stay_whole(spark, lopsided, name):
+    result = QUERIES[name](spark, lopsided)
+    assert "xxhash64" in plan_of(result)
+    assert_matches_sql(result, definition(name), lopsided)
+
+
 def test_positions_spread_a_hot_group_and_a_hot_value(spark, configure):
     configure(NO_SHORTCUTS)
     rows = spark.range(6_000).selectExpr("id", "nullif(id % 9 = 0, true) g", "int(id % 5 = 0) v")

@@ -8,7 +8,7 @@ from tillmark.functions.dates import hour_of_day
 from tillmark.learning.accuracy import classification_accuracy
 from tillmark.learning.classifier import with_probability
 from tillmark.operators.cleaning import dedupe_keep_earliest
-from tillmark.operators.joins import salted_join
+from tillmark.operators.joins import split_join
 from tillmark.sources.scratch import checkpoint
 from tillmark.vocabulary import LOYAL
 
@@ -40,7 +40,7 @@ def _with_traits(first_orders: DataFrame, lines: DataFrame, menu: DataFrame) ->
     items = F.collect_set(_trait("item", F.col("menu_item_id")))
     categories = F.collect_set(_trait("category", F.col("category")))
     contents = (
-        salted_join(lines, first_orders, "order_id", "left_semi")
+        split_join(lines, first_orders, "order_id", "left_semi")
         .join(menu, "menu_item_id")
         .groupBy("order_id")
         .agg(F.concat(items, categories).alias("contents"))

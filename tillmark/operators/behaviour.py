@@ -16,7 +16,7 @@ from tillmark.functions.numbers import (
     ratio,
 )
 from tillmark.functions.text import segment_name
-from tillmark.operators.joins import salted_join
+from tillmark.operators.joins import salted_join, split_join
 from tillmark.operators.totals import customer_totals, daily_totals
 from tillmark.sources.scratch import checkpoint
 from tillmark.vocabulary import AT_RISK, LOYAL, SEGMENT_NAMES
@@ -38,7 +38,7 @@ def segment_members(customers: DataFrame, segments: Sequence[int]) -> DataFrame:
 def segment_orders(customers: DataFrame, orders: DataFrame, segments: Sequence[int]) -> DataFrame:
     """The orders of customers in the given segments, each with its ``segment_id``."""
     members = segment_members(customers, segments)
-    return salted_join(orders, members, "customer_id", row_id="order_id")
+    return salted_join(orders, members, ["customer_id"], row_id="order_id")
 
 
 def _segment() -> list[Column]:
@@ -47,7 +47,7 @@ def _segment() -> list[Column]:
 
 def _sold_lines(orders: DataFrame, lines: DataFrame, menu: DataFrame) -> DataFrame:
     """The orders' lines, each with its order's and its item's columns."""
-    return salted_join(lines, orders, "order_id").join(menu, "menu_item_id")
+    return split_join(lines, orders, "order_id").join(menu, "menu_item_id")
 
 
 def _share_within(amount: str, group: str) -> Column:
@@ -197,9 +197,12 @@ def weather_category_share(
     orders: DataFrame, lines: DataFrame, menu: DataFrame, weather: DataFrame
 ) -> DataFrame:
     """Line revenue by weather and category. An order counts once per report of its day."""
-    in_weather = salted_join(orders, _weather_reports(weather), _STORE_DAY, row_id="order_id")
+    # One row per store and day, with each kind of weather once, keeps each order on one row.
+    kinds = F.collect_list(F.struct("weather", "reports")).alias("kinds")
+    store_days = _weather_reports(weather).groupBy(*_STORE_DAY).agg(kinds)
     return (
-        _sold_lines(in_weather, lines, menu)
+        _sold_lines(salted_join(orders, store_days, _STORE_DAY, row_id="order_id"), lines, menu)
+        .select("category", "line_total", F.inline("kinds"))
         .groupBy("weather", "category")
         .agg(from_cents(F.sum(cents("line_total") * F.col("reports"))).alias("revenue"))
         .withColumn("category_share_by_weather", _share_within("revenue", "weather"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import is_midnight, month_start
 from tillmark.functions.numbers import cents, cents_sum, from_cents, money_per, or_zero, ratio
 from tillmark.functions.text import segment_name
-from tillmark.operators.joins import salted_join
+from tillmark.operators.joins import split_join
 from tillmark.operators.totals import customer_totals, daily_totals, totals_from_day
 
 ATTRIBUTION_DAYS = 30
@@ -200,7 +200,7 @@ def _revenue_after_impressions(
     promoted = campaigns.select("menu_item_id", F.col("menu_item_id").alias("item")).distinct()
     timelines = F.explode(F.array_distinct(F.array(F.lit(None), "item")))
     daily = (
-        salted_join(lines, orders, "order_id")
+        split_join(lines, orders, "order_id")
         .join(promoted, "menu_item_id", "left")
         .withColumn("cents", cents("line_total"))
         .withColumn("item", timelines)

@@ -69,7 +69,7 @@ def check_order_after_join(orders: DataFrame, customers: DataFrame) -> DataFrame
     """Orders dated before their customer joined, and by how many days."""
     join_dates = customers.select("customer_id", "join_date")
     return (
-        salted_join(orders, join_dates, "customer_id", row_id="order_id")
+        salted_join(orders, join_dates, ["customer_id"], row_id="order_id")
         .where(F.col("order_date") < F.col("join_date"))
         .select("order_id", "customer_id", "order_date", "join_date")
         .withColumn("days_early", F.datediff("join_date", "order_date"))

@@ -16,7 +16,7 @@ from tillmark.functions.numbers import or_zero
 from tillmark.functions.text import title_case
 from tillmark.operators.checks import check_unique
 from tillmark.operators.cleaning import DOUBLE_SUBMIT_SECONDS, drop_duplicated_keys
-from tillmark.operators.joins import salted_join
+from tillmark.operators.joins import salted_join, split_join
 from tillmark.operators.ranking import with_position
 from tillmark.operators.sampling import COPY, number_copies, pick_exactly
 from tillmark.sources.scratch import checkpoint
@@ -86,7 +86,7 @@ def inject_backdated_orders(
     join_dates = customers.select("customerid", "joindate").dropna()
     too_early = F.date_sub("joindate", between(draw(seed, "days_early", ORDER_KEY), 1, 9))
     picks = checkpoint(
-        salted_join(orders, join_dates, "customerid", row_id="orderid")
+        salted_join(orders, join_dates, ["customerid"], row_id="orderid")
         .orderBy(draw(seed, "backdated", ORDER_KEY), "orderid")
         .limit(n)
         .select("orderid", too_early.cast("string").alias("_too_early"))
@@ -149,7 +149,7 @@ def inject_double_submits(
             }
         )
     )
-    copied_lines = salted_join(lines, copies.select("orderid", "new_order_id"), "orderid")
+    copied_lines = split_join(lines, copies.select("orderid", "new_order_id"), "orderid")
     line_counts = copied_lines.groupBy("new_order_id").count()
 
     def append(originals: DataFrame, copied: DataFrame) -> DataFrame:
@@ -184,7 +184,7 @@ def inject_order_faults(orders: DataFrame, customers: DataFrame, seed: int = SEE
     """
     repeated = checkpoint(check_unique(orders, "orderid"))
     has_id = F.col("orderid").isNotNull()
-    counted = salted_join(orders.where(has_id), repeated, "orderid", "left")
+    counted = split_join(orders.where(has_id), repeated, "orderid", "left")
     is_single = F.col("n_records").isNull()
     corrupted = (
         counted.where(is_single)

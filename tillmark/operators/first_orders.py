@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import money_per, ratio, weighted_mean
 from tillmark.operators.baskets import with_basket_value
-from tillmark.operators.joins import salted_join
+from tillmark.operators.joins import split_join
 from tillmark.operators.totals import customer_totals, daily_totals
 from tillmark.vocabulary import LOYAL
 
@@ -40,7 +40,7 @@ def first_item_retention(
     The mean is over the item's first-order lines, and skips customers who never came back.
     """
     by_item = (
-        salted_join(lines, first_orders(orders), "order_id")
+        split_join(lines, first_orders(orders), "order_id")
         .groupBy("menu_item_id")
         .agg(
             F.count_distinct("customer_id").alias("customers_who_started_with_item"),
@@ -70,7 +70,7 @@ def first_item_loyalty(
     is_loyal = (F.col("segment_id") == segment) & (F.datediff("first_order", "join_date") <= days)
     accounts = customers.select("customer_id", "segment_id", "join_date")
     by_item = (
-        salted_join(lines, first_orders(orders).join(accounts, "customer_id", "left"), "order_id")
+        split_join(lines, first_orders(orders).join(accounts, "customer_id", "left"), "order_id")
         .groupBy("menu_item_id")
         .agg(
             F.count_distinct("customer_id").alias("total_starters"),
@@ -103,7 +103,7 @@ def first_category_value(
     )
     known = histories.join(customers.select("customer_id"), "customer_id")
     return (
-        salted_join(lines, known, "order_id")
+        split_join(lines, known, "order_id")
         .join(menu, "menu_item_id")
         .groupBy(F.col("category").alias("dominant_category"))
         .agg(

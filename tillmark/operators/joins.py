@@ -1,4 +1,8 @@
-"""Joins for hot keys and for keys in which null is a value."""
+"""Joins for hot keys and for keys in which null is a value.
+
+``salted_join`` and ``split_join`` are for facts that can't be aggregated by the key first. Both
+estimate the busiest keys from a sample. The estimate decides where a row is joined, never whether.
+"""
 
 from collections.abc import Sequence
 
@@ -14,53 +18,55 @@ _FEWEST_BUSY_ROWS = 1000
 _MOST_SALTS = 4096
 
 
-def _busiest_keys(sample: DataFrame, key_hash: Column) -> list[int]:
-    counts = sample.groupBy(key_hash.alias("key")).count()
-    busy = counts.where(F.col("count") >= _FEWEST_BUSY_ROWS * _SAMPLED_SHARE)
-    return [row.key for row in busy.orderBy(F.desc("count"), "key").take(_BUSIEST_KEYS)]
+def _is_busy(sample: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Whether a row, of either side, has one of the sample's busiest keys; None if none is busy."""
+    # Both sides hash the key in the same types, so that they agree on which keys are busy.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(sample.schema[key].dataType) for key in keys))
+    busiest = (
+        sample.groupBy(key_hash.alias("key"))
+        .count()
+        .where(F.col("count") >= _FEWEST_BUSY_ROWS * _SAMPLED_SHARE)
+        .orderBy(F.desc("count"), "key")
+        .take(_BUSIEST_KEYS)
+    )
+    return key_hash.isin([row.key for row in busiest]) if busiest else None
 
 
-def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    row_id: str | None = None,
-) -> DataFrame:
-    """Join facts to a lookup table, spreading the facts' busiest keys over many tasks.
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Inner-join facts to a lookup table, spreading the busiest keys over all partitions.
 
-    This is for facts that can't be aggregated by the key first; ``how`` is ``inner`` or any left
-    join. The busiest keys are estimated from a sample, their facts get a salt, and their lookup
-    rows are repeated for each salt. The estimate decides where a row is joined, never whether.
-
-    Name a unique ``row_id`` if there is one: Spark can then take the sample before any cleaning
-    by that id. Without it the salt is the input partition, which also parts identical rows.
-    Either way a retried task salts its rows as before.
+    Their facts are salted by the unique ``row_id``, and their lookup rows are repeated for each
+    salt. The sample is drawn by that id too, so Spark can take it before any cleaning by id.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if row_id is None:
-        sample, origin = facts.select(keys).sample(_SAMPLED_SHARE, seed=0), F.spark_partition_id()
-    else:
-        origin = draw(0, "salt", [row_id])
-        sample = facts.where(chance(origin, _SAMPLED_SHARE))
-    # Both sides hash the key in the facts' types, so that they agree on which keys are busy.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    busiest = _busiest_keys(sample, key_hash)
-    if not busiest:
-        return facts.join(lookup, keys, how)
-
+    drawn = draw(0, "salt", [row_id])
+    is_busy = _is_busy(facts.where(chance(drawn, _SAMPLED_SHARE)), keys)
+    if is_busy is None:
+        return facts.join(lookup, list(keys))
     # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
     salts = min(8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
-    is_busy = key_hash.isin(busiest)
-    salt = F.when(is_busy, between(origin, 0, salts - 1)).otherwise(0)
+    salt = F.when(is_busy, between(drawn, 0, salts - 1)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how)
+        .join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"])
         .drop("_salt")
     )
 
 
+def split_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join facts to a lookup table with one row per key, without shuffling the busiest keys.
+
+    Facts that may be exact copies of each other have nothing to salt by. Those of the busiest
+    keys are therefore joined where they lie, to a broadcast of a hundred lookup rows at most.
+    ``how`` is ``inner`` or any left join.
+    """
+    is_busy = _is_busy(facts.select(key).sample(_SAMPLED_SHARE, seed=0), [key])
+    if is_busy is None:
+        return facts.join(lookup, key, how)
+    busy = facts.where(is_busy).join(F.broadcast(lookup.where(is_busy)), key, how)
+    return facts.where(~is_busy).join(lookup, key, how).unionByName(busy)
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
