@@ -1,5 +1,6 @@
 """Incremental jobs reach the batch answer whatever the order, the batching and the failures."""
 
+import itertools
 import random
 from pathlib import Path
 
@@ -61,15 +62,17 @@ def deliver(folder: Path, name: str, part: int, parts: int) -> Path:
 
 @pytest.fixture
 def fail_commit(monkeypatch):
-    """Make the n-th commit from now fail, after its files are written."""
+    """Make the n-th commit from now fail, just before or just after it takes effect."""
 
-    def arm(n: int) -> None:
-        touch, calls = files.touch, iter(range(1, 1000))
+    def arm(n: int, takes_effect: bool = False) -> None:
+        touch, calls = files.touch, itertools.count(1)
 
         def failing_touch(spark, path):
-            if next(calls) == n:
+            fails = next(calls) == n
+            if takes_effect or not fails:
+                touch(spark, path)
+            if fails:
                 raise OSError("planned failure")
-            touch(spark, path)
 
         monkeypatch.setattr(files, "touch", failing_touch)
 
@@ -77,7 +80,7 @@ def fail_commit(monkeypatch):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_a_stream_survives_a_failure_and_a_restart(spark, awkward, tmp_path, fail_commit, job):
+def test_a_stream_survives_failures_and_restarts(spark, awkward, tmp_path, fail_commit, job):
     start, read, sql, names = JOBS[job]
     output = str(tmp_path / "output")
 
@@ -88,7 +91,9 @@ def test_a_stream_survives_a_failure_and_a_restart(spark, awkward, tmp_path, fai
         streams = [read_raw_stream(spark, str(tmp_path / name), name, 1) for name in names]
         start(*streams, output).awaitTermination()
 
-    run_on(3)
+    fail_commit(1, takes_effect=True)
+    with pytest.raises(StreamingQueryException, match="planned failure"):
+        run_on(3)
     fail_commit(2)
     with pytest.raises(StreamingQueryException, match="planned failure"):
         run_on(0, 2)

@@ -7,40 +7,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.functions.numbers import money_mean, money_sum
+from tillmark.functions.numbers import cents, from_cents, money_per
 from tillmark.functions.text import promo_group
 from tillmark.operators.staging import stg_orders
 from tillmark.sources import files
 from tillmark.streaming.running import start
 from tillmark.streaming.tables import BatchTable
 
+_PROMO_DAY = ("order_date", "promo_id")
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def sales_table(spark: SparkSession, output: str) -> BatchTable:
     """The stored table behind ``read_daily_promo_sales``."""
-    schema = (
-        "order_date date, promo_id string, order_count bigint, revenue decimal(20,2), aov double"
-    )
+    schema = "order_date date, promo_id string, order_count bigint, priced bigint, cents bigint"
     path = files.child(output, "daily_promo_sales")
-    return BatchTable(spark, path, schema, sort_by="order_date", key=["order_date", "promo_id"])
+    return BatchTable(spark, path, schema, sort_by="order_date", key=_PROMO_DAY)
 
 
-def daily_promo_sales(staged_orders: DataFrame) -> DataFrame:
-    """Orders, revenue and order value by day and promotion group, of a table or of a stream.
+def _first_arrivals(orders: DataFrame) -> DataFrame:
+    """In update mode, each distinct row of a stream once, in the batch that first brings it.
 
-    Identical rows count once; differing rows under one id each count.
+    This is ``dropDuplicates`` written as an aggregate, so that the copies of a row collapse
+    before the shuffle. In a stream the current time is the batch's, and the same on a replay.
     """
     return (
-        staged_orders.dropna(subset=["order_id", "order_date"])
-        .dropDuplicates()
-        .groupBy("order_date", promo_group().alias("promo_id"))
-        .agg(
-            F.count("*").alias("order_count"),
-            money_sum("total_amount").alias("revenue"),
-            money_mean("total_amount").alias("aov"),
-        )
+        orders.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(orders.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_first"))
+        .where("_is_first")
+        .drop("_is_first")
+    )
+
+
+def _changed_days(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """New figures for each day and promotion group that has new orders."""
+    additions = orders.select(
+        "order_date",
+        promo_group().alias("promo_id"),
+        F.lit(1).alias("order_count"),
+        F.isnotnull("total_amount").cast("int").alias("priced"),
+        cents("total_amount").alias("cents"),
+        F.lit(True).alias("is_changed"),
+    )
+    sums = [F.sum(figure).alias(figure) for figure in ("order_count", "priced", "cents")]
+    return (
+        additions.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*_PROMO_DAY)
+        .agg(*sums, F.bool_or("is_changed").alias("is_changed"))
+        .where("is_changed")
     )
 
 
@@ -62,22 +78,30 @@ def stream_daily_promo_sales(
 ) -> StreamingQuery:
     """Upsert the days that each batch changes; a late order updates its own day.
 
-    Recognising a repeat at any age takes one state entry per order, too many for the heap.
+    Identical rows count once; differing rows under one id each count. Recognising a repeat at
+    any age takes one state entry per order, too many for the heap.
     """
 
-    def upsert(changed_days: DataFrame, batch: int) -> None:
-        table = sales_table(changed_days.sparkSession, output)
+    def upsert(new_orders: DataFrame, batch: int) -> None:
+        table = sales_table(new_orders.sparkSession, output)
         if table.has(batch):
             # Spark only saves a batch's state if the batch is computed, also on a replay.
-            changed_days.write.format("noop").mode("append").save()
+            new_orders.write.format("noop").mode("append").save()
         else:
-            table.commit(changed_days, batch)
+            table.commit(_changed_days(new_orders, table.read()), batch)
 
-    writer = daily_promo_sales(stg_orders(raw_orders)).writeStream.outputMode("update")
+    orders = stg_orders(raw_orders).dropna(subset=["order_id", "order_date"])
+    writer = _first_arrivals(orders).writeStream.outputMode("update").foreachBatch(upsert)
     with _state_on_disk(raw_orders.sparkSession):
-        return start(writer.foreachBatch(upsert), output, every)
+        return start(writer, output, every)
 
 
 def read_daily_promo_sales(spark: SparkSession, output: str) -> DataFrame:
-    """Sales by day and promotion group over everything received."""
-    return sales_table(spark, output).read()
+    """Orders, revenue and order value by day and promotion group, over everything received."""
+    days = sales_table(spark, output).read()
+    return days.select(
+        *_PROMO_DAY,
+        "order_count",
+        from_cents("cents").alias("revenue"),
+        money_per("cents", "priced").alias("aov"),
+    )
