@@ -149,7 +149,8 @@ def inject_double_submits(
             }
         )
     )
-    copied_lines = split_join(lines, copies.select("orderid", "new_order_id"), "orderid")
+    new_ids = copies.select("orderid", "new_order_id")
+    copied_lines = checkpoint(split_join(lines, new_ids, "orderid"))
     line_counts = copied_lines.groupBy("new_order_id").count()
 
     def append(originals: DataFrame, copied: DataFrame) -> DataFrame:
