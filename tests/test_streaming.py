@@ -144,6 +144,40 @@ def test_a_withdrawn_order_takes_its_date_and_spend_along(spark, tmp_path):
     assert totals_after(2, (2, "2024-03-01", 9), (1, "2024-01-01", None)) == []
 
 
+def test_attribution_reaches_exactly_thirty_days_across_batches(spark, tmp_path):
+    schema = attribution.events_table(spark, str(tmp_path)).schema
+    no_order = [None, 1, *[None] * 6]
+
+    def order(order_id: int, day: str) -> list:
+        return [order_id, 1, 1, None, day, None, None, 2**order_id, None, None, None, None]
+
+    def figures_after(batch: int, event: list) -> dict:
+        attribution.apply_batch(made_up.table(spark, schema, event), batch, str(tmp_path))
+        stored = attribution.read_exposure_spend(spark, str(tmp_path)).collect()
+        return {row.exposure_id: row.spend_after_ad for row in stored}
+
+    assert figures_after(0, order(0, "2024-02-01")) == {}
+    assert figures_after(1, [*no_order, 70, 9, "2024-02-01T00:00:00", None]) == {70: 1}
+    assert figures_after(2, order(1, "2024-03-02")) == {70: 1 + 2}
+    assert figures_after(3, order(2, "2024-03-03")) == {70: 1 + 2}
+    assert figures_after(4, [*no_order, 71, 9, "2024-02-01T00:00:01", None]) == {70: 1 + 2, 71: 2}
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, awkward, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    arriving = read_raw_stream(spark, str(landing), "raw_orders")
+    running = alerts.stream_double_submit_alerts(arriving, output, every="1 second")
+    try:
+        for part in range(2):
+            deliver(tmp_path, "raw_orders", part, parts=2).rename(landing / f"part{part}")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    stored = alerts.read_double_submit_alerts(spark, output)
+    assert_matches_sql(stored, definition("repeated_purchases"), awkward)
+
+
 def test_deliveries_merge_into_the_full_order_fact(spark, awkward, tmp_path, fail_commit):
     output, menu = str(tmp_path / "output"), read_raw(spark, awkward, "raw_menu_items")
 

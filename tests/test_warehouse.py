@@ -111,6 +111,12 @@ def test_the_publishing_commands_write_their_tables(command, built, tmp_path):
     assert {path.stem for path in tmp_path.iterdir()} == {*publishing.PUBLICATIONS, *extras}
 
 
+def test_the_backtest_command_reports_accuracy(command, built, tmp_path, capsys):
+    assert command("backtest", "churn", built, tmp_path) == 0
+    assert "area_under_roc" in capsys.readouterr().out
+    assert {path.stem for path in tmp_path.iterdir()} == {"churn_predictions", "churn_accuracy"}
+
+
 def test_a_corrupted_copy_can_be_loaded_built_and_queried(spark, command, small, tmp_path, capsys):
     exports, dirty, raw, marts = (tmp_path / name for name in ("exports", "dirty", "raw", "marts"))
     for name in set(REQUIRED_TABLES) - set(CORRUPTED_TABLES):
