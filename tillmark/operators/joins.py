@@ -11,25 +11,41 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.draws import between, chance, draw
 
-# A key outside the busiest hundred holds less than a hundredth of the rows.
-_BUSIEST_KEYS = 100
 _SAMPLED_SHARE = 0.01
-_FEWEST_BUSY_ROWS = 1000
+# Fewer sampled rows than this say too little about the share of a key.
+_FEWEST_SAMPLED_ROWS = 20
 _MOST_SALTS = 4096
 
 
-def _is_busy(sample: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Whether a row, of either side, has one of the sample's busiest keys; None if none is busy."""
-    # Both sides hash the key in the same types, so that they agree on which keys are busy.
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salt_count(rows: DataFrame) -> int:
+    """How many salts fill the partitions evenly: several for each, since salts are hashed."""
+    return min(8 * _partitions(rows), _MOST_SALTS)
+
+
+def busy_condition(sample: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Whether a row has a key that is busy in the sample; None if no key is.
+
+    A key is busy if it would fill a quarter of an average shuffle partition, reckoning with 64
+    partitions at least. Every such key is found, and there can only be four per partition.
+    """
+    most_keys = 4 * max(_partitions(sample), 64)
+    # Both sides of a join hash the key in the same types, so that they agree on which are busy.
     key_hash = F.xxhash64(*(F.col(key).try_cast(sample.schema[key].dataType) for key in keys))
-    busiest = (
-        sample.groupBy(key_hash.alias("key"))
+    counts = dict(
+        sample.select(key_hash.alias("key"))
+        .rollup("key")
         .count()
-        .where(F.col("count") >= _FEWEST_BUSY_ROWS * _SAMPLED_SHARE)
+        .where(F.col("count") >= _FEWEST_SAMPLED_ROWS)
         .orderBy(F.desc("count"), "key")
-        .take(_BUSIEST_KEYS)
+        .take(most_keys + 1)
     )
-    return key_hash.isin([row.key for row in busiest]) if busiest else None
+    sampled_rows = counts.pop(None, 0)
+    busy = [key for key, rows in counts.items() if rows * most_keys >= sampled_rows]
+    return key_hash.isin(busy) if busy else None
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -39,11 +55,10 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id
     salt. The sample is drawn by that id too, so Spark can take it before any cleaning by id.
     """
     drawn = draw(0, "salt", [row_id])
-    is_busy = _is_busy(facts.where(chance(drawn, _SAMPLED_SHARE)), keys)
+    is_busy = busy_condition(facts.where(chance(drawn, _SAMPLED_SHARE)), keys)
     if is_busy is None:
         return facts.join(lookup, list(keys))
-    # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-    salts = min(8 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
+    salts = salt_count(facts)
     salt = F.when(is_busy, between(drawn, 0, salts - 1)).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
     return (
@@ -57,10 +72,10 @@ def split_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """Join facts to a lookup table with one row per key, without shuffling the busiest keys.
 
     Facts that may be exact copies of each other have nothing to salt by. Those of the busiest
-    keys are therefore joined where they lie, to a broadcast of a hundred lookup rows at most.
+    keys are therefore joined where they lie, to a broadcast of four lookup rows per partition.
     ``how`` is ``inner`` or any left join.
     """
-    is_busy = _is_busy(facts.select(key).sample(_SAMPLED_SHARE, seed=0), [key])
+    is_busy = busy_condition(facts.select(key).sample(_SAMPLED_SHARE, seed=0), [key])
     if is_busy is None:
         return facts.join(lookup, key, how)
     busy = facts.where(is_busy).join(F.broadcast(lookup.where(is_busy)), key, how)
