@@ -78,13 +78,14 @@ def runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def annotate(
     docs: DataFrame,
     added: str,
-    compute: Callable[[pa.Array], Sequence[pa.Array]],
+    prepare: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]],
     carry: Sequence[str] | None = None,
     column: str = "text",
 ) -> DataFrame:
-    """Add the columns that ``compute`` makes from each slice of texts, without a shuffle.
+    """Add columns that are computed from a text column, without a shuffle.
 
-    ``added`` declares them. ``carry`` names the input columns to keep, by default all.
+    ``added`` declares them. Each task calls ``prepare`` once, for the function that computes them
+    from a slice of texts. ``carry`` names the input columns to keep, by default all.
     """
     fields = StructType.fromDDL(added)
     row = boxed(docs, fields.names) if carry is None else F.struct(*carry).alias("row")
@@ -92,6 +93,7 @@ def annotate(
     schema = StructType([inputs.schema["row"], *fields])
 
     def annotated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = prepare()
         for part in slices(batches):
             yield pa.record_batch([part["row"], *compute(part["text"])], names=schema.names)
 

@@ -52,29 +52,33 @@ def mix_sources(
     temperature: float = 2.0,
     epochs: float = 1.0,
     seed: int = 0,
+    numbered: bool = True,
 ) -> DataFrame:
     """Repeat each document a Poisson number of times and shuffle all the copies.
 
-    The mean is the rate of the document's source (see ``repetition_rates``). Rows gain their
-    ``copy`` number from 0, and the ``shuffle_key`` by which they are dealt to partitions and sorted
-    there. Both come from hashes of the seed, id and text, so a retried task repeats its choices.
+    The mean is the rate of the document's source (see ``repetition_rates``). If ``numbered``,
+    rows gain their ``copy`` number from 0, and the ``shuffle_key`` by which they are dealt to
+    partitions and sorted there. Counts and keys come from hashes of the seed, id and text, so a
+    retried task repeats its choices.
 
     A null id or an empty text is drawn like any other. Repeated rows draw the same count, each for
     itself. No rows give no rows.
     """
     rates = repetition_rates(docs, weights, temperature, epochs)
     tables = _poisson_tables(rates.select(_source_key(), "rate"))
+    added = _ADDED if numbered else ()
     drawn = docs.select(
-        boxed(docs, _ADDED), _source_key(), draw(seed, "mix", ["doc_id", "text"]).alias("drawn")
+        boxed(docs, added), _source_key(), draw(seed, "mix", ["doc_id", "text"]).alias("drawn")
     )
     uniform = F.shiftrightunsigned("drawn", 11) / float(2**53)
     count = F.col("fewest") + F.size(F.filter("cumulative", lambda share: share <= uniform))
     return (
         join_lookup(drawn, tables, "source_key", rates.count())
         .select("row", "drawn", F.posexplode(F.array_repeat(F.lit(0), count)).alias("copy", "zero"))
-        .select("row.*", "copy", F.xxhash64("drawn", "copy").alias("shuffle_key"))
+        .select("row", "copy", F.xxhash64("drawn", "copy").alias("shuffle_key"))
         .repartition("shuffle_key")
         .sortWithinPartitions("shuffle_key")
+        .select("row.*", *added)
     )
 
 

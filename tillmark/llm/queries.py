@@ -8,14 +8,27 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.llm import exact_dedup, mixing, packing
+from tillmark.llm import (
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    toxicity,
+)
 from tillmark.llm.frames import text_or_empty
 from tillmark.llm.tokens import read_tokenizer
+from tillmark.llm.training import is_held_out
 from tillmark.sources.files import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
 SEQUENCE_TOKENS = 2048
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -63,3 +76,55 @@ def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     )
     digest = F.sha2(exact_dedup.without_white_space(text_or_empty()), 256)
     return marked.select("doc_id", "keep_id", "group_size", "kept", digest.alias("text_sha256"))
+
+
+def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
+    """What each document loses when every copy of every repeated 200-byte string is removed."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs, min_length=200, keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_copy_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class of texts that share four fifths of their five-word shingles."""
+    return jaccard_join.similarity_classes(read_table(spark, source, "documents"))
+
+
+def quality_outliers(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's text statistics, and whether they are usual for its language and source."""
+    return quality_rules.judge_quality(read_table(spark, source, "documents"))
+
+
+def languages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's language. A third are held out of the training, to measure accuracy on."""
+    docs, held_out = read_table(spark, source, "documents"), is_held_out(folds=3, fold=1)
+    model = language_id.fit_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, model, carry=["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's toxicity and offending spans. A third of the labels are held out."""
+    docs, held_out = read_table(spark, source, "documents"), is_held_out(folds=3, fold=1)
+    model = toxicity.fit_toxicity(docs, read_table(spark, source, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return toxicity.score_toxicity(docs, model, carry=["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans"
+    )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's chance of being good text. A fifth of the labels are held out."""
+    docs, held_out = read_table(spark, source, "documents"), is_held_out(folds=5, fold=0)
+    labels = read_table(spark, source, "labels").where(~held_out)
+    model = quality_classifier.fit_quality(docs, labels)
+    predicted = (F.col("score") >= GOOD_FROM).cast("int")
+    return quality_classifier.score_quality(docs, model, carry=["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
