@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm import (
     exact_dedup,
+    html_extraction,
     jaccard_join,
     language_id,
     mixing,
@@ -90,6 +91,14 @@ def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, source, "pages")
+    model = html_extraction.fit_extractor(pages)
+    texts = html_extraction.extract_main_text(pages, model, carry=["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def near_copy_classes(spark: SparkSession, source: str) -> DataFrame:
     """Each document's class of texts that share four fifths of their five-word shingles."""
     return jaccard_join.similarity_classes(read_table(spark, source, "documents"))
