@@ -9,12 +9,14 @@ measured in units of the least difference that matters.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.llm.frames import join_lookup, settle
 
 _BINS_PER_LOG_DISTANCE = 64
+_RANDOM_STARTS = 8
+_TRIAL_STEPS = 2
 _LEAST_GAIN = 1e-3
 _REWEIGHTED_SHARE = 0.975
 
@@ -65,26 +67,27 @@ class Models:
 def fit_mcd(points: DataFrame, dimensions: int, support: float = 0.75) -> Models:
     """Each group's reweighted estimate from the ``support`` share of its points that scatter least.
 
-    Concentration steps start from the group's mean and from its median, and go on until no
-    determinant falls any more. The better result is refitted once on all points that it does not
-    find outlying. Every step reads all points and aggregates them map-side.
+    This is FAST-MCD (Rousseeuw and Van Driessen 1999). Concentration steps are tried from the
+    group's median and from random small subsets, and the best trial goes on until no determinant
+    falls any more. The result is refitted once on all points that it does not find outlying.
+    Every step reads all points and aggregates them map-side.
     """
     if not 0.5 <= support < 1:
         raise ValueError(f"support must lie from 0.5 to below 1, not {support}")
-    table = settle(_starts(points, dimensions))
-    models = Models(table, table.count(), dimensions)
-    while True:
-        models = Models(settle(_concentrate(points, models, support)), models.length, dimensions)
-        if models.table.where(F.col("before") - F.col("log_determinant") > _LEAST_GAIN).isEmpty():
-            break
+    starts = settle(_median_start(points, dimensions).unionByName(_random_starts(points, dimensions)))
+    trials = Models(starts, starts.count(), dimensions)
+    for _ in range(_TRIAL_STEPS):
+        trials = _concentrate(points, trials, support)
     best = F.min_by(F.struct("*"), F.struct("log_determinant", "start"))
-    table = models.table.groupBy("group").agg(best.alias("model")).select("model.*")
-    raw = Models(table, models.length // 2, dimensions)
+    table = trials.table.groupBy("group").agg(best.alias("model")).select("model.*")
+    raw = Models(settle(table), trials.length // (_RANDOM_STARTS + 1), dimensions)
+    while not raw.table.where(F.col("before") - F.col("log_determinant") > _LEAST_GAIN).isEmpty():
+        raw = _concentrate(points, raw, support)
     inliers = raw.with_distance(points).where(
         F.col("distance") <= chi_square_quantile(_REWEIGHTED_SHARE, dimensions)
     )
-    means = [F.expr(f"avg({term}) AS {name}") for name, term in _moments(dimensions).items()]
-    refitted = _factorise(inliers.groupBy("group").agg(*means), dimensions, _REWEIGHTED_SHARE)
+    means = inliers.groupBy("group").agg(*_means(dimensions))
+    refitted = _factorise(means, dimensions, _REWEIGHTED_SHARE)
     return Models(settle(refitted), raw.length, dimensions)
 
 
@@ -98,39 +101,50 @@ def _moments(dimensions: int) -> dict[str, str]:
     return {f"m_{i}": f"x{i}" for i in range(dimensions)} | products
 
 
-def _starts(points: DataFrame, dimensions: int) -> DataFrame:
-    """Two round models for each group, about its mean and about its median."""
-    centres = {"mean": F.avg, "median": lambda axis: F.percentile_approx(axis, 0.5, 1000)}
-    starts = [
-        F.struct(
-            F.lit(name).alias("start"),
-            *(centre(f"x{i}").alias(f"m_{i}") for i in range(dimensions)),
-        )
-        for name, centre in centres.items()
-    ]
+def _means(dimensions: int) -> list[Column]:
+    return [F.expr(f"avg({term}) AS {name}") for name, term in _moments(dimensions).items()]
+
+
+def _median_start(points: DataFrame, dimensions: int) -> DataFrame:
+    """A round model about each group's median."""
+    medians = [F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m_{i}") for i in range(dimensions)]
     identity = [f"double({int(i == j)}) AS l_{i}_{j}" for i, j in _lower_triangle(dimensions)]
-    return (
-        points.groupBy("group")
-        .agg(F.array(*starts).alias("starts"))
-        .selectExpr("group", "inline(starts)", *identity, "double('inf') AS log_determinant")
+    centres = points.groupBy("group").agg(*medians)
+    return centres.selectExpr("*", "0 AS start", *identity, "0D AS log_determinant")
+
+
+def _random_starts(points: DataFrame, dimensions: int) -> DataFrame:
+    """Models of just enough points to span the space, drawn by hash. Some will hold no outlier."""
+    axes = [f"x{i}" for i in range(dimensions)]
+
+    def member(slot: int) -> str:
+        drawn = f"xxhash64(start, {slot}, {', '.join(axes)})"
+        return f"struct({', '.join(f'min_by({axis}, {drawn}) AS {axis}' for axis in axes)})"
+
+    subset = F.expr(f"array({', '.join(map(member, range(dimensions + 1)))})")
+    means = (
+        points.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(_RANDOM_STARTS))))
+        .groupBy("group", "start")
+        .agg(subset.alias("subset"))
+        .select("group", "start", F.inline("subset"))
+        .groupBy("group", "start")
+        .agg(*_means(dimensions))
     )
+    return _factorise(means, dimensions, _REWEIGHTED_SHARE)
 
 
-def _concentrate(points: DataFrame, models: Models, support: float) -> DataFrame:
+def _concentrate(points: DataFrame, models: Models, support: float) -> Models:
     """Refit each model on the points nearest to it.
 
     Points are summed in fine bins of distance instead of being ranked, so only a few hundred sums
     per model meet in a task. The bin in which the support runs out counts in part.
     """
-    moments = _moments(models.dimensions)
+    dimensions, moments = models.dimensions, _moments(models.dimensions)
     fine_bin = F.floor(F.log1p("distance") * _BINS_PER_LOG_DISTANCE).alias("bin")
     bins = (
         models.with_distance(points)
         .groupBy("group", "start", F.col("log_determinant").alias("before"), fine_bin)
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.expr(f"avg({term}) AS {name}") for name, term in moments.items()),
-        )
+        .agg(F.count("*").alias("rows"), *_means(dimensions))
     )
     model = Window.partitionBy("group", "start")
     nearer = F.sum("rows").over(model.orderBy("bin")) - F.col("rows")
@@ -141,7 +155,7 @@ def _concentrate(points: DataFrame, models: Models, support: float) -> DataFrame
         .groupBy("group", "start", "before")
         .agg(*(F.expr(f"sum(taken * {name}) / sum(taken) AS {name}") for name in moments))
     )
-    return _factorise(means, models.dimensions, support)
+    return Models(settle(_factorise(means, dimensions, support)), models.length, dimensions)
 
 
 def _factorise(means: DataFrame, dimensions: int, share: float) -> DataFrame:
