@@ -8,8 +8,8 @@ from tillmark.llm.dom import TEXT, Forest
 PART_TAGS = {
     "article": "article",
     "main": "main",
-    "menu": "nav menu",
     "header": "header",
+    "menu": "nav menu",
     "footer": "footer address",
     "sidebar": "aside",
     "notice": "dialog",
@@ -20,18 +20,19 @@ PART_TAGS = {
 PART_WORDS = {
     "article": "article post entry story prose",
     "main": "main content primary",
+    "header": "header masthead topbar logo brand",
     "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar skip",
-    "header": "header masthead topbar banner logo brand",
     "footer": "footer foot contentinfo copyright legal colophon imprint",
     "sidebar": "sidebar side aside complementary widget rail related recommended popular trending"
     " share sharing social tags teaser",
-    "notice": "notice cookie cookies consent gdpr alert popup modal overlay dialog hidden",
+    "notice": "notice cookie cookies consent gdpr alert popup modal overlay dialog hidden banner",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo",
     "form": "form search login signup subscribe newsletter",
     "comments": "comments comment reply replies respond responses discussion disqus",
 }
 PARTS = list(PART_TAGS)
-BOILERPLATE_PARTS = PARTS[2:]
+# A header may be the article's own, so it is kept apart from the other boilerplate.
+ARTICLE, MAIN, HEADER, BOILERPLATE = 0, 1, 2, slice(3, None)
 
 _BLOCK_KINDS = [TEXT, "p", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li dt dd", "table tr td th"]
 _BLOCK_KINDS += ["blockquote pre figure figcaption", "div section"]
@@ -49,15 +50,6 @@ def _flags(masks: list[int], count: int) -> np.ndarray:
     return (np.array(masks, np.int64)[:, None] >> np.arange(count)) & 1
 
 
-def announced_parts(forest: Forest) -> np.ndarray:
-    """For each node and each of ``PARTS``, whether its own tag or attribute tokens name the part."""
-    masks = [_TAG_BITS.get(tag, 0) for tag in forest.tags]
-    for node, names in enumerate(forest.names):
-        for name in names:
-            masks[node] |= _WORD_BITS.get(name, 0)
-    return _flags(masks, len(PARTS))
-
-
 class Shape:
     """Sums along the trees of a forest, a level at a time. A root counts as its own parent."""
 
@@ -88,17 +80,31 @@ class Shape:
         return np.bincount(self.parents, values * (self.depths > 0), len(values))
 
 
+def announced_parts(forest: Forest, shape: Shape) -> np.ndarray:
+    """For each node and each of ``PARTS``, whether its own tag or attribute tokens name the part.
+
+    What encloses the main element or the article's title is a wrapper, even if it is a form or has
+    a class like ``has-sidebar``.
+    """
+    masks = [_TAG_BITS.get(tag, 0) for tag in forest.tags]
+    for node, names in enumerate(forest.names):
+        for name in names:
+            masks[node] |= _WORD_BITS.get(name, 0)
+    parts, tags = _flags(masks, len(PARTS)), np.array(forest.tags, object)
+    in_article = shape.over_ancestors(parts[:, ARTICLE]) > 0
+    is_wrapper = shape.over_subtrees((tags == "main") | ((tags == "h1") & in_article)) > 0
+    parts[is_wrapper, BOILERPLATE] = 0
+    return parts
+
+
 def node_features(forest: Forest, shape: Shape) -> np.ndarray:
     """A row for each feature and a column for each node."""
     parents, roots = shape.parents, shape.roots
     own_chars = np.array([len(text) for text in forest.texts])
     kinds = _flags([_KIND_BITS.get(tag, 0) for tag in forest.tags], len(_BLOCK_KINDS))
     is_text, is_paragraph, is_title = kinds.T[:3]
-    parts = announced_parts(forest)
-    within = shape.over_ancestors(parts) > 0
-    in_article, in_header = within[:, PARTS.index("article")], within[:, PARTS.index("header")]
-    # A header may be the article's own, so it is a feature apart from the other boilerplate.
-    in_boilerplate = within[:, 2:].sum(axis=1) > in_header
+    within = shape.over_ancestors(announced_parts(forest, shape)).T > 0
+    in_article, in_boilerplate = within[ARTICLE], within[BOILERPLATE].any(axis=0)
     plain = own_chars * ~in_boilerplate
     own = [own_chars, plain, plain * in_article, forest.link_chars, is_text, is_title]
     chars, plain_chars, article_chars, link_chars, blocks, titles, nodes = shape.over_subtrees(
@@ -133,8 +139,7 @@ def node_features(forest: Forest, shape: Shape) -> np.ndarray:
             *(values[parents[parents]] for values in subtree),
             *kinds.T,
             *kinds[parents].T[1:],
-            *within.T[:2],
-            in_header,
+            *within[[ARTICLE, MAIN, HEADER]],
             in_boilerplate,
             article_chars > 0,
             share(article_chars, plain_chars)[roots],

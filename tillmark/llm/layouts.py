@@ -11,7 +11,14 @@ from collections.abc import Sequence
 import numpy as np
 
 from tillmark.llm.dom import TEXT, Forest
-from tillmark.llm.dom_features import PART_TAGS, PART_WORDS, PARTS, Shape, announced_parts
+from tillmark.llm.dom_features import (
+    BOILERPLATE,
+    HEADER,
+    PART_TAGS,
+    PART_WORDS,
+    Shape,
+    announced_parts,
+)
 
 # The usual lengths of text in characters, for want of real paragraphs and for what surrounds them.
 _LABEL, _LINE, _PARAGRAPH = 9, 50, 260
@@ -21,9 +28,9 @@ def labels_from_markup(forest: Forest, shape: Shape) -> tuple[np.ndarray, np.nda
     """Whether each node holds main text, and whether its page has the tags to tell."""
     tags = np.array(forest.tags, object)
     in_article, in_main = (shape.over_ancestors(tags == tag) > 0 for tag in ("article", "main"))
-    parts = announced_parts(forest)
-    parts[in_article, PARTS.index("header")] = 0
-    is_plain = (tags == TEXT) & (shape.over_ancestors(parts[:, 2:].any(axis=1)) == 0)
+    parts = announced_parts(forest, shape) > 0
+    is_boilerplate = parts[:, BOILERPLATE].any(axis=1) | (parts[:, HEADER] & ~in_article)
+    is_plain = (tags == TEXT) & (shape.over_ancestors(is_boilerplate) == 0)
     by_article, by_main = (shape.over_subtrees(is_plain & own) > 0 for own in (in_article, in_main))
     holds_text = np.where(by_article[shape.roots], by_article, by_main)
     return holds_text, holds_text[shape.roots]
