@@ -18,6 +18,8 @@ _PIECES = (
 )
 _SEQUENCE_BITS = 33
 _PIECES_PER_BATCH = 1024
+# The more text is encoded together, the fewer of its words are distinct.
+_ENCODED_BYTES = 8 << 20
 
 
 class OpenWindows:
@@ -111,7 +113,10 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-    """A row per sequence: its padded ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """A row per sequence: its padded ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    Pass stored pieces: a retried task that reads its rows in another order packs them differently.
+    """
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padded_bytes = (ID_BYTES * (F.col("sequence_tokens") + F.col("padding"))).cast("int")
     return (
@@ -132,7 +137,7 @@ def _pools(
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Runs of documents: their ids, their numbers of tokens, and those tokens end to end."""
     doc_ids, lengths, tokens = [], [], []
-    for part in slices(batches):
+    for part in slices(batches, _ENCODED_BYTES, most_rows=1 << 16):
         if sum(map(len, tokens)) >= pool_tokens:
             yield pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(tokens)
             doc_ids, lengths, tokens = [], [], []

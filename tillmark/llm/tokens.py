@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once."""
+"""Token ids from a ``tokenizers`` file, with each distinct word of a batch encoded only once."""
 
 import json
 import os
@@ -8,12 +8,10 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillmark.llm.batches import byte_strings, flat_bytes
+from tillmark.llm.batches import bounds_of, byte_strings, flat_bytes
 
 ID_BYTES = 4
-_MOST_REMEMBERED_WORDS = 300_000
-_LONGEST_REMEMBERED_WORD = 64
-_TEXTS_PER_CALL = 2048
+_WORDS_PER_CALL = 512
 # No character above the ideographic space is white space.
 _LAST_WHITE_SPACE = 0x3000
 
@@ -26,20 +24,31 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder, name).read_text(encoding="utf-8")
 
 
-def _encodes_word_by_word(definition: str) -> bool:
-    """Whether no token can reach from a word into the space after it, as in byte-level BPE."""
-    settings = json.loads(definition)
+def _encodes_word_by_word(settings: dict) -> bool:
+    """Whether this is plain byte-level BPE, whose tokens never reach across the end of a word."""
     splitter = settings.get("pre_tokenizer") or {}
+    options = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         not settings.get("normalizer")
+        and settings["model"].get("type", "BPE") == "BPE"
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not settings["model"].get("dropout")
-        and not any(" " in added["content"] or added["rstrip"] for added in settings["added_tokens"])
+        and not any(settings["model"].get(option) for option in options)
+        and not any(
+            added["lstrip"] or added["rstrip"] or set(added["content"]) & set(" \n.,")
+            for added in settings["added_tokens"]
+        )
     )
 
 
+def _token_sizes(settings: dict) -> np.ndarray:
+    """How many bytes each id stands for. A byte-level vocabulary spells a byte as one character."""
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {added["id"]: len(added["content"].encode()) for added in settings["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
 def _white_space_endings() -> np.ndarray:
     """For each two bytes, whether a white-space character may end in them."""
     table = np.zeros((256, 256), bool)
@@ -55,38 +64,49 @@ class Encoder:
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._by_word = _encodes_word_by_word(definition)
+        settings = json.loads(definition)
+        self._token_sizes = _token_sizes(settings) if _encodes_word_by_word(settings) else None
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.post_processor = None
         self._ends_white_space = _white_space_endings()
-        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
         data, bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-            is_cut[spaces] = ~self._ends_white_space[data[spaces - 2], data[spaces - 1]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        if self._token_sizes is None:
+            return self._encode_between(data, bounds)
+        cuts = self._word_bounds(data, bounds)
         words = byte_strings(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_bounds = flat_bytes(encoded.take(words.indices))
+        ids, word_bounds = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
         return ids.view("<u4"), word_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if len(self._remembered) > _MOST_REMEMBERED_WORDS:
-            self._remembered.clear()
-        found = list(map(self._remembered.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _TEXTS_PER_CALL):
-            indices = missing[first : first + _TEXTS_PER_CALL]
-            texts = [words[index].decode(errors="replace") for index in indices]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for index, encoding in zip(indices, encodings):
-                found[index] = np.array(encoding.ids, "<u4").tobytes()
-                if len(words[index]) <= _LONGEST_REMEMBERED_WORD:
-                    self._remembered[words[index]] = found[index]
-        return found
+    def _word_bounds(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The given bounds, and places that no token can span.
+
+        These are the start of white space, and a full stop or comma after an ASCII letter.
+        """
+        is_cut = np.zeros(len(data) + 1, bool)
+        after_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
+        is_cut[1:-1] = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & after_letter
+        spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+        is_cut[spaces] = ~self._ends_white_space[data[spaces - 2], data[spaces - 1]]
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that no token can join are encoded in one go, and parted again by token sizes."""
+        data, bounds = flat_bytes(words)
+        is_apart = np.isin(bounds, self._word_bounds(data, bounds[:1]), kind="table")
+        is_apart[::_WORDS_PER_CALL] = False
+        ids, _ = self._encode_between(data, bounds[~is_apart])
+        id_bounds = np.searchsorted(bounds_of(self._token_sizes[ids]), bounds)
+        return byte_strings(ids, ID_BYTES * id_bounds)
+
+    def _encode_between(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        encoded = []
+        for text in byte_strings(data, bounds).cast(pa.string()).to_pylist():
+            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            encoded.append(np.array(encoding.ids, "<u4"))
+        return np.concatenate([np.zeros(0, "<u4"), *encoded]), bounds_of(list(map(len, encoded)))
