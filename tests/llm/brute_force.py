@@ -57,7 +57,7 @@ def similarity_classes(
 
 
 def text_statistics(text: str | None) -> tuple[int, int, int, int, int]:
-    """Words, their code points, symbols, repeated lines and words in repeated three-word windows."""
+    """Words, their code points, symbols, repeated lines, and words in repeated windows of three."""
     words = _WORD.findall(text or "")
     lines = [line for line in (text or "").split("\n") if _WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))

@@ -18,7 +18,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3
     """Documents from rows of id, text and optionally language and source."""
     types = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
     records = [dict(zip(types, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(types))).coalesce(partitions)
+    table = pa.Table.from_pylist(records, pa.schema(types))
+    return spark.createDataFrame(table).coalesce(partitions)
 
 
 def with_clashing_columns(docs: DataFrame, *more: str) -> DataFrame:

@@ -20,7 +20,8 @@ LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/about>
 LAYOUTS = {
     "semantic tags": """<header><h1>Site</h1><nav>{links}</nav></header>
         <div class="cookie-notice"><p>{noise}</p><button>Agree</button></div>
-        <main><article><header><h1>{title}</h1></header>{first}<aside>{noise}</aside>{rest}</article>
+        <main><article><header><h1>{title}</h1></header>
+        {first}<aside>{noise}</aside>{rest}</article>
         <section id="comments"><h2>Comments</h2><article><p>{noise}</p></article></section>
         <form><label>Name</label><textarea>Write here</textarea></form></main>
         <aside><p>{noise}</p></aside><footer><p>{noise}</p></footer>""",

@@ -25,7 +25,8 @@ def test_a_profile_is_the_bundle_of_bound_and_rotated_letter_vectors():
     bundle = np.zeros(256)
     for gram, count in Counter(zip(letters, letters[1:], letters[2:])).items():
         vectors = profiler.letter_vectors(np.array([ord(letter) for letter in gram]))
-        bundle += count**0.5 * np.prod([np.roll(v, place) for place, v in enumerate(vectors)], axis=0)
+        rotated = [np.roll(vector, place) for place, vector in enumerate(vectors)]
+        bundle += count**0.5 * np.prod(rotated, axis=0)
     profiles = profiler.profiles(pa.array(["other", "12 Abab, É...abaB", "?!"]))
     assert profiles[1] == pytest.approx(bundle / np.linalg.norm(bundle), abs=1e-6)
     assert not profiles[2].any()

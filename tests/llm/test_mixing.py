@@ -23,7 +23,8 @@ def docs(spark):
 def test_rates_follow_weights_or_temperature(docs):
     weighted = repetition_rates(docs, {"books": 3, "web": 1, "absent": 5}, epochs=2)
     assert_rows(weighted, [("books", 20_000, 0.75, 15.0), ("web", 180_000, 0.25, 5 / 9)])
-    assert_rows(repetition_rates(docs), [("books", 20_000, 0.25, 2.5), ("web", 180_000, 0.75, 5 / 6)])
+    tempered = repetition_rates(docs)
+    assert_rows(tempered, [("books", 20_000, 0.25, 2.5), ("web", 180_000, 0.75, 5 / 6)])
 
 
 def test_counts_are_poisson_and_the_mix_meets_its_weights(docs):
@@ -38,9 +39,11 @@ def test_counts_are_poisson_and_the_mix_meets_its_weights(docs):
 
 
 def test_a_rate_of_thousands_does_not_underflow(docs):
-    counts = mix_sources(docs.where("doc_id < 2000"), {"books": 1}, epochs=200).groupBy("doc_id").count()
+    mixed = mix_sources(docs.where("doc_id < 2000"), {"books": 1}, epochs=200)
+    counts = mixed.groupBy("doc_id").count()
     books, mean, variance = counts.agg(F.count("*"), F.avg("count"), F.variance("count")).first()
-    assert (books, mean, variance) == (200, pytest.approx(2000, abs=12), pytest.approx(2000, rel=0.35))
+    assert (books, mean) == (200, pytest.approx(2000, abs=12))
+    assert variance == pytest.approx(2000, rel=0.35)
 
 
 def test_the_order_is_shuffled_and_depends_on_the_seed_alone(docs, configure, monkeypatch):
@@ -55,7 +58,7 @@ def test_the_order_is_shuffled_and_depends_on_the_seed_alone(docs, configure, mo
 
 def test_odd_rows_and_clashing_columns(spark):
     long = "x" * 1_000_000
-    rows = [(None, long), (1, None), (2, "b", None, "s"), (2, "b", None, "s"), (3, "", None, "blank")]
+    rows = [(None, long), (1, None), *[(2, "b", None, "s")] * 2, (3, "", None, "blank")]
     docs = with_clashing_columns(documents(spark, rows), "copy")
     mixed = mix_sources(docs, temperature=1, epochs=12).drop("text").collect()
     copies = Counter(row.doc_id for row in mixed)

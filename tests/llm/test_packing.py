@@ -89,7 +89,7 @@ def test_odd_rows_small_pools_and_clashing_columns(spark, definition):
     short = [(piece.doc_id, ids_in(piece)) for piece in pieces if piece.doc_id != 4]
     expected = [(doc_id, [*plain.encode(text or "").ids, 1]) for doc_id, text in rows[:-1]]
     assert sorted(short, key=repr) == sorted(expected, key=repr)
-    of_long = sorted((piece for piece in pieces if piece.doc_id == 4), key=lambda piece: piece.start)
+    of_long = sorted(piece for piece in pieces if piece.doc_id == 4)
     assert plain.decode([n for piece in of_long for n in ids_in(piece)][:-1]) == long
     assert_gapless(pieces, 1000)
 

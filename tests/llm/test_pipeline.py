@@ -15,7 +15,7 @@ from tillmark.llm.frames import settle
 def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, medium):
     corpus = pq.read_table(f"{medium}/documents.parquet")
     long = " ".join(f"w{n}" for n in range(150_000))
-    odd = [{"doc_id": -1}, {"text": "no id"}, {"doc_id": -2, "text": ""}, {"doc_id": -3, "text": long}]
+    odd = [{"doc_id": -1}, {"doc_id": -2, "text": ""}, {"doc_id": -3, "text": long}, {"text": "x"}]
     rows = pa.concat_tables([corpus, corpus[:20], pa.Table.from_pylist(odd, corpus.schema)])
     docs = with_clashing_columns(spark.createDataFrame(rows), "score", "kept", "copy")
     columns, results = docs.columns, []
@@ -27,7 +27,8 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, medium):
 
     kept = {row.doc_id for row in polite}
     verdicts = Counter(
-        (row.toxic, row.doc_id in kept) for row in queries.read_table(spark, medium, "labels").collect()
+        (row.toxic, row.doc_id in kept)
+        for row in queries.read_table(spark, medium, "labels").collect()
     )
     assert verdicts[0, False] <= 1 and verdicts[1, False] > 4 * verdicts[1, True]
     assert {-1, None, -2, -3} <= kept

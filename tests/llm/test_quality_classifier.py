@@ -48,7 +48,11 @@ def test_held_out_documents_are_classified(spark, large):
 
 @pytest.mark.parametrize(
     "query, fold",
-    [(queries.quality_scores, (5, 0)), (queries.toxicity_scores, (3, 1)), (queries.languages, (3, 1))],
+    [
+        (queries.quality_scores, (5, 0)),
+        (queries.toxicity_scores, (3, 1)),
+        (queries.languages, (3, 1)),
+    ],
 )
 def test_held_out_labels_inform_no_score(spark, small, tmp_path, query, fold):
     for name, columns in (("labels", ["quality", "toxic"]), ("documents", ["lang", "source"])):
@@ -56,9 +60,11 @@ def test_held_out_labels_inform_no_score(spark, small, tmp_path, query, fold):
         swapped = rows.where(is_held_out(*fold)).toDF(
             *(dict(zip(columns, reversed(columns))).get(column, column) for column in rows.columns)
         )
-        rows.where(~is_held_out(*fold)).unionByName(swapped).write.parquet(f"{tmp_path}/{name}.parquet")
+        together = rows.where(~is_held_out(*fold)).unionByName(swapped)
+        together.write.parquet(f"{tmp_path}/{name}.parquet")
     real, altered = (
-        dict(query(spark, folder).select("doc_id", "score").collect()) for folder in (small, str(tmp_path))
+        dict(query(spark, folder).select("doc_id", "score").collect())
+        for folder in (small, str(tmp_path))
     )
     assert real == pytest.approx(altered, abs=1e-5)
 

@@ -22,9 +22,11 @@ def test_the_estimate_ignores_a_fifth_of_outliers_and_follows_correlation(spark)
     dice = np.random.default_rng(0)
     scatter = np.array([[400.0, 360.0], [360.0, 400.0]])
     # The outliers are unremarkable on either axis alone.
-    clean, outliers = dice.multivariate_normal([50, 9], scatter, 4000), dice.normal([80, -21], 2, (1000, 2))
+    clean = dice.multivariate_normal([50, 9], scatter, 4000)
+    outliers = dice.normal([80, -21], 2, (1000, 2))
     x0, x1 = np.concatenate([clean, outliers]).T
-    points = spark.createDataFrame(pa.table({"group": [1] * 5000, "n": range(5000), "x0": x0, "x1": x1}))
+    columns = {"group": [1] * 5000, "n": range(5000), "x0": x0, "x1": x1}
+    points = spark.createDataFrame(pa.table(columns))
     models = fit_mcd(points, dimensions=2)
     model = models.table.first()
     factor = np.array([[model.l_0_0, 0], [model.l_1_0, model.l_1_1]])
@@ -66,7 +68,8 @@ def test_what_is_usual_depends_on_the_source_and_odd_rows_are_judged(spark):
     docs = with_clashing_columns(documents(spark, rows), "kept", "n_words", "x0")
     judged = judge_quality(docs, smallest_group=20).collect()
     counts = sorted((row[:6] for row in judged), key=repr)
-    assert counts == sorted(((row[0], *brute_force.text_statistics(row[1])) for row in rows), key=repr)
+    expected = [(row[0], *brute_force.text_statistics(row[1])) for row in rows]
+    assert counts == sorted(expected, key=repr)
     assert {row.doc_id for row in judged if not row.kept} == {200, 201, 202, *range(300, 306)}
 
 

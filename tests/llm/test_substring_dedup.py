@@ -70,7 +70,7 @@ def test_crowded_periodic_and_overlapping_repeats(spark, keep_first, length, buc
 def test_odd_rows_and_clashing_columns(spark, keep_first):
     dice = random.Random(1)
     shared, twice, own, long = (dice.randbytes(n).hex() for n in (150, 150, 150, 600_000))
-    rows = [(1, None), (2, ""), (None, shared), (3, long + shared), (4, twice), (4, twice), (4, own)]
+    rows = [(1, None), (2, ""), (None, shared), (3, long + shared), *[(4, twice)] * 2, (4, own)]
     docs = with_clashing_columns(documents(spark, rows), "spans", "n_bytes")
     result = remove_repeats(docs, keep_first=keep_first).collect()
     first = 0 if keep_first else 300

@@ -62,15 +62,18 @@ def model(spark):
     for words in texts[::4]:
         for insult in dice.choices(INSULTS, k=3):
             words.insert(dice.randrange(60), insult)
-    docs = documents(spark, [*enumerate(map(" ".join, texts)), (300, None), (None, "x"), (301, "!")])
-    marks = [(n, int(n % 4 == 0)) for n in range(240)] + [(0, 1), (300, 1), (301, 1), (None, 1), (1, None)]
-    return fit_toxicity(with_clashing_columns(docs, "toxic"), table(spark, "doc_id long, toxic int", *marks))
+    odd = [(300, None), (None, "x"), (301, "!")]
+    docs = documents(spark, [*enumerate(map(" ".join, texts)), *odd])
+    marks = [(n, int(n % 4 == 0)) for n in range(240)]
+    marks += [(0, 1), (300, 1), (301, 1), (None, 1), (1, None)]
+    labels = table(spark, "doc_id long, toxic int", *marks)
+    return fit_toxicity(with_clashing_columns(docs, "toxic"), labels)
 
 
 def test_spans_odd_rows_and_clashing_columns(spark, model):
     rude = "İ 🫘 kalo Grobnak, mine su blörx ZWURF! tari"
     long = prose(random.Random(1), 300_000)
-    rows = [(1, None), (2, ""), (None, "?!"), (3, rude), (3, rude), (4, long), (5, f"{long} {rude}")]
+    rows = [(1, None), (2, ""), (None, "?!"), *[(3, rude)] * 2, (4, long), (5, f"{long} {rude}")]
     docs = with_clashing_columns(documents(spark, rows), "score")
     scored = score_toxicity(docs, model).collect()
     for row in scored:

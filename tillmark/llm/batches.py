@@ -17,7 +17,7 @@ SLICE_BYTES = 1 << 20
 def slices(
     batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES, most_rows: int = 1024
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows by the size of their ``text``; a longer text is a slice by itself."""
+    """Cut batches between rows by the size of their ``text``. A longer text goes by itself."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         first = 0

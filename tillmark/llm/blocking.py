@@ -56,7 +56,8 @@ def assign_blocks(texts: DataFrame, width: int, threshold: Fraction) -> tuple[Da
         )
         .where((F.col("holders") > 1) | is_common | F.isnotnull("n_shingles"))
     )
-    by_frequency = F.when(F.isnull("n_shingles"), F.struct("sampled", "holders", "shingle", "leader"))
+    posting = F.struct("sampled", "holders", "shingle", "leader")
+    by_frequency = F.when(F.isnull("n_shingles"), posting)
     needed = F.size("shared") - F.col("spare").cast("int")
     blocks = (
         postings.where(F.isnotnull("id"))
@@ -74,7 +75,7 @@ def assign_blocks(texts: DataFrame, width: int, threshold: Fraction) -> tuple[Da
 
 
 def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, ...]:
-    """The sorted shingles that recur in a bounded sample, their holders there, and the first one."""
+    """The sorted shingles that recur in a bounded sample, their holders there, and the first."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

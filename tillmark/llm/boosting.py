@@ -42,7 +42,7 @@ class BoostedTrees:
         penalty: float = 2.0,
         feature_share: float = 0.4,
     ) -> "BoostedTrees":
-        """Newton boosting of the logistic loss on histograms, with a random part of the features."""
+        """Newton boosting of the logistic loss on histograms. Each tree sees some features."""
         cuts = np.quantile(columns, np.arange(_BINS) / _BINS, axis=1, method="lower").T
         binned = np.array([np.searchsorted(*pair) for pair in zip(cuts, columns)], np.uint8)
         model = cls(
@@ -59,7 +59,8 @@ class BoostedTrees:
             leaf = np.zeros(len(labels), np.int64)
             for level in range(depth):
                 cells = leaf * (_BINS + 1)
-                gains = [_gains(cells + binned[one], 2**level, derivatives, penalty) for one in offered]
+                splits = (cells + bins for bins in binned[offered])
+                gains = [_gains(split, 2**level, derivatives, penalty) for split in splits]
                 best, cut = divmod(int(np.argmax(gains)), _BINS)
                 feature = model.features[tree, level] = offered[best]
                 model.thresholds[tree, level] = cuts[feature, cut]

@@ -74,7 +74,8 @@ def fit_mcd(points: DataFrame, dimensions: int, support: float = 0.75) -> Models
     """
     if not 0.5 <= support < 1:
         raise ValueError(f"support must lie from 0.5 to below 1, not {support}")
-    starts = settle(_median_start(points, dimensions).unionByName(_random_starts(points, dimensions)))
+    median, drawn = _median_start(points, dimensions), _random_starts(points, dimensions)
+    starts = settle(median.unionByName(drawn))
     trials = Models(starts, starts.count(), dimensions)
     for _ in range(_TRIAL_STEPS):
         trials = _concentrate(points, trials, support)

@@ -16,7 +16,7 @@ _LARGEST_EMISSION = 30.0
 def marginals(
     emissions: np.ndarray, coupling: float, linked: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """By forward-backward: the chance that each token is inside, and that it and the next both are."""
+    """By forward-backward: the chance that each token is inside, and that the next is as well."""
     own = np.exp(np.clip(emissions, -_LARGEST_EMISSION, _LARGEST_EMISSION))
     ties = np.where(linked, np.exp(coupling), 1.0)
     forward = _chain_odds(own, ties)
@@ -54,7 +54,7 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Chains:
-    """Tokens as numbers of distinct words, each word with a row of feature numbers (-1 for none)."""
+    """Tokens as numbers of distinct words, each with a row of feature numbers (-1 for none)."""
 
     words: np.ndarray
     features: np.ndarray

@@ -59,7 +59,12 @@ class Forest:
         return len(self.tags)
 
     def add(
-        self, parent: int, tag: str, names: tuple[str, ...] = (), text: str = "", link_chars: int = 0
+        self,
+        parent: int,
+        tag: str,
+        names: tuple[str, ...] = (),
+        text: str = "",
+        link_chars: int = 0,
     ) -> int:
         """Append a node, a root if the parent is -1, and give its number."""
         if parent < 0:
@@ -94,7 +99,8 @@ class _PageReader:
     def read(self, page: str) -> None:
         parts = _MARKUP.split(page)
         in_link = False
-        for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+        for first in range(0, len(parts) - 1, _MARKUP.groups + 1):
+            text, _, closing, tag, attributes = parts[first : first + _MARKUP.groups + 1]
             if text:
                 self._pieces.append(html.unescape(text))
                 self._link_chars += in_link * len(text)

@@ -32,7 +32,7 @@ def mark_exact_copies(
     prefer_longest: bool = False,
     hash_of: TextFunction = content_hash,
 ) -> DataFrame:
-    """Add to every row the ``keep_id`` and ``group_size`` of its equal texts, and if it is ``kept``.
+    """Add to each row the ``keep_id`` and ``group_size`` of its equal texts, and if it is ``kept``.
 
     Texts are equal if their bytes are, after ``normalise``. The smallest ``doc_id`` stays; with
     ``prefer_longest``, the smallest among the rows with the most code points before normalising.

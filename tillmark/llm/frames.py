@@ -32,7 +32,7 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def boxed(docs: DataFrame, replaced: Sequence[str]) -> Column:
-    """The input's columns as one struct, ``row``, in which no working column can clash with them."""
+    """The input's columns as one struct, ``row``, where no working column can clash with them."""
     names = (name.replace("`", "``") for name in docs.drop(*replaced).columns)
     return F.struct(*(F.col(f"`{name}`") for name in names)).alias("row")
 

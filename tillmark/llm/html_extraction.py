@@ -1,4 +1,4 @@
-"""The main text of web pages, by gradient-boosted trees over DOM nodes and hierarchical decoding."""
+"""The main text of web pages, by boosted trees over DOM nodes and hierarchical decoding."""
 
 from collections.abc import Sequence
 
@@ -47,7 +47,10 @@ def train_on(sample: Sequence[str]) -> BoostedTrees:
     composed = RandomLayouts(articles, _RANDOM_LAYOUTS)
     composed_shape = Shape(composed.forest)
     is_main_text = np.bincount(composed.main_text, minlength=len(composed.forest))
-    columns = [node_features(real, shape)[:, is_labelled], node_features(composed.forest, composed_shape)]
+    columns = [
+        node_features(real, shape)[:, is_labelled],
+        node_features(composed.forest, composed_shape),
+    ]
     labels = [holds_text[is_labelled], composed_shape.over_subtrees(is_main_text) > 0]
     return BoostedTrees.fit(np.hstack(columns), np.concatenate(labels))
 

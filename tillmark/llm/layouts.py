@@ -125,13 +125,15 @@ class RandomLayouts:
                 return
         if part == "comments":
             for _ in range(self._random.randint(1, 5)):
-                comment = self.forest.add(holder, self._random.choice(["div", "div", "li", "article"]))
+                tag = self._random.choice(["div", "div", "li", "article"])
+                comment = self.forest.add(holder, tag)
                 if self._maybe(0.7):
                     self._block(comment, "div", self._filler(2 * _LABEL), self._maybe(0.4))
                 self._block(self._wrap(comment), "p", self._filler(_PARAGRAPH * 2 // 3))
             return
         length = _PARAGRAPH if self._maybe(0.2) else _LINE
-        self._block(holder, self._random.choice(["p", None]), self._filler(length), self._maybe(0.2))
+        tag = self._random.choice(["p", None])
+        self._block(holder, tag, self._filler(length), self._maybe(0.2))
         if part in ("form", "notice"):
             self._block(holder, "button", self._filler(_LABEL))
 

@@ -61,7 +61,7 @@ class OpenWindows:
 
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The window of each piece, from 0, and its offset there. Ties are placed in the given order."""
+    """The window of each piece, from 0, and its offset there. Ties go in the given order."""
     windows, offsets = np.zeros((2, len(lengths)), np.int64)
     open_windows, opened = OpenWindows(capacity), 0
     for piece in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):

@@ -24,7 +24,7 @@ def judge_quality(
     smallest_group: int = 100,
     carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Per row: the ``carry`` columns, the text's counts, ``base_failed``, ``kept`` and ``distance``.
+    """Per row: the ``carry`` columns, the text's counts, ``base_failed``, ``kept``, ``distance``.
 
     Words lie between ASCII white space. ``word_chars`` are their code points, ``n_symbols`` the
     characters of ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier one, and
@@ -34,7 +34,7 @@ def judge_quality(
     The other texts become vectors of transformed statistics. Each ``lang`` and ``source`` gets a
     minimum-covariance-determinant estimate from all of its vectors, and a text is kept if its
     Mahalanobis distance lies within the ``confidence`` quantile of normal data. A source with fewer
-    than ``smallest_group`` vectors is judged by its whole language, and such a language by the corpus.
+    than ``smallest_group`` vectors is judged by its language, and such a language by the corpus.
 
     A null or empty text has no words and fails. A null language or source is a value like any
     other. Repeated rows each count and get the same verdict. No rows give no rows.

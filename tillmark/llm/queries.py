@@ -48,7 +48,7 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 
 def pack(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The pieces of documents in 2048-token sequences, with their ``ids`` and a checksum of them."""
+    """The pieces of documents in 2048-token sequences, with their ``ids`` and a checksum."""
     tokenizer = read_tokenizer(TOKENIZER_FILE, tokenizer_folder)
     return packing.pack_documents(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS).select(
         "doc_id",

@@ -141,7 +141,7 @@ class SignatureJoin:
             self._parent[larger] = smaller
 
     def _may_link(self, one: _Node, other: _Node) -> bool:
-        """Sets of sizes a and b link if overlap * (1 + t) >= t * (a + b). For leaves it is exact."""
+        """Sets of sizes a and b link if overlap * (1 + t) >= t * (a + b). Exact for leaves."""
         part, whole = self._part, self._whole
         if min(one.largest, other.largest) * whole < max(one.smallest, other.smallest) * part:
             return False

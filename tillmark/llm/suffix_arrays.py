@@ -24,7 +24,9 @@ def sort_suffixes(
     return order, np.maximum(differs.argmax(axis=1) - _BUCKET_BYTES, 0)
 
 
-def longest_previous_factors(positions: np.ndarray, common: np.ndarray, shortest: int) -> np.ndarray:
+def longest_previous_factors(
+    positions: np.ndarray, common: np.ndarray, shortest: int
+) -> np.ndarray:
     """For each suffix, in suffix order, its longest match that starts at a smaller position.
 
     That match is with the nearest smaller position on one side or the other. ``common`` holds the

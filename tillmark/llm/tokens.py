@@ -59,7 +59,7 @@ def _white_space_endings() -> np.ndarray:
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, only faster."""
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -104,7 +104,9 @@ class Encoder:
         id_bounds = np.searchsorted(bounds_of(self._token_sizes[ids]), bounds)
         return byte_strings(ids, ID_BYTES * id_bounds)
 
-    def _encode_between(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_between(
+        self, data: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         encoded = []
         for text in byte_strings(data, bounds).cast(pa.string()).to_pylist():
             [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

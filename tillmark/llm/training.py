@@ -46,7 +46,7 @@ def labelled_sample(
         .groupBy("drawn", "label")
         .agg(F.max("text").alias("text"))
     )
-    return tuple(texts_within(chosen.where(F.col("label") == value), most_bytes) for value in (0, 1))
+    return tuple(texts_within(chosen.where(chosen.label == value), most_bytes) for value in (0, 1))
 
 
 def texts_within(chosen: DataFrame, most_bytes: int) -> pa.Array:
