@@ -8,11 +8,13 @@ import pytest
 
 from tests import made_up
 from tests.comparing import assert_rows
+from tillmark.plans import loading
 from tillmark.plans.loading import load_source_csvs
+from tillmark.plans.star_schema import build_star_schema
 from tillmark.plans.warehouse import Warehouse
 from tillmark.sources import scratch
 from tillmark.sources.csv import read_seed_csv, write_csv
-from tillmark.sources.raw import REQUIRED_TABLES, read_raw
+from tillmark.sources.raw import RAW_SCHEMAS, REQUIRED_TABLES, read_raw
 from tillmark.sources.store import materialize, publish_mart, read_mart
 
 
@@ -70,6 +72,52 @@ def test_loading_replaces_the_tables_and_profiles_them(spark, awkward, tmp_path)
             assert profile[name, column] == expected
 
 
+def write_exports(folder: Path, **bodies: str) -> str:
+    """A CSV file for each raw table, with a header and any given lines."""
+    folder.mkdir(exist_ok=True)
+    for name in REQUIRED_TABLES:
+        header = ",".join(field.split()[0] for field in RAW_SCHEMAS[name].split(", "))
+        (folder / f"{name}.csv").write_text(f"{header}\n{bodies.get(name, '')}")
+    return str(folder)
+
+
+def test_a_failed_reload_leaves_the_earlier_tables_intact(spark, tmp_path):
+    exports, loaded = tmp_path / "exports", str(tmp_path / "loaded")
+    write_exports(exports, raw_orders="1,,,,,,,2.50\n", raw_inventory="1,1,2024-01-01,5\n")
+    load_source_csvs(spark, str(exports), loaded)
+    with pytest.raises(Exception, match="MALFORMED"):
+        load_source_csvs(spark, write_exports(exports, raw_orders="2,,,,,,,dear\n"), loaded)
+    assert_rows(read_raw(spark, loaded, "raw_orders").select("orderid"), [[1]])
+    assert read_raw(spark, loaded, "raw_inventory").count() == 1
+
+
+def test_a_build_refuses_a_load_that_stopped_half_way(spark, tmp_path, monkeypatch):
+    exports, loaded = write_exports(tmp_path / "exports"), str(tmp_path / "loaded")
+
+    def fail(*arguments):
+        raise OSError("planned failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned failure"):
+        patch.setattr(loading, "publish_mart", fail)
+        load_source_csvs(spark, exports, loaded)
+    with pytest.raises(RuntimeError, match="has not finished"):
+        build_star_schema(spark, loaded, str(tmp_path / "marts"))
+    load_source_csvs(spark, exports, loaded)
+    assert read_raw(spark, loaded, "raw_orders").isEmpty()
+
+
+def test_one_load_splits_a_large_file_and_keeps_line_breaks_in_another(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "32k"})
+    orders = "".join(f'{n},1,1,,2024-01-05,09:00:00,"Card, ""gift""",2.50\n' for n in range(4000))
+    exports = write_exports(tmp_path, raw_orders=orders, raw_customers='1,1,"two\nlines",,,\n')
+    loaded = str(tmp_path / "loaded")
+    load_source_csvs(spark, exports, loaded)
+    stored = read_raw(spark, loaded, "raw_orders")
+    assert len(stored.inputFiles()) > 3
+    assert_rows(stored.groupBy("paymenttype").count(), [('Card, "gift"', 4000)])
+    assert_rows(read_raw(spark, loaded, "raw_customers").select("name"), [["two\nlines"]])
+
+
 def test_loading_stops_before_writing_when_an_export_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="raw_orders.csv"):
         load_source_csvs(spark, str(tmp_path), str(tmp_path / "loaded"))

@@ -8,7 +8,8 @@ from tillmark.operators.profiling import profile_tables
 from tillmark.plans.concurrency import for_each
 from tillmark.sources import files
 from tillmark.sources.csv import read_seed_csv
-from tillmark.sources.raw import OPTIONAL_TABLES, RAW_SCHEMAS
+from tillmark.sources.raw import OPTIONAL_TABLES, RAW_SCHEMAS, replacing_tables
+from tillmark.sources.scratch import checkpoint
 from tillmark.sources.store import publish_mart
 
 
@@ -25,22 +26,21 @@ def _find_exports(spark: SparkSession, source: str, elsewhere: Mapping[str, str]
 
 
 def load_source_csvs(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    elsewhere: Mapping[str, str] | None = None,
-    line_breaks: bool = True,
+    spark: SparkSession, source: str, output: str, elsewhere: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Store each ``<table>.csv`` of ``source`` as a table in ``output``, and profile the load.
 
-    ``elsewhere`` gives the path of any export with another name or place. The previous load is
-    replaced. A missing export fails the job before anything is written; a wrong header or a
-    value of the wrong type fails it on the way.
+    ``elsewhere`` gives the path of any export with another name or place. Every export is parsed
+    into scratch space before the previous load is replaced, so a missing export, a wrong header or
+    a value of the wrong type leaves that load intact. Should the job stop while it replaces the
+    tables, readers refuse them until a load has finished.
     """
     exports = _find_exports(spark, source, elsewhere or {})
 
-    def load(name: str) -> DataFrame:
-        rows = read_seed_csv(spark, exports[name], RAW_SCHEMAS[name], line_breaks)
-        return publish_mart(rows, output, name)
+    def parse(name: str) -> DataFrame:
+        return checkpoint(read_seed_csv(spark, exports[name], RAW_SCHEMAS[name]))
 
-    return profile_tables(for_each(spark, load, list(exports)))
+    parsed = for_each(spark, parse, list(exports))
+    with replacing_tables(spark, output):
+        stored = for_each(spark, lambda name: publish_mart(parsed[name], output, name), [*parsed])
+    return profile_tables(stored)

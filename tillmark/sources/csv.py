@@ -1,6 +1,7 @@
 """CSV as in RFC 4180, read strictly and written without altering any text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillmark.sources.files import table_path
@@ -13,22 +14,30 @@ _DIALECT = {
 }
 
 
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes. Lines can be searched by many tasks, unlike records."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_seed_csv(
-    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True
+    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool | None = None
 ) -> DataFrame:
     """Read a CSV file or folder under a declared schema. Empty fields are null.
 
     A header that differs from the schema by more than case, or a value of the wrong type, fails
-    the read. A file whose text may hold line breaks has to be read by a single task; pass
-    ``line_breaks=False`` for large files without any. Files without text are always split.
+    the read. Files are split over many tasks unless their text holds ``line_breaks``. If the
+    caller doesn't say whether it does, a quick scan finds out.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    if has_text and line_breaks is None:
+        line_breaks = _has_quoted_line_break(spark, str(path))
     return (
         spark.read.schema(schema)
         .options(**_DIALECT)
-        .csv(str(path), multiLine=line_breaks and has_text, enforceSchema=False, mode="FAILFAST")
+        .csv(str(path), multiLine=has_text and line_breaks, enforceSchema=False, mode="FAILFAST")
     )
 
 
@@ -38,4 +47,4 @@ def write_csv(rows: DataFrame, location: str, name: str) -> DataFrame:
     rows.write.mode("overwrite").options(**_DIALECT).options(
         emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
     ).csv(path)
-    return read_seed_csv(rows.sparkSession, path, rows.schema)
+    return read_seed_csv(rows.sparkSession, path, rows.schema, line_breaks=True)

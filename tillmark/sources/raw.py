@@ -1,6 +1,7 @@
 """The raw exports: their declared schemas, and batch and stream readers. Nothing is inferred."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,9 +71,30 @@ _STAND_INS = {
 OPTIONAL_TABLES = tuple(_STAND_INS)
 REQUIRED_TABLES = tuple(name for name in RAW_SCHEMAS if name not in _STAND_INS)
 
+_LOAD_MARKERS = "_loads"
+# Left alone, Spark skips files that were last modified a week before the newest one it has seen.
+_ANY_FILE_AGE = "365000d"
+
+
+@contextmanager
+def replacing_tables(spark: SparkSession, location: str) -> Iterator[None]:
+    """Keep readers away from a location's raw tables until the block has run to its end."""
+    markers = files.child(location, _LOAD_MARKERS)
+    number = len(files.entries(spark, markers))
+    files.touch(spark, files.child(markers, f"{number:09d}-begun"))
+    yield
+    files.touch(spark, files.child(markers, f"{number:09d}-finished"))
+
+
+def _require_finished_load(spark: SparkSession, location: str) -> None:
+    markers = files.entries(spark, files.child(location, _LOAD_MARKERS))
+    if markers and not markers[-1].endswith("finished"):
+        raise RuntimeError(f"the last load into {location} has not finished; load it again")
+
 
 def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read the Parquet file or folder ``<location>/<name>.parquet`` under its declared schema."""
+    _require_finished_load(spark, location)
     path = table_path(location, name)
     if name in _STAND_INS and not files.exists(spark, path):
         return _STAND_INS[name](spark, location)
@@ -82,8 +104,10 @@ def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
 def read_raw_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files of one raw table as they land anywhere below a folder."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", True)
+    """Follow the Parquet files of one raw table as they land below a folder, however old."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).options(
+        recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE
+    )
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder))
@@ -91,4 +115,5 @@ def read_raw_stream(
 
 def require_tables(spark: SparkSession, location: str, names: Iterable[str]) -> None:
     """Raise unless all the named raw tables are there, so that a job fails before it writes."""
+    _require_finished_load(spark, location)
     files.require(spark, [table_path(location, name) for name in names])
