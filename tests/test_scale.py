@@ -10,9 +10,10 @@ from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
 from tillmark import queries
 from tillmark.operators import campaigns, cleaning
-from tillmark.operators.joins import salted_join, split_join
+from tillmark.operators.joins import busy_condition, salted_join, split_join
 from tillmark.operators.ranking import with_position
 from tillmark.queries.definitions import definition
+from tillmark.streaming.alerts import matching_submissions
 
 QUERIES = queries.catalogue()
 
@@ -97,6 +98,27 @@ def test_a_split_join_never_gathers_identical_rows_and_loses_nothing(configure,
     assert largest_partition_share(joined, F.spark_partition_id()) < 0.2
 
 
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    facts = spark.range(1_500_000).selectExpr("if(id % 7 = 0, id, id % 150) key")
+    is_busy = busy_condition(facts.sample(0.01, seed=0), ["key"])
+    assert_rows(facts.where(is_busy).distinct(), zip(range(150)))
+
+
+def test_large_but_even_groups_are_not_hot(spark):
+    lines = spark.range(30_000_000).selectExpr("id div 200 key")
+    assert busy_condition(lines.sample(0.01, seed=0), ["key"]) is None
+
+
+def test_the_pairs_of_one_purchase_are_formed_in_many_tasks(spark, configure):
+    configure(NO_SHORTCUTS)
+    submissions = spark.range(1000).selectExpr(
+        "id order_id", "10 second", *(f"nullif(1, id + 2) {name}" for name in cleaning.PURCHASE)
+    )
+    pairs = matching_submissions(submissions, submissions)
+    assert pairs.distinct().count() == 1000 * 999 // 2
+    assert largest_partition_share(pairs, F.spark_partition_id()) < 0.3
+
+
 @pytest.fixture(scope="module")
 def lopsided(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("lopsided"), made_up.lopsided_tables())

@@ -1,11 +1,14 @@
 """Incremental jobs reach the batch answer whatever the order, the batching and the failures."""
 
 import itertools
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import assert_matches_sql, assert_rows
@@ -52,12 +55,14 @@ JOBS = {
 }
 
 
-def deliver(folder: Path, name: str, part: int, parts: int) -> Path:
+def deliver(folder: Path, name: str, part: int, parts: int, days_old: int = 0) -> Path:
     """Write one of several random parts of an awkward table, and return its folder."""
     rows = made_up.awkward_tables(seed=1)[name]
     random.Random(parts).shuffle(rows)
-    made_up.write_table(folder / f"part{part}" / f"{name}.parquet", name, rows[part::parts])
-    return folder / f"part{part}"
+    path = folder / f"part{part}" / f"{name}.parquet"
+    made_up.write_table(path, name, rows[part::parts])
+    os.utime(path, (time.time() - days_old * 86_400,) * 2)
+    return path.parent
 
 
 @pytest.fixture
@@ -80,14 +85,14 @@ def fail_commit(monkeypatch):
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_a_stream_survives_failures_and_restarts(spark, awkward, tmp_path, fail_commit, job):
+def test_a_stream_survives_restarts_and_old_files(spark, awkward, tmp_path, fail_commit, job):
     start, read, sql, names = JOBS[job]
     output = str(tmp_path / "output")
 
-    def run_on(*parts: int) -> None:
+    def run_on(*parts: int, days_old: int = 0) -> None:
         for name in names:
             for part in parts:
-                deliver(tmp_path / name, name, part, parts=4)
+                deliver(tmp_path / name, name, part, parts=4, days_old=days_old)
         streams = [read_raw_stream(spark, str(tmp_path / name), name, 1) for name in names]
         start(*streams, output).awaitTermination()
 
@@ -97,7 +102,7 @@ def test_a_stream_survives_failures_and_restarts(spark, awkward, tmp_path, fail_
     fail_commit(2)
     with pytest.raises(StreamingQueryException, match="planned failure"):
         run_on(0, 2)
-    run_on(1)
+    run_on(1, days_old=30)
     assert_matches_sql(read(spark, output), sql, awkward)
 
 
@@ -113,7 +118,7 @@ def test_a_stream_without_input_has_an_empty_table(spark, empty, tmp_path, job):
 def test_every_order_is_staged_or_quarantined_once(spark, awkward, tmp_path):
     output = str(tmp_path / "output")
     for part in range(3):
-        deliver(tmp_path / "landing", "raw_orders", part, parts=3)
+        deliver(tmp_path / "landing", "raw_orders", part, parts=3, days_old=30 * part)
         arriving = read_raw_stream(spark, str(tmp_path / "landing"), "raw_orders")
         staged_orders.stream_stage_orders(arriving, output).awaitTermination()
     accepted = staged_orders.read_staged_orders(spark, output)
@@ -229,6 +234,23 @@ def test_a_straggler_does_not_pull_in_the_history_between(spark, tmp_path):
     assert "PushedFilters: [Or(" in nearby._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_year_old_straggler_does_not_pull_in_the_days_between(spark):
+    days = ["2023-01-05", "2024-06-26", "2024-06-27", "2024-06-28", "9999-12-31"]
+    batch = made_up.table(spark, "day date", *zip(days)).select(F.unix_date("day").alias("number"))
+    old, first, _, last, absurd = (row.number for row in batch.collect())
+    assert spans_of(batch, "number") == [(old, old), (first, last), (absurd, absurd)]
+
+
+def test_scattered_keys_bring_only_their_own_rows_to_the_version_window(spark, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), "id bigint, batch int", "id", ["id"])
+    for batch in range(2):
+        stored.commit(spark.range(0, 20_000, batch + 1).withColumn("batch", F.lit(batch)), batch)
+    nearby = stored.read_near(spark.range(0, 20_000, 125))
+    assert_rows(nearby, [(n, 1 - n % 2) for n in range(0, 20_000, 125)])
+    plan = nearby._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("LeftSemi")
+
+
 def test_a_few_spans_cover_any_values(spark):
     values = [None, 0, 2**63 - 1, -(2**63), *((-3) ** power for power in range(39))]
     rows = made_up.table(spark, "id bigint", *zip(values))

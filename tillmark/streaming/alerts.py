@@ -1,12 +1,12 @@
 """Raise an alert when the order stream shows the same purchase twice within seconds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.functions.dates import second_of_day
 from tillmark.operators.cleaning import DOUBLE_SUBMIT_SECONDS, PURCHASE
-from tillmark.operators.joins import null_safe_join
+from tillmark.operators.joins import salt_count
 from tillmark.operators.staging import stg_orders
 from tillmark.sources import files
 from tillmark.streaming.running import start
@@ -15,6 +15,7 @@ from tillmark.streaming.tables import BatchTable
 
 # Submissions are compared within slots of time. Those near one moment lie in two slots at most.
 _SLOT_SECONDS = 4 * DOUBLE_SUBMIT_SECONDS
+_SUBMISSIONS_PER_SALT = 32
 
 
 def submissions_table(spark: SparkSession, output: str) -> BatchTable:
@@ -32,23 +33,37 @@ def alerts_table(spark: SparkSession, output: str) -> BatchTable:
     return BatchTable(spark, files.child(output, "alerts"), schema, sort_by="order_id")
 
 
-def _matches(new: DataFrame, seen: DataFrame) -> DataFrame:
-    """The later and the earlier id of each match between a new and any submission."""
+def matching_submissions(new: DataFrame, seen: DataFrame) -> DataFrame:
+    """The later and the earlier id of each match between a new and any submission.
+
+    In a crowded slot the new submissions are salted and the seen ones repeated for each salt, so
+    that the pairs of one purchase are formed by many tasks.
+    """
     second = F.col("second")
-    moment = F.struct("second", "order_id")
     near_slots = F.sequence(
         F.floor((second - DOUBLE_SUBMIT_SECONDS) / _SLOT_SECONDS),
         F.floor((second + DOUBLE_SUBMIT_SECONDS) / _SLOT_SECONDS),
     )
+
+    def slotted(rows: DataFrame, slot: Column, name: str) -> DataFrame:
+        # Within a struct, null matches null.
+        return rows.withColumn("slot", slot).select(
+            F.struct(*PURCHASE, "slot").alias("slot"), F.struct("second", "order_id").alias(name)
+        )
+
+    these = slotted(new, F.explode(near_slots), "this")
+    others = slotted(seen, F.floor(second / _SLOT_SECONDS), "other")
+    needed = F.least(F.ceil(F.count("*") / _SUBMISSIONS_PER_SALT), F.lit(salt_count(seen)))
+    crowded = others.groupBy("slot").agg(needed.alias("salts")).where(F.col("salts") > 1)
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(crowded, "slot", "left").withColumn("salt", salt).drop("salts")
+
     this, other = F.col("this"), F.col("other")
     return (
-        null_safe_join(
-            new.select(*PURCHASE, moment.alias("this"), F.explode(near_slots).alias("slot")),
-            seen.select(
-                *PURCHASE, moment.alias("other"), F.floor(second / _SLOT_SECONDS).alias("slot")
-            ),
-            [*PURCHASE, "slot"],
-        )
+        salted(these, F.pmod(F.xxhash64(this), salts))
+        .join(salted(others, F.explode(F.sequence(F.lit(0), salts - 1))), ["slot", "salt"])
         .where(this["order_id"] != other["order_id"])
         .where(F.abs(this["second"] - other["second"]) <= DOUBLE_SUBMIT_SECONDS)
         .select(
@@ -71,7 +86,7 @@ def apply_batch(raw_orders: DataFrame, batch: int, output: str) -> None:
     days = spans_of(arrived, "day_number")
     submissions.commit_unseen(arrived, batch, days)
     same_days = submissions.read(days)
-    matches = _matches(submissions.read_batch(batch), same_days)
+    matches = matching_submissions(submissions.read_batch(batch), same_days)
     alerts.commit_unseen(matches, batch, spans_of(same_days, "order_id"))
 
 

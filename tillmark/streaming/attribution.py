@@ -1,7 +1,7 @@
 """Attribute orders to the impressions of the 30 days before them, as both streams arrive.
 
 A stream-stream join would pair every impression with every order of a busy customer, in one
-task. Instead each batch stores what is new, sums each customer's orders over the nearby days,
+task. Instead each batch stores what is new, sums its customers' orders over the nearby days,
 and upserts the impressions whose figures have moved.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmark.functions.dates import is_midnight
 from tillmark.functions.numbers import from_cents
 from tillmark.operators.campaigns import ATTRIBUTION_DAYS
-from tillmark.operators.joins import salted_join
+from tillmark.operators.joins import salted_join, split_join
 from tillmark.operators.staging import ORDER_SCHEMA, stg_offer_exposures, stg_orders
 from tillmark.operators.totals import daily_totals, totals_from_day
 from tillmark.sources import files
@@ -70,8 +70,10 @@ def apply_batch(arrived: DataFrame, batch: int, output: str) -> None:
     days = spans_of(arrived, "day_number")
     events.commit_unseen(arrived, batch, days)
     new = events.read_batch(batch).withColumn("is_new", F.lit(True))
-    nearby = widen(days, ATTRIBUTION_DAYS)
-    old = events.read(nearby, before=batch).withColumn("is_new", F.lit(False))
+    nearby = events.read(widen(days, ATTRIBUTION_DAYS), before=batch)
+    customers = new.select("customer_id").distinct()
+    theirs = split_join(nearby, customers, "customer_id", "left_semi")
+    old = theirs.withColumn("is_new", F.lit(False))
     spend.commit(_changed_exposures(new.unionByName(old)), batch)
 
 

@@ -58,7 +58,7 @@ def _ledger_entries(orders: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _changed_totals(changes: DataFrame, totals: DataFrame) -> DataFrame:
-    """New totals for the customers that the changes concern."""
+    """New totals from changes, and from the stored totals of the customers they concern."""
     change, amount = F.col("change"), F.col("total_amount")
     changed_days = changes.select(
         "customer_id",
@@ -67,9 +67,7 @@ def _changed_totals(changes: DataFrame, totals: DataFrame) -> DataFrame:
         F.when(amount.isNotNull(), change).alias("priced"),
         (change * cents(amount)).alias("cents"),
     )
-    stored_days = totals.join(changes.select("customer_id").distinct(), "customer_id").select(
-        "customer_id", F.inline("days")
-    )
+    stored_days = totals.select("customer_id", F.inline("days"))
     has_orders = F.col("orders") > 0
     order_date = F.when(has_orders, F.col("order_date"))
     day = F.when(has_orders, F.struct("order_date", "orders", "priced", "cents"))

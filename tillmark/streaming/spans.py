@@ -1,5 +1,6 @@
 """The stretches of ids or days that a batch concerns, so that it can skip the rest of history."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,17 @@ from pyspark.sql import functions as F
 Span = tuple[int, int]
 
 MOST_SPANS = 16
+_MOST_PIECES = 4096
+
+
+def _pieces(rows: DataFrame, column: str) -> list[Span]:
+    """The distinct values if they are few, like days, or else their extent in equal buckets."""
+    values = rows.select(F.col(column).cast("bigint").alias("value")).dropna()
+    for shift in itertools.count(step=8):
+        buckets = values.groupBy(F.shiftright("value", shift)).agg(F.min("value"), F.max("value"))
+        found = buckets.orderBy("min(value)").take(_MOST_PIECES + 1)
+        if len(found) <= _MOST_PIECES:
+            return [(low, high) for _, low, high in found]
 
 
 def spans_of(rows: DataFrame, column: str) -> list[Span]:
@@ -17,14 +29,10 @@ def spans_of(rows: DataFrame, column: str) -> list[Span]:
     A batch is mostly recent, with a few stragglers. Cutting at the widest gaps keeps a straggler
     from pulling in everything between it and the rest.
     """
-    value = F.col(column)
-    # Steps of about 3% give fewer than 3,000 groups for any 64-bit numbers.
-    magnitude = F.floor(F.asinh(value) * 32)
-    groups = rows.dropna(subset=[column]).groupBy(magnitude).agg(F.min(value), F.max(value))
-    pieces = sorted((low, high) for _, low, high in groups.collect())
+    pieces = _pieces(rows, column)
     if not pieces:
         return []
-    gaps = [(left[1], right[0]) for left, right in zip(pieces, pieces[1:])]
+    gaps = [(end, start) for (_, end), (start, _) in zip(pieces, pieces[1:]) if start > end + 1]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MOST_SPANS - 1])
     bounds = [pieces[0][0], *(bound for gap in widest for bound in gap), pieces[-1][1]]
     return list(zip(bounds[::2], bounds[1::2]))

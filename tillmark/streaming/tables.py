@@ -68,14 +68,15 @@ class BatchTable:
         rows = self._scan(folders)
         if spans is not None:
             rows = rows.where(within(self.sort_by, spans))
-        if self.key and len(folders) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self.key))
-            rows = rows.withColumn("_newest", newest).where("_version = _newest")
-        return rows.drop("_version", "_newest")
+        return self._newest(rows, folders)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """A part of the table that includes every row with the ``sort_by`` of a given one."""
-        return self.read(spans_of(rows, self.sort_by) if self._folders() else [])
+        """The rows with the ``sort_by`` of a given one. No others reach the search for versions."""
+        folders = self._live_folders()
+        spans = spans_of(rows, self.sort_by) if folders else []
+        nearby = self._scan(folders).where(within(self.sort_by, spans))
+        wanted = nearby.join(rows.select(self.sort_by).distinct(), self.sort_by, "left_semi")
+        return self._newest(wanted.select(nearby.columns), folders)
 
     def read_batch(self, batch: str | int) -> DataFrame:
         """The rows that one committed batch wrote."""
@@ -121,6 +122,12 @@ class BatchTable:
         reader = self.spark.read.schema(f"{self.schema}, _version int")
         return reader.parquet(*(files.child(self.path, folder) for folder in folders))
 
+    def _newest(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        if self.key and len(folders) > 1:
+            newest = F.max("_version").over(Window.partitionBy(*self.key))
+            rows = rows.withColumn("_newest", newest).where("_version = _newest")
+        return rows.drop("_version", "_newest")
+
     def _write(self, rows: DataFrame, label: str) -> None:
         version = len(self._folders())
         folder = f"{version:09d}-{label}"
