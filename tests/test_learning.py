@@ -105,15 +105,48 @@ def test_holdout_labels_do_not_inform_predictions(spark, small):
     assert_rows(real, altered, tolerance=1e-6)
 
 
-def test_a_short_history_falls_back_to_even_odds(spark):
+def test_a_history_of_120_days_still_trains_a_model(spark):
+    # Each customer spends 3.00 a day; the odd ones stop within the first two weeks.
+    orders = (
+        spark.range(120 * 40)
+        .selectExpr("id % 40 customer_id", "int(id div 40) day", "3.00 total_amount")
+        .where("customer_id % 2 = 0 or day <= customer_id % 14")
+        .withColumn("order_date", F.expr("date_add(date'2024-01-01', day)"))
+    )
+    churn = outlook.predict_churn(orders).collect()
+    assert all(abs(row.churn_probability - row.churned) < 0.25 for row in churn)
+    value = outlook.predict_customer_value(orders).collect()
+    assert len(value) == 40
+    assert all(abs(row.predicted_spend - float(row.actual_spend)) < 40 for row in value)
+
+
+def test_a_history_with_nothing_to_learn_from_is_an_error(spark):
     orders = table(
         spark,
         "customer_id long, order_date date, total_amount decimal(10,2)",
         (1, "2024-01-01", None),
-        (2, "2024-04-10", "3.00"),
+        (2, "2024-03-31", "3.00"),
+    )
+    with pytest.raises(ValueError, match="too little history"):
+        outlook.predict_churn(orders)
+
+
+def test_even_the_rarest_of_over_a_thousand_traits_is_used(spark):
+    people = spark.range(1, 6001).selectExpr(
+        *(f"id {name}" for name in ("customer_id", "order_id")),
+        "id div 5 menu_item_id",
+        "2 + id div 5 % 2 segment_id",
+        *(f"date'2024-01-01' {name}" for name in ("join_date", "order_date")),
+        *(f"string(null) {name}" for name in ("order_time", "payment_type_lower", "promo_id")),
+    )
+    scored = loyalty.predict_loyalty(
+        people.select("customer_id", "segment_id", "join_date"),
+        people,
+        people.select("order_id", "menu_item_id"),
+        spark.range(1201).selectExpr("id menu_item_id", "'Tea' category"),
     )
-    assert_rows(outlook.predict_churn(orders), [(1, True, 0.5)])
-    assert_rows(outlook.predict_customer_value(orders), [(1, 0, 0, 0.0)])
+    learned = scored.where("customer_id < 6000").toPandas().groupby("is_loyal").loyal_probability
+    assert learned.min()[True] > learned.max()[False] + 0.01
 
 
 def test_clusters_are_tight_and_settled(spark, medium):

@@ -1,28 +1,41 @@
 """The classifier that the churn and loyalty models share."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression
+import logging
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.sources import files
+from tillmark.sources.scratch import scratch_folder
+
+log = logging.getLogger(__name__)
+
 
 def with_probability(rows: DataFrame, is_training: Column, label: str, penalty: float) -> DataFrame:
     """Fit a logistic regression on the training rows, and give all rows a ``probability``.
 
-    Rows need a ``features`` vector and a boolean ``label``. The ridge ``penalty`` is a fixed
-    amount of evidence, so it fades as the rows grow. Without examples of both outcomes, everyone
-    gets the smoothed base rate.
+    Rows need ``features``, a vector of any length, and a boolean ``label``. The ``penalty`` is a
+    fixed amount of evidence, so it fades as the rows grow. If all examples have the same outcome,
+    no feature can matter: everyone gets the smoothed base rate, with a warning. Rows to score
+    without any example to learn from are an error.
     """
-    training = rows.where(is_training)
-    examples, positives = training.select(F.count("*"), F.count_if(label)).first()
-    base_rate = (positives + 1) / (examples + 2)
+    total, examples, positives = rows.select(
+        F.count("*"), F.count_if(is_training), F.count_if(is_training & F.col(label))
+    ).first()
+    if total and not examples:
+        raise ValueError(f"too little history: there is no example to learn {label} from")
     if positives in (0, examples):
-        return rows.withColumn("probability", F.lit(base_rate))
-    # Reweighted least squares needs about six passes over the rows; gradient methods take dozens.
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        regParam=penalty / (examples * base_rate * (1 - base_rate)),
-        tol=0.01,
-        predictionCol="probability",
+        if total:
+            log.warning("all %d examples of %s are alike; predicting their rate", examples, label)
+        return rows.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
+    regression = LogisticRegression(
+        regParam=penalty / examples, standardization=False, rawPredictionCol="", predictionCol=""
     )
-    model = regression.fit(training.withColumn("label", F.col(label).cast("double")))
-    return model.transform(rows)
+    model = regression.fit(rows.where(is_training).withColumn("label", F.col(label).cast("double")))
+    # Unlike a stored model, a fresh one holds on to its session, which may not be serializable.
+    path = files.child(scratch_folder(rows.sparkSession, "model"), label)
+    model.save(path)
+    scored = LogisticRegressionModel.load(path).transform(rows)
+    return scored.withColumn("probability", vector_to_array("probability")[1])

@@ -24,5 +24,5 @@ def rfm_clusters(metrics: DataFrame, clusters: int = 7, seed: int = 42) -> DataF
         for value, mean, spread in zip(logs, means, spreads)
     ]
     points = metrics.withColumn("features", array_to_vector(F.array(*coordinates)))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id")
     return k_means.fit(points).transform(points).drop("features")

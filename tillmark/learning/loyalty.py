@@ -16,8 +16,8 @@ from tillmark.vocabulary import LOYAL
 HOLDOUT_EVERY = 5
 
 _WAIT_THRESHOLDS = (1, 3, 7, 14, 30, 60, 120)
-# The model has a weight for this many of the most common traits.
-_WEIGHTS = 1000
+# Every trait gets a weight; by default the vectorizer would keep only the most common ones.
+_ALL_TRAITS = 2**31 - 1
 
 
 def _trait(name: str, value: Column) -> Column:
@@ -75,7 +75,7 @@ def predict_loyalty(
             "traits",
         )
     )
-    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_WEIGHTS)
+    vectorizer = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_ALL_TRAITS)
     vectors = vectorizer.fit(examples).transform(examples)
     scored = with_probability(vectors, ~F.col("is_holdout"), "is_loyal", penalty=50.0)
     return scored.select(

@@ -3,8 +3,14 @@
 Predictions are made as of a cutoff, one horizon before the latest order, and set beside what
 happened afterwards. The models learn from the same exercise one horizon earlier still, whose
 outcomes all lie on or before the cutoff. Nothing later informs them.
+
+A short history has no room for a whole horizon before the cutoff. The exercise then starts at the
+median day of the orders so far, and what it learns is extended to the whole horizon.
 """
 
+from bisect import bisect_left
+from itertools import accumulate
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +26,32 @@ HORIZON_DAYS = 90
 _RECENT_SPANS = (30, 90, 180)
 # Added to each observed period, so that a newcomer's first days don't set their pace.
 _SETTLING_DAYS = 30
+# The same for spending, as a share of the mean tenure, so that it weighs alike at both cutoffs.
+_SETTLING_SHARE = 0.15
+
+
+def _cutoffs(orders: DataFrame, horizon: int) -> tuple[int, int]:
+    """The cutoff and the training cutoff as day numbers, from a count for each calendar day."""
+    days = orders.select(F.unix_date("order_date").alias("day")).dropna()
+    daily = sorted(days.groupBy("day").count().collect())
+    cutoff = daily[-1].day - horizon if daily else 0
+    so_far = list(accumulate(count for day, count in daily if day < cutoff))
+    median = daily[bisect_left(so_far, so_far[-1] / 2)].day if so_far else cutoff - 1
+    return cutoff, max(cutoff - horizon, median)
 
 
 def _histories(orders: DataFrame, horizon: int) -> DataFrame:
-    """Each customer's past and next ``horizon`` days, at the cutoff and at the training cutoff."""
-    (latest,) = orders.select(F.unix_date(F.max("order_date"))).first()
-    cutoff = F.lit(latest).cast("int") - F.when(F.col("is_training"), 2).otherwise(1) * horizon
+    """Each customer's past and their next ``days``, at the cutoff and at the training cutoff."""
+    final, earlier = _cutoffs(orders, horizon)
+    cutoff = F.when(F.col("is_training"), earlier).otherwise(final)
+    days_ahead = F.when(F.col("is_training"), final - earlier).otherwise(horizon)
     age, amount = F.col("age"), F.col("total_amount")
     is_past = age >= 0
     return (
         orders.dropna(subset=["customer_id", "order_date"])
         .withColumn("is_training", F.explode(F.lit([True, False])))
         .withColumn("age", cutoff - F.unix_date("order_date"))
-        .where(age >= -horizon)
+        .where(age >= -days_ahead)
         .groupBy("customer_id", "is_training")
         .agg(
             F.min(F.when(is_past, age)).alias("silence"),
@@ -44,6 +63,7 @@ def _histories(orders: DataFrame, horizon: int) -> DataFrame:
             F.bool_and(is_past).alias("churned"),
         )
         .where(F.col("orders") > 0)
+        .withColumns({"days": days_ahead, "periods": days_ahead / (final - earlier)})
     )
 
 
@@ -60,7 +80,9 @@ def _with_churn_probability(orders: DataFrame, horizon: int) -> DataFrame:
     )
     histories = checkpoint(_histories(orders, horizon))
     examples = histories.withColumn("features", array_to_vector(features))
-    return with_probability(examples, F.col("is_training"), "churned", penalty=1.0)
+    scored = with_probability(examples, F.col("is_training"), "churned", penalty=1.0)
+    # To stay away for several training periods, a customer must stay away in each of them.
+    return scored.withColumn("probability", F.pow("probability", "periods"))
 
 
 def predict_churn(orders: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -84,9 +106,13 @@ def predict_customer_value(orders: DataFrame, horizon: int = HORIZON_DAYS) -> Da
     a factor that makes the training period's total come out right. Being linear in past spend,
     it holds for a walk-in account as it does for a person.
     """
-    pace = ratio("past_spend", F.col("tenure") + _SETTLING_DAYS) * horizon
-    expected = (1 - F.col("probability")) * pace
     customers = _with_churn_probability(orders, horizon)
+    observed = F.col("tenure") + 1
+    usual = dict(customers.groupBy("is_training").agg(F.avg(observed)).collect())
+    settling = _SETTLING_SHARE * F.when(F.col("is_training"), usual.get(True, 0.0)).otherwise(
+        usual.get(False, 0.0)
+    )
+    expected = (1 - F.col("probability")) * ratio("past_spend", observed + settling) * F.col("days")
     (factor,) = (
         customers.where("is_training")
         .select(F.coalesce(ratio(F.sum("actual_spend"), F.sum(expected)), F.lit(1.0)))
