@@ -5,15 +5,21 @@ import random
 from collections import defaultdict
 from fractions import Fraction
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests import textbook
 from tests.comparing import assert_rows, run_sql
 from tests.made_up import table
 from tillmark.functions import distributions
-from tillmark.operators import inference
-from tillmark.operators.promotions import customer_grain_metrics, significance_report
+from tillmark.operators import inference, variants
+from tillmark.operators.promotions import (
+    customer_grain_metrics,
+    distribution_summary,
+    glass_delta,
+    order_vs_customer_grain_test,
+    significance_report,
+    welch_t_test,
+)
 from tillmark.queries import campaigns, jobs, promotions
 from tillmark.queries.definitions import standalone
 
@@ -85,10 +91,17 @@ def test_student_tails_hold_from_one_to_a_trillion_degrees_of_freedom(spark):
     assert_rows(tails, cases)
 
 
-def test_student_tails_do_not_jump_where_the_method_changes(spark):
-    tails = [distributions.student_two_tails(F.lit(2.5), F.lit(n)) for n in (999_999, 1_000_001)]
-    below, above = spark.range(1).select(*tails).first()
-    assert below == pytest.approx(above, rel=1e-8)
+def test_student_tails_are_precise_near_and_far(spark):
+    cases = [
+        (t, freedom, textbook.student_two_tails(t, freedom))
+        for t in (0.01, 0.7, 2.5, 7.0)
+        for freedom in (1.0, 1.3, 4.8, 60.0, 2500.0)
+    ]
+    cases += [(1e6, 1.0, 2 * math.atan(1e-6) / math.pi), (7.0, 1e15, math.erfc(7 / math.sqrt(2)))]
+    tails = table(spark, "t double, freedom double, p double", *cases).select(
+        distributions.student_two_tails(F.col("t"), F.col("freedom")) / F.col("p")
+    )
+    assert_rows(tails, [[1.0]] * len(cases))
 
 
 def test_worked_two_sample_example(spark):
@@ -141,6 +154,74 @@ def test_equal_means_of_different_order_counts_make_a_constant_sample(spark):
     assert_rows(report.select(report.columns[4:]), undefined)
 
 
+def test_constant_samples_stay_constant_when_merged_from_many_partitions(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    orders = spark.range(6000, numPartitions=4).selectExpr(
+        "nullif(id % 13, 0) promo_id",
+        "id customer_id",
+        "cast(15.63 + id % 13 * 0.95 as decimal(10,2)) total_amount",
+        "1L total_items_in_basket",
+        "date'2024-01-02' order_date",
+    )
+    assignments = orders.selectExpr(
+        "customer_id",
+        "customer_id % 13 campaign_id",
+        "if(customer_id % 2 = 0, 'A', 'B') variant",
+        "timestamp_ntz'2024-01-01 08:00' assignment_time",
+    )
+    units = customer_grain_metrics(orders)
+    same_spend = orders.withColumn("total_amount", F.expr("3.95"))
+    arms = variants.variant_spend_test(same_spend, assignments)
+    for tests in (significance_report(units), order_vs_customer_grain_test(orders), arms):
+        verdicts = tests.select("t_stat", "p_value", "is_significant").collect()
+        assert set(verdicts) == {(None, None, False)}
+    assert {row.p_value for row in welch_t_test(units).collect()} == {None}
+    assert {row.glass_delta for row in glass_delta(units).collect()} == {None}
+    assert {row.std for row in distribution_summary(units).collect()} == {0.0}
+
+
+def test_worked_corrections_for_multiple_tests(spark):
+    expected = [
+        (0.005, 0.025, 0.025),
+        (0.03, 0.12, 0.05),
+        (0.03, 0.12, 0.05),
+        (0.6, 1.0, 0.7),
+        (0.7, 1.0, 0.7),
+        (None, None, None),
+    ]
+    tests = table(spark, "p_value double", *(row[:1] for row in reversed(expected)))
+    assert_rows(inference.adjust_p_values(tests), expected)
+
+
+def test_adjusted_significance(spark, source):
+    tests = [(*names, textbook.welch(a, b)[2]) for *names, a, b in comparisons(source)]
+    family = sorted(p for *_, p in tests if p is not None)
+    expected = []
+    for label, metric, p in tests:
+        holm = bh = None
+        if p is not None:
+            holm = min(1.0, max((len(family) - j) * q for j, q in enumerate(family) if q <= p))
+            bh = min(len(family) * q / (j + 1) for j, q in enumerate(family) if q >= p)
+        expected.append((label, metric, p, holm, bh, *map(is_significant, (p, holm, bh))))
+    assert_rows(promotions.adjusted_significance(spark, source), expected, tolerance=CLOSE)
+
+
+def test_experiment_balance(spark, source):
+    sql = """
+        SELECT campaignid, count_if(arm = 'A'), count_if(arm = 'B'), count_if(arms = 2) FROM (
+            SELECT campaignid, first(variant ORDER BY assignedat, variant) AS arm,
+                count(DISTINCT variant) AS arms
+            FROM raw_assignments WHERE variant IN ('A', 'B') AND COLUMNS(*) IS NOT NULL
+            GROUP BY campaignid, customerid
+        ) GROUP BY campaignid"""
+    expected = []
+    for campaign, a, b, both in run_sql(sql, source)[1]:
+        chi_square = (a - b) ** 2 / (a + b)
+        p = math.erfc(math.sqrt(chi_square / 2))
+        expected.append((campaign, a, b, both, chi_square, p * (p >= 1e-12), p < 0.05))
+    assert_rows(campaigns.experiment_balance_check(spark, source), expected)
+
+
 def test_nothing_is_compared_without_a_control(spark):
     orders = table(spark, ORDERS, (1, 1, "2.00", 1), (1, 2, "3.00", 2))
     assert significance_report(customer_grain_metrics(orders)).isEmpty()

@@ -1,8 +1,8 @@
 """Normal and Student distributions as column expressions.
 
-Tail probabilities are only needed on result rows, one per test, and call the Commons Math
-library that ships with Spark. The normal quantile is needed once per observation, so it is
-plain arithmetic that Spark compiles.
+Tail probabilities are only needed on result rows, one per test, so they can afford a numerical
+integral or a call to the Commons Math library that ships with Spark. The normal quantile is needed
+once per observation, so it is plain arithmetic that Spark compiles.
 """
 
 import math
@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
+_ERROR_FUNCTIONS = "org.apache.commons.math3.special.Erf"
 
 # Smaller p-values are reported as zero.
 SMALLEST_P_VALUE = 1e-12
 
-# Beyond this, the incomplete beta function loses more digits than the corrected normal tail.
-_LARGE_DEGREES_OF_FREEDOM = 1e6
+# The integration rule has this many nodes on either side of zero, this far apart.
+_NODES = 288
+_NODE_STEP = 1 / 64
 
 # Numerator and denominator coefficients of the normal quantile, constant term first
 # (Wichura 1988, algorithm AS 241).
@@ -112,28 +113,29 @@ def normal_quantile(p: Column) -> Column:
     )
 
 
-def _special(owner: str, method: str, *arguments: Column) -> Column:
-    call = F.java_method(F.lit(f"{_SPECIAL_FUNCTIONS}.{owner}"), F.lit(method), *arguments)
-    return call.cast("double")
-
-
 def normal_upper_tail(z: Column) -> Column:
     """The probability that a standard normal value exceeds ``z``."""
-    return F.when(z.isNotNull(), _special("Erf", "erfc", z / math.sqrt(2)) / 2)
+    twice = F.java_method(F.lit(_ERROR_FUNCTIONS), F.lit("erfc"), z / math.sqrt(2))
+    return F.when(z.isNotNull(), twice.cast("double") / 2)
 
 
 def student_two_tails(t: Column, freedom: Column) -> Column:
-    """The probability that Student's t with these degrees of freedom lies beyond ±``t``."""
-    t, freedom = F.abs(t).cast("double"), freedom.cast("double")
-    x = freedom / (freedom + t * t)
-    exact = _special("Beta", "regularizedBeta", x, freedom / 2, F.lit(0.5))
-    # Abramowitz and Stegun, formula 26.7.8.
-    z = t * (1 - 1 / (4 * freedom)) / F.sqrt(1 + t * t / (2 * freedom))
-    return (
-        F.when(t.isNull() | freedom.isNull(), None)
-        .when(freedom > _LARGE_DEGREES_OF_FREEDOM, 2 * normal_upper_tail(z))
-        .otherwise(exact)
-    )
+    """The probability that Student's t with these degrees of freedom lies beyond ±``t``.
+
+    It is the density's area beyond ``t`` over its area beyond zero, both by the double-exponential
+    rule (Takahasi and Mori 1974). Written with ``log1p``, that holds for samples of any size.
+    """
+    freedom = F.when(freedom > 0, freedom.cast("double"))
+
+    def area_beyond(start: Column) -> Column:
+        def add_node(area: Column, node: Column) -> Column:
+            distance = F.exp(F.sinh(node * _NODE_STEP) * (math.pi / 2))
+            density = F.exp(-(freedom + 1) / 2 * F.log1p((start + distance) ** 2 / freedom))
+            return area + density * distance * F.cosh(node * _NODE_STEP)
+
+        return F.aggregate(F.sequence(F.lit(-_NODES), F.lit(_NODES)), F.lit(0.0), add_node)
+
+    return area_beyond(F.abs(t).cast("double")) / area_beyond(F.lit(0.0))
 
 
 def reported_p(p: Column) -> Column:

@@ -34,10 +34,20 @@ _LARGE_SAMPLE_MEAN = (-1.5861, -0.31082, -0.083751, 0.0038915)
 _LARGE_SAMPLE_LOG_STD = (-0.4803, -0.082676, 0.0030302)
 
 
+def _mean(value: Column) -> Column:
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
+
+
+def _variance(value: Column) -> Column:
+    """Merging partial aggregates leaves rounding noise, so a constant is told by its extremes."""
+    is_constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
+    return F.when(is_constant, 0.0).otherwise(F.var_samp(value))
+
+
 def moments(value: Column) -> Column:
     """Aggregate: a struct of the non-null values' ``n``, ``mean`` and sample ``variance``."""
     return F.struct(
-        F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("variance")
+        F.count(value).alias("n"), _mean(value).alias("mean"), _variance(value).alias("variance")
     )
 
 
@@ -87,11 +97,31 @@ def glass_delta(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("glass_delta", ratio(difference, F.sqrt("control.variance")))
 
 
+def adjust_p_values(tests: DataFrame) -> DataFrame:
+    """Add ``p_holm`` and ``p_bh``: each ``p_value`` corrected for all tests that have one.
+
+    Holm's method bounds the chance of any false finding, and Benjamini and Hochberg's the expected
+    share of them. The windows see one row per test.
+    """
+    p, position, family = F.col("p_value"), F.col("_position"), F.col("_family")
+    defined = Window.partitionBy(p.isNull())
+    holm = F.max(F.when(p.isNotNull(), F.least((family - position + 1) * p, F.lit(1.0))))
+    places = {
+        "_position": F.row_number().over(defined.orderBy(p)),
+        "_family": F.count(p).over(defined),
+    }
+    adjusted = {
+        "p_holm": holm.over(defined.orderBy(p)),
+        "p_bh": F.min(family * p / position).over(defined.orderBy(p.desc())),
+    }
+    return tests.withColumns(places).withColumns(adjusted).drop(*places)
+
+
 def _shape() -> list[Column]:
     return [
         F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+        _mean(F.col("value")).alias("mean"),
+        F.sqrt(_variance(F.col("value"))).alias("std"),
         F.when(F.min("value") < F.max("value"), F.skewness("value")).alias("skewness"),
     ]
 

@@ -116,6 +116,18 @@ def significance_report(
     return _comparisons(results, *_WELCH_COLUMNS, "glass_delta", "is_significant")
 
 
+def adjusted_significance(report: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Which findings of a ``significance_report`` survive a correction for its many tests."""
+    verdicts = {
+        "is_significant": "p_value",
+        "is_significant_holm": "p_holm",
+        "is_significant_bh": "p_bh",
+    }
+    return inference.adjust_p_values(report.select("comparison", "metric", "p_value")).withColumns(
+        {name: F.coalesce(F.col(p) < alpha, F.lit(False)) for name, p in verdicts.items()}
+    )
+
+
 def order_vs_customer_grain_test(orders: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Test each promotion's order value once per order and once per customer.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.distributions import normal_upper_tail, reported_p
 from tillmark.functions.numbers import or_zero, weighted_mean
 from tillmark.operators.campaigns import ATTRIBUTION_DAYS
 from tillmark.operators.inference import ALPHA, moments, welch_t_test
@@ -10,17 +11,23 @@ from tillmark.operators.totals import daily_totals, totals_from_day
 from tillmark.vocabulary import LOYAL
 
 
-def _orders_after_placement(orders: DataFrame, assignments: DataFrame, wait_days: int) -> DataFrame:
+def _orders_after_placement(
+    orders: DataFrame, assignments: DataFrame, wait_days: int, members: DataFrame | None = None
+) -> DataFrame:
     """Per customer, campaign and arm: its ``assignments``, and the customer's later ``orders``.
 
-    Orders count from ``wait_days`` after the earliest assignment. A null arm has none.
+    Orders count from ``wait_days`` after the earliest assignment. A null arm has none. If
+    ``members`` are given, only their timelines are built.
     """
     first_day = F.date_add(F.min("assignment_time").cast("date"), wait_days)
     placements = assignments.groupBy("customer_id", "campaign_id", "variant").agg(
         F.count("*").alias("assignments"),
         F.when(F.col("variant").isNotNull(), first_day).alias("day"),
     )
-    counted = totals_from_day(placements, daily_totals(orders), ["orders"])
+    daily = daily_totals(orders)
+    if members is not None:
+        placements, daily = (rows.join(members, "customer_id") for rows in (placements, daily))
+    counted = totals_from_day(placements, daily, ["orders"])
     return counted.withColumn("orders", or_zero("orders"))
 
 
@@ -33,9 +40,7 @@ def variant_repeat_visits(
     """
     members = customers.where(F.col("segment_id") == segment).select("customer_id")
     return (
-        _orders_after_placement(orders, assignments, wait_days=0)
-        .join(members, "customer_id")
-        .where(F.col("campaign_id").isNotNull())
+        _orders_after_placement(orders, assignments.dropna(subset=["campaign_id"]), 0, members)
         .groupBy("campaign_id", "variant")
         .agg(
             F.count("*").alias("loyal_customers_in_variant"),
@@ -61,27 +66,53 @@ def variant_retention(orders: DataFrame, assignments: DataFrame, days: int = 14)
     )
 
 
-def variant_spend_test(
-    orders: DataFrame, assignments: DataFrame, days: int = ATTRIBUTION_DAYS, alpha: float = ALPHA
-) -> DataFrame:
-    """Per campaign, Welch's t-test of arm B's spend against arm A's after assignment.
-
-    A customer belongs to the arm of their earliest assignment, or to A in a tie.
-    """
+def _test_units(assignments: DataFrame) -> DataFrame:
+    """Per customer and campaign: the first ``day``, and if they are ``in_a`` and ``in_both``."""
     assigned_at = F.col("assignment_time")
     first_in_a = F.min(F.when(F.col("variant") == "A", assigned_at))
-    units = (
+    return (
         assignments.dropna()
         .where(F.col("variant").isin("A", "B"))
         .groupBy("customer_id", "campaign_id")
         .agg(
             F.min(assigned_at).cast("date").alias("day"),
             first_in_a.eqNullSafe(F.min(assigned_at)).alias("in_a"),
+            (first_in_a.isNotNull() & F.bool_or(F.col("variant") == "B")).alias("in_both"),
         )
     )
+
+
+def experiment_balance_check(assignments: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Per campaign, a chi-square test of an even split, and the customers placed in both arms.
+
+    Arms of very unequal size point to a fault in the assignment, which would bias any comparison.
+    Customers belong to arms as in ``variant_spend_test``.
+    """
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    return (
+        _test_units(assignments)
+        .groupBy("campaign_id")
+        .agg(
+            F.count_if("in_a").alias("n_a"),
+            F.count_if(~F.col("in_a")).alias("n_b"),
+            F.count_if("in_both").alias("customers_in_both"),
+        )
+        .withColumn("chi_square", (n_a - n_b) ** 2 / (n_a + n_b))
+        .withColumn("p_value", reported_p(2 * normal_upper_tail(F.sqrt("chi_square"))))
+        .withColumn("is_mismatch", F.col("p_value") < alpha)
+    )
+
+
+def variant_spend_test(
+    orders: DataFrame, assignments: DataFrame, days: int = ATTRIBUTION_DAYS, alpha: float = ALPHA
+) -> DataFrame:
+    """Per campaign, Welch's t-test of arm B's spend against arm A's after assignment.
+
+    A customer belongs to the arm of their earliest assignment, or to A in a tie.
+    """
     spend = or_zero("cents") / 100
     arms = (
-        totals_from_day(units, daily_totals(orders), ["cents"], days)
+        totals_from_day(_test_units(assignments), daily_totals(orders), ["cents"], days)
         .groupBy("campaign_id")
         .agg(
             moments(F.when(F.col("in_a"), spend)).alias("control"),

@@ -47,6 +47,7 @@ def exposure_frequency_conversion(spark: SparkSession, source: str) -> DataFrame
 def spillover_revenue(spark: SparkSession, source: str) -> DataFrame:
     """What exposed customers go on to spend on items that a campaign doesn't promote."""
     marts = open_warehouse(spark, source)
+    marts.compute_once("clean_orders", "order_id", "customer_id", "order_date")
     return campaigns.spillover_revenue(
         marts.clean_orders, marts.fct_order_items, marts.fct_campaign_exposures, marts.dim_campaigns
     )
@@ -70,3 +71,9 @@ def variant_spend_test(spark: SparkSession, source: str) -> DataFrame:
     """Whether arm B of each campaign spends differently from arm A within 30 days."""
     marts = open_warehouse(spark, source)
     return variants.variant_spend_test(marts.clean_orders, marts.fct_experiment_assignments)
+
+
+def experiment_balance_check(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each campaign's arms are as even as planned, and how many customers are in both."""
+    marts = open_warehouse(spark, source)
+    return variants.experiment_balance_check(marts.fct_experiment_assignments)

@@ -47,6 +47,12 @@ def glass_delta(spark: SparkSession, source: str) -> DataFrame:
     return promotions.glass_delta(customer_grain_metrics(spark, source))
 
 
+def adjusted_significance(spark: SparkSession, source: str) -> DataFrame:
+    """The promotion tests' p-values, corrected by Holm and by Benjamini and Hochberg."""
+    report = promotions.significance_report(customer_grain_metrics(spark, source))
+    return promotions.adjusted_significance(report)
+
+
 def order_vs_customer_grain_test(spark: SparkSession, source: str) -> DataFrame:
     """Order value tested per order and per customer, which exposes false signals."""
     return promotions.order_vs_customer_grain_test(open_warehouse(spark, source).clean_orders)
