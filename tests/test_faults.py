@@ -236,6 +236,16 @@ def test_the_audit_tells_repaired_faults_from_missed_ones(spark, spotless):
     assert_rows(queries.fault_detection_audit(spark, spotless), expected)
 
 
+def test_the_audit_counts_a_fault_that_a_standard_test_flags(spark, tmp_path):
+    # Backdating to just before a join date in the future leaves the order in the future too.
+    tables = {
+        "raw_customers": [(n, 1, None, None, date(2030, 1, 1), 0) for n in range(4)],
+        "raw_orders": [(n, n, 1, None, "2024-01-05", None, "App", None) for n in range(4)],
+    }
+    audit = by_id(queries.fault_detection_audit(spark, made_up.write_tables(tmp_path, tables)))
+    assert audit["backdated_orders"][2:6] == (3, 0, 3, 0)
+
+
 def test_the_audit_accounts_for_every_planted_row(spark, source):
     audit = queries.fault_detection_audit(spark, source).collect()
     assert_rows([row[:3] for row in audit], queries.inject_faults_with_manifest(spark, source))

@@ -3,7 +3,7 @@
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import cents, cents_sum, from_cents
@@ -51,13 +51,19 @@ def check_orders_deduped(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
+def has_impossible_order_dates(as_of: datetime.date | None = None) -> Column:
+    """Whether the first order follows the last, or the last follows ``as_of`` (today)."""
+    today = F.current_date() if as_of is None else F.lit(as_of)
+    return (F.col("first_order") > F.col("last_order")) | (F.col("last_order") > today)
+
+
 def check_customer_order_dates(
     dim_customers: DataFrame, as_of: datetime.date | None = None
 ) -> DataFrame:
-    """Customers whose first order follows their last, or whose last follows ``as_of`` (today)."""
-    today = F.current_date() if as_of is None else F.lit(as_of)
-    first, last = F.col("first_order"), F.col("last_order")
-    return dim_customers.where((first > last) | (last > today)).select("customer_id", first, last)
+    """Customers whose order dates are impossible."""
+    return dim_customers.where(has_impossible_order_dates(as_of)).select(
+        "customer_id", "first_order", "last_order"
+    )
 
 
 def check_non_negative_total(orders: DataFrame) -> DataFrame:

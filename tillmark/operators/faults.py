@@ -14,11 +14,10 @@ from tillmark.functions.dates import format_time, parse_date, parse_time, second
 from tillmark.functions.draws import between, chance, draw
 from tillmark.functions.numbers import or_zero
 from tillmark.functions.text import title_case
-from tillmark.operators.checks import check_unique
 from tillmark.operators.cleaning import DOUBLE_SUBMIT_SECONDS, drop_duplicated_keys
 from tillmark.operators.joins import salted_join, split_join
 from tillmark.operators.ranking import with_position
-from tillmark.operators.sampling import COPY, number_copies, pick_exactly
+from tillmark.operators.sampling import COPY, Pick, number_copies, pick_each
 from tillmark.sources.scratch import checkpoint
 
 SEED = 42
@@ -29,6 +28,9 @@ CUSTOMER_KEY = ("customerid",)
 ORDER_KEY = ("orderid",)
 LINE_KEY = ("orderid", "orderitemid")
 
+# For each order to backdate, this many are tried before all orders are joined to their customers.
+_SHORTLISTED = 100
+
 
 def _change_where(rows: DataFrame, flag: str, changes: dict[str, Column]) -> DataFrame:
     return rows.withColumns(
@@ -55,12 +57,34 @@ def inject_whitespace(customers: DataFrame, share: float = 0.08, seed: int = SEE
     return _change_where(picked, "padded", padding)
 
 
+class _Change(NamedTuple):
+    """A new value for one column of some picked rows."""
+
+    pick: Pick
+    column: str
+    value: Column
+
+
+def _negation(column: str, n: int = 5, among: Column | bool = True) -> _Change:
+    return _Change(Pick("negated", n, (F.col(column) > 0) & among), column, -F.col(column))
+
+
+def _orphaning(column: str, n: int = 4, value: int = UNKNOWN_ITEM) -> _Change:
+    return _Change(Pick("orphaned", n, F.col(column) != value), column, F.lit(value))
+
+
+def _apply(rows: DataFrame, changes: Sequence[_Change], key: Sequence[str], seed: int) -> DataFrame:
+    rows = pick_each(rows, [change.pick for change in changes], key, seed)
+    for pick, column, value in changes:
+        rows = _change_where(rows, pick.flag, {column: value})
+    return rows
+
+
 def inject_negatives(
     rows: DataFrame, column: str, key: Sequence[str], n: int = 5, seed: int = SEED
 ) -> DataFrame:
     """Flip the sign of exactly ``n`` positive values, marked ``negated``."""
-    picked = pick_exactly(rows, "negated", n, F.col(column) > 0, key, seed)
-    return _change_where(picked, "negated", {column: -F.col(column)})
+    return _apply(rows, [_negation(column, n)], key, seed)
 
 
 def inject_orphans(
@@ -72,25 +96,33 @@ def inject_orphans(
     seed: int = SEED,
 ) -> DataFrame:
     """Point exactly ``n`` foreign keys at a ``value`` that doesn't exist, marked ``orphaned``."""
-    picked = pick_exactly(rows, "orphaned", n, F.col(column) != value, key, seed)
-    return _change_where(picked, "orphaned", {column: F.lit(value)})
+    return _apply(rows, [_orphaning(column, n, value)], key, seed)
 
 
 def inject_backdated_orders(
-    orders: DataFrame, customers: DataFrame, n: int = 3, seed: int = SEED
+    orders: DataFrame,
+    customers: DataFrame,
+    n: int = 3,
+    seed: int = SEED,
+    among: Column | bool = True,
 ) -> DataFrame:
     """Date exactly ``n`` orders 1 to 9 days before the customer joined, marked ``backdated``.
 
-    Order ids must not repeat.
+    The ids of the orders that they are picked ``among`` must not occur on any other row.
     """
     join_dates = customers.select("customerid", "joindate").dropna()
     too_early = F.date_sub("joindate", between(draw(seed, "days_early", ORDER_KEY), 1, 9))
-    picks = checkpoint(
-        salted_join(orders, join_dates, ["customerid"], row_id="orderid")
-        .orderBy(draw(seed, "backdated", ORDER_KEY), "orderid")
-        .limit(n)
-        .select("orderid", too_early.cast("string").alias("_too_early"))
-    )
+    by_draw = (draw(seed, "backdated", ORDER_KEY), "orderid")
+
+    def first_of(joined: DataFrame) -> DataFrame:
+        firsts = joined.orderBy(*by_draw).limit(n)
+        return checkpoint(firsts.select("orderid", too_early.cast("string").alias("_too_early")))
+
+    eligible = orders.where(F.lit(among))
+    shortlist = eligible.orderBy(*by_draw).limit(n * _SHORTLISTED)
+    picks = first_of(shortlist.join(join_dates, "customerid"))
+    if picks.count() < n:
+        picks = first_of(salted_join(eligible, join_dates, ["customerid"], row_id="orderid"))
     picked = orders.join(picks, "orderid", "left").withColumn(
         "backdated", F.col("_too_early").isNotNull()
     )
@@ -98,26 +130,31 @@ def inject_backdated_orders(
 
 
 def inject_mixed_dates(
-    rows: DataFrame, column: str, key: Sequence[str], share: float = 0.1, seed: int = SEED
+    rows: DataFrame,
+    column: str,
+    key: Sequence[str],
+    share: float = 0.1,
+    seed: int = SEED,
+    among: Column | bool = True,
 ) -> DataFrame:
     """Rewrite a share of the readable dates as month/day/year, marked ``reformatted``."""
     date = parse_date(column)
-    is_picked = chance(draw(seed, "reformatted", key), share) & date.isNotNull()
+    is_picked = chance(draw(seed, "reformatted", key), share) & among & date.isNotNull()
     picked = rows.withColumn("reformatted", is_picked)
     return _change_where(picked, "reformatted", {column: F.date_format(date, "MM/dd/yyyy")})
 
 
 def inject_random_case(
-    rows: DataFrame, column: str, key: Sequence[str], seed: int = SEED
+    rows: DataFrame, column: str, key: Sequence[str], seed: int = SEED, among: Column | bool = True
 ) -> DataFrame:
     """Put each value in lower, upper or title case, equally often, named by ``case_style``."""
     choice = between(draw(seed, "case_style", key), 1, len(CASE_STYLES))
+    chosen = F.when(F.lit(among), F.element_at(F.lit(list(CASE_STYLES)), choice))
     recased = [
         F.when(F.col("case_style") == style, recase(column))
         for style, recase in CASE_STYLES.items()
     ]
-    styled = rows.withColumn("case_style", F.element_at(F.lit(list(CASE_STYLES)), choice))
-    return styled.withColumn(column, F.coalesce(*recased))
+    return rows.withColumn("case_style", chosen).withColumn(column, F.coalesce(*recased, column))
 
 
 class DoubleSubmits(NamedTuple):
@@ -136,9 +173,10 @@ def inject_double_submits(
     Only orders with a readable time and an id of their own are copied. A copy keeps its date,
     even across midnight, and its lines keep their line ids.
     """
-    picked = drop_duplicated_keys(
-        orders.where(chance(draw(seed, "double_submit", ORDER_KEY), share)), "orderid"
-    ).withColumn("ordertime", parse_time("ordertime"))
+    is_drawn = chance(draw(seed, "double_submit", ORDER_KEY), share)
+    picked = drop_duplicated_keys(orders.where(is_drawn), "orderid").withColumn(
+        "ordertime", parse_time("ordertime")
+    )
     shift = between(draw(seed, "shift_seconds", ORDER_KEY), 1, DOUBLE_SUBMIT_SECONDS)
     copies = checkpoint(
         with_position(picked.dropna(subset=["ordertime"]), ORDER_KEY).withColumns(
@@ -150,7 +188,8 @@ def inject_double_submits(
         )
     )
     new_ids = copies.select("orderid", "new_order_id")
-    copied_lines = checkpoint(split_join(lines, new_ids, "orderid"))
+    # The draw depends on the order id alone, so the lines can be thinned before they are joined.
+    copied_lines = split_join(checkpoint(lines.where(is_drawn)), new_ids, "orderid")
     line_counts = copied_lines.groupBy("new_order_id").count()
 
     def append(originals: DataFrame, copied: DataFrame) -> DataFrame:
@@ -183,29 +222,21 @@ def inject_order_faults(orders: DataFrame, customers: DataFrame, seed: int = SEE
     Cleaning would drop orders with a null or repeated id along with their faults, so those pass
     unchanged, with a null ``case_style``.
     """
-    repeated = checkpoint(check_unique(orders, "orderid"))
-    has_id = F.col("orderid").isNotNull()
-    counted = split_join(orders.where(has_id), repeated, "orderid", "left")
-    is_single = F.col("n_records").isNull()
-    corrupted = (
-        counted.where(is_single)
-        .transform(inject_negatives, "totalamount", ORDER_KEY, seed=seed)
-        .transform(inject_backdated_orders, customers, seed=seed)
-        .transform(inject_mixed_dates, "orderdate", ORDER_KEY, seed=seed)
-        .transform(inject_random_case, "paymenttype", ORDER_KEY, seed=seed)
-    )
-    untouched = (
-        counted.where(~is_single)
-        .unionByName(orders.where(~has_id), allowMissingColumns=True)
-        .withColumns({flag: F.lit(False) for flag in ("negated", "backdated", "reformatted")})
+    repeated = checkpoint(orders.groupBy("orderid").count().where(F.col("count") > 1))
+    is_single = F.isnotnull("orderid") & F.isnull("count")
+    return (
+        split_join(orders, repeated, "orderid", "left", counts="count")
+        .transform(_apply, [_negation("totalamount", among=is_single)], ORDER_KEY, seed)
+        .transform(inject_backdated_orders, customers, seed=seed, among=is_single)
+        .transform(inject_mixed_dates, "orderdate", ORDER_KEY, seed=seed, among=is_single)
+        .transform(inject_random_case, "paymenttype", ORDER_KEY, seed=seed, among=is_single)
+        .drop("count")
     )
-    return corrupted.unionByName(untouched, allowMissingColumns=True).drop("n_records")
 
 
 def inject_line_faults(lines: DataFrame, seed: int = SEED) -> DataFrame:
     """Plant negative quantities and, independently, items that are not on the menu."""
-    negated = inject_negatives(lines, "quantity", LINE_KEY, seed=seed)
-    return inject_orphans(negated, "menuitemid", LINE_KEY, seed=seed)
+    return _apply(lines, [_negation("quantity"), _orphaning("menuitemid")], LINE_KEY, seed)
 
 
 def inject_channel_case(exposures: DataFrame, seed: int = SEED) -> DataFrame:

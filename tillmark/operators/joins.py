@@ -26,19 +26,22 @@ def salt_count(rows: DataFrame) -> int:
     return min(8 * _partitions(rows), _MOST_SALTS)
 
 
-def busy_condition(sample: DataFrame, keys: Sequence[str]) -> Column | None:
+def busy_condition(
+    sample: DataFrame, keys: Sequence[str], weight: Column | None = None
+) -> Column | None:
     """Whether a row has a key that is busy in the sample; None if no key is.
 
     A key is busy if it would fill a quarter of an average shuffle partition, reckoning with 64
-    partitions at least. Every such key is found, and there can only be four per partition.
+    partitions at least. Every such key is found, and there can only be four per partition. A row
+    of the sample counts once, or by its ``weight``.
     """
     most_keys = 4 * max(_partitions(sample), 64)
     # Both sides of a join hash the key in the same types, so that they agree on which are busy.
     key_hash = F.xxhash64(*(F.col(key).try_cast(sample.schema[key].dataType) for key in keys))
     counts = dict(
-        sample.select(key_hash.alias("key"))
+        sample.select(key_hash.alias("key"), F.lit(1 if weight is None else weight).alias("weight"))
         .rollup("key")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .where(F.col("count") >= _FEWEST_SAMPLED_ROWS)
         .orderBy(F.desc("count"), "key")
         .take(most_keys + 1)
@@ -68,14 +71,20 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id
     )
 
 
-def split_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def split_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", counts: str | None = None
+) -> DataFrame:
     """Join facts to a lookup table with one row per key, without shuffling the busiest keys.
 
     Facts that may be exact copies of each other have nothing to salt by. Those of the busiest
     keys are therefore joined where they lie, to a broadcast of four lookup rows per partition.
-    ``how`` is ``inner`` or any left join.
+    ``how`` is ``inner`` or any left join. If a column of the lookup ``counts`` each key's facts, no
+    sample is drawn.
     """
-    is_busy = busy_condition(facts.select(key).sample(_SAMPLED_SHARE, seed=0), [key])
+    if counts:
+        is_busy = busy_condition(lookup, [key], F.col(counts) * _SAMPLED_SHARE)
+    else:
+        is_busy = busy_condition(facts.select(key).sample(_SAMPLED_SHARE, seed=0), [key])
     if is_busy is None:
         return facts.join(lookup, key, how)
     busy = facts.where(is_busy).join(F.broadcast(lookup.where(is_busy)), key, how)

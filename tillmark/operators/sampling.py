@@ -1,8 +1,9 @@
 """Seeded picks of rows that hold even when rows are exact copies of each other."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.draws import draw
@@ -28,23 +29,51 @@ def number_copies(rows: DataFrame, chunk: int = 100_000) -> DataFrame:
     return small.unionByName(large).select(*rows.columns, F.explode(numbers).alias(COPY))
 
 
+class Pick(NamedTuple):
+    """A ``flag`` to set on ``n`` of the rows that are ``eligible``."""
+
+    flag: str
+    n: int
+    eligible: Column
+
+
 def pick_exactly(
     rows: DataFrame, flag: str, n: int, eligible: Column, key: Sequence[str], seed: int
 ) -> DataFrame:
-    """Add a ``flag`` that is true on exactly ``n`` eligible rows, or on all if there are fewer.
+    """Add a ``flag`` that is true on exactly ``n`` eligible rows, or on all if there are fewer."""
+    return pick_each(rows, [Pick(flag, n, eligible)], key, seed)
+
+
+def pick_each(rows: DataFrame, picks: Sequence[Pick], key: Sequence[str], seed: int) -> DataFrame:
+    """Make several independent picks.
 
-    The ``n`` lowest draws win, so one scan finds the cut and the table is not shuffled. Rows
-    that share the draw at the cut are told apart and draw again for the places that are left.
+    The lowest draws win, so one scan finds the cut of every pick and the table is not shuffled.
+    Rows that share the draw at a cut are told apart and draw again for the places that are left.
     """
-    ticket = F.when(eligible, draw(seed, flag, key))
-    tickets = rows.select(ticket.alias("ticket")).dropna()
-    lowest = [row.ticket for row in tickets.orderBy("ticket").take(n + 1)]
-    if len(lowest) <= n:
-        return rows.withColumn(flag, ticket.isNotNull())
-    cut = lowest.pop()
-    decided = rows.withColumn(flag, F.coalesce(ticket < cut, F.lit(False)))
-    if cut not in lowest:
+    tickets = [F.when(pick.eligible, draw(seed, pick.flag, key)) for pick in picks]
+    lowest = (
+        rows.select(F.posexplode(F.array(*tickets)).alias("pick", "ticket"))
+        .dropna()
+        .withColumn("place", F.row_number().over(Window.partitionBy("pick").orderBy("ticket")))
+        .where(F.col("place") <= max(pick.n for pick in picks) + 1)
+        .collect()
+    )
+    for number, (pick, ticket) in enumerate(zip(picks, tickets)):
+        own = sorted(row.ticket for row in lowest if row.pick == number)
+        rows = _flag_lowest(rows, pick, ticket, own, seed)
+    return rows
+
+
+def _flag_lowest(
+    rows: DataFrame, pick: Pick, ticket: Column, lowest: Sequence[int], seed: int
+) -> DataFrame:
+    if len(lowest) <= pick.n:
+        return rows.withColumn(pick.flag, ticket.isNotNull())
+    cut = lowest[pick.n]
+    decided = rows.withColumn(pick.flag, F.coalesce(ticket < cut, F.lit(False)))
+    places_left = lowest[: pick.n].count(cut)
+    if not places_left:
         return decided
     tied = number_copies(rows.where(ticket == cut))
-    redrawn = pick_exactly(tied, flag, lowest.count(cut), eligible, tied.columns, seed)
+    redrawn = pick_exactly(tied, pick.flag, places_left, pick.eligible, tied.columns, seed)
     return decided.where(~ticket.eqNullSafe(cut)).unionByName(redrawn.drop(COPY))

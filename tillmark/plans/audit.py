@@ -62,8 +62,9 @@ def _any(conditions: Iterable[Column]) -> Column:
 
 def _with_findings(rows: DataFrame, key: Sequence[str], test: DataTest, column: str) -> DataFrame:
     """Add a ``column`` that tells whether the test reports the row, or its value."""
-    shared = [name for name in key if name in test.violations.columns]
-    reported = test.violations.groupBy(*shared).agg(F.count("*").alias(column))
+    violations = test.violations
+    shared = [name for name in key if name in violations.columns]
+    reported = violations.groupBy(*shared).agg(F.count("*").alias(column))
     return rows.join(reported, shared, "left").withColumn(column, F.isnotnull(column))
 
 
@@ -114,6 +115,15 @@ def _trace(
     return traced.agg(F.array(*map(outcomes, symptoms)).alias("faults")).select(F.inline("faults"))
 
 
+def _traced_to_orders(test: DataTest, orders: DataFrame) -> DataTest:
+    """A test of the customers' last order dates, restated for the orders that have those dates."""
+    if (test.model, test.column) != ("dim_customers", "last_order"):
+        return test
+    reported = test.violations.select("customer_id", F.col("last_order").alias("order_date"))
+    culprits = orders.join(reported, reported.columns, "left_semi")
+    return DataTest("fct_orders", "order_date", test.check, culprits, F.lit(True))
+
+
 def fault_detection_audit(
     spark: SparkSession, source: str, seed: int = SEED, run_date: datetime.date | None = None
 ) -> DataFrame:
@@ -131,7 +141,9 @@ def fault_detection_audit(
     for table, rows in (planted | corrupted).items():
         rebuilt[table] = without_marks(rows, table)
     rebuilt.compute_once("clean_orders")
-    suites = {"standard": standard_tests(rebuilt, run_date), "strict": strict_tests(rebuilt)}
+    orders = rebuilt.clean_orders
+    standard = [_traced_to_orders(test, orders) for test in standard_tests(rebuilt, run_date)]
+    suites = {"standard": standard, "strict": strict_tests(rebuilt)}
 
     outcomes = [_trace(table, rows, rebuilt, suites) for table, rows in corrupted.items()]
     return reduce(DataFrame.unionByName, outcomes)

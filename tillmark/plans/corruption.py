@@ -4,13 +4,14 @@ from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmark.operators import faults
 from tillmark.plans.concurrency import for_each
 from tillmark.plans.warehouse import Warehouse
+from tillmark.sources.literals import literal_table
 from tillmark.sources.raw import RAW_SCHEMAS, require_tables
 from tillmark.sources.store import publish_mart
 
@@ -53,15 +54,19 @@ def without_marks(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(StructType.fromDDL(RAW_SCHEMAS[table]).names)
 
 
+def _tallies(table: str) -> list[Column]:
+    """Aggregates: the marked rows of each fault that is planted in a table."""
+    return [F.count_if(flag).alias(name) for name, (own, flag) in FAULTS.items() if own == table]
+
+
 def fault_manifest(corrupted: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows picked for each kind of fault: the data tests' acceptance figures."""
 
     def counts(table: str) -> DataFrame:
-        planted = {name: fault for name, fault in FAULTS.items() if fault.table == table}
         return (
             corrupted[table]
-            .agg(*(F.count_if(fault.flag).alias(name) for name, fault in planted.items()))
-            .unpivot([], list(planted), "fault", "rows_touched")
+            .agg(*_tallies(table))
+            .unpivot([], None, "fault", "rows_touched")
             .select("fault", F.lit(table).alias("table_name"), "rows_touched")
         )
 
@@ -74,13 +79,19 @@ def inject_faults_with_manifest(
 ) -> DataFrame:
     """Write the four corrupted tables and then their manifest as CSV, and return the manifest.
 
-    Earlier output is replaced. Nothing is written when an input is missing.
+    Earlier output is replaced. Nothing is written when an input is missing. The faults are counted
+    as their rows are written, so the manifest takes no pass of its own.
     """
     require_tables(spark, source, CORRUPTED_TABLES)
     corrupted = plant_faults(Warehouse(spark, source), seed)
 
-    def write(table: str) -> None:
-        publish_mart(without_marks(corrupted[table], table), output, table, "csv")
+    def write(table: str) -> dict[str, int]:
+        written = Observation()
+        rows = corrupted[table].observe(written, F.count("*"), *_tallies(table))
+        publish_mart(without_marks(rows, table), output, table, "csv")
+        return written.get
 
-    for_each(spark, write, CORRUPTED_TABLES)
-    return publish_mart(fault_manifest(corrupted), output, "manifest", "csv")
+    counts = for_each(spark, write, CORRUPTED_TABLES)
+    entries = [(name, table, counts[table][name]) for name, (table, _) in FAULTS.items()]
+    manifest = literal_table(spark, entries, "fault string, table_name string, rows_touched bigint")
+    return publish_mart(manifest, output, "manifest", "csv")

@@ -1,6 +1,7 @@
 """The warehouse's data tests, and a count of faults before and after cleaning."""
 
 import datetime
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -31,41 +32,66 @@ FOREIGN_KEYS = (
 
 @dataclass(frozen=True)
 class DataTest:
-    """A named check on a model's column.
+    """A named check on a model's column, as a condition that violations meet.
 
-    Each row of ``violations`` counts once, or as often as its ``weight`` column says.
+    ``is_violation`` is asked of each of the ``rows`` or, ``by_value``, of each value of the column
+    with its ``n_records``. With a ``parent``, values also tell whether it has them (``is_known``),
+    and a violating value counts once for each of its rows.
     """
 
     model: str
     column: str
     check: str
-    violations: DataFrame
-    weight: str | None = None
+    rows: DataFrame
+    is_violation: Column
+    by_value: bool = False
+    parent: DataFrame | None = None
+
+    @property
+    def violations(self) -> DataFrame:
+        """The rows or values that fail the test."""
+        examined = _values(self.rows, self.column, self.parent) if self.by_value else self.rows
+        return examined.where(self.is_violation)
+
+
+def _values(rows: DataFrame, column: str, parent: DataFrame | None, *tallies: Column) -> DataFrame:
+    """Values are counted before they are looked up, so a hot key is looked up once."""
+    values = rows.groupBy(column).agg(F.count("*").alias("n_records"), *tallies)
+    if parent is None:
+        return values
+    known = parent.select(column, F.lit(True).alias("is_known")).distinct()
+    return values.join(known, column, "left")
+
+
+def _test(
+    warehouse: Warehouse, model: str, column: str, check: str, is_violation: Column, **options
+) -> DataTest:
+    return DataTest(model, column, check, warehouse[model], is_violation, **options)
 
 
 def _not_null(warehouse: Warehouse, model: str, column: str) -> DataTest:
-    return DataTest(model, column, "not_null", checks.check_not_null(warehouse[model], column))
+    return _test(warehouse, model, column, "not_null", F.isnull(column))
 
 
 def _relationship(warehouse: Warehouse, model: str, column: str, parent: str) -> DataTest:
-    orphans = checks.check_relationship(warehouse[model], column, warehouse[parent])
-    return DataTest(model, column, "relationships", orphans, weight="n_records")
+    known, is_orphan = warehouse[parent], F.isnotnull(column) & F.isnull("is_known")
+    return _test(warehouse, model, column, "relationships", is_orphan, by_value=True, parent=known)
 
 
 def standard_tests(warehouse: Warehouse, run_date: datetime.date | None = None) -> list[DataTest]:
     """The sixteen tests of every build. No order may be dated after ``run_date`` (today)."""
-    orders = warehouse.fct_orders
-    categories = checks.check_accepted_values(warehouse.dim_menu_items, "category", MENU_CATEGORIES)
-    dates = checks.check_customer_order_dates(warehouse.dim_customers, run_date)
-    negatives = checks.check_non_negative_total(orders)
+    repeats = F.col("n_records") > 1
+    unlisted = ~F.col("category").isin(*MENU_CATEGORIES)
+    is_misdated = checks.has_impossible_order_dates(run_date)
     tests = [
-        DataTest("dim_menu_items", "category", "accepted_values", categories),
-        DataTest("dim_customers", "last_order", "order_dates", dates),
-        DataTest("fct_orders", "order_id", "deduped", checks.check_orders_deduped(orders)),
-        DataTest("fct_orders", "total_amount", "non_negative", negatives),
+        _test(warehouse, "dim_menu_items", "category", "accepted_values", unlisted, by_value=True),
+        _test(warehouse, "dim_customers", "last_order", "order_dates", is_misdated),
+        _test(warehouse, "fct_orders", "order_id", "deduped", repeats, by_value=True),
+        _test(warehouse, "fct_orders", "total_amount", "non_negative", F.col("total_amount") < 0),
     ]
     for model, key in PRIMARY_KEYS.items():
-        tests.append(DataTest(model, key, "unique", checks.check_unique(warehouse[model], key)))
+        is_repeated = repeats & F.isnotnull(key)
+        tests.append(_test(warehouse, model, key, "unique", is_repeated, by_value=True))
         tests.append(_not_null(warehouse, model, key))
     for model, column, parent in FOREIGN_KEYS:
         tests.append(_not_null(warehouse, model, column))
@@ -75,36 +101,55 @@ def standard_tests(warehouse: Warehouse, run_date: datetime.date | None = None)
 
 def strict_tests(warehouse: Warehouse) -> list[DataTest]:
     """Further tests, for the faults that cleaning leaves in and the standard tests don't see."""
-    customers, orders = warehouse.dim_customers, warehouse.fct_orders
+    orders = warehouse.fct_orders
     resubmitted = orders.join(drop_double_submits(orders), "order_id", "left_anti")
-    too_early = checks.check_order_after_join(orders, customers)
-    returns = warehouse.fct_order_items.where(F.col("quantity") < 0)
+    too_early = checks.check_order_after_join(orders, warehouse.dim_customers)
     return [
         _not_null(warehouse, "dim_customers", "email"),
         *(
-            DataTest("dim_customers", column, "trimmed", customers.where(_is_padded(column)))
+            _test(warehouse, "dim_customers", column, "trimmed", _is_padded(column))
             for column in ("customer_name", "email")
         ),
-        DataTest("fct_orders", "order_id", "no_double_submits", resubmitted),
+        DataTest("fct_orders", "order_id", "no_double_submits", resubmitted, F.lit(True)),
         _not_null(warehouse, "fct_orders", "order_date"),
-        DataTest("fct_orders", "order_date", "after_join", too_early),
-        DataTest("fct_order_items", "quantity", "non_negative", returns),
+        DataTest("fct_orders", "order_date", "after_join", too_early, F.lit(True)),
+        _test(warehouse, "fct_order_items", "quantity", "non_negative", F.col("quantity") < 0),
         _relationship(warehouse, "fct_order_items", "menu_item_id", "dim_menu_items"),
     ]
 
 
 def quality_report(tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test with its number of violations and its verdict. All tests run."""
-    results = [
-        test.violations.agg(
-            F.lit(test.model).alias("model"),
-            F.lit(test.column).alias("column_name"),
-            F.lit(test.check).alias("check_name"),
-            or_zero(F.sum(test.weight or F.lit(1))).alias("violations"),
-        )
-        for test in tests
-    ]
-    return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("violations") == 0)
+    """One row per test with its number of violations and its verdict. All tests run.
+
+    Tests of the same column's values share one grouping, and the tests of a model's rows ride along
+    with one of its groupings. A model is thus read once for each column that is tested by value.
+    """
+    riding = {id(test.rows): test.column for test in reversed(tests) if test.by_value}
+    passes = defaultdict(list)
+    for test in tests:
+        grouped_by = test.column if test.by_value else riding.get(id(test.rows))
+        passes[id(test.rows), grouped_by].append(test)
+    results = [_run_together(own, column) for (_, column), own in passes.items()]
+    return reduce(DataFrame.union, results).withColumn("passed", F.col("violations") == 0)
+
+
+def _run_together(tests: Sequence[DataTest], grouped_by: str | None) -> DataFrame:
+    """Count the violations of several tests of the same rows in one pass."""
+    tallies, results = [], []
+    for number, test in enumerate(tests):
+        weight = 1 if test.parent is None else F.col("n_records")
+        count = F.sum(F.when(test.is_violation, weight))
+        if grouped_by and not test.by_value:
+            tallies.append(count.alias(f"tally_{number}"))
+            count = F.sum(f"tally_{number}")
+        labels = {"model": test.model, "column_name": test.column, "check_name": test.check}
+        named = (F.lit(label).alias(name) for name, label in labels.items())
+        results.append(F.struct(*named, or_zero(count).alias("violations")))
+    examined = tests[0].rows
+    if grouped_by:
+        parent = next((test.parent for test in tests if test.parent is not None), None)
+        examined = _values(examined, grouped_by, parent, *tallies)
+    return examined.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _is_padded(column: str) -> Column:
