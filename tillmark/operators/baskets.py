@@ -20,6 +20,8 @@ from tillmark.operators.totals import customer_totals
 from tillmark.sources.scratch import checkpoint
 from tillmark.vocabulary import SEGMENT_NAMES
 
+_PAIR = ("item_a_id", "item_b_id", "item_a", "item_b", "cooccurring_orders")
+
 
 def with_basket_value(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each order's ``basket_lines`` and their summed ``basket_cents``, null without lines."""
@@ -75,32 +77,62 @@ def _take_item(baskets: DataFrame, column: str) -> DataFrame:
     )
 
 
-def basket_cooccurrence(
-    customers: DataFrame, orders: DataFrame, lines: DataFrame, menu: DataFrame
-) -> DataFrame:
-    """For each segment and pair of menu items, the number of orders that hold both."""
-    segmented = segment_orders(customers, orders, tuple(SEGMENT_NAMES))
+def _item_pairs(baskets: DataFrame, menu: DataFrame) -> DataFrame:
+    """For each segment and pair of items: their ids and names, and the baskets that hold both."""
     counts = (
-        _distinct_baskets(segmented, lines, by=["segment_id"])
-        .transform(_take_item, "item_a_id")
+        baskets.transform(_take_item, "item_a_id")
         .transform(_take_item, "item_b_id")
         .groupBy("segment_id", "item_a_id", "item_b_id")
         .agg(F.sum("baskets").alias("cooccurring_orders"))
     )
     names = menu.select("menu_item_id", "item_name")
+    return counts.join(names.toDF("item_a_id", "item_a"), "item_a_id").join(
+        names.toDF("item_b_id", "item_b"), "item_b_id"
+    )
+
+
+def basket_cooccurrence(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, menu: DataFrame
+) -> DataFrame:
+    """For each segment and pair of menu items, the number of orders that hold both."""
+    segmented = segment_orders(customers, orders, tuple(SEGMENT_NAMES))
+    return (
+        _item_pairs(_distinct_baskets(segmented, lines, by=["segment_id"]), menu)
+        .select("segment_id", segment_name().alias("segment_name"), *_PAIR)
+        .orderBy("segment_id", F.desc("cooccurring_orders"), "item_a_id", "item_b_id")
+    )
+
+
+def basket_affinity(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, menu: DataFrame
+) -> DataFrame:
+    """The support, confidence and lift of each pair in ``basket_cooccurrence``.
+
+    Lift is how many times more often two items meet than they would if they were independent, so
+    an item does not rank high for being popular alone.
+    """
+    segmented = segment_orders(customers, orders, tuple(SEGMENT_NAMES))
+    baskets = checkpoint(_distinct_baskets(segmented, lines, by=["segment_id"]))
+    totals = baskets.groupBy("segment_id").agg(F.sum("baskets").alias("segment_baskets"))
+    singles = _take_item(baskets, "item").groupBy("segment_id", "item").agg(F.sum("baskets"))
+    of_a, of_b = ["segment_id", "item_a_id"], ["segment_id", "item_b_id"]
+    confidence = ratio("cooccurring_orders", "item_a_baskets")
     return (
-        counts.join(names.toDF("item_a_id", "item_a"), "item_a_id")
-        .join(names.toDF("item_b_id", "item_b"), "item_b_id")
+        _item_pairs(baskets, menu)
+        .join(totals, "segment_id")
+        .join(singles.toDF(*of_a, "item_a_baskets"), of_a)
+        .join(singles.toDF(*of_b, "item_b_baskets"), of_b)
         .select(
             "segment_id",
-            segment_name().alias("segment_name"),
-            "item_a_id",
-            "item_b_id",
-            "item_a",
-            "item_b",
-            "cooccurring_orders",
+            *_PAIR,
+            "segment_baskets",
+            "item_a_baskets",
+            "item_b_baskets",
+            ratio("cooccurring_orders", "segment_baskets").alias("support"),
+            confidence.alias("confidence_a_to_b"),
+            ratio("cooccurring_orders", "item_b_baskets").alias("confidence_b_to_a"),
+            (confidence * ratio("segment_baskets", "item_b_baskets")).alias("lift"),
         )
-        .orderBy("segment_id", F.desc("cooccurring_orders"), "item_a_id", "item_b_id")
     )
 
 

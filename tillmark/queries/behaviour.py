@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators import baskets, behaviour, first_orders
+from tillmark.operators import baskets, behaviour, first_orders, menu
 from tillmark.plans.warehouse import open_warehouse
 
 
@@ -92,6 +92,14 @@ def basket_cooccurrence(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def basket_affinity(spark: SparkSession, source: str) -> DataFrame:
+    """The support, confidence and lift of each pair of menu items, by customer segment."""
+    marts = open_warehouse(spark, source)
+    return baskets.basket_affinity(
+        marts.stg_customers, marts.clean_orders, marts.fct_order_items, marts.dim_menu_items
+    )
+
+
 def frequent_item_sets(spark: SparkSession, source: str) -> DataFrame:
     """Every bundle of items that is in at least five baskets and 0.1% of all baskets."""
     marts = open_warehouse(spark, source)
@@ -102,3 +110,17 @@ def promo_basket_value(spark: SparkSession, source: str) -> DataFrame:
     """Whether discounted orders have larger baskets, or come from smaller spenders."""
     marts = open_warehouse(spark, source)
     return baskets.promo_basket_value(marts.clean_orders, marts.fct_order_items)
+
+
+def menu_item_margins(spark: SparkSession, source: str) -> DataFrame:
+    """Each menu item's units sold, revenue, cost of goods and gross margin."""
+    marts = open_warehouse(spark, source)
+    return menu.menu_item_margins(marts.clean_orders, marts.fct_order_items, marts.stg_menu_items)
+
+
+def inventory_stock_cover(spark: SparkSession, source: str) -> DataFrame:
+    """How many days each stock count would last at the store's sales of the 28 days before."""
+    marts = open_warehouse(spark, source)
+    return menu.inventory_stock_cover(
+        marts.stg_inventory, marts.clean_orders, marts.fct_order_items
+    )

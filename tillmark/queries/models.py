@@ -21,6 +21,11 @@ def stg_customers(spark: SparkSession, source: str) -> DataFrame:
     return open_warehouse(spark, source).stg_customers
 
 
+def stg_menu_items(spark: SparkSession, source: str) -> DataFrame:
+    """The menu under warehouse names, with each item's price, cost and availability."""
+    return open_warehouse(spark, source).stg_menu_items
+
+
 def stg_store_locations(spark: SparkSession, source: str) -> DataFrame:
     """Stores under warehouse names."""
     return open_warehouse(spark, source).stg_store_locations
