@@ -107,10 +107,21 @@ def test_the_publishing_commands_write_their_tables(command, built, tmp_path):
     for name in ("publish", "significance", "assumptions", "export-customers"):
         assert command(name, built, tmp_path) == 0
     assert command("query", "kpi_summary", built, "--save", tmp_path, "--format", "json") == 0
-    extras = {"assumption_report", "levene_test", "customers", "kpi_summary"}
+    assert command("sql", built, "SELECT * FROM dim_locations", "--save", tmp_path) == 0
+    extras = {"assumption_report", "levene_test", "customers", "kpi_summary", "result"}
     assert {path.stem for path in tmp_path.iterdir()} == {*publishing.PUBLICATIONS, *extras}
 
 
+def test_the_catalog_commands_store_named_tables(spark, command, built, tmp_path):
+    options = ["--format", "orc", "--option", "compression", "zlib"]
+    assert command("publish-catalog", built, "commanded", "--tables", "mart_ltv", *options) == 0
+    stored = spark.table("commanded.mart_ltv")
+    assert all(name.endswith(".zlib.orc") for name in stored.inputFiles())
+    (tmp_path / "texts.json").write_text('{"dim_locations": {"table": "Stores."}}')
+    assert command("document", built, "commanded", "--descriptions", tmp_path / "texts.json") == 0
+    assert spark.catalog.getTable("commanded.dim_locations").description == "Stores."
+
+
 def test_the_backtest_command_reports_accuracy(command, built, tmp_path, capsys):
     assert command("backtest", "churn", built, tmp_path) == 0
     assert "area_under_roc" in capsys.readouterr().out

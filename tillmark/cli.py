@@ -1,19 +1,30 @@
 """Load, build, test, publish and query a retail warehouse."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark import queries
 from tillmark.operators.faults import SEED
-from tillmark.plans import corruption, loading, predictions, publishing, quality, star_schema
+from tillmark.plans import (
+    cataloguing,
+    corruption,
+    loading,
+    predictions,
+    publishing,
+    quality,
+    star_schema,
+)
 from tillmark.plans.refresh import STAGES, refresh_warehouse
 from tillmark.plans.warehouse import MARTS, MODELS, StoredWarehouse, open_warehouse
 from tillmark.session import build_session
 from tillmark.sources import files
+from tillmark.sources.catalog import Description, Namespace
 from tillmark.sources.raw import read_raw, read_raw_stream
 from tillmark.sources.store import materialize, publish_mart, read_mart
 from tillmark.streaming import (
@@ -49,11 +60,16 @@ def _show(*results: DataFrame) -> None:
         rows.show(_PREVIEW_ROWS, truncate=False)
 
 
-def load(
-    spark: SparkSession, source: str, output: str, file: list[list[str]], line_breaks: bool
-) -> None:
+def _show_or_save(rows: DataFrame, name: str, folder: str | None, format: str) -> None:
+    if folder:
+        publish_mart(rows, folder, name, format)
+    else:
+        _show(rows)
+
+
+def load(spark: SparkSession, source: str, output: str, file: list[list[str]]) -> None:
     """Load CSV exports into raw tables, and profile them."""
-    _show(loading.load_source_csvs(spark, source, output, dict(file), line_breaks))
+    _show(loading.load_source_csvs(spark, source, output, dict(file)))
 
 
 def build(
@@ -81,6 +97,36 @@ def publish(spark: SparkSession, warehouse: str, output: str, tables: list[str])
         print(f"{table}: {publishing.publish(spark, warehouse, output, table).count()} rows")
 
 
+def publish_catalog(
+    spark: SparkSession,
+    warehouse: str,
+    namespace: str,
+    tables: list[str],
+    format: str,
+    option: list[list[str]],
+) -> None:
+    """Publish dashboard tables by name in a catalog, and show their control figures."""
+    target = Namespace(spark, namespace, format, dict(option)).create()
+    _show(cataloguing.publish_to_catalog(spark, warehouse, target, list(tables)))
+
+
+def document(
+    spark: SparkSession,
+    warehouse: str,
+    namespace: str,
+    descriptions: Path | None,
+    format: str,
+    option: list[list[str]],
+) -> None:
+    """Store the marts in a catalog with their descriptions, and show the data dictionary."""
+    texts = cataloguing.DESCRIPTIONS
+    if descriptions:
+        given = json.loads(descriptions.read_text(encoding="utf-8"))
+        texts = {mart: Description(**fields) for mart, fields in given.items()}
+    target = Namespace(spark, namespace, format, dict(option)).create()
+    _show(cataloguing.document_warehouse(open_warehouse(spark, warehouse), target, texts))
+
+
 def significance(spark: SparkSession, warehouse: str, output: str) -> None:
     """Test each promotion against the control, and save the results as CSV."""
     _show(publishing.publish(spark, warehouse, output, "significance_testing_results"))
@@ -148,26 +194,24 @@ def stream(
 
 def query(spark: SparkSession, name: str, source: str, save: str | None, format: str) -> None:
     """Run a named query, and preview or save its result."""
-    rows = queries.catalogue()[name](spark, source)
-    if save:
-        publish_mart(rows, save, name, format)
-    else:
-        _show(rows)
+    _show_or_save(queries.catalogue()[name](spark, source), name, save, format)
 
 
-def sql(spark: SparkSession, warehouse: str, statement: str) -> None:
-    """Preview the result of SQL over the stored marts."""
+def sql(spark: SparkSession, warehouse: str, statement: str, save: str | None, format: str) -> None:
+    """Run SQL over the stored marts, and preview its result or save it as ``result``."""
     for mart in MARTS:
         materialize(read_mart(spark, warehouse, mart), mart)
-    _show(spark.sql(statement))
+    _show_or_save(spark.sql(statement), "result", save, format)
 
 
 # Each command's function, followed by its arguments.
 COMMANDS: dict[str, tuple[Callable[..., int | None], str]] = {
-    "load": (load, "source output --file --no-line-breaks"),
+    "load": (load, "source output --file"),
     "build": (build, "source output --as-tables --seasonal-items"),
     "test": (run_tests, "warehouse --run-date --strict"),
     "publish": (publish, "warehouse output --tables"),
+    "publish-catalog": (publish_catalog, "warehouse namespace --tables --format --option"),
+    "document": (document, "warehouse namespace --descriptions --format --option"),
     "significance": (significance, "warehouse output"),
     "assumptions": (assumptions, "warehouse output"),
     "export-customers": (export_customers, "warehouse output"),
@@ -177,7 +221,7 @@ COMMANDS: dict[str, tuple[Callable[..., int | None], str]] = {
     "merge": (merge, "source output delivery_id --menu"),
     "stream": (stream, "job landing output --every --files-per-batch"),
     "query": (query, "name source --save --format"),
-    "sql": (sql, "warehouse statement"),
+    "sql": (sql, "warehouse statement --save --format"),
 }
 
 ARGUMENTS = {
@@ -185,6 +229,7 @@ ARGUMENTS = {
     "warehouse": dict(help="folder that a build has written"),
     "landing": dict(help="folder in whose raw_orders and raw_exposures folders files arrive"),
     "output": dict(help="folder to write to"),
+    "namespace": dict(help="catalog namespace to write to, like sales or lake.sales"),
     "delivery_id": dict(help="name of the delivery; a name that comes again is ignored"),
     "model": dict(choices=BACKTESTS),
     "job": dict(choices=STREAMS),
@@ -193,8 +238,11 @@ ARGUMENTS = {
     "--file": dict(
         nargs=2, action="append", default=[], metavar=("TABLE", "PATH"), help="an export's own path"
     ),
-    "--no-line-breaks": dict(
-        dest="line_breaks", action="store_false", help="no text spans lines, so files can be split"
+    "--option": dict(
+        nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a writer option"
+    ),
+    "--descriptions": dict(
+        type=Path, metavar="FILE", help='JSON like {"fct_orders": {"table": "...", "columns": {}}}'
     ),
     "--as-tables": dict(
         nargs="+", default=[], choices=MODELS, metavar="MODEL", help="staged models to store too"
@@ -211,7 +259,7 @@ ARGUMENTS = {
     "--every": dict(help="keep running at this interval, like '1 minute'"),
     "--files-per-batch": dict(type=int),
     "--save": dict(metavar="FOLDER", help="store the whole result here"),
-    "--format": dict(default="parquet", help="parquet, csv, orc or json"),
+    "--format": dict(default="parquet", help="parquet, csv, orc, json or a connector's name"),
 }
 
 

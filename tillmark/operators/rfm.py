@@ -1,5 +1,7 @@
 """Recency, frequency and monetary value: measures, quintile scores and marketing segments."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,18 +41,20 @@ def _sort_values() -> dict[str, Column]:
     return {"r": F.col("r").cast("bigint"), "f": F.col("f"), "m": cents("m")}
 
 
-def _quintile_ends(metrics: DataFrame) -> DataFrame:
-    """For each measure, the last customer of each of the four lower quintiles: twelve rows."""
-    values = metrics.withColumns(_sort_values()).unpivot(
-        "customer_id", list(MEASURES), "measure", "value"
+def quintile_ends(
+    customers: DataFrame, measures: Mapping[str, Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """For each measure and group, the last customer of each of the four lower quintiles."""
+    values = customers.withColumns(dict(measures)).unpivot(
+        [*within, "customer_id"], list(measures), "measure", "value"
     )
     ends = F.array(*(F.expr(f"(group_size - 1) * {edge} div 100 + 1") for edge in EDGE_PERCENTS))
     return (
-        with_position(values, order_by=["value", "customer_id"], group_by=["measure"])
+        with_position(values, order_by=["value", "customer_id"], group_by=[*within, "measure"])
         .where(F.array_contains(ends, F.col("position")))
         .withColumn("end", F.explode(ends))
         .where(F.col("end") == F.col("position"))
-        .select("measure", "value", "customer_id")
+        .select(*within, "measure", "value", "customer_id")
     )
 
 
@@ -66,7 +70,7 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
     """
     values = _sort_values()
     bins = {measure: F.lit(1) for measure in MEASURES}
-    for measure, value, customer_id in _quintile_ends(metrics).collect():
+    for measure, value, customer_id in quintile_ends(metrics, values).collect():
         is_beyond = values[measure] > value
         if measure == "f":
             is_beyond |= (values[measure] == value) & (F.col("customer_id") > customer_id)

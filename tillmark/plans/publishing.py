@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators import audiences, cohorts, lifetime, promotions, rfm, sketches
+from tillmark.operators import audiences, cohorts, lifetime, migration, promotions, rfm, sketches
 from tillmark.plans.concurrency import for_each
 from tillmark.plans.warehouse import StoredWarehouse, Warehouse
 from tillmark.sources.store import publish_mart, read_mart
@@ -37,6 +37,7 @@ PUBLICATIONS = {
     "mart_cohort_retention": Publication(_cohort_retention),
     "mart_ltv": Publication(lambda marts: lifetime.customer_ltv(marts.fct_orders)),
     "mart_rfm": Publication(lambda marts: rfm.segment_buyers(marts.fct_orders)),
+    "mart_rfm_history": Publication(lambda marts: migration.segment_history(marts.fct_orders)),
     "significance_testing_results": Publication(_significance, "csv"),
     "mart_customer_profile": Publication(_customer_profile),
     "mart_buyer_sketches": Publication(lambda marts: sketches.buyer_sketches(marts.clean_orders)),

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators import cohorts, sketches
-from tillmark.plans import publishing, refresh, star_schema
+from tillmark.operators import cohorts, migration, sketches
+from tillmark.plans import cataloguing, publishing, refresh, star_schema
 from tillmark.plans.warehouse import StoredWarehouse, open_warehouse
-from tillmark.sources.scratch import scratch_folder
+from tillmark.sources.catalog import Namespace
+from tillmark.sources.scratch import scratch_folder, scratch_namespace
 from tillmark.sources.store import publish_mart
 from tillmark.vocabulary import EXPORT_DAY
 
@@ -41,6 +42,14 @@ def refresh_warehouse(spark: SparkSession, source: str, output: str | None = Non
     return refresh.output_row_counts(spark, output)
 
 
+def document_warehouse(
+    spark: SparkSession, source: str, target: Namespace | None = None
+) -> DataFrame:
+    """Store the marts in a catalog with their descriptions, and give the data dictionary."""
+    target = target or scratch_namespace(spark, "marts")
+    return cataloguing.document_warehouse(open_warehouse(spark, source), target)
+
+
 def publish_promo_lift(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish each promotion's order volume, order value and basket size."""
     return _publish(spark, source, output, "mart_campaign_lift")
@@ -63,6 +72,11 @@ def publish_rfm_segments(spark: SparkSession, source: str, output: str | None =
     return _publish(spark, source, output, "mart_rfm")
 
 
+def rfm_segment_migration(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish each buyer's segment month by month, and count the moves between segments."""
+    return migration.segment_migration(_publish(spark, source, output, "mart_rfm_history"))
+
+
 def significance_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Test each promotion against the control at customer grain, and save the results as CSV."""
     return _publish(spark, source, output, "significance_testing_results")

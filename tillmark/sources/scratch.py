@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.sources import files
+from tillmark.sources.catalog import Namespace
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,6 +32,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def scratch_namespace(spark: SparkSession, label: str) -> Namespace:
+    """Make a new, uniquely named namespace whose tables lie in a scratch folder."""
+    return Namespace(spark, f"{label}_{uuid.uuid4().hex}").create(scratch_folder(spark, label))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, store them as Parquet and read them back.
 
