@@ -4,18 +4,26 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import (
     assert_clashing_columns_survive,
     documents,
+    edited,
     prose,
     with_clashing_columns,
 )
 from tests.made_up import table
 from tillmark.llm import queries
 from tillmark.llm.quality_classifier import QualityModel, fit_quality, score_quality
-from tillmark.llm.training import Calibration, is_held_out, labelled_sample, logistic
+from tillmark.llm.training import (
+    Calibration,
+    is_held_out,
+    labelled_sample,
+    logistic,
+    without_near_copies,
+)
 
 LABELS = "doc_id long, quality int"
 # Junk made up for the tests.
@@ -31,12 +39,19 @@ def test_calibration_recovers_a_known_curve_from_unequal_samples():
 
 
 def test_the_training_sample_keeps_to_its_bounds(spark):
-    docs = documents(spark, [(n, "x" * (10 if n % 2 else 100)) for n in range(200)])
+    docs = documents(spark, [(n, str(n).zfill(10 if n % 2 else 100)) for n in range(200)])
     labels = table(spark, LABELS, *((n, n % 2) for n in range(200)))
     bad, good = labelled_sample(docs, labels, "quality", most_rows=30, most_bytes=1000)
     assert (len(bad), len(good)) == (10, 30)
 
 
+def test_near_copies_count_once_in_a_sample():
+    dice = random.Random(0)
+    one, other = prose(dice, 300), prose(dice, 300)
+    texts = pa.array([one, edited(dice, one, 2), other, one, "short"])
+    assert without_near_copies(texts).to_pylist() == [one, other, "short"]
+
+
 def test_held_out_documents_are_classified(spark, large):
     labels = queries.read_table(spark, large, "labels")
     found = queries.quality_scores(spark, large).join(labels, "doc_id", "left").toPandas()

@@ -1,8 +1,8 @@
 """Inferring which tokens make a document toxic, when only whole documents are labelled.
 
 A *cue* is a word or word beginning that toxic documents hold far more often than chance allows.
-Cues are chosen one at a time, each on the evidence of the documents that earlier cues do not yet
-explain, so the ordinary words of a much-copied toxic document do not become cues.
+Those that no clean document holds are taken first. Others follow one at a time, each on the
+evidence of the toxic documents that earlier cues do not explain.
 """
 
 from collections.abc import Sequence
@@ -92,8 +92,10 @@ def _choose(
         evidence = _evidence(open_uses, clean_uses, share) * (open_texts >= _FEWEST_DOCUMENTS)
         if evidence.max() < _LEAST_EVIDENCE:
             break
-        chosen.append(int(evidence.argmax()))
-        has_cue = (held == chosen[-1]).any(axis=1)
+        plain = np.flatnonzero((evidence >= _LEAST_EVIDENCE) & (clean_uses == 0))
+        taken = plain if len(plain) and not chosen else [evidence.argmax()]
+        chosen.extend(taken)
+        has_cue = np.isin(held, taken).any(axis=1)
         explaining += np.bincount(texts[has_cue], minlength=len(sizes))
         still_open = ~has_cue & (explaining[texts] < _EXPLAINING_WORDS)
         texts, held = texts[still_open], held[still_open]

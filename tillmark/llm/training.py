@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.draws import draw
+from tillmark.llm.batches import slices
 from tillmark.llm.frames import settle, text_or_empty
+from tillmark.llm.shingles import shingle_sets
+
+_SKETCH_SHINGLES = 16
 
 
 def is_held_out(folds: int, fold: int) -> Column:
@@ -29,7 +33,8 @@ def labelled_sample(
     """Whole texts labelled 0, and whole texts labelled 1; of each at most so many rows and bytes.
 
     Ids are drawn by hash among the labels, so the corpus is scanned once and never shuffled. Null
-    ids and labels, and empty texts, are left out. An id counts once, with its highest label.
+    ids and labels, and empty texts, are left out. An id counts once, with its highest label, and so
+    does a text with its near copies, which would pass for independent evidence.
     """
     known = (
         labels.where(F.isnotnull("doc_id") & F.col(label).cast("int").isin(0, 1))
@@ -46,7 +51,20 @@ def labelled_sample(
         .groupBy("drawn", "label")
         .agg(F.max("text").alias("text"))
     )
-    return tuple(texts_within(chosen.where(chosen.label == value), most_bytes) for value in (0, 1))
+    by_label = (texts_within(chosen.where(chosen.label == value), most_bytes) for value in (0, 1))
+    return tuple(map(without_near_copies, by_label))
+
+
+def without_near_copies(texts: pa.Array) -> pa.Array:
+    """The texts of a sample, but for those whose least shingles have mostly come before."""
+    seen: set[int] = set()
+    is_new = []
+    for part in slices([pa.record_batch({"text": texts})]):
+        for shingles in shingle_sets(part["text"], width=5):
+            sketch = set(shingles[:_SKETCH_SHINGLES].tolist())
+            is_new.append(2 * len(sketch & seen) <= len(sketch))
+            seen |= sketch
+    return texts.filter(pa.array(is_new, pa.bool_()))
 
 
 def texts_within(chosen: DataFrame, most_bytes: int) -> pa.Array:
