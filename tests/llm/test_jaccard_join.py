@@ -79,6 +79,7 @@ def test_crowds_boilerplate_and_pairs_at_the_threshold(spark, threshold, slice_d
     dice = random.Random(2)
     crowd, footer, long = prose(dice, 150), prose(dice, 60), prose(dice, 1004)
     texts = [edited(dice, crowd, dice.randrange(7)) for _ in range(150)]
+    texts += [edited(dice, crowd, 4), edited(dice, crowd, 5)] * 40
     texts += [f"{prose(dice, dice.randrange(40))} {footer}" for _ in range(80)]
     texts += [prose(dice, dice.randrange(9), "a") for _ in range(60)]
     for shared in (799, 800, 499, 500):

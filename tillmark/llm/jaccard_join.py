@@ -3,8 +3,8 @@
 ``blocking`` deals the documents into blocks that hold every similar pair. Each block is joined by
 dual traversal of a signature tree, and yields a spanning forest instead of its pairs. A block too
 large for one task takes two passes. First it is sliced at random, twice, which connects a crowd of
-near copies in linear time. Then every slice meets every other, except that the slices of the
-block's largest class need not meet each other.
+near copies in linear time. Then exact copies step down, and every slice meets every other, except
+that the slices of the block's largest class need not meet each other.
 """
 
 from collections.abc import Iterator
@@ -54,7 +54,7 @@ def similarity_classes(
     classes = connected_components(links_in(_random_slices(seats)))
     crowded = seats.where(F.col("slices") > 1)
     if not crowded.isEmpty():
-        further = links_in(_slice_pairs(crowded, classes, room))
+        further = links_in(_slice_pairs(_one_seat_per_text(crowded, classes, candidates), room))
         classes = connected_components(classes.unionByName(further))
     return sizes.join(classes, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias("doc_id"), "n_shingles", F.coalesce("parent", "id").alias("component_id")
@@ -101,11 +101,19 @@ def _random_slices(seats: DataFrame) -> DataFrame:
     )
 
 
-def _slice_pairs(crowded: DataFrame, classes: DataFrame, room: int) -> DataFrame:
-    """A tile for each two slices of a block that may still hold a link between two classes."""
-    seats = crowded.join(classes, F.col("id") == F.col("node"), "left").select(
-        "id", "load", "block", F.coalesce("parent", "id").alias("known")
+def _one_seat_per_text(seats: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Seats with their ``known`` class. Of its equal texts one will do: they link alike."""
+    return settle(
+        seats.join(texts.select("id", F.sha2("text", 256).alias("digest")), "id")
+        .join(classes, F.col("id") == F.col("node"), "left")
+        .groupBy("block", F.coalesce("parent", "id").alias("known"), "digest")
+        .agg(F.min("id").alias("id"), F.max("load").alias("load"))
+        .drop("digest")
     )
+
+
+def _slice_pairs(seats: DataFrame, room: int) -> DataFrame:
+    """A tile for each two slices of a block that may still hold a link between two classes."""
     seats = settle(with_group_totals(seats, ["block", "known"], {"size": F.sum("load")}, ["id"]))
     totals = {"largest": F.max(F.struct("size", "known")), "total": F.sum("load")}
     settled_slices = F.ceil(F.col("largest.size") / room)
