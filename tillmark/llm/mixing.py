@@ -12,6 +12,7 @@ from tillmark.operators.joins import null_safe_join
 from tillmark.sources.literals import literal_table
 
 _ADDED = ("copy", "shuffle_key")
+_SHARES_PER_ROW = 32
 
 
 def repetition_rates(
@@ -65,7 +66,9 @@ def mix_sources(
     itself. No rows give no rows.
     """
     rates = repetition_rates(docs, weights, temperature, epochs)
-    tables = _poisson_tables(rates.select(_source_key(), "rate"))
+    tables = settle(_poisson_tables(rates.select(_source_key(), "rate")))
+    # The table of a high rate is long, and counts as several rows against the broadcast limit.
+    (table_rows,) = tables.agg(F.sum(F.ceil(F.size("cumulative") / _SHARES_PER_ROW))).first()
     added = _ADDED if numbered else ()
     drawn = docs.select(
         boxed(docs, added), _source_key(), draw(seed, "mix", ["doc_id", "text"]).alias("drawn")
@@ -73,7 +76,7 @@ def mix_sources(
     uniform = F.shiftrightunsigned("drawn", 11) / float(2**53)
     count = F.col("fewest") + F.size(F.filter("cumulative", lambda share: share <= uniform))
     return (
-        join_lookup(drawn, tables, "source_key", rates.count())
+        join_lookup(drawn, tables, "source_key", table_rows or 0)
         .select("row", "drawn", F.posexplode(F.array_repeat(F.lit(0), count)).alias("copy", "zero"))
         .select("row", "copy", F.xxhash64("drawn", "copy").alias("shuffle_key"))
         .repartition("shuffle_key")
