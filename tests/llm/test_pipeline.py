@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpora import with_clashing_columns
+from tillmark.llm import __main__ as command_line
 from tillmark.llm import queries
 from tillmark.llm.frames import settle
 
@@ -49,3 +50,10 @@ def test_an_empty_corpus_packs_into_nothing(spark, small, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(f"{small}/{name}").empty_table(), tmp_path / name)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_line_stores_a_querys_result(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["exact_copies", small, str(tmp_path / "copies")])
+    documents = queries.read_table(spark, small, "documents").count()
+    assert spark.read.parquet(str(tmp_path / "copies")).count() == documents
