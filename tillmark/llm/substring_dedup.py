@@ -64,9 +64,9 @@ def remove_repeats(
     )
     text = text_or_empty("row.text").cast("binary").alias("text")
     texts = keyed.select(*_DOCUMENT, text)
-    repeated = _repeated_windows(texts, min_length, keep_first, bucket_windows)
+    repeated = _repeated_spans(texts, min_length, keep_first, bucket_windows)
     marked = keyed.join(repeated, _DOCUMENT, "left").select(
-        "row", text, _covered_spans(F.col("runs"), min_length).alias("spans")
+        "row", text, F.coalesce("spans", F.array()).alias("spans")
     )
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
     results = {
@@ -77,21 +77,17 @@ def remove_repeats(
     return marked.withColumns(results).select("row.*", *added.names)
 
 
-def _repeated_windows(
+def _repeated_spans(
     texts: DataFrame, min_length: int, keep_first: bool, bucket_windows: int
 ) -> DataFrame:
-    """For each document that has any, the sorted ``runs`` of windows to remove."""
+    """For each document that has any, the ``spans`` to remove."""
     segments = settle(_shared_segments(texts, min_length))
     firsts = settle(_first_segments(segments, bucket_windows))
     pieces = settle(_with_text(firsts, texts, min_length))
     matched = _matched_runs(pieces, min_length, keep_first)
     spared = firsts if keep_first else firsts.where(F.col("copies") == 1)
     copied = segments.join(spared, _PLACE, "left_anti").select(*_PLACE, "windows")
-    return settle(
-        matched.unionByName(copied)
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("runs"))
-    )
+    return settle(_covered_spans(matched.unionByName(copied), min_length))
 
 
 def _shared_segments(texts: DataFrame, min_length: int) -> DataFrame:
@@ -290,19 +286,25 @@ class _SortedBlock:
         return found
 
 
-def _covered_spans(sorted_runs: Column, min_length: int) -> Column:
-    """The maximal byte spans that runs of windows cover."""
+def _covered_spans(window_runs: DataFrame, min_length: int) -> DataFrame:
+    """Merge the bytes that each document's runs of windows cover into maximal ``spans``.
+
+    With starts and ends sorted apart, there is a gap wherever a start exceeds the end before it.
+    """
 
-    def add(spans: Column, run: Column) -> Column:
-        end = run.start + run.windows + (min_length - 1)
-        last = F.try_element_at(spans, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, end))
-        return F.when(
-            last.end >= run.start, F.array_append(F.slice(spans, 1, F.size(spans) - 1), longer)
-        ).otherwise(F.array_append(spans, F.struct(run.start.alias("start"), end.alias("end"))))
+    def is_gap_before(at: Column) -> Column:
+        return F.coalesce(F.get("starts", at) > F.get("ends", at - 1), F.lit(True))
 
-    no_spans = F.array().cast("array<struct<start:int,end:int>>")
-    return F.coalesce(F.aggregate(sorted_runs, no_spans, add), no_spans)
+    end = F.col("start") + F.col("windows") + (min_length - 1)
+    openings = F.filter("starts", lambda _, at: is_gap_before(at))
+    closings = F.filter("ends", lambda _, at: is_gap_before(at + 1))
+    spans = F.zip_with(openings, closings, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+    return (
+        window_runs.groupBy(*_DOCUMENT)
+        .agg(F.collect_set(F.struct("start", end.alias("end"))).alias("covered"))
+        .withColumns({"starts": F.sort_array("covered.start"), "ends": F.sort_array("covered.end")})
+        .select(*_DOCUMENT, spans.alias("spans"))
+    )
 
 
 def _outside(text: Column, spans: Column) -> Column:
