@@ -67,6 +67,15 @@ def test_blocks_of_broken_markup(page, blocks):
     assert list(filter(None, forest.texts)) == blocks
 
 
+def test_attribute_tokens_are_words_and_tell_hidden_elements():
+    forest = Forest()
+    forest.add_page(
+        "<div id=topNav class='a_b AD'><div hidden><div style='display: none'>"
+        "<div style='overflow: hidden' aria-hidden=false data-id=menu>"
+    )
+    assert forest.names[1:] == [("top", "nav", "a", "b", "ad"), ("hidden",), ("hidden",), ()]
+
+
 def test_boosted_trees_learn_an_interaction():
     columns = np.random.default_rng(0).normal(size=(5, 4000)).astype(np.float32)
     labels = (columns[0] > 0) ^ (columns[3] > 0.5)

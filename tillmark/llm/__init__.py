@@ -1,8 +1,8 @@
 """Preparing text corpora for training language models.
 
-The operators take documents with a ``doc_id`` and a ``text``. A null text counts as empty. Where
-an operator adds columns, they replace input columns of the same name, and any other column passes
-through untouched, whatever it is called.
+The operators take documents with a whole-number ``doc_id`` and a ``text``. A null text counts as
+empty. Where an operator adds columns, they replace input columns of the same name, and any other
+column passes through untouched, whatever it is called.
 """
 
 import sys

@@ -17,7 +17,7 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
 _NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden|(?<![\w-])hidden(?![\w-])", re.I)
+_HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden|(?<!:)\shidden(?![\w-])", re.I)
 _SPACES = re.compile(r"[ \t-\r]{2,}|[\t-\r]")
 
 # Elements that flow within a line of text, and elements without content, as HTML defines them.
