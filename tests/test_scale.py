@@ -98,15 +98,17 @@ def test_a_split_join_never_gathers_identical_rows_and_loses_nothing(configure,
     assert largest_partition_share(joined, F.spark_partition_id()) < 0.2
 
 
-def test_every_hot_key_is_found_however_many_there_are(spark):
+def test_every_hot_key_is_found_however_many_there_are(spark, configure):
+    # Each of the 150 keys would more than fill one of these partitions.
+    configure({"spark.sql.shuffle.partitions": 200})
     facts = spark.range(1_500_000).selectExpr("if(id % 7 = 0, id, id % 150) key")
-    is_busy = busy_condition(facts.sample(0.01, seed=0), ["key"])
+    is_busy = busy_condition(facts.sample(fraction=0.01, seed=0), ["key"])
     assert_rows(facts.where(is_busy).distinct(), zip(range(150)))
 
 
 def test_large_but_even_groups_are_not_hot(spark):
     lines = spark.range(30_000_000).selectExpr("id div 200 key")
-    assert busy_condition(lines.sample(0.01, seed=0), ["key"]) is None
+    assert busy_condition(lines.sample(fraction=0.01, seed=0), ["key"]) is None
 
 
 def test_the_pairs_of_one_purchase_are_formed_in_many_tasks(spark, configure):

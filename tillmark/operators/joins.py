@@ -84,7 +84,7 @@ def split_join(
     if counts:
         is_busy = busy_condition(lookup, [key], F.col(counts) * _SAMPLED_SHARE)
     else:
-        is_busy = busy_condition(facts.select(key).sample(_SAMPLED_SHARE, seed=0), [key])
+        is_busy = busy_condition(facts.select(key).sample(fraction=_SAMPLED_SHARE, seed=0), [key])
     if is_busy is None:
         return facts.join(lookup, key, how)
     busy = facts.where(is_busy).join(F.broadcast(lookup.where(is_busy)), key, how)
