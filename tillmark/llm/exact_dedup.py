@@ -68,7 +68,7 @@ def _marked(
         F.col("row.doc_id").alias("doc_id"),
     )
     rows = docs.select(boxed(docs, replaced))
-    sample = rows.sample(_SAMPLED_SHARE, seed=0).select(hash_of(content).alias("hash"))
+    sample = rows.sample(fraction=_SAMPLED_SHARE, seed=0).select(hash_of(content).alias("hash"))
     is_busy = busy_condition(sample, ["hash"])
     hashed = rows.withColumn("hash", hash_of(content))
     if is_busy is None:
