@@ -45,8 +45,10 @@ def similarity_classes(
     room = slice_documents * _LEAST_LOAD
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text"))
     sizes, blocks = assign_blocks(texts, width, exact_threshold)
-    seats = settle(_seats(blocks, room))
-    candidates = settle(texts.join(seats.select("id").distinct(), "id", "left_semi").distinct())
+    seats = settle(_seats(settle(blocks), room))
+    # A hash join spares the sort of all texts that a merge join would need.
+    seated = seats.select("id").distinct().hint("shuffle_hash")
+    candidates = settle(texts.join(seated, "id", "left_semi").distinct())
 
     def links_in(tiles: DataFrame) -> DataFrame:
         return _join_tiles(tiles, candidates, width, exact_threshold)
