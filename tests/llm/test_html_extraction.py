@@ -10,10 +10,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import assert_clashing_columns_survive, prose, with_clashing_columns
+from tests.llm.sites import STYLES, Site
 from tillmark.llm import queries
 from tillmark.llm.boosting import BoostedTrees
 from tillmark.llm.dom import Forest
-from tillmark.llm.dom_features import Shape
+from tillmark.llm.dom_features import PARTS, Shape, announced_parts
 from tillmark.llm.html_extraction import decode, extract_main_text, fit_extractor, main_texts
 
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/about>About</a></ul>"
@@ -76,6 +77,21 @@ def test_attribute_tokens_are_words_and_tell_hidden_elements():
     assert forest.names[1:] == [("top", "nav", "a", "b", "ad"), ("hidden",), ("hidden",), ()]
 
 
+@pytest.mark.parametrize(
+    "classes, parts",
+    [
+        ("post tag-social category-ads has-sidebar comments-enabled", ["article"]),
+        ("commentlist", ["comments"]),
+        ("rightsidebar adslot", ["sidebar", "advert"]),
+        ("commentary research platform football", []),
+    ],
+)
+def test_compound_names_announce_a_part_and_modifiers_do_not(classes, parts):
+    forest = Forest()
+    forest.add_page(f"<div class='{classes}'>text</div>")
+    assert list(itertools.compress(PARTS, announced_parts(forest, Shape(forest))[1])) == parts
+
+
 def test_boosted_trees_learn_an_interaction():
     columns = np.random.default_rng(0).normal(size=(5, 4000)).astype(np.float32)
     labels = (columns[0] > 0) ^ (columns[3] > 0.5)
@@ -110,6 +126,13 @@ def test_the_article_is_found_in_layouts_that_training_never_saw(model, layout):
     assert main_texts([page], model) == ["\n".join([title, first, *rest])]
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_articles_are_told_from_long_comment_threads_and_sidebars(model, style):
+    site = Site(style, seed=1)
+    htmls, articles = zip(*(site.page() for _ in range(200)))
+    assert sum(map(str.__eq__, main_texts(htmls, model), articles)) >= 190
+
+
 def test_the_query_gives_every_sample_pages_article(spark, large):
     expected = {}
     for page_id, url, page in queries.read_table(spark, large, "pages").collect():

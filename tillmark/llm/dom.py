@@ -16,6 +16,11 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+# A class like has-sidebar or tag-social tells a state or a topic, not what its element is.
+_MODIFIER = re.compile(
+    r"(?<![\w-])(?:(?:has|no|with|without|tag|category)[_-](?!cloud|list)[\w-]*+"
+    r"|[\w-]+-(?:enabled|disabled|free)(?![\w-]))"
+)
 _NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden|(?<!:)\shidden(?![\w-])", re.I)
 _SPACES = re.compile(r"[ \t-\r]{2,}|[\t-\r]")
@@ -84,7 +89,8 @@ class Forest:
 
 def _name_tokens(attributes: str) -> tuple[str, ...]:
     """The lower-case words of an element's class, id and role, and ``hidden`` if it is."""
-    tokens = [token.lower() for token in _NAME_TOKEN.findall(" ".join(_NAMING.findall(attributes)))]
+    names = _MODIFIER.sub("", " ".join(_NAMING.findall(attributes)))
+    tokens = [token.lower() for token in _NAME_TOKEN.findall(names)]
     return (*tokens, "hidden") if _HIDDEN.search(attributes) else tuple(tokens)
 
 

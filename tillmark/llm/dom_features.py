@@ -18,10 +18,10 @@ PART_TAGS = {
     "comments": "",
 }
 PART_WORDS = {
-    "article": "article post entry story prose",
+    "article": "article post entry hentry story prose",
     "main": "main content primary",
     "header": "header masthead topbar logo brand",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar skip",
+    "menu": "nav navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar skip",
     "footer": "footer foot contentinfo copyright legal colophon imprint",
     "sidebar": "sidebar side aside complementary widget rail related recommended popular trending"
     " share sharing social tags teaser",
@@ -30,19 +30,30 @@ PART_WORDS = {
     "form": "form search login signup subscribe newsletter",
     "comments": "comments comment reply replies respond responses discussion disqus",
 }
+# Words that names glue to the above without a separator, as in "commentlist" or "topnav".
+_GLUED_WORDS = (
+    "area bar block body bottom box container item left links list page right section site slot"
+    " text top unit wrap wrapper"
+).split()
 PARTS = list(PART_TAGS)
 # A header may be the article's own, so it is kept apart from the other boilerplate.
 ARTICLE, MAIN, HEADER, BOILERPLATE = 0, 1, 2, slice(3, None)
 
-_BLOCK_KINDS = [TEXT, "p", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li dt dd", "table tr td th"]
-_BLOCK_KINDS += ["blockquote pre figure figcaption", "div section"]
+_BLOCK_KINDS = [TEXT, "p", "h1", "h2", "h3 h4 h5 h6", "button label select", "ul ol dl", "li dt dd"]
+_BLOCK_KINDS += ["table tr td th", "blockquote pre figure figcaption", "div section"]
 
 
 def _bits(groups) -> dict[str, int]:
     return {word: 1 << bit for bit, words in enumerate(groups) for word in words.split()}
 
 
-_TAG_BITS, _WORD_BITS = _bits(PART_TAGS.values()), _bits(PART_WORDS.values())
+def _with_compounds(bits: dict[str, int]) -> dict[str, int]:
+    """Two known words written as one announce what either does. "Commentary" announces nothing."""
+    known = dict.fromkeys(_GLUED_WORDS, 0) | bits
+    return {one + other: known[one] | known[other] for one in known for other in known} | bits
+
+
+_TAG_BITS, _WORD_BITS = _bits(PART_TAGS.values()), _with_compounds(_bits(PART_WORDS.values()))
 _KIND_BITS = _bits(_BLOCK_KINDS)
 
 
@@ -84,7 +95,8 @@ def announced_parts(forest: Forest, shape: Shape) -> np.ndarray:
     """For each node and each of ``PARTS``, whether its own tag or attribute tokens name the part.
 
     What encloses the main element or the article's title is a wrapper, even if it is a form or has
-    a class like ``has-sidebar``.
+    a class like ``content-sidebar``. An ``h2`` counts as that title if the page would otherwise be
+    left without an article, and with less prose than this one has.
     """
     masks = [_TAG_BITS.get(tag, 0) for tag in forest.tags]
     for node, names in enumerate(forest.names):
@@ -94,19 +106,43 @@ def announced_parts(forest: Forest, shape: Shape) -> np.ndarray:
     in_article = shape.over_ancestors(parts[:, ARTICLE]) > 0
     is_wrapper = shape.over_subtrees((tags == "main") | ((tags == "h1") & in_article)) > 0
     parts[is_wrapper, BOILERPLATE] = 0
+
+    is_boilerplate = parts[:, BOILERPLATE].any(axis=1)
+    prose = np.array([len(text) for text in forest.texts]) - forest.link_chars
+    left = prose * (shape.over_ancestors(is_boilerplate) == 0)
+    own = np.column_stack([prose, left, left * in_article, tags == "h2"])
+    prose_chars, left_chars, left_article_chars, headings = shape.over_subtrees(own).T
+    is_headed_article = (parts[:, ARTICLE] > 0) & ~is_boilerplate & (headings > 0)
+    is_missed = (left_article_chars[shape.roots] == 0) & (prose_chars > left_chars[shape.roots])
+    parts[shape.over_subtrees(is_headed_article & is_missed) > 0, BOILERPLATE] = 0
     return parts
 
 
+def _like_siblings(shape: Shape, kinds: np.ndarray) -> np.ndarray:
+    """How many of each node's siblings are of its kind and hold the same kinds of block."""
+    traits = np.hstack([kinds, shape.over_subtrees(kinds) > 0, shape.depths[:, None] > 0])
+    keys = (shape.parents << traits.shape[1]) + traits @ (1 << np.arange(traits.shape[1]))
+    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[which] - 1
+
+
+def _headed_sections(shape: Shape, is_heading: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Whether each node is the smallest one to hold some heading together with other text."""
+    is_bare_heading = (shape.over_subtrees(is_heading) > 0) & (blocks == 1)
+    return (shape.over_children(is_bare_heading) > 0) & (blocks > 1)
+
+
 def node_features(forest: Forest, shape: Shape) -> np.ndarray:
     """A row for each feature and a column for each node."""
     parents, roots = shape.parents, shape.roots
     own_chars = np.array([len(text) for text in forest.texts])
     kinds = _flags([_KIND_BITS.get(tag, 0) for tag in forest.tags], len(_BLOCK_KINDS))
-    is_text, is_paragraph, is_title = kinds.T[:3]
+    is_text, is_paragraph, is_title, is_subtitle, is_caption, is_control = kinds.T[:6]
     within = shape.over_ancestors(announced_parts(forest, shape)).T > 0
     in_article, in_boilerplate = within[ARTICLE], within[BOILERPLATE].any(axis=0)
     plain = own_chars * ~in_boilerplate
-    own = [own_chars, plain, plain * in_article, forest.link_chars, is_text, is_title]
+    own_link_chars = np.array(forest.link_chars)
+    own = [own_chars, plain, plain * in_article, own_link_chars, is_text, is_title]
     chars, plain_chars, article_chars, link_chars, blocks, titles, nodes = shape.over_subtrees(
         np.column_stack([*own, np.ones(len(forest))])
     ).T
@@ -120,6 +156,14 @@ def node_features(forest: Forest, shape: Shape) -> np.ndarray:
 
     children = shape.over_children(np.ones(len(forest)))
     paragraph_chars = shape.over_children(chars * is_paragraph)
+    # Comments and teasers come as records: siblings built alike, each of several nodes.
+    like_siblings = _like_siblings(shape, kinds)
+    in_record = shape.over_ancestors((like_siblings > 0) & (nodes > 2)) > 0
+    running = (own_chars - own_link_chars) * ~(in_boilerplate | in_record)
+    running_chars = shape.over_subtrees(running)
+    running_share = share(running_chars, running_chars[roots])
+    headings = (is_title, is_subtitle, is_caption)
+    sections = np.column_stack([_headed_sections(shape, heading, blocks) for heading in headings])
     subtree = [
         chars,
         blocks,
@@ -131,6 +175,10 @@ def node_features(forest: Forest, shape: Shape) -> np.ndarray:
         children,
         share(shape.over_children(is_paragraph), children),
         share(paragraph_chars, plain_chars[roots]),
+        like_siblings,
+        running_share,
+        share(running_chars, chars),
+        shape.over_children(is_control),
     ]
     return np.array(
         [
@@ -141,6 +189,9 @@ def node_features(forest: Forest, shape: Shape) -> np.ndarray:
             *kinds[parents].T[1:],
             *within[[ARTICLE, MAIN, HEADER]],
             in_boilerplate,
+            in_record,
+            shape.over_ancestors(sections[:, :2].any(axis=1)),
+            *shape.over_ancestors(sections * running_share[:, None]).T,
             article_chars > 0,
             share(article_chars, plain_chars)[roots],
             shape.depths,

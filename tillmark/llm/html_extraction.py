@@ -16,7 +16,7 @@ from tillmark.llm.frames import settle, text_or_empty
 from tillmark.llm.layouts import RandomLayouts, labels_from_markup
 from tillmark.llm.training import texts_within
 
-_RANDOM_LAYOUTS = 500
+_RANDOM_LAYOUTS = 800
 
 
 def fit_extractor(

@@ -22,6 +22,8 @@ from tillmark.llm.dom_features import (
 
 # The usual lengths of text in characters, for want of real paragraphs and for what surrounds them.
 _LABEL, _LINE, _PARAGRAPH = 9, 50, 260
+# The chances that a part has its tag and its name. Pages with neither take the most examples.
+_STYLES = [(1, 0.5), (0.6, 0.8), (0, 0.9), (0, 0), (0, 0)]
 
 
 def labels_from_markup(forest: Forest, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +58,7 @@ class RandomLayouts:
         return "x" * (1 + int(usual_length * self._random.lognormvariate(0, 0.6)))
 
     def _page(self, paragraphs: Sequence[str]) -> None:
-        self._tagged, self._named = self._random.choice([(1, 0.5), (0.6, 0.8), (0, 0.9), (0, 0)])
+        self._tagged, self._named = self._random.choice(_STYLES)
         body = self._wrap(self.forest.add(-1, "body"))
         self._surround(body, notice=0.3, header=0.6, menu=0.7, advert=0.4)
         columns = self._wrap(body)
@@ -91,7 +93,7 @@ class RandomLayouts:
 
         if self._maybe(0.85):
             head = self._part(article, "header") if self._maybe(0.15) else article
-            keep(head, "h1" if self._maybe(0.85) else "h2", self._filler(_LINE))
+            keep(head, "h1" if self._maybe(0.7) else "h2", self._filler(_LINE))
         body = self._wrap(article)
         paragraph_tag = self._random.choices(["p", "div", None], [16, 2, 1])[0]
         for paragraph in paragraphs[:14]:
@@ -104,7 +106,7 @@ class RandomLayouts:
                 *outer, inner = self._random.choice(nestings)
                 for tag in outer:
                     section = self.forest.add(section, tag)
-                for _ in range(self._random.randint(1, 3)):
+                for _ in range(self._random.randint(1, 5)):
                     keep(section, inner, self._filler(self._random.choice([_LABEL, _LINE])))
             if self._tagged or self._named:
                 self._surround(body, advert=0.04, sidebar=0.02, form=0.01)
@@ -117,26 +119,35 @@ class RandomLayouts:
 
     def _boilerplate(self, holder: int, part: str) -> None:
         if part in ("header", "sidebar", "comments", "form") and self._maybe(0.6):
-            tag = "h1" if part == "header" and self._maybe(0.4) else "h3"
+            caption = "h2" if self._maybe(0.25) else "h3"
+            tag = "h1" if part == "header" and self._maybe(0.4) else caption
             self._block(holder, tag, self._filler(2 * _LABEL), self._maybe(0.3))
         if part == "menu" or (part in ("header", "sidebar", "footer") and self._maybe(0.6)):
             self._links(holder, _LINE if part == "sidebar" else _LABEL)
             if part == "menu" or self._maybe(0.5):
                 return
         if part == "comments":
-            for _ in range(self._random.randint(1, 5)):
-                tag = self._random.choice(["div", "div", "li", "article"])
-                comment = self.forest.add(holder, tag)
-                if self._maybe(0.7):
-                    self._block(comment, "div", self._filler(2 * _LABEL), self._maybe(0.4))
-                self._block(self._wrap(comment), "p", self._filler(_PARAGRAPH * 2 // 3))
+            self._comments(holder)
             return
-        length = _PARAGRAPH if self._maybe(0.2) else _LINE
+        length = _PARAGRAPH if self._maybe(0.3) else _LINE
         tag = self._random.choice(["p", None])
         self._block(holder, tag, self._filler(length), self._maybe(0.2))
         if part in ("form", "notice"):
             self._block(holder, "button", self._filler(_LABEL))
 
+    def _comments(self, holder: int) -> None:
+        """A site sets all its comments in one template. Together they may outweigh the article."""
+        tag = self._random.choice(["div", "div", "li", "article"])
+        author_tag = self._random.choice(["div", "p", None])
+        has_author, is_linked, is_wrapped = map(self._maybe, (0.8, 0.4, 0.3))
+        for _ in range(self._random.choice([1, 2, 3, 5, 12])):
+            comment = self.forest.add(holder, tag)
+            if has_author:
+                self._block(comment, author_tag, self._filler(2 * _LABEL), is_linked)
+            body = self.forest.add(comment, "div") if is_wrapped else comment
+            for _ in range(1 + self._maybe(0.2)):
+                self._block(body, "p", self._filler(_PARAGRAPH))
+
     def _links(self, holder: int, usual_length: int) -> None:
         if self._maybe(0.3):
             self._block(holder, None, self._filler(4 * usual_length), self._random.uniform(0.7, 1))
