@@ -1,5 +1,6 @@
 """The corpus operators' rules, stated as directly as Python allows."""
 
+import itertools
 import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping
@@ -56,6 +57,17 @@ def similarity_classes(
     return [(doc_id, len(sets[doc_id]), min(classes[doc_id])) for doc_id in sets]
 
 
+def similar_pairs(texts: Mapping[int, str], threshold: float) -> list[tuple[int, int, float]]:
+    """The smallest ids of each two different texts that link, and their similarity."""
+    firsts = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
+    sets = {doc_id: own for text, doc_id in firsts.items() if (own := shingles(text))}
+    measured = (
+        (one, other, Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other])))
+        for one, other in itertools.combinations(sorted(sets), 2)
+    )
+    return [(*ids, float(share)) for *ids, share in measured if share >= Fraction(str(threshold))]
+
+
 def text_statistics(text: str | None) -> tuple[int, int, int, int, int]:
     """Words, their code points, symbols, repeated lines, and words in repeated windows of three."""
     words = _WORD.findall(text or "")

@@ -22,7 +22,7 @@ from tests.llm.corpora import (
 from tests.made_up import table
 from tillmark.llm import queries
 from tillmark.llm.components import connected_components
-from tillmark.llm.jaccard_join import drop_near_copies, similarity_classes
+from tillmark.llm.jaccard_join import drop_near_copies, similar_pairs, similarity_classes
 from tillmark.llm.shingles import shingle_sets
 from tillmark.llm.signature_tree import SignatureJoin
 
@@ -86,8 +86,11 @@ def test_crowds_boilerplate_and_pairs_at_the_threshold(spark, threshold, slice_d
         words = edited(dice, long, 1004).split()
         texts += [" ".join(words), " ".join(words[: shared + 4])]
     corpus = dict(zip(dice.sample(range(-999, 999), len(texts)), texts))
-    classes = similarity_classes(documents(spark, corpus.items()), threshold, 5, slice_documents)
+    docs = documents(spark, corpus.items())
+    classes = similarity_classes(docs, threshold, 5, slice_documents)
     assert_rows(classes, brute_force.similarity_classes(corpus, threshold))
+    pairs, _ = similar_pairs(docs, threshold, 5, slice_documents)
+    assert sorted(pairs.collect()) == brute_force.similar_pairs(corpus, threshold)
 
 
 def test_odd_rows_and_clashing_columns(spark):
@@ -100,7 +103,12 @@ def test_odd_rows_and_clashing_columns(spark):
     kept = drop_near_copies(docs).collect()
     assert_rows([[row.doc_id] for row in kept], zip([1, 2, 3, None, 4, 7]))
     assert_clashing_columns_survive(kept)
+    pairs, members = similar_pairs(docs)
+    assert_rows(pairs, [(4, 5, 1.0), (7, 8, 200_000 / 200_001)])
+    alone = [(doc_id, doc_id) for doc_id in (1, 3, None, 4, 4, 5, 5, 7, 8)]
+    assert_rows(members, [*alone, (2, 1), (6, 5)])
 
 
 def test_no_rows_give_no_rows(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
+    assert [rows.collect() for rows in similar_pairs(documents(spark, []))] == [[], []]

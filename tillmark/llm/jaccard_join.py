@@ -5,22 +5,27 @@ dual traversal of a signature tree, and yields a spanning forest instead of its
 large for one task takes two passes. First it is sliced at random, twice, which connects a crowd of
 near copies in linear time. Then exact copies step down, and every slice meets every other, except
 that the slices of the block's largest class need not meet each other.
+
+``similar_pairs`` lists the links themselves. It uses the same blocks and trees, in one pass.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillmark.llm.batches import slices, whole_groups
 from tillmark.llm.blocking import assign_blocks
 from tillmark.llm.components import connected_components
+from tillmark.llm.exact_dedup import mark_exact_copies
 from tillmark.llm.frames import boxed, settle, text_or_empty, with_group_totals
 from tillmark.llm.shingles import shingle_sets
-from tillmark.llm.signature_tree import SignatureJoin
+from tillmark.llm.signature_tree import PairJoin, SignatureJoin
 
 # A slice's room is counted in shingles, and a short document takes up this many all the same.
 _LEAST_LOAD = 2000
@@ -39,19 +44,11 @@ def similarity_classes(
     nothing and has a null class. Rows with the same id each have their own set and share a class.
     No rows give no rows.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("threshold must lie above 0 and up to 1, and width must be positive")
-    exact_threshold = Fraction(str(threshold))
-    room = slice_documents * _LEAST_LOAD
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text"))
-    sizes, blocks = assign_blocks(texts, width, exact_threshold)
-    seats = settle(_seats(settle(blocks), room))
-    # A hash join spares the sort of all texts that a merge join would need.
-    seated = seats.select("id").distinct().hint("shuffle_hash")
-    candidates = settle(texts.join(seated, "id", "left_semi").distinct())
+    exact_threshold, room = _checked(threshold, width), slice_documents * _LEAST_LOAD
+    sizes, seats, candidates = _seat_documents(docs, width, exact_threshold, room)
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        return _join_tiles(tiles, candidates, width, exact_threshold)
+        return _join_tiles(SignatureJoin, tiles, candidates, width, exact_threshold)
 
     classes = connected_components(links_in(_random_slices(seats)))
     crowded = seats.where(F.col("slices") > 1)
@@ -63,6 +60,40 @@ def similarity_classes(
     )
 
 
+class SimilarPairs(NamedTuple):
+    """The ``pairs`` of different texts that link, and the ``members`` that share each text."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, slice_documents: int = 256
+) -> SimilarPairs:
+    """Every link behind ``similarity_classes``, with identical texts counted as one.
+
+    ``members`` has each row's ``doc_id`` and the ``text_id`` that stands for it: the smallest id
+    with the same text. ``pairs`` has a ``text_id``, a larger ``other_text_id`` and their
+    ``similarity``. A crowd of different texts that all link has the square of its size in pairs.
+    They are spread over tasks, but to deduplicate, the classes are much cheaper.
+
+    A text without words, or with only null ids, is in no pair. An id with several texts is paired
+    by the most similar of them. No rows give no rows.
+    """
+    exact_threshold, room = _checked(threshold, width), slice_documents * _LEAST_LOAD
+    marked = mark_exact_copies(docs.select("doc_id", "text"))
+    marked = settle(marked.withColumn("text", F.when(F.col("kept"), F.col("text"))))
+    _, seats, candidates = _seat_documents(marked.where("kept"), width, exact_threshold, room)
+    own_slice = F.pmod(F.xxhash64("id"), "slices")
+    tiles = _meetings(seats.withColumn("known", F.col("id")), own_slice, F.col("slices"))
+    pairs = (
+        _join_tiles(PairJoin, tiles, candidates, width, exact_threshold)
+        .groupBy(F.col("parent").alias("text_id"), F.col("node").alias("other_text_id"))
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    return SimilarPairs(pairs, marked.select("doc_id", F.col("keep_id").alias("text_id")))
+
+
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """One row of each of the ``similarity_classes``, that of the smallest id, with its columns.
 
@@ -80,6 +111,25 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.8, width: int = 5) ->
     return once.unionByName(rows.where(F.isnull("doc_id"))).select("row.*")
 
 
+def _checked(threshold: float, width: int) -> Fraction:
+    """The threshold as the exact fraction that its digits spell."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("threshold must lie above 0 and up to 1, and width must be positive")
+    return Fraction(str(threshold))
+
+
+def _seat_documents(
+    docs: DataFrame, width: int, threshold: Fraction, room: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The size of every row's set, the ``_seats`` in blocks, and the texts that have a seat."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text"))
+    sizes, blocks = assign_blocks(texts, width, threshold)
+    seats = settle(_seats(settle(blocks), room))
+    # A hash join spares the sort of all texts that a merge join would need.
+    seated = seats.select("id").distinct().hint("shuffle_hash")
+    return sizes, seats, settle(texts.join(seated, "id", "left_semi").distinct())
+
+
 def _seats(blocks: DataFrame, room: int) -> DataFrame:
     """A row per document and block of two or more, with the ``slices`` that the block needs."""
     seats = blocks.select(
@@ -127,10 +177,14 @@ def _slice_pairs(seats: DataFrame, room: int) -> DataFrame:
 
     own = F.when(is_settled, open_slices + among(settled_slices)).otherwise(among(open_slices))
     partners = open_slices + F.when(is_settled, 0).otherwise(settled_slices)
+    unsettled = with_group_totals(seats, ["block"], totals, ["id"]).where(open_slices > 0)
+    return _meetings(unsettled, own, partners)
+
+
+def _meetings(seats: DataFrame, own: Column, partners: Column) -> DataFrame:
+    """Send each seat to the tiles where its ``own`` slice meets its block's first ``partners``."""
     return (
-        with_group_totals(seats, ["block"], totals, ["id"])
-        .where(open_slices > 0)
-        .withColumn("own", own)
+        seats.withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
             "id",
@@ -141,7 +195,9 @@ def _slice_pairs(seats: DataFrame, room: int) -> DataFrame:
     )
 
 
-def _join_tiles(tiles: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def _join_tiles(
+    kind: type[SignatureJoin], tiles: DataFrame, texts: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
     """Links between ``known`` classes: within side 0 of each tile, and from side -1 to side 1."""
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,17 +211,16 @@ def _join_tiles(tiles: DataFrame, texts: DataFrame, width: int, threshold: Fract
                 for index, side in enumerate(sides[first:end]):
                     on_side[side].append(index)
                 members = [next(sets) for _ in range(first, end)]
-                join = SignatureJoin(members, known[first:end], threshold)
+                join = kind(members, known[first:end], threshold)
                 join.link_within(on_side[0])
                 join.link_between(on_side[-1], on_side[1])
                 links += join.links()
-            nodes, parents = np.array(links, np.int64).reshape(-1, 2).T
-            yield pa.record_batch({"node": nodes, "parent": parents})
+            yield pa.RecordBatch.from_struct_array(pa.array(links, kind.LINK))
 
     return (
         tiles.join(texts, "id")
         .select("tile", "side", "known", "text")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(joined, "node long, parent long")
+        .mapInArrow(joined, from_arrow_type(kind.LINK))
     )

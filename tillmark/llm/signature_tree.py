@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
 
 class _Node:
@@ -63,6 +64,8 @@ class SignatureJoin:
     copies takes about one comparison each.
     """
 
+    LINK = pa.struct([("node", pa.int64()), ("parent", pa.int64())])
+
     def __init__(self, sets: Sequence[np.ndarray], known: Sequence[int], threshold: Fraction):
         self._part, self._whole = threshold.numerator, threshold.denominator
         self._parent = {label: label for label in known}
@@ -137,8 +140,11 @@ class SignatureJoin:
             for child in one.children:
                 self._between(child, other)
         else:
-            smaller, larger = sorted([self._root(one.member), self._root(other.member)])
-            self._parent[larger] = smaller
+            self._link(one, other)
+
+    def _link(self, one: _Node, other: _Node) -> None:
+        smaller, larger = sorted([self._root(one.member), self._root(other.member)])
+        self._parent[larger] = smaller
 
     def _may_link(self, one: _Node, other: _Node) -> bool:
         """Sets of sizes a and b link if overlap * (1 + t) >= t * (a + b). Exact for leaves."""
@@ -150,3 +156,22 @@ class SignatureJoin:
             min(one.most_bits, other.most_bits) * (part + whole) >= needed
             and (one.bitmap & other.bitmap).bit_count() * (part + whole) >= needed
         )
+
+
+class PairJoin(SignatureJoin):
+    """The same traversal, but links are listed instead of merging classes, so none is skipped."""
+
+    LINK = pa.struct([*SignatureJoin.LINK, ("similarity", pa.float64())])
+
+    def __init__(self, sets: Sequence[np.ndarray], known: Sequence[int], threshold: Fraction):
+        super().__init__(sets, known, threshold)
+        self._pairs: list[tuple[int, int, float]] = []
+
+    def links(self) -> list[tuple[int, int, float]]:
+        """The larger and the smaller label of each two similar sets, and their similarity."""
+        return self._pairs
+
+    def _link(self, one: _Node, other: _Node) -> None:
+        overlap = (one.bitmap & other.bitmap).bit_count()
+        smaller, larger = sorted([one.member, other.member])
+        self._pairs.append((larger, smaller, overlap / (one.smallest + other.smallest - overlap)))
