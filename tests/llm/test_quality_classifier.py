@@ -48,8 +48,8 @@ def test_the_training_sample_keeps_to_its_bounds(spark):
 def test_near_copies_count_once_in_a_sample():
     dice = random.Random(0)
     one, other = prose(dice, 300), prose(dice, 300)
-    texts = pa.array([one, edited(dice, one, 2), other, one, "short"])
-    assert without_near_copies(texts).to_pylist() == [one, other, "short"]
+    rows = pa.table({"text": [one, edited(dice, one, 2), other, one, "short"]})
+    assert without_near_copies(rows)["text"].to_pylist() == [one, other, "short"]
 
 
 def test_held_out_documents_are_classified(spark, large):

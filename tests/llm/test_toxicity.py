@@ -15,7 +15,7 @@ from tests.llm.corpora import (
 from tests.made_up import table
 from tillmark.llm import queries
 from tillmark.llm.crf import Chains, Field, marginals
-from tillmark.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tillmark.llm.toxicity import drop_toxic, fit_toxicity, fit_toxicity_on_spans, score_toxicity
 
 # Insults made up for the tests.
 INSULTS = ["grobnak", "zwurf", "blörx"]
@@ -85,6 +85,23 @@ def test_spans_odd_rows_and_clashing_columns(spark, model):
     assert kept == [(doc_id, "mine") for doc_id in (1, 2, None, 4)]
 
 
+def test_marked_spans_teach_which_words_offend_and_which_only_come_along(spark):
+    dice = random.Random(0)
+    rows = [(200, None, []), (201, "zwurf", None), (None, "x", [(0, 1)]), (202, "", [(0, 9)])]
+    for number in range(120):
+        before, insult = f"é {prose(dice, 30)} ", dice.choice(INSULTS)
+        span = (len(before), len(before + insult))
+        rude = (number, f"{before}{insult} {prose(dice, 20)} moderator", [span])
+        rows.append((number, prose(dice, 50), []) if number % 3 else rude)
+    schema = "doc_id long, text string, spans array<struct<start:int,end:int>>"
+    marked = with_clashing_columns(spark.createDataFrame(rows + rows[:9], schema))
+    docs = documents(spark, [(1, "kalo zwurf mine moderator"), (2, "kalo mine moderator")])
+    rude, polite = score_toxicity(docs, fit_toxicity_on_spans(marked)).collect()
+    assert [rude.text[span.start : span.end] for span in rude.spans] == ["zwurf"]
+    assert rude.score > 0.7 > polite.score and polite.spans == []
+    assert score_toxicity(docs, fit_toxicity_on_spans(marked.limit(0))).first().score == 0.5
+
+
 def test_no_labels_give_even_odds_and_no_rows_give_no_rows(spark, model):
     blank = fit_toxicity(documents(spark, []), table(spark, "doc_id long, toxic int"))
     assert score_toxicity(documents(spark, [(1, "zwurf")]), blank).first()[-2:] == (0.5, [])

@@ -14,7 +14,7 @@ from tillmark.llm.dom import Forest
 from tillmark.llm.dom_features import Shape, node_features
 from tillmark.llm.frames import settle, text_or_empty
 from tillmark.llm.layouts import RandomLayouts, labels_from_markup
-from tillmark.llm.training import texts_within
+from tillmark.llm.training import rows_within
 
 _RANDOM_LAYOUTS = 800
 
@@ -35,7 +35,7 @@ def fit_extractor(
         .orderBy("drawn")
         .limit(sample_rows)
     )
-    return train_on(texts_within(settle(chosen), sample_bytes).to_pylist())
+    return train_on(rows_within(settle(chosen), sample_bytes)["text"].to_pylist())
 
 
 def train_on(sample: Sequence[str]) -> BoostedTrees:

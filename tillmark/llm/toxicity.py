@@ -1,23 +1,24 @@
 """Tagging toxic spans with a linear-chain conditional random field.
 
-The field learns from labelled tokens, and ``cues`` infers those labels from labelled documents.
+The field learns from labelled tokens: marked spans, or what ``cues`` infers from whole documents.
 Forward-backward gives each token's chance of being toxic. Runs of likely tokens are the offending
 spans, and a document's highest chances make its score, wherever in the text they lie.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmark.llm.batches import annotate, runs, slices
 from tillmark.llm.crf import Field
 from tillmark.llm.cues import find_cues
 from tillmark.llm.frames import boxed
 from tillmark.llm.letters import all_characters
-from tillmark.llm.training import Calibration, labelled_sample, positive_share
+from tillmark.llm.training import Calibration, labelled_rows, labelled_sample, positive_share
 from tillmark.llm.words import NO_FEATURE, Words
 
 _ADDED = "score double, spans array<struct<start:int,end:int,probability:double>>"
@@ -26,6 +27,9 @@ _FEWEST_TRAINING_BATCHES = 6
 _STRONGEST_TOKENS = 3
 _FOLDS = 3
 
+# For each batch of texts, whether each of its tokens is toxic.
+Marks = Mapping[Words, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Tagger:
@@ -44,13 +48,13 @@ class Tagger:
         return cls(features, Field.fit(batches, len(features)))
 
     @classmethod
-    def fit_documents(cls, clean: Sequence[Words], toxic: Sequence[Words]) -> "Tagger":
-        """Learn from whole texts: the tokens with a cue are toxic, but only in a toxic text."""
-        cues = find_cues(clean, toxic)
+    def fit_documents(
+        cls, clean: Sequence[Words], toxic: Sequence[Words], marks: Marks | None = None
+    ) -> "Tagger":
+        """Learn from whole texts. Without ``marks``, a toxic text's tokens with a cue are toxic."""
+        marks = marks or _marks_by_cues(toxic, find_cues(clean, toxic))
         tagged = [(words, np.zeros(len(words.spellings), bool)) for words in clean]
-        for words in toxic:
-            tagged.append((words, (words.places_in(cues) >= 0).any(axis=1)[words.spellings]))
-        return cls.fit(tagged)
+        return cls.fit(tagged + [(words, marks[words]) for words in toxic])
 
     def chances(self, words: Words) -> np.ndarray:
         """Each token's marginal probability of being toxic."""
@@ -65,21 +69,24 @@ class ToxicityModel:
     calibration: Calibration
 
     @classmethod
-    def fit(cls, clean_texts: pa.Array, toxic_texts: pa.Array, prior: float) -> "ToxicityModel":
+    def fit(
+        cls, clean_texts: pa.Array, toxic_texts: pa.Array, prior: float, spans: list | None = None
+    ) -> "ToxicityModel":
         """The curve is fitted on texts that the tagger measuring them has not seen."""
         batches = [_training_batches(texts) for texts in (clean_texts, toxic_texts)]
         if not all(batches):
             return cls(Tagger.fit([]), Calibration.constant(prior))
+        marks = spans and _marks_by_spans(batches[1], spans)
         # One plain case of each kind keeps the curve rising, however few the texts.
         strengths = ([[0]], [[_STRONGEST_TOKENS]])
         for fold in range(_FOLDS):
             seen = ([w for at, w in enumerate(own) if at % _FOLDS != fold] for own in batches)
-            tagger = Tagger.fit_documents(*seen)
+            tagger = Tagger.fit_documents(*seen, marks)
             for found, own in zip(strengths, batches):
                 for words in own[fold::_FOLDS]:
                     found.extend(_strengths(words, tagger.chances(words)))
         calibration = Calibration.fit(*map(np.array, strengths), prior)
-        return cls(Tagger.fit_documents(*batches), calibration)
+        return cls(Tagger.fit_documents(*batches, marks), calibration)
 
 
 def fit_toxicity(
@@ -98,6 +105,21 @@ def fit_toxicity(
     return ToxicityModel.fit(*sample, positive_share(labels, label))
 
 
+def fit_toxicity_on_spans(
+    docs: DataFrame, sample_rows: int = 3000, sample_bytes: int = 4 << 20
+) -> ToxicityModel:
+    """Learn from documents whose toxic ``spans`` are marked, in the form of ``score_toxicity``.
+
+    A token that a span touches is toxic. An empty list marks a clean text, and null one that nobody
+    has read. The sample is bounded as in ``fit_toxicity``.
+    """
+    has_spans = F.when(F.isnotnull("spans"), F.size("spans") > 0)
+    labels = docs.select("doc_id", has_spans.alias("toxic"))
+    clean, toxic = labelled_rows(docs, labels, "toxic", sample_rows, sample_bytes, carry=["spans"])
+    texts = (rows["text"].combine_chunks() for rows in (clean, toxic))
+    return ToxicityModel.fit(*texts, positive_share(labels, "toxic"), toxic["spans"].to_pylist())
+
+
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, carry: Sequence[str] | None = None
 ) -> DataFrame:
@@ -135,6 +157,23 @@ def _training_batches(texts: pa.Array) -> list[Words]:
     return [Words(part["text"], is_word_character) for part in parts]
 
 
+def _marks_by_cues(batches: Sequence[Words], cues: pa.Array) -> Marks:
+    return {words: (words.places_in(cues) >= 0).any(axis=1)[words.spellings] for words in batches}
+
+
+def _marks_by_spans(batches: Sequence[Words], spans: list) -> Marks:
+    """``spans`` has a list for each text of the batches, in their order."""
+    marks, remaining = {}, iter(spans)
+    for words in batches:
+        covered = np.zeros(words.text_bounds[-1], bool)
+        for text in np.split(covered, words.text_bounds[1:-1]):
+            for span in filter(None, next(remaining) or ()):
+                text[span["start"] : span["end"]] = True
+        covered_before = np.append(0, np.cumsum(covered))
+        marks[words] = covered_before[words.ends] > covered_before[words.starts]
+    return marks
+
+
 def _strengths(words: Words, chances: np.ndarray) -> np.ndarray:
     """The sum of each text's highest chances. A sum of all would grow with the length of a text."""
     per_text = np.split(chances, words.bounds[1:-1])

@@ -1,5 +1,6 @@
 """Folds, bounded training samples and probability calibration for the corpus classifiers."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,19 @@ def positive_share(labels: DataFrame, label: str) -> float:
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, most_rows: int, most_bytes: int
 ) -> tuple[pa.Array, pa.Array]:
+    """The texts alone of ``labelled_rows``."""
+    samples = labelled_rows(docs, labels, label, most_rows, most_bytes)
+    return tuple(rows["text"].combine_chunks() for rows in samples)
+
+
+def labelled_rows(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str,
+    most_rows: int,
+    most_bytes: int,
+    carry: Sequence[str] = (),
+) -> tuple[pa.Table, pa.Table]:
     """Whole texts labelled 0, and whole texts labelled 1; of each at most so many rows and bytes.
 
     Ids are drawn by hash among the labels, so the corpus is scanned once and never shuffled. Null
@@ -46,37 +60,37 @@ def labelled_sample(
         known.where(F.col("label") == value).orderBy("drawn").limit(most_rows) for value in (0, 1)
     )
     chosen = settle(
-        docs.select("doc_id", text_or_empty().alias("text"))
+        docs.select("doc_id", F.struct(text_or_empty().alias("text"), *carry).alias("row"))
         .join(F.broadcast(negatives.union(positives)), "doc_id")
         .groupBy("drawn", "label")
-        .agg(F.max("text").alias("text"))
+        .agg(F.max("row").alias("row"))
+        .select("drawn", "label", "row.*")
     )
-    by_label = (texts_within(chosen.where(chosen.label == value), most_bytes) for value in (0, 1))
+    by_label = (rows_within(chosen.where(chosen.label == value), most_bytes) for value in (0, 1))
     return tuple(map(without_near_copies, by_label))
 
 
-def without_near_copies(texts: pa.Array) -> pa.Array:
-    """The texts of a sample, but for those whose least shingles have mostly come before."""
+def without_near_copies(rows: pa.Table) -> pa.Table:
+    """The rows of a sample, but for texts whose least shingles have mostly come before."""
     seen: set[int] = set()
     is_new = []
-    for part in slices([pa.record_batch({"text": texts})]):
+    for part in slices(rows.to_batches()):
         for shingles in shingle_sets(part["text"], width=5):
             sketch = set(shingles[:_SKETCH_SHINGLES].tolist())
             is_new.append(2 * len(sketch & seen) <= len(sketch))
             seen |= sketch
-    return texts.filter(pa.array(is_new, pa.bool_()))
+    return rows.filter(pa.array(is_new, pa.bool_()))
 
 
-def texts_within(chosen: DataFrame, most_bytes: int) -> pa.Array:
-    """Of a bounded number of rows, each ``text`` that still fits, in the order of ``drawn``."""
+def rows_within(chosen: DataFrame, most_bytes: int) -> pa.Table:
+    """Of a bounded number of rows, each whose ``text`` still fits, in the order of ``drawn``."""
     fitting, room = [], most_bytes
     for drawn, size in sorted(chosen.select("drawn", F.octet_length("text")).collect()):
         if 0 < size <= room:
             fitting.append(f"{drawn}L")
             room -= size
     # One parsed list is much quicker to build than thousands of literal columns.
-    taken = chosen.where(f"drawn IN ({', '.join(fitting) or 'NULL'})").select("drawn", "text")
-    return taken.toArrow().sort_by("drawn")["text"].combine_chunks()
+    return chosen.where(f"drawn IN ({', '.join(fitting) or 'NULL'})").toArrow().sort_by("drawn")
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
