@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tillmark.llm import queries
-from tillmark.llm.substring_dedup import remove_repeats
+from tillmark.llm.substring_dedup import drop_repeated_passages, remove_repeats
 from tillmark.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 
 
@@ -83,3 +83,15 @@ def test_odd_rows_and_clashing_columns(spark, keep_first):
 
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_cleaned_texts_keep_the_first_copy_and_split_no_character(spark):
+    # The bytes of é and ĩ end alike, and those of the two beans begin alike.
+    rows = [(1, "é a passage 🫘"), (2, "ĩ a passage 🫛"), (3, "a passage"), (4, None), (None, "")]
+    docs = with_clashing_columns(documents(spark, [*rows, rows[1]]), "spans", "kept_bytes")
+    cleaned = drop_repeated_passages(docs, min_length=8)
+    assert cleaned.columns == docs.columns
+    expected = [rows[0], (2, "ĩ🫛"), (2, "ĩ🫛"), (3, ""), (4, None), (None, "")]
+    assert_rows(cleaned.select("doc_id", "text"), expected)
+    assert_clashing_columns_survive(cleaned.collect())
+    assert drop_repeated_passages(documents(spark, [])).collect() == []

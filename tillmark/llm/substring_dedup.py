@@ -77,6 +77,21 @@ def remove_repeats(
     return marked.withColumns(results).select("row.*", *added.names)
 
 
+def drop_repeated_passages(
+    docs: DataFrame, min_length: int = 200, keep_first: bool = True
+) -> DataFrame:
+    """The input's rows and columns, with the spans of ``remove_repeats`` cut out of each ``text``.
+
+    A character that a span covers only in part stays whole, so the text is valid UTF-8. A null text
+    stays null, and a text that is all repeats becomes empty.
+    """
+    marked = remove_repeats(docs.select("doc_id", "text", boxed(docs, ())), min_length, keep_first)
+    text = F.col("text").cast("binary")
+    cleaned = _outside(text, _whole_characters(text, F.col("spans"))).cast("string")
+    row = F.col("row").withField("text", F.when(F.isnotnull("text"), cleaned))
+    return marked.select(row.alias("row")).select("row.*")
+
+
 def _repeated_spans(
     texts: DataFrame, min_length: int, keep_first: bool, bucket_windows: int
 ) -> DataFrame:
@@ -307,6 +322,22 @@ def _covered_spans(window_runs: DataFrame, min_length: int) -> DataFrame:
     )
 
 
+def _whole_characters(text: Column, spans: Column) -> Column:
+    """The spans, narrowed to the characters that they cover in full."""
+
+    def boundary(place: Column, step: int) -> Column:
+        def begins_character(at: Column) -> Column:
+            return ~F.substring(text, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+
+        nearest = F.get(F.filter(F.sequence(place, place + 3 * step), begins_character), 0)
+        return F.coalesce(nearest, place)
+
+    def narrowed(span: Column) -> Column:
+        return F.struct(boundary(span.start, 1).alias("start"), boundary(span.end, -1).alias("end"))
+
+    return F.filter(F.transform(spans, narrowed), lambda span: span.start < span.end)
+
+
 def _outside(text: Column, spans: Column) -> Column:
     """The bytes before, between and after the spans."""
     starts = F.array_prepend(spans["end"], 0)
