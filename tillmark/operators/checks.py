@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import cents, cents_sum, from_cents
 from tillmark.operators.joins import salted_join
+from tillmark.operators.shuffles import merge_by_key
 
 # Payment statuses under which money has moved.
 MONEY_MOVED = ("Settled", "Refunded")
@@ -48,7 +49,8 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence) -> Dat
 
 def check_orders_deduped(orders: DataFrame) -> DataFrame:
     """The order ids on several rows, with their ``row_count``. Null counts as an id."""
-    return orders.groupBy("order_id").agg(F.count("*").alias("row_count")).where("row_count > 1")
+    ids = orders.select("order_id", F.lit(1).alias("row_count"))
+    return merge_by_key(ids, "order_id", {"row_count": F.sum}).where("row_count > 1")
 
 
 def has_impossible_order_dates(as_of: datetime.date | None = None) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import second_of_day
 from tillmark.functions.numbers import cents_sum, money_per, money_sum, or_zero
 from tillmark.functions.text import trim_to_null
+from tillmark.operators.shuffles import merge_by_key
 from tillmark.operators.totals import customer_totals
 
 # Orders that agree in these columns, null matching null, are the same purchase.
@@ -18,14 +19,14 @@ DOUBLE_SUBMIT_SECONDS = 5
 def drop_duplicated_keys(rows: DataFrame, key: str = "order_id") -> DataFrame:
     """Keep the rows whose key is not null and occurs exactly once.
 
-    An aggregate rather than a window, so that copies of a key collapse before the shuffle. The
+    An aggregate rather than a window, so that a much repeated key collapses before the shuffle. The
     maximum of a group of one is its row.
     """
-    values = [F.max(column).alias(column) for column in rows.columns if column != key]
+    values = {column: F.max for column in rows.columns if column != key}
     return (
         rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count("*").alias("_copies"), *values)
+        .withColumn("_copies", F.lit(1))
+        .transform(merge_by_key, key, {"_copies": F.sum, **values})
         .where(F.col("_copies") == 1)
         .select(rows.columns)
     )
