@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tillmark import queries
-from tillmark.operators import checks, cleaning
+from tillmark.operators import checks, cleaning, menu
 from tillmark.queries.definitions import definition
 from tillmark.sources.scratch import checkpoint
 
@@ -63,7 +63,33 @@ def test_hot_and_null_ids_are_counted_in_full_but_never_gathered(spark, wave):
     assert max(largest_task(repeated), largest_task(singles)) < wave / 2
 
 
-@pytest.mark.parametrize("name", ["check_orders_deduped", "fct_orders"])
+def stock_cover(spark, length: int, store: str, order: str = "id") -> DataFrame:
+    """As many counts of 7, orders and lines of one unit, all sold the day before the count."""
+    item, day = "1L menu_item_id", "date'2024-01-05'"
+    counts = (f"{store} location_id", item, f"{day} + 1 snapshot_date", "7 on_hand_qty")
+    return menu.inventory_stock_cover(
+        stored(spark, length, *counts),
+        stored(spark, length, "id order_id", f"{store} store_location_id", f"{day} order_date"),
+        stored(spark, length, f"{order} order_id", item, "1.00 quantity"),
+    )
+
+
+def test_more_stores_do_not_put_more_sales_or_counts_in_a_task(spark, configure, wave):
+    configure({TASK_BYTES: 32_000})
+    few, many = (stock_cover(spark, length, store="id") for length in (wave, 4 * wave))
+    assert largest_task(many) < 2 * largest_task(few)
+
+
+@pytest.mark.parametrize("order", ["id", "id * (id % 2)"])
+def test_a_hot_shelf_is_summed_in_full_but_never_gathered(spark, configure, wave, order):
+    configure({TASK_BYTES: 4 * wave})
+    cover = stock_cover(spark, 4 * wave, store="id * (id % 2)", order=order)
+    shelves = cover.groupBy("on_hand_qty", "units_sold").count()
+    assert_rows(shelves, [(7, 2 * wave, 1), (7, 1, 2 * wave)])
+    assert largest_task(cover) < wave
+
+
+@pytest.mark.parametrize("name", ["check_orders_deduped", "fct_orders", "inventory_stock_cover"])
 def test_results_stay_whole_in_many_small_tasks(spark, configure, source, name):
     configure({TASK_BYTES: 4_000})
     assert_matches_sql(QUERIES[name](spark, source), definition(name), source)

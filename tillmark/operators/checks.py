@@ -50,7 +50,7 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence) -> Dat
 def check_orders_deduped(orders: DataFrame) -> DataFrame:
     """The order ids on several rows, with their ``row_count``. Null counts as an id."""
     ids = orders.select("order_id", F.lit(1).alias("row_count"))
-    return merge_by_key(ids, "order_id", {"row_count": F.sum}).where("row_count > 1")
+    return merge_by_key(ids, ["order_id"], {"row_count": F.sum}).where("row_count > 1")
 
 
 def has_impossible_order_dates(as_of: datetime.date | None = None) -> Column:

@@ -26,7 +26,7 @@ def drop_duplicated_keys(rows: DataFrame, key: str = "order_id") -> DataFrame:
     return (
         rows.where(F.col(key).isNotNull())
         .withColumn("_copies", F.lit(1))
-        .transform(merge_by_key, key, {"_copies": F.sum, **values})
+        .transform(merge_by_key, [key], {"_copies": F.sum, **values})
         .where(F.col("_copies") == 1)
         .select(rows.columns)
     )

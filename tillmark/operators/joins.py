@@ -51,9 +51,9 @@ def busy_condition(
     return key_hash.isin(busy) if busy else None
 
 
-def sampled_busy_condition(rows: DataFrame, key: str) -> Column | None:
+def sampled_busy_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Whether a row's key is busy in a random sample of the rows; None if no key is."""
-    return busy_condition(rows.select(key).sample(fraction=_SAMPLED_SHARE, seed=0), [key])
+    return busy_condition(rows.select(*keys).sample(fraction=_SAMPLED_SHARE, seed=0), keys)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
@@ -89,7 +89,7 @@ def split_join(
     if counts:
         is_busy = busy_condition(lookup, [key], F.col(counts) * _SAMPLED_SHARE)
     else:
-        is_busy = sampled_busy_condition(facts, key)
+        is_busy = sampled_busy_condition(facts, [key])
     if is_busy is None:
         return facts.join(lookup, key, how)
     busy = facts.where(is_busy).join(F.broadcast(lookup.where(is_busy)), key, how)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.numbers import cents_sum, from_cents, or_zero, ratio
-from tillmark.operators.joins import split_join
+from tillmark.operators.joins import salt_count, split_join
+from tillmark.operators.shuffles import merge_by_key, spread, task_count
 
 COVER_DAYS = 28
 
@@ -42,29 +43,40 @@ def inventory_stock_cover(
 
     Sales are the positive quantities of the ``days`` before the count. Of several counts the lowest
     holds, and a negative one lasts no time. Counts and daily sales share one timeline per store and
-    item, which the calendar bounds, so they are never paired up.
+    item, which the calendar bounds, so they are never paired up. Every step takes as many tasks as
+    the size of the tables calls for.
     """
+    if days < 1:
+        raise ValueError(f"days must be at least 1, not {days}")
     shelf = ["location_id", "menu_item_id"]
+    tasks = task_count(inventory, orders, lines)
     dated = orders.select(
         "order_id",
         F.col("store_location_id").alias("location_id"),
         F.unix_date("order_date").alias("day"),
     ).dropna()
+    sold = lines.where(F.col("quantity") > 0)
     sales = (
-        split_join(lines.where(F.col("quantity") > 0), dated, "order_id")
-        .groupBy(*shelf, "day")
+        split_join(sold, spread(dated, tasks, "order_id"), "order_id")
+        .select(*shelf, "day", "quantity")
+        # A day is summed in parts, so that no task gathers a busy one. The timeline adds them up.
+        .withColumn("part", F.spark_partition_id() % salt_count(lines))
+        .transform(spread, tasks, *shelf, "day", "part")
+        .groupBy(*shelf, "day", "part")
         .agg(cents_sum("quantity").alias("hundredths"))
     )
-    counts = (
-        inventory.groupBy(*shelf, "snapshot_date")
-        .agg(F.min("on_hand_qty").alias("on_hand_qty"))
-        .withColumn("day", F.unix_date("snapshot_date"))
+    counts = merge_by_key(inventory, [*shelf, "snapshot_date"], {"on_hand_qty": F.min}, tasks)
+    timeline = Window.partitionBy(*shelf).orderBy("day")
+    so_far, too_old = (
+        or_zero(F.sum("hundredths").over(timeline.rangeBetween(Window.unboundedPreceding, -gap)))
+        for gap in (1, days + 1)
     )
-    recent = Window.partitionBy(*shelf).orderBy("day").rangeBetween(-days, -1)
     stock = F.when(F.col("on_hand_qty") < 0, 0).otherwise(F.col("on_hand_qty"))
     return (
-        counts.unionByName(sales, allowMissingColumns=True)
-        .withColumn("units_sold", from_cents(or_zero(F.sum("hundredths").over(recent))))
+        counts.withColumn("day", F.unix_date("snapshot_date"))
+        .unionByName(sales, allowMissingColumns=True)
+        .transform(spread, tasks, *shelf)
+        .withColumn("units_sold", from_cents(so_far - too_old))
         .where(F.isnotnull("snapshot_date"))
         .select(*shelf, "snapshot_date", "on_hand_qty", "units_sold")
         .withColumn("days_of_cover", ratio(stock.cast("bigint") * days, "units_sold"))

@@ -6,7 +6,7 @@ table, so left alone, a task's memory grows with the tables.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
@@ -42,21 +42,22 @@ def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
 
 
 def merge_by_key(
-    rows: DataFrame, key: str, merges: Mapping[str, Callable[[str], Column]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    merges: Mapping[str, Callable[[str], Column]],
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per key, null included, where there may be nearly as many keys as rows.
 
     ``merges`` gives each column an aggregate that can be applied to its own results, such as a sum
     or a maximum. The busiest keys are merged where they lie first, so that no task gathers their
     rows. They are estimated from a sample, which decides where a row is merged, never whether.
+    ``tasks`` defaults to what the size of the rows calls for.
     """
-
-    def merged(part: DataFrame) -> DataFrame:
-        return part.groupBy(key).agg(*(merge(name).alias(name) for name, merge in merges.items()))
-
-    rows = rows.select(key, *merges)
-    tasks = task_count(rows)
-    is_busy = None if tasks is None else sampled_busy_condition(rows, key)
+    aggregates = [merge(name).alias(name) for name, merge in merges.items()]
+    rows = rows.select(*keys, *merges)
+    tasks = tasks or task_count(rows)
+    is_busy = None if tasks is None else sampled_busy_condition(rows, keys)
     if is_busy is not None:
-        rows = rows.where(~is_busy).unionByName(merged(rows.where(is_busy)))
-    return merged(spread(rows, tasks, key))
+        rows = rows.where(~is_busy).unionByName(rows.where(is_busy).groupBy(*keys).agg(*aggregates))
+    return spread(rows, tasks, *keys).groupBy(*keys).agg(*aggregates)
