@@ -1,7 +1,8 @@
 """The Spark session and the folders of raw tables that the tests share."""
 
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -48,6 +49,27 @@ def configure(spark) -> Iterator:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def rows_read(spark) -> Callable[..., int]:
+    """Call a job with its arguments, and count the rows that its tasks read from files."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def measure(job: Callable, *arguments) -> int:
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            job(*arguments)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for ran in jobs for stage in ran.stageIds if tracker.getStageInfo(stage)}
+        store = context._jsc.sc().statusStore()
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return measure
+
+
 def _sample_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)

@@ -12,7 +12,7 @@ from tillmark.plans import loading
 from tillmark.plans.loading import load_source_csvs
 from tillmark.plans.star_schema import build_star_schema
 from tillmark.plans.warehouse import Warehouse
-from tillmark.sources import scratch
+from tillmark.sources import files, scratch
 from tillmark.sources.csv import read_seed_csv, write_csv
 from tillmark.sources.raw import RAW_SCHEMAS, REQUIRED_TABLES, read_raw
 from tillmark.sources.store import materialize, publish_mart, read_mart
@@ -170,3 +170,14 @@ def test_a_checkpoint_is_read_from_the_shared_folder(spark):
     stored = scratch.checkpoint(spark.range(5))
     assert stored.count() == 5
     assert all(scratch.shared_folder(spark).removeprefix("file:") in f for f in stored.inputFiles())
+
+
+def test_a_temporary_checkpoint_takes_only_itself_away_even_after_a_failure(spark):
+    lasting = scratch.checkpoint(spark.range(2))
+    before = files.entries(spark, scratch.shared_folder(spark))
+    with pytest.raises(OSError, match="planned failure"):
+        with scratch.temporary_checkpoint(spark.range(5)) as stored:
+            assert stored.count() == 5
+            raise OSError("planned failure")
+    assert files.entries(spark, scratch.shared_folder(spark)) == before
+    assert lasting.count() == 2

@@ -168,6 +168,45 @@ def test_attribution_reaches_exactly_thirty_days_across_batches(spark, tmp_path)
     assert figures_after(4, [*no_order, 71, 9, "2024-02-01T00:00:01", None]) == {70: 1 + 2, 71: 2}
 
 
+def events(spark, orders=(), exposures=()):
+    """Staged orders (id, customer, date, total) and impressions (id, customer, campaign, time)."""
+    rows = [[n, who, 1, None, day, None, None, total, *[None] * 4] for n, who, day, total in orders]
+    rows += [[None, who, *[None] * 6, n, campaign, at, None] for n, who, campaign, at in exposures]
+    return made_up.table(spark, attribution.events_table(spark, "").schema, *rows)
+
+
+def test_attribution_copes_with_nulls_copies_and_empty_batches(spark, tmp_path):
+    day, at, output = "2024-02-02", "2024-02-01T08:00:00", str(tmp_path)
+    orders = [(1, 1, day, 5), (2, 2, day, None), (3, None, day, 7), (4, 1, None, 9)]
+    exposures = [(70, 1, None, at), (71, 2, 9, at), (72, None, 9, at), (73, 1, 9, None)]
+    batches = [
+        events(spark),
+        events(spark, 2 * orders, 2 * exposures),
+        events(spark, [*orders, (1, 1, day, 6)], [*exposures, (74, 2, 9, at), (75, 3, 9, at)]),
+        events(spark),
+    ]
+    for number, batch in enumerate(batches):
+        attribution.apply_batch(batch, number, output)
+    moved = [(70, 1, None, 2, 11), (74, 2, 9, 1, None)]
+    assert_rows(attribution.spend_table(spark, output).read_batch(2), moved)
+    assert_rows(attribution.read_exposure_spend(spark, output), [*moved, (71, 2, 9, 1, None)])
+
+
+def test_attribution_reads_only_the_kind_of_event_that_a_step_needs(
+    spark, tmp_path, configure, rows_read
+):
+    configure({"parquet.page.row.count.limit": 100})
+    output, count = str(tmp_path), 10_000
+    order, exposure = (0, 0, "2024-02-02", 1), (0, 0, 9, "2024-02-02T00:00:00")
+    ids = {name: F.col(name) + F.col("id") for name in ("order_id", "exposure_id", "customer_id")}
+    history = spark.range(count).crossJoin(events(spark, [order], [exposure])).withColumns(ids)
+    attribution.apply_batch(history.where("order_id is not null or id % 10 = 0"), 0, output)
+
+    late = events(spark, [(count, 20, "2024-02-03", 2)])
+    assert count < rows_read(attribution.apply_batch, late, 1, output) < 3 * count
+    assert_rows(attribution.spend_table(spark, output).read_batch(1), [(20, 20, 9, 2, 3)])
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, awkward, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()

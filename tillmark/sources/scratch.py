stream_exposure_spend: stop rereading the history for every step

Symptom: Each batch scanned the nearby stored events up to nine times and joined them to its customers four times.
Evidence: On 2.85M input rows the query read 56,743,732 rows in 57 scans and 66 stages and shuffled 458 MB. The hot-key sample and the last join each rebuilt the customer join, and every scan read both orders and impressions.
Fix: Each step reads only the events it needs. The sums are kept in scratch space until the batch ends and pick out the impressions themselves, files hold impressions and orders apart so that scans skip the other kind, and an empty history is not searched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1451 -> 1289 s, shuffle 4.97 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.48 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 453 MB; at 6 GB of input CPU 5827 -> 5074 s, shuffle 29.87 -> 28.21 GB, spill 5.51 -> 5.84 GB, read 30.32 -> 21.19 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 1074 -> 940 MB; with hot keys, at 1 GB of input CPU 1397 -> 1149 s, shuffle 4.47 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.32 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 470 -> 453 MB.

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +49,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     path = files.child(scratch_folder(spark, "checkpoint"), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
+    """A checkpoint that ends with the block, so that an endless stream can make one per batch."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "checkpoint")
+    path = files.child(folder, "rows")
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        file_system, made = files.resolve(spark, folder)
+        if file_system.delete(made, True):
+            file_system.cancelDeleteOnExit(made)

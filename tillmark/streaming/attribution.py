@@ -16,11 +16,14 @@ from tillmark.operators.joins import salted_join, split_join
 from tillmark.operators.staging import ORDER_SCHEMA, stg_offer_exposures, stg_orders
 from tillmark.operators.totals import daily_totals, totals_from_day
 from tillmark.sources import files
+from tillmark.sources.scratch import temporary_checkpoint
 from tillmark.streaming.running import start
-from tillmark.streaming.spans import spans_of, widen
+from tillmark.streaming.spans import widen
 from tillmark.streaming.tables import BatchTable
 
 _FIGURES = ("orders", "cents", "new_orders")
+# Impressions that agree in these columns match the same orders.
+_START = ("customer_id", "day", "at_midnight")
 
 
 def events_table(spark: SparkSession, output: str) -> BatchTable:
@@ -29,7 +32,9 @@ def events_table(spark: SparkSession, output: str) -> BatchTable:
         f"{ORDER_SCHEMA}, exposure_id bigint, campaign_id bigint, exposure_date timestamp_ntz,"
         " day_number int"
     )
-    return BatchTable(spark, files.child(output, "events"), schema, sort_by="day_number")
+    # A file holds its impressions by day, then its orders by day, so a scan can skip either kind.
+    path = files.child(output, "events")
+    return BatchTable(spark, path, schema, sort_by="day_number", sort_first=["order_date"])
 
 
 def spend_table(spark: SparkSession, output: str) -> BatchTable:
@@ -42,19 +47,29 @@ def spend_table(spark: SparkSession, output: str) -> BatchTable:
     return BatchTable(spark, path, schema, sort_by="exposure_id", key=["exposure_id"])
 
 
-def _changed_exposures(events: DataFrame) -> DataFrame:
-    """The figures of each impression with a match in which either side ``is_new``."""
+def _exposures(events: DataFrame) -> DataFrame:
+    """The impressions. Parquet can skip orders by their date, but not by a local timestamp."""
     moment = F.col("exposure_date")
-    exposures = events.where(moment.isNotNull()).withColumns(
+    return events.where(F.isnull("order_date") & moment.isNotNull()).withColumns(
         {"day": moment.cast("date"), "at_midnight": is_midnight(moment)}
     )
-    daily = daily_totals(events, F.count_if("is_new").alias("new_orders"))
-    starts = exposures.select("customer_id", "day", "at_midnight").distinct()
+
+
+def _sums_by_start(events: DataFrame) -> DataFrame:
+    """The figures of each start of an impression's period that has any orders."""
+    orders = events.where(F.col("order_date").isNotNull())
+    daily = daily_totals(orders, F.count_if("is_new").alias("new_orders"))
+    starts = _exposures(events).select(*_START).distinct()
     # An order is timed at the start of its day, so only a midnight impression gets that day's.
     sums = totals_from_day(starts, daily, _FIGURES, ATTRIBUTION_DAYS, own_day=F.col("at_midnight"))
+    return sums.where(F.col("orders") > 0)
+
+
+def _changed_exposures(events: DataFrame, sums: DataFrame) -> DataFrame:
+    """The figures of each impression with a match in which either side ``is_new``."""
     return (
-        salted_join(exposures, sums, starts.columns, row_id="exposure_id")
-        .where((F.col("new_orders") > 0) | (F.col("is_new") & (F.col("orders") > 0)))
+        salted_join(_exposures(events), sums, _START, row_id="exposure_id")
+        .where((F.col("new_orders") > 0) | F.col("is_new"))
         .withColumns({"orders_after_ad": F.col("orders"), "spend_after_ad": from_cents("cents")})
     )
 
@@ -67,14 +82,17 @@ def apply_batch(arrived: DataFrame, batch: int, output: str) -> None:
     arrived = arrived.withColumn("day_number", F.unix_date(day)).dropna(
         subset=["customer_id", "day_number"]
     )
-    days = spans_of(arrived, "day_number")
+    days = events.spans_to_read(arrived)
     events.commit_unseen(arrived, batch, days)
     new = events.read_batch(batch).withColumn("is_new", F.lit(True))
     nearby = events.read(widen(days, ATTRIBUTION_DAYS), before=batch)
+    old = nearby.withColumn("is_new", F.lit(False))
     customers = new.select("customer_id").distinct()
-    theirs = split_join(nearby, customers, "customer_id", "left_semi")
-    old = theirs.withColumn("is_new", F.lit(False))
-    spend.commit(_changed_exposures(new.unionByName(old)), batch)
+    theirs = split_join(old, customers, "customer_id", "left_semi")
+    # The sums pick out the impressions of these customers. Storing them tells Spark their size,
+    # so that those of a small batch are broadcast and no old impression is shuffled.
+    with temporary_checkpoint(_sums_by_start(new.unionByName(theirs))) as sums:
+        spend.commit(_changed_exposures(new.unionByName(old), sums), batch)
 
 
 def stream_exposure_spend(

@@ -26,7 +26,8 @@ class BatchTable:
 
     With a ``key``, a batch's rows replace earlier rows of the same key; without one they are
     appended. Files are ordered by ``sort_by``, which is part of any key, so that a read of a few
-    spans of it skips the rest. The table is compacted every ``compact_after`` batches.
+    spans of it skips the rest. Columns in ``sort_first`` go before it, to keep kinds of rows apart
+    that are read separately. The table is compacted every ``compact_after`` batches.
     """
 
     spark: SparkSession
@@ -35,6 +36,7 @@ class BatchTable:
     sort_by: str
     key: Sequence[str] = ()
     compact_after: int = 200
+    sort_first: Sequence[str] = ()
 
     def has(self, batch: str | int) -> bool:
         """Whether the batch has been committed."""
@@ -60,6 +62,10 @@ class BatchTable:
         )
         self.commit(unseen, batch)
 
+    def spans_to_read(self, rows: DataFrame) -> list[Span]:
+        """The spans of the rows' ``sort_by``; none, and no scan for them, if nothing is stored."""
+        return spans_of(rows, self.sort_by) if self._folders() else []
+
     def read(
         self, spans: Sequence[Span] | None = None, before: str | int | None = None
     ) -> DataFrame:
@@ -135,7 +141,7 @@ class BatchTable:
         columns = [F.col(field.name).cast(field.dataType) for field in fields]
         (
             rows.select(*columns, F.lit(version).alias("_version"))
-            .sortWithinPartitions(self.sort_by)
+            .sortWithinPartitions(*self.sort_first, self.sort_by)
             .write.mode("overwrite")
             .parquet(files.child(self.path, folder))
         )
