@@ -111,8 +111,9 @@ def test_large_but_even_groups_are_not_hot(spark):
     assert busy_condition(lines.sample(fraction=0.01, seed=0), ["key"]) is None
 
 
-def test_the_pairs_of_one_purchase_are_formed_in_many_tasks(spark, configure):
-    configure(NO_SHORTCUTS)
+@pytest.mark.parametrize("merge_small_tasks", [False, True])
+def test_the_pairs_of_one_purchase_are_formed_in_many_tasks(spark, configure, merge_small_tasks):
+    configure(NO_SHORTCUTS | {"spark.sql.adaptive.coalescePartitions.enabled": merge_small_tasks})
     submissions = spark.range(1000).selectExpr(
         "id order_id", "10 second", *(f"nullif(1, id + 2) {name}" for name in cleaning.PURCHASE)
     )

@@ -207,6 +207,46 @@ def test_attribution_reads_only_the_kind_of_event_that_a_step_needs(
     assert_rows(attribution.spend_table(spark, output).read_batch(1), [(20, 20, 9, 2, 3)])
 
 
+def submissions(spark, *rows):
+    """Orders of one day without a store, promotion or total, given by id, customer and time."""
+    full = [(order_id, who, None, None, "2024-01-05", at, None, None) for order_id, who, at in rows]
+    return made_up.table(spark, RAW_SCHEMAS["raw_orders"], *full)
+
+
+def test_alerts_reach_exactly_five_seconds_on_both_sides_of_the_hour(spark, tmp_path):
+    def clock(offset: int) -> str:
+        return time.strftime("%H:%M:%S", time.gmtime(9 * 3600 + offset))
+
+    cases = dict(enumerate(itertools.product(range(-12, 12), range(-6, 7))))
+    first = [(2 * n, n, clock(offset)) for n, (offset, _) in cases.items()]
+    second = [(2 * n + 1, n, clock(offset + gap)) for n, (offset, gap) in cases.items()]
+    for batch, rows in enumerate([first, second]):
+        alerts.apply_batch(submissions(spark, *rows), batch, str(tmp_path))
+    later = [(2 * n + 1, 2 * n) for n, (_, gap) in cases.items() if 0 <= gap <= 5]
+    earlier = [(2 * n, 2 * n + 1) for n, (_, gap) in cases.items() if -5 <= gap < 0]
+    assert_rows(alerts.read_double_submit_alerts(spark, str(tmp_path)), later + earlier)
+
+
+def test_alerts_cope_with_nulls_repeated_ids_and_empty_batches(spark, tmp_path):
+    pair = [(1, None, "09:01:00"), (2, None, "09:01:03")]
+    no_match = [(None, None, "09:01:01"), (3, None, None), (4, 1, "23:59:59"), (5, 1, "00:00:00")]
+    resent = [(1, None, "10:01:00"), (2, None, "10:01:01"), (1, None, "10:01:02")]
+    for batch, rows in enumerate([[], 2 * pair + no_match, pair + resent, []]):
+        alerts.apply_batch(submissions(spark, *rows), batch, str(tmp_path))
+    assert_rows(alerts.read_double_submit_alerts(spark, str(tmp_path)), [(2, 1), (1, 2)])
+
+
+def test_alerts_read_a_day_once_for_copies_and_once_for_matches(spark, tmp_path, rows_read):
+    output, count = str(tmp_path), 10_000
+    history = spark.range(count).crossJoin(submissions(spark, (0, 0, "09:01:00")))
+    ids = {"orderid": F.col("id"), "customerid": F.col("id")}
+    alerts.apply_batch(history.withColumns(ids), 0, output)
+
+    repeat = submissions(spark, (count, 20, "09:01:02"))
+    assert count < rows_read(alerts.apply_batch, repeat, 1, output) < 3 * count
+    assert_rows(alerts.read_double_submit_alerts(spark, output), [(count, 20)])
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, awkward, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()

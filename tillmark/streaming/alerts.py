stream_double_submit_alerts: pair only submissions that can match

Symptom: Each batch scanned the stored submissions of its days up to six times and sent all of them through three joins, though few have a match.
Evidence: On 2.05M orders the query read 29,726,142 rows in 30 scans and 53 stages, shuffled 735 MB and took 3410 CPU s per GB. Three scans a batch served only to find the id ranges of stored alerts.
Fix: One window pass keeps the submissions that may have a neighbour within five seconds, in scratch space until the batch ends. The salted join and the search for id ranges work on those alone, and the join keeps its task count so that a burst stays spread out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1367 -> 790 s, shuffle 7.85 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.89 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6319 -> 2734 s, shuffle 49.35 -> 18.41 GB, spill 0.00 -> 0.23 GB, read 20.75 -> 11.72 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 872 -> 885 MB; with hot keys, at 1 GB of input CPU 1372 -> 858 s, shuffle 7.71 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.84 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,6 +1,6 @@
 """Raise an alert when the order stream shows the same purchase twice within seconds."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,13 +9,17 @@ from tillmark.operators.cleaning import DOUBLE_SUBMIT_SECONDS, PURCHASE
 from tillmark.operators.joins import salt_count
 from tillmark.operators.staging import stg_orders
 from tillmark.sources import files
+from tillmark.sources.scratch import temporary_checkpoint
 from tillmark.streaming.running import start
-from tillmark.streaming.spans import spans_of
 from tillmark.streaming.tables import BatchTable
 
 # Submissions are compared within slots of time. Those near one moment lie in two slots at most.
 _SLOT_SECONDS = 4 * DOUBLE_SUBMIT_SECONDS
 _SUBMISSIONS_PER_SALT = 32
+# Neighbours are looked for within periods, so that no task sorts the whole day of a busy purchase.
+_PERIOD_SECONDS = 600
+# Parquet skips alerts by pages of tens of thousands, so a smaller gap between ids saves nothing.
+_LOW_ID_BITS = 16
 
 
 def submissions_table(spark: SparkSession, output: str) -> BatchTable:
@@ -33,6 +37,20 @@ def alerts_table(spark: SparkSession, output: str) -> BatchTable:
     return BatchTable(spark, files.child(output, "alerts"), schema, sort_by="order_id")
 
 
+def _candidates(submissions: DataFrame) -> DataFrame:
+    """The submissions that may have a match: the same purchase, or another period, is near."""
+    second, period_start = F.col("second"), F.col("period_start")
+    in_time_order = Window.partitionBy(*PURCHASE, "period_start").orderBy("second")
+    previous = F.coalesce(F.lag(second).over(in_time_order), period_start - 1)
+    following = F.coalesce(F.lead(second).over(in_time_order), period_start + _PERIOD_SECONDS)
+    return (
+        submissions.withColumn("period_start", second - second % _PERIOD_SECONDS)
+        .withColumn("gap", F.least(second - previous, following - second))
+        .where(F.col("gap") <= DOUBLE_SUBMIT_SECONDS)
+        .select("order_id", *PURCHASE, "second", "is_new")
+    )
+
+
 def matching_submissions(new: DataFrame, seen: DataFrame) -> DataFrame:
     """The later and the earlier id of each match between a new and any submission.
 
@@ -56,9 +74,12 @@ def matching_submissions(new: DataFrame, seen: DataFrame) -> DataFrame:
     needed = F.least(F.ceil(F.count("*") / _SUBMISSIONS_PER_SALT), F.lit(salt_count(seen)))
     crowded = others.groupBy("slot").agg(needed.alias("salts")).where(F.col("salts") > 1)
     salts = F.coalesce("salts", F.lit(1))
+    partitions = int(seen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(crowded, "slot", "left").withColumn("salt", salt).drop("salts")
+        rows = rows.join(crowded, "slot", "left").withColumn("salt", salt).drop("salts")
+        # Few submissions can form many pairs, so Spark must not merge these tasks by their size.
+        return rows.repartition(partitions, "slot", "salt")
 
     this, other = F.col("this"), F.col("other")
     return (
@@ -83,11 +104,13 @@ def apply_batch(raw_orders: DataFrame, batch: int, output: str) -> None:
         .withColumn("day_number", F.unix_date("order_date"))
         .withColumn("second", second_of_day("order_time"))
     )
-    days = spans_of(arrived, "day_number")
+    days = submissions.spans_to_read(arrived)
     submissions.commit_unseen(arrived, batch, days)
-    same_days = submissions.read(days)
-    matches = matching_submissions(submissions.read_batch(batch), same_days)
-    alerts.commit_unseen(matches, batch, spans_of(same_days, "order_id"))
+    new = submissions.read_batch(batch).withColumn("is_new", F.lit(True))
+    old = submissions.read(days, before=batch).withColumn("is_new", F.lit(False))
+    with temporary_checkpoint(_candidates(new.unionByName(old))) as candidates:
+        matches = matching_submissions(candidates.where("is_new"), candidates)
+        alerts.commit_unseen(matches, batch, alerts.spans_to_read(candidates, _LOW_ID_BITS))
 
 
 def stream_double_submit_alerts(

@@ -13,23 +13,24 @@ MOST_SPANS = 16
 _MOST_PIECES = 4096
 
 
-def _pieces(rows: DataFrame, column: str) -> list[Span]:
+def _pieces(rows: DataFrame, column: str, low_bits: int) -> list[Span]:
     """The distinct values if they are few, like days, or else their extent in equal buckets."""
     values = rows.select(F.col(column).cast("bigint").alias("value")).dropna()
-    for shift in itertools.count(step=8):
+    for shift in itertools.count(low_bits, step=8):
         buckets = values.groupBy(F.shiftright("value", shift)).agg(F.min("value"), F.max("value"))
         found = buckets.orderBy("min(value)").take(_MOST_PIECES + 1)
         if len(found) <= _MOST_PIECES:
             return [(low, high) for _, low, high in found]
 
 
-def spans_of(rows: DataFrame, column: str) -> list[Span]:
+def spans_of(rows: DataFrame, column: str, low_bits: int = 0) -> list[Span]:
     """At most ``MOST_SPANS`` spans that together cover every value of a whole-number column.
 
     A batch is mostly recent, with a few stragglers. Cutting at the widest gaps keeps a straggler
-    from pulling in everything between it and the rest.
+    from pulling in everything between it and the rest. No gap is looked for between values that
+    differ only in so many ``low_bits``, which saves scans where the values are many.
     """
-    pieces = _pieces(rows, column)
+    pieces = _pieces(rows, column, low_bits)
     if not pieces:
         return []
     gaps = [(end, start) for (_, end), (start, _) in zip(pieces, pieces[1:]) if start > end + 1]

@@ -62,9 +62,9 @@ class BatchTable:
         )
         self.commit(unseen, batch)
 
-    def spans_to_read(self, rows: DataFrame) -> list[Span]:
+    def spans_to_read(self, rows: DataFrame, low_bits: int = 0) -> list[Span]:
         """The spans of the rows' ``sort_by``; none, and no scan for them, if nothing is stored."""
-        return spans_of(rows, self.sort_by) if self._folders() else []
+        return spans_of(rows, self.sort_by, low_bits) if self._folders() else []
 
     def read(
         self, spans: Sequence[Span] | None = None, before: str | int | None = None
