@@ -81,6 +81,31 @@ def write_exports(folder: Path, **bodies: str) -> str:
     return str(folder)
 
 
+def test_a_new_table_is_read_only_to_parse_and_to_profile_it(spark, tmp_path, rows_read):
+    count = 1000
+    exports = write_exports(tmp_path / "exports", raw_inventory="1,1,2024-01-01,5\n" * count)
+    read = rows_read(lambda: load_source_csvs(spark, exports, str(tmp_path / "loaded")).collect())
+    assert 2 * count <= read < 3 * count
+
+
+def test_moved_and_rewritten_tables_keep_nulls_copies_and_no_rows(spark, tmp_path):
+    loaded = str(tmp_path / "raw tables")
+    for order_id in (1, 2):
+        orders = f"{order_id},,,,,,Card,\n" * 2 + ",,,,,,,\n"
+        load_source_csvs(spark, write_exports(tmp_path / "exports", raw_orders=orders), loaded)
+        stored = read_mart(spark, loaded, "raw_orders", ["orderid", "paymenttype"])
+        assert_rows(stored, [(order_id, "Card"), (order_id, "Card"), (None, None)])
+        assert read_mart(spark, loaded, "raw_payments").isEmpty()
+
+
+def test_a_staged_table_is_written_again_on_another_file_system(spark, tmp_path):
+    link = "fs.viewfs.mounttable.elsewhere.link./tables"
+    spark.sparkContext._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    rows = scratch.checkpoint(spark.range(5))
+    staged = scratch.checkpoint_folder(rows)
+    assert_rows(publish_mart(rows, "viewfs://elsewhere/tables", "mart", "parquet", staged), rows)
+
+
 def test_a_failed_reload_leaves_the_earlier_tables_intact(spark, tmp_path):
     exports, loaded = tmp_path / "exports", str(tmp_path / "loaded")
     write_exports(exports, raw_orders="1,,,,,,,2.50\n", raw_inventory="1,1,2024-01-01,5\n")

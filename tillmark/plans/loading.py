@@ -9,7 +9,7 @@ from tillmark.plans.concurrency import for_each
 from tillmark.sources import files
 from tillmark.sources.csv import read_seed_csv
 from tillmark.sources.raw import OPTIONAL_TABLES, RAW_SCHEMAS, replacing_tables
-from tillmark.sources.scratch import checkpoint
+from tillmark.sources.scratch import checkpoint, checkpoint_folder
 from tillmark.sources.store import publish_mart
 
 
@@ -34,13 +34,19 @@ def load_source_csvs(
     into scratch space before the previous load is replaced, so a missing export, a wrong header or
     a value of the wrong type leaves that load intact. Should the job stop while it replaces the
     tables, readers refuse them until a load has finished.
+
+    A table that is new to ``output`` is moved there, if scratch space is on the same file system.
+    Any other is written again.
     """
     exports = _find_exports(spark, source, elsewhere or {})
 
     def parse(name: str) -> DataFrame:
         return checkpoint(read_seed_csv(spark, exports[name], RAW_SCHEMAS[name]))
 
+    def store(name: str) -> DataFrame:
+        return publish_mart(parsed[name], output, name, "parquet", checkpoint_folder(parsed[name]))
+
     parsed = for_each(spark, parse, list(exports))
     with replacing_tables(spark, output):
-        stored = for_each(spark, lambda name: publish_mart(parsed[name], output, name), [*parsed])
+        stored = for_each(spark, store, [*parsed])
     return profile_tables(stored)

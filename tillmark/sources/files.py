@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -50,6 +51,19 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.mkString("\n").splitlines())
 
 
+def try_rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder. False if the target exists or the folder can't be moved there."""
+    file_system, old = resolve(spark, source)
+    target_system, new = resolve(spark, target)
+    if not file_system.getUri().equals(target_system.getUri()) or file_system.exists(new):
+        return False
+    try:
+        return file_system.rename(old, new)
+    except Py4JJavaError:
+        # One file system can still refuse, as between its mount points or encryption zones.
+        return False
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, target = resolve(spark, path)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint_folder(stored: DataFrame) -> str:
+    """Where a result of ``checkpoint`` lies. Even one without rows has a file."""
+    return unquote(stored.inputFiles()[0]).rpartition("/")[0]
+
+
 @contextmanager
 def temporary_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
     """A checkpoint that ends with the block, so that an endless stream can make one per batch."""

@@ -24,12 +24,19 @@ def read_mart(
     return rows.select(*columns) if columns else rows
 
 
-def publish_mart(rows: DataFrame, location: str, name: str, format: str = "parquet") -> DataFrame:
-    """Replace a stored table, in any file format of Spark's, and return it as read back."""
+def publish_mart(
+    rows: DataFrame, location: str, name: str, format: str = "parquet", staged: str | None = None
+) -> DataFrame:
+    """Replace a stored table, in any file format of Spark's, and return it as read back.
+
+    ``staged`` is a scratch folder that holds just these rows in this format, and that the caller
+    gives up. It becomes the table if none is in the way and it can be moved, which saves a write.
+    """
     if format == "csv":
         return write_csv(rows, location, name)
     path = table_path(location, name, format)
-    rows.write.format(format).mode("overwrite").save(path)
+    if not (staged and files.try_rename(rows.sparkSession, staged, path)):
+        rows.write.format(format).mode("overwrite").save(path)
     return rows.sparkSession.read.format(format).schema(rows.schema).load(path)
 
 
